@@ -11,6 +11,7 @@ from kithgraph.graph.messages import Messenger
 from kithgraph.operators.links import PAIR
 from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
+from kithgraph.plans.loops import STEPS_PER_SAVE
 from kithgraph.plans.scratch import LoopState, materialize, share
 from kithgraph.plans.skew import lookup
 from kithgraph.settings import SHUFFLE_PARTITIONS
@@ -18,6 +19,29 @@ from kithgraph.settings import SHUFFLE_PARTITIONS
 _SIDES = (("low", "mid"), ("low", "high"), ("mid", "high"))
 
 
+def _lower_levels(delivered: DataFrame) -> DataFrame:
+    """(user_id, level, before): the largest k for which k friends stand at k or more, and the old level."""
+    tallies = delivered.groupBy("user_id", "level").agg(F.expr("count_if(NOT own) AS friends"), F.expr("max(own) AS own"))
+    at_least = "sum(friends) OVER (PARTITION BY user_id ORDER BY level DESC ROWS UNBOUNDED PRECEDING) AS at_least"
+    return (
+        tallies.selectExpr("*", at_least)
+        .groupBy("user_id")
+        .agg(F.expr("max(least(level, at_least)) AS level"), F.expr("max(if(own, level, null)) AS before"))
+    )
+
+
+def _lower_near_movers(messenger: Messenger, levels: DataFrame) -> DataFrame:
+    """The same step, worked out only for the users who have just lost a friend from their level."""
+    movers = levels.where("level < before").toDF("user_id", "fell_to", "fell_from")
+    falls = messenger.send(movers, few=True).groupBy("user_id")
+    falls = materialize(falls.agg(F.min("fell_to").alias("fell_to"), F.max("fell_from").alias("fell_from")))
+    shaken = materialize(falls.join(levels, "user_id").where("fell_to < level AND level <= fell_from").select("user_id"))
+    around = lookup(materialize(messenger.send(shaken, few=True)), levels, ["user_id"])
+    revised = _lower_levels(around.selectExpr("sender AS user_id", "own", "level"))
+    merged = levels.join(materialize(revised.selectExpr("user_id", "level AS revised")), "user_id", "left")
+    return merged.selectExpr("user_id", "coalesce(revised, level) AS level", "level AS before")
+
+
 def core_numbers(network: Network) -> DataFrame:
     """(user_id, friend_count, core_number).
 
@@ -26,16 +50,15 @@ def core_numbers(network: Network) -> DataFrame:
     k-Core Decomposition", 2013). Friends are tallied by level, so no list is gathered in one place.
     """
     messenger = Messenger.of(network)
-    tally = [F.expr("count_if(NOT own) AS friends"), F.expr("max(own) AS own")]
-    at_least = "sum(friends) OVER (PARTITION BY user_id ORDER BY level DESC ROWS UNBOUNDED PRECEDING) AS at_least"
-    levels = [F.expr("max(least(level, at_least)) AS level"), F.expr("max(if(own, level, null)) AS before")]
-
-    def step(state: DataFrame) -> DataFrame:
-        tallies = messenger.send(state).groupBy("user_id", "level").agg(*tally)
-        return tallies.selectExpr("*", at_least).groupBy("user_id").agg(*levels)
-
-    cores = messenger.settle(network.counts.toDF("user_id", "level"), step, pending="level < before")
-    return network.counts.join(cores.selectExpr("user_id", "level AS core_number"), "user_id")
+    loop, movers = LoopState(network.counts.toDF("user_id", "level")), float("inf")
+    with messenger.steady():
+        while movers:
+            if messenger.are_few(movers):
+                levels = _lower_near_movers(messenger, loop.rows)
+            else:
+                levels = messenger.chain(loop.rows, [_lower_levels] * STEPS_PER_SAVE)
+            movers = loop.advance(levels, movers="count_if(level < before)")["movers"]
+    return network.counts.join(loop.rows.selectExpr("user_id", "level AS core_number"), "user_id")
 
 
 def _support(triangles: DataFrame) -> DataFrame:

@@ -12,14 +12,13 @@ from kithgraph.plans.scratch import materialize, measure, share
 from kithgraph.plans.skew import lookup, lookup_ends
 
 
-def _spread_labels(network: Network, steps: int) -> DataFrame:
-    messenger = Messenger.of(network)
-    winner = F.expr("max(struct(count, label)).label AS label")
+def _vote(delivered: DataFrame) -> DataFrame:
+    votes = delivered.groupBy("user_id", "label").count()
+    return votes.groupBy("user_id").agg(F.expr("max(struct(count, label)).label AS label"))
 
-    def step(state: DataFrame) -> DataFrame:
-        return messenger.send(state).groupBy("user_id", "label").count().groupBy("user_id").agg(winner)
 
-    return messenger.repeat(network.counts.selectExpr("user_id", "user_id AS label"), step, steps)
+def _spread_labels(network: Network, steps: int) -> DataFrame:
+    return Messenger.of(network).run(network.counts.selectExpr("user_id", "user_id AS label"), [_vote] * steps)
 
 
 def label_communities(network: Network, steps: int = 10) -> DataFrame:

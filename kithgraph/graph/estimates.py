@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
-from kithgraph.graph.messages import Messenger, own
+from kithgraph.graph.messages import Messenger, merging, own
 from kithgraph.operators.links import PAIR, proper_links
 from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
@@ -82,17 +82,14 @@ def _reach(network: Network, hops: int, precision: int) -> DataFrame:
     Each step merges the friends' HyperLogLog sketches of 2^precision registers (Boldi et al.,
     "HyperANF", 2011). Sketches of small sets stay small.
     """
-    messenger = Messenger.of(network)
-    first = [f"hll_sketch_agg(sender, {precision}) AS ball", "count(*) - 1 AS reach_1"]
-    state = messenger.step(first, ["ball", "reach_1"])(network.counts)
+    steps = [merging([f"hll_sketch_agg(sender, {precision}) AS ball", "count(*) - 1 AS reach_1"], ["ball", "reach_1"])]
     for hop in range(2, hops + 1):
         known = [f"reach_{nearer}" for nearer in range(1, hop)]
-        state = messenger.step(
-            ["hll_union_agg(ball) AS ball", *map(own, known)],
-            ["ball", *known, f"greatest({known[-1]}, {_size_of('ball')} - 1) AS reach_{hop}"],
-        )(state)
+        grown = f"greatest({known[-1]}, {_size_of('ball')} - 1) AS reach_{hop}"
+        steps.append(merging(["hll_union_agg(ball) AS ball", *map(own, known)], ["ball", *known, grown]))
+    messenger = Messenger.of(network)
     with messenger.steady():
-        return materialize(state.drop("ball"))
+        return materialize(messenger.chain(network.counts, steps).drop("ball"))
 
 
 def two_hop_reach(network: Network, precision: int = 12) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.messages import Messenger, chain, own
+from kithgraph.graph.messages import Messenger, Receive, merging, own
 from kithgraph.operators.network import Network
 from kithgraph.plans.loops import STEPS_PER_SAVE
 from kithgraph.plans.scratch import LoopState, measure
@@ -29,7 +29,7 @@ def influence_rank(links: DataFrame, damping: float = DAMPING, tolerance: float
     longest_mean_path = (2 + math.log(found["size"] + 1)) / (1 - damping)
     close_enough = tolerance / (2 * longest_mean_path)
 
-    def step(overshoot: float):
+    def step(overshoot: float) -> Receive:
         inflow = f"{1 - damping}D + {damping}D * sum(if(own, 0, score / friend_count)) AS target"
         update = [
             "friend_count",
@@ -37,14 +37,14 @@ def influence_rank(links: DataFrame, damping: float = DAMPING, tolerance: float
             "score AS earlier",
             "target",
         ]
-        return messenger.step([own("friend_count"), own("score"), own("earlier"), inflow], update)
+        return merging([own("friend_count"), own("score"), own("earlier"), inflow], update)
 
     with messenger.steady():
         loop = LoopState(users.selectExpr("*", "1D AS score", "1D AS earlier"))
         overshoot, gap = 2 / (1 + math.sqrt(1 - damping**2)), math.inf
         while True:
             reached = loop.advance(
-                chain(loop.rows, step(overshoot), STEPS_PER_SAVE),
+                messenger.chain(loop.rows, [step(overshoot)] * STEPS_PER_SAVE),
                 correction=f"coalesce(max(abs(target - earlier) / greatest(target, {1 - damping}D)), 0)",
                 gap="sum(abs(target - earlier))",
                 total="coalesce(sum(target), 1)",
@@ -63,9 +63,9 @@ def trust_rank(network: Network, verdicts: DataFrame, steps: int = 20, damping:
         judged.selectExpr("user_id", "friend_count", "is_fake <=> false AS trusted"), trusted="count_if(trusted)"
     )
     base = f"if(trusted, 1D / {max(found['trusted'], 1)}, 0)"
-    messenger = Messenger.of(network)
-    step = messenger.step(
+    step = merging(
         [own("friend_count"), own("trusted"), "sum(if(own, 0, trust / friend_count)) AS inflow"],
         ["friend_count", "trusted", f"{1 - damping}D * {base} + {damping}D * inflow AS trust"],
     )
-    return messenger.repeat(users.selectExpr("*", f"{base} AS trust"), step, steps).select("user_id", "trust")
+    start = users.selectExpr("*", f"{base} AS trust")
+    return Messenger.of(network).run(start, [step] * steps).select("user_id", "trust")

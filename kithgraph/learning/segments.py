@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
 from kithgraph.operators.ages import friend_ages
+from kithgraph.plans.loops import steady_plans
 from kithgraph.plans.scratch import materialize, measure
+from kithgraph.plans.sizing import estimated_bytes
 from kithgraph.sources import files
 
 MEASURES = ("age", "max_friend_age", "friend_count")
 _AXES = ("age", "max_friend_age", "ln(friend_count)")
+_POINT = ("_x", "_y", "_z")
 
 # Rounding hides the last digits of sums, which vary with the order of addition.
 _DIGITS = 9
@@ -30,22 +33,22 @@ class Segmentation:
     deviations: list[float]
     centres: list[list[float]]
 
-    def point(self) -> list[str]:
-        scaling = zip(_AXES, self.means, self.deviations)
-        return [f"(({axis}) - {mean}D) / {deviation}D" if deviation else "0D" for axis, mean, deviation in scaling]
-
-    def distances(self) -> str:
-        """SQL for the array of squared distances from a row to each centre."""
-        squares = (" + ".join(f"pow({x} - {c}D, 2)" for x, c in zip(self.point(), centre)) for centre in self.centres)
-        return f"CAST(array({', '.join(squares)}) AS array<double>)"
+    def scale(self, rows: DataFrame) -> DataFrame:
+        """Add each row's point. An axis that does not vary is 0 throughout."""
+        scaling = zip(_POINT, _AXES, self.means, self.deviations)
+        return rows.selectExpr(
+            "*", *(f"({axis} - {mean}D) / {spread}D AS {x}" if spread else f"0D AS {x}" for x, axis, mean, spread in scaling)
+        )
 
-    def segment(self) -> str:
-        """SQL for a row's nearest centre, from 0."""
-        return f"(array_position({self.distances()}, array_min({self.distances()})) - 1)"
+    def nearest(self) -> str:
+        """SQL for the struct of a point's squared `distance` to its nearest centre, and that `segment`."""
+        squares = [" + ".join(f"pow({x} - {c}D, 2)" for x, c in zip(_POINT, centre)) for centre in self.centres]
+        options = (f"struct({square} AS distance, {i}L AS segment)" for i, square in enumerate(squares or ["1D"]))
+        return f"array_min(array({', '.join(options)}))"
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add segment_id to rows that have the three measures."""
-        return rows.selectExpr("*", f"{self.segment()} AS segment_id")
+        return self.scale(rows).selectExpr(*rows.columns, f"{self.nearest()}.segment AS segment_id")
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, f"{path}/segmentation.json", asdict(self))
@@ -58,30 +61,25 @@ class Segmentation:
 def _fill_up(model: Segmentation, points: DataFrame, count: int) -> Segmentation:
     """Add centres up to `count`, each a point drawn by its weight and its distance from the others."""
     while len(model.centres) < count:
-        pull = f"weight * coalesce(array_min({model.distances()}), 1)"
+        pull = f"weight * {model.nearest()}.distance"
         draw = f"{pull} / (1e-18 - log1p(-{uniform(*MEASURES, str(len(model.centres)))}))"
-        centre = points.selectExpr(f"max(struct({draw}, array({', '.join(model.point())})))").first()[0][1]
+        centre = points.selectExpr(f"max(struct({draw}, array({', '.join(_POINT)})))").first()[0][1]
         model = replace(model, centres=[*model.centres, centre])
     return model
 
 
 def _fit(model: Segmentation, points: DataFrame, count: int, tolerance: float) -> Segmentation:
     """Move centres to their segments' means until that would move at most `tolerance` of the users."""
+    mean = ", ".join(f"round(sum(weight * {x}) / sum(weight), {_DIGITS})" for x in _POINT)
+    summary = [F.expr(f"array({mean}) AS mean"), F.expr("sum(weight) AS users")]
+    summary.append(F.expr("sum(if(segment = before, 0, weight)) AS moved"))
     settled = None
     while True:
         model = _fill_up(model, points, count)
-        mean = ", ".join(f"round(sum(weight * ({x})) / sum(weight), {_DIGITS})" for x in model.point())
-        before = (settled or model).segment()
-        segments = sorted(
-            model.assign(points)
-            .groupBy("segment_id")
-            .agg(
-                F.expr(f"array({mean}) AS mean"),
-                F.expr("sum(weight) AS users"),
-                F.expr(f"sum(if(segment_id = {before}, 0, weight)) AS moved"),
-            )
-            .collect()
+        placed = points.selectExpr(
+            "*", f"{model.nearest()}.segment AS segment", f"{(settled or model).nearest()}.segment AS before"
         )
+        segments = sorted(placed.groupBy("segment").agg(*summary).collect())
         if settled and sum(row.moved for row in segments) <= tolerance * sum(row.users for row in segments):
             return settled
         settled = model if len(segments) == count else None
@@ -101,9 +99,10 @@ def segment_users(
         means=f"array({', '.join(f'round(avg({axis}), {_DIGITS})' for axis in _AXES)})",
         deviations=f"array({', '.join(f'round(stddev_pop({axis}), {_DIGITS})' for axis in _AXES)})",
     )
-    points, found = measure(rows.groupBy(*MEASURES).agg(F.count("*").alias("weight")), size="count(*)")
     model = Segmentation(centres=[], **scaling)
+    points, found = measure(model.scale(rows.groupBy(*MEASURES).agg(F.count("*").alias("weight"))), size="count(*)")
     if found["size"]:
-        model = _fit(model, points, min(count, found["size"]), tolerance)
+        with steady_plans(links.sparkSession, estimated_bytes(points)):
+            model = _fit(model, points, min(count, found["size"]), tolerance)
     model.save(links.sparkSession, model_path)
     return model.assign(rows)

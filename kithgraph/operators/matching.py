@@ -15,7 +15,7 @@ from kithgraph.operators.links import LINK, PAIR, both_ways, low_high
 from kithgraph.operators.mutual import listed_by_both
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import parse_birth_dates
-from kithgraph.plans.ordered import numbered
+from kithgraph.plans.ordered import first_per_group, numbered
 from kithgraph.plans.scratch import materialize, share
 from kithgraph.plans.skew import explode_range, join_in_tiles, lookup, lookup_ends
 from kithgraph.settings import POPULAR_FRIEND_COUNT
@@ -28,8 +28,7 @@ def _anchors(links: DataFrame, network: Network, count: int) -> DataFrame:
     """(user_id, anchors): up to `count` of each user's most popular friends, for users who have any."""
     threshold = POPULAR_FRIEND_COUNT.get(links.sparkSession)
     popular = share(network.counts.where(f"friend_count > {threshold}").toDF("friend_id", "popularity"))
-    place = "row_number() OVER (PARTITION BY user_id ORDER BY popularity DESC, friend_id) AS place"
-    first = lookup(links, popular, ["friend_id"]).selectExpr(*LINK, place).where(f"place <= {count}")
+    first = first_per_group(lookup(links, popular, ["friend_id"]), "user_id", "popularity DESC, friend_id", count)
     return materialize(first.groupBy("user_id").agg(F.expr("sort_array(collect_list(friend_id)) AS anchors")))
 
 
@@ -84,9 +83,8 @@ def friend_suggestions(network: Network, count: int = 10, min_common: int = 2) -
     )
     candidates = _count_evidence(evidence).where(f"common_count >= {min_common}")
     strangers = candidates.join(network.friendships.hint("merge"), PAIR, "left_anti")
-    rank = "row_number() OVER (PARTITION BY user_id ORDER BY common_count DESC, friend_id) AS place"
-    first = both_ways(strangers, "common_count").selectExpr("*", rank).where(f"place <= {count}")
-    return first.selectExpr("user_id", "bigint(place) AS suggestion_rank", "friend_id AS suggested_id", "common_count")
+    first = first_per_group(both_ways(strangers, "common_count"), "user_id", "common_count DESC, friend_id", count)
+    return first.selectExpr("user_id", "place AS suggestion_rank", "friend_id AS suggested_id", "common_count")
 
 
 def duplicate_accounts(network: Network, profiles: DataFrame, min_common: int = 2) -> DataFrame:
@@ -96,7 +94,7 @@ def duplicate_accounts(network: Network, profiles: DataFrame, min_common: int =
     """
     identity = ["name", "dob"]
     named = parse_birth_dates(profiles).selectExpr("user_id", "lower(trim(user_name)) AS name", "dob")
-    named = materialize(named).where("name <> '' AND dob IS NOT NULL")
+    named = share(named.where("name <> '' AND dob IS NOT NULL"))
     # A namesake group is known by its lowest user id, which is far shorter to shuffle than a name.
     groups = named.groupBy(*identity).agg(F.min("user_id").alias("group_id"), F.count("*").alias("members"))
     namesakes = lookup(named, groups.where("members > 1"), identity).select("user_id", "group_id", "dob")
@@ -110,9 +108,9 @@ def similar_lists(network: Network, min_jaccard: float = 0.5, min_friends: int =
     """(user_a, user_b, jaccard) for all users whose sets of friends are at least this similar.
 
     Each list is ordered from its least to its most popular friend. Two lists that must share n
-    friends have their first two shared ones ahead of their last n - 2 entries, so only those heads
-    are matched, and the pairs that meet twice are then counted exactly. Nothing is missed (Xiao et
-    al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    friends have the first shared one ahead of their last n - 1 entries, so only those heads are
+    matched, and the pairs that meet are then counted exactly. Nothing is missed (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008).
     """
 
     def needed(size: str, other_size: str) -> str:
@@ -120,7 +118,7 @@ def similar_lists(network: Network, min_jaccard: float = 0.5, min_friends: int =
 
     sized = lookup_ends(network.links, network.counts, ends=LINK).where(f"friend_count_a >= {min_friends}")
     placed = numbered(share(sized), ["user_id"], ["friend_count_b", "friend_id"], "place")
-    entries = placed.selectExpr(*LINK, "friend_count_a AS size", "friend_count_a - place + 2 AS room")
+    entries = placed.selectExpr(*LINK, "friend_count_a AS size", "friend_count_a - place + 1 AS room")
     heads = materialize(entries.where(f"room >= {needed('size', f'greatest({min_friends}, {min_jaccard}D * size)')}"))
 
     shorter = heads.where(f"room >= {needed('size', 'size')}")
@@ -129,9 +127,8 @@ def similar_lists(network: Network, min_jaccard: float = 0.5, min_friends: int =
         "(size < other_size OR size = other_size AND user_id < other_id)"
         f" AND least(size, room, other_room) >= {needed('size', 'other_size')}"
     )
-    meetings = met.selectExpr(*low_high("user_id", "other_id"), "size + other_size AS sizes")
-    candidates = meetings.groupBy(*PAIR, "sizes").count().where(f"count >= least(2, {needed('sizes', '0')})")
+    candidates = met.selectExpr(*low_high("user_id", "other_id"), "size + other_size AS sizes").distinct()
 
-    shared = listed_by_both(materialize(candidates.drop("count")), network.links, network.counts)
+    shared = listed_by_both(materialize(candidates), network.links, network.counts)
     scored = shared.groupBy(*PAIR, "sizes").count().selectExpr(*PAIR, "count / (sizes - count) AS jaccard")
     return scored.where(F.col("jaccard") >= min_jaccard)

@@ -12,6 +12,7 @@ from kithgraph.operators.ages import friend_ages, max_age_by_user
 from kithgraph.operators.links import filter_pairs, friend_edges, friend_pairs, lists_of, proper_links
 from kithgraph.operators.profiles import user_ages
 from kithgraph.plans.scratch import materialize, share
+from kithgraph.plans.skew import must_shuffle
 
 # The pairs that the mutual-friends report covers unless it is given others.
 DEFAULT_PAIRS = ((0, 1), (20, 28193), (1, 29826), (6222, 19272), (28041, 28056))
@@ -48,8 +49,9 @@ def mutual_friend_details(adjacency: DataFrame, profiles: DataFrame, first: int,
 
 def max_friend_age(adjacency: DataFrame, profiles: DataFrame, as_of: date | None = None) -> DataFrame:
     """(user_id, max_friend_age) for every user who lists anyone, on a day that is today by default."""
-    links = proper_links(friend_edges(adjacency))
-    return max_age_by_user(friend_ages(links, share(user_ages(profiles, as_of))))
+    links, ages = proper_links(friend_edges(adjacency)), share(user_ages(profiles, as_of))
+    # Repeats cannot change a maximum, so they are removed only if they would have to be shuffled.
+    return max_age_by_user(friend_ages(share(links.distinct()) if must_shuffle(links, ages) else links, ages))
 
 
 def format_mutual_friends(lists: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.links import PAIR, low_high, proper_links
 from kithgraph.plans.scratch import materialize, share
-from kithgraph.plans.skew import lookup, lookup_ends
+from kithgraph.plans.skew import lookup, lookup_ends, must_shuffle
 from kithgraph.settings import POPULAR_FRIEND_COUNT
 
 
@@ -28,8 +28,11 @@ class UpwardLists:
         # Ordinary users rank by id alone, which keeps the table of popularities small.
         threshold = 2 * POPULAR_FRIEND_COUNT.get(links.sparkSession)
         ends = links.selectExpr("explode(array(user_id, friend_id)) AS user_id")
-        popular = ends.groupBy("user_id").agg(F.count("*").alias("rank")).where(f"rank > {threshold}")
-        ranked = lookup_ends(links, share(popular), "left", ends=("user_id", "friend_id"))
+        popular = share(ends.groupBy("user_id").agg(F.count("*").alias("rank")).where(f"rank > {threshold}"))
+        if must_shuffle(links, popular):
+            # Copies of a row would all take the same lane.
+            links = materialize(links.distinct())
+        ranked = lookup_ends(links, popular, "left", ends=("user_id", "friend_id"))
         upward = "(coalesce(rank_a, 0), user_id) < (coalesce(rank_b, 0), friend_id)"
         sets = (
             ranked.selectExpr("user_id", "friend_id", f"{upward} AS up")

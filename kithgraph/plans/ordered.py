@@ -63,17 +63,18 @@ def preceding(
     if sliced is None:
         return result
 
-    slice_key = [*keys, "_slice"]
-    by_slice = sliced.groupBy(*slice_key).agg(*(total.alias(name) for name, total in aggregates.items()))
+    by_slice = sliced.groupBy(*keys, "_slice").agg(*(total.alias(name) for name, total in aggregates.items()))
+    # Joining on a struct lets a null key match itself.
+    slice_key = F.struct(*keys, "_slice").alias("_slice_key")
     carried = by_slice.select(
-        *slice_key,
+        slice_key,
         *(
             F.expr(f"{kind}({name})").over(earlier(keys, ["_slice"])).alias(f"_{name}")
             for name, (kind, _) in totals.items()
         ),
     )
-    # At most one row per hot key plus one per slice boundary.
-    joined = with_totals(sliced, slice_key).join(F.broadcast(carried), slice_key)
+    # The carried totals have at most one row per hot key plus one per slice boundary.
+    joined = with_totals(sliced, [*keys, "_slice"]).select("*", slice_key).join(F.broadcast(carried), "_slice_key")
     combined = (f"{_COMBINE[kind].format(name, '_' + name)} AS {name}" for name, (kind, _) in totals.items())
     return result.unionByName(joined.selectExpr(*rows.columns, *combined))
 
@@ -117,6 +118,15 @@ def gather(
     return result.unionByName(joined)
 
 
+def first_per_group(rows: DataFrame, key: str, order: str, count: int) -> DataFrame:
+    """The first `count` rows of each group by the SQL `order`, with their `place` from 1.
+
+    For counts up to 1000, Spark cuts every task's part of a group down before the shuffle.
+    """
+    placed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place")
+    return placed.where(f"place <= {count}").selectExpr(*rows.columns, "bigint(place) AS place")
+
+
 def first_rows(rows: DataFrame, count: int, order: Sequence[Column | str], rank: str) -> DataFrame:
     """The first `count` rows of a table, led by their rank. Each task keeps only that many."""
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")

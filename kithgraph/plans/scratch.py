@@ -82,17 +82,19 @@ def share(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """The current table of a loop. Saving the next one removes the one saved before."""
+    """The current table of a loop. Saving the next one removes the one saved before, unless all are kept."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, keep_all: bool = False):
         self.rows = rows
+        self._keep_all = keep_all
         self._path = None
 
     def advance(self, rows: DataFrame, **metrics: str) -> dict:
+        """Save the next table and return the given SQL aggregates over it."""
         spark = rows.sparkSession
         path = scratch_path(spark, "step")
         self.rows, values = _write(rows, path, metrics)
-        if self._path:
+        if self._path and not self._keep_all:
             files.remove(spark, self._path)
         self._path = path
         return values

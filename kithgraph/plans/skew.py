@@ -80,6 +80,11 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence(0, {self.lane_count(rows, on)} - 1)) AS {lane}")
 
 
+def must_shuffle(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether joining the rows with the table moves them across the cluster in earnest."""
+    return not (is_light(rows) or fits_broadcast(table))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -92,9 +97,7 @@ def lookup(
     `how` is inner, left, left_semi or left_anti. Finding hot keys reads `rows` once more; where
     that is costly, `keys_like` names cheaper rows whose keys are at least as frequent.
     """
-    if is_light(rows) or fits_broadcast(table):
-        return rows.join(table, list(on), how)
-    hot = HotKeys.find(rows if keys_like is None else keys_like, on)
+    hot = must_shuffle(rows, table) and HotKeys.find(rows if keys_like is None else keys_like, on)
     if not hot:
         return rows.join(table, list(on), how)
     salted = hot.scatter(rows, on, "_lane").join(hot.replicate(table, on, "_lane"), [*on, "_lane"], how)
@@ -115,10 +118,7 @@ def lookup_ends(
 
 def join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of distinct rows where either side, or both, may have hot keys."""
-    if is_light(table) or fits_broadcast(rows):
-        hot = HotKeys()
-    else:
-        hot = HotKeys.find(table, on)
+    hot = must_shuffle(table, rows) and HotKeys.find(table, on)
     if not hot:
         return lookup(rows, table, on)
     joined = lookup(hot.replicate(rows, on, "_part"), hot.scatter(table, on, "_part"), [*on, "_part"])

@@ -26,4 +26,8 @@ LIST_PIECE_SIZE = Setting("spark.kithgraph.listPieceSize", 1024)
 # Users with more friends than this count as popular, and pair searches avoid walking their lists.
 POPULAR_FRIEND_COUNT = Setting("spark.kithgraph.popularFriendCount", 32)
 
+# In a loop over lists larger than this, a step with this few senders reads only their lists.
+LARGE_LISTS_BYTES = Setting("spark.kithgraph.largeListsBytes", 256 << 20)
+FEW_SENDERS = Setting("spark.kithgraph.fewSenders", 500_000)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
