@@ -58,7 +58,7 @@ _ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "name", "help": "a name shown by the list command"},
     "data_dir": {"help": "folder of the Parquet tables"},
     "result_path": {"help": "new folder for the result"},
-    "--pair": {"type": _pair, "action": "append", "dest": "pairs", "metavar": "A,B", "help": "a wanted pair; repeatable"},
+    "--pair": {"type": _pair, "action": "append", "dest": "pairs", "metavar": "A,B", "help": "may be repeated"},
     "--as-of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day on which ages are taken"},
     "--on-error": {"choices": ON_ERROR, "help": "what a non-integer id does: fail the job (default) or drop its line"},
     "--output": {"help": "lasting folder for the tables, model or stream state that the job stores"},

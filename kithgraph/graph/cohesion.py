@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.formats import id_list
 from kithgraph.graph.kernels import upward_cliques
-from kithgraph.graph.messages import Messenger
-from kithgraph.operators.links import PAIR
+from kithgraph.graph.messages import Messenger, merging, own
+from kithgraph.operators.links import low_high
 from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
 from kithgraph.plans.loops import STEPS_PER_SAVE
@@ -20,26 +20,38 @@ _SIDES = (("low", "mid"), ("low", "high"), ("mid", "high"))
 
 
 def _lower_levels(delivered: DataFrame) -> DataFrame:
-    """(user_id, level, before): the largest k for which k friends stand at k or more, and the old level."""
-    tallies = delivered.groupBy("user_id", "level").agg(F.expr("count_if(NOT own) AS friends"), F.expr("max(own) AS own"))
+    """Each user's new `level`: the largest k for which k of their friends stand at k or more.
+
+    `slack` is the number of friends that the user had to spare at the level `before`.
+    """
+    tallies = delivered.groupBy("user_id", "level").agg(
+        F.expr("count_if(NOT own) AS friends"), F.expr("max(own) AS own")
+    )
     at_least = "sum(friends) OVER (PARTITION BY user_id ORDER BY level DESC ROWS UNBOUNDED PRECEDING) AS at_least"
     return (
         tallies.selectExpr("*", at_least)
         .groupBy("user_id")
-        .agg(F.expr("max(least(level, at_least)) AS level"), F.expr("max(if(own, level, null)) AS before"))
+        .agg(
+            F.expr("max(least(level, at_least)) AS level"),
+            F.expr("max(if(own, level, null)) AS before"),
+            F.expr("max(if(own, at_least - level, null)) AS slack"),
+        )
     )
 
 
-def _lower_near_movers(messenger: Messenger, levels: DataFrame) -> DataFrame:
-    """The same step, worked out only for the users who have just lost a friend from their level."""
-    movers = levels.where("level < before").toDF("user_id", "fell_to", "fell_from")
-    falls = messenger.send(movers, few=True).groupBy("user_id")
-    falls = materialize(falls.agg(F.min("fell_to").alias("fell_to"), F.max("fell_from").alias("fell_from")))
-    shaken = materialize(falls.join(levels, "user_id").where("fell_to < level AND level <= fell_from").select("user_id"))
-    around = lookup(materialize(messenger.send(shaken, few=True)), levels, ["user_id"])
-    revised = _lower_levels(around.selectExpr("sender AS user_id", "own", "level"))
-    merged = levels.join(materialize(revised.selectExpr("user_id", "level AS revised")), "user_id", "left")
-    return merged.selectExpr("user_id", "coalesce(revised, level) AS level", "level AS before")
+def _follow_falls(messenger: Messenger, levels: DataFrame) -> DataFrame:
+    """Let users who leave a level take with them all those whom that leaves without slack.
+
+    Such chains of falls are long and thin. Here only the falling users send anything.
+    """
+    step = merging(
+        [own("level"), own("slack"), "count_if(NOT own) AS lost"],
+        ["level", "slack - lost AS slack", "slack >= 0 AND slack < lost AS falling"],
+        key=["user_id", "before"],
+    )
+    start = levels.selectExpr("*", "slack < 0 AS falling")
+    fallen = messenger.flood(start, lambda delivered: step(delivered).where("level IS NOT NULL"), "falling")
+    return fallen.selectExpr("user_id", "least(level, before - int(slack < 0)) AS level")
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -50,19 +62,14 @@ def core_numbers(network: Network) -> DataFrame:
     k-Core Decomposition", 2013). Friends are tallied by level, so no list is gathered in one place.
     """
     messenger = Messenger.of(network)
-    loop, movers = LoopState(network.counts.toDF("user_id", "level")), float("inf")
-    with messenger.steady():
-        while movers:
-            if messenger.are_few(movers):
-                levels = _lower_near_movers(messenger, loop.rows)
-            else:
-                levels = messenger.chain(loop.rows, [_lower_levels] * STEPS_PER_SAVE)
-            movers = loop.advance(levels, movers="count_if(level < before)")["movers"]
-    return network.counts.join(loop.rows.selectExpr("user_id", "level AS core_number"), "user_id")
+    levels = messenger.run(network.counts.toDF("user_id", "level"), [_lower_levels] * STEPS_PER_SAVE)
+    while not levels.where("slack < 0").isEmpty():
+        levels = messenger.run(_follow_falls(messenger, levels), [_lower_levels] * 2)
+    return network.counts.join(levels.selectExpr("user_id", "level AS core_number"), "user_id")
 
 
 def _support(triangles: DataFrame) -> DataFrame:
-    sides = triangles.selectExpr(f"stack(3, {', '.join(corner for side in _SIDES for corner in side)}) AS (one, other)")
+    sides = triangles.selectExpr("stack(3, low, mid, low, high, mid, high) AS (one, other)")
     return sides.groupBy("one", "other").agg(F.count("*").alias("support_count"))
 
 
@@ -79,9 +86,7 @@ def cohesive_friendships(upward: UpwardLists, min_support: int = 3) -> DataFrame
         for side in _SIDES:
             kept = lookup(kept, weak.toDF(*side), side, "left_anti", keys_like=loop.rows)
         size, previous_size = loop.advance(kept, size="count(*)")["size"], size
-    return _support(loop.rows).selectExpr("least(one, other)", "greatest(one, other)", "support_count").toDF(
-        *PAIR, "support_count"
-    )
+    return _support(loop.rows).selectExpr(*low_high("one", "other"), "support_count")
 
 
 def maximal_friend_groups(upward: UpwardLists, min_size: int = 5) -> DataFrame:
@@ -91,7 +96,7 @@ def maximal_friend_groups(upward: UpwardLists, min_size: int = 5) -> DataFrame:
     a popular user's list is never searched. If a clique found this way could take in someone less
     popular, it is found again with that someone in front, and is dropped for it.
     """
-    sides = upward.close(upward.friend_steps()).selectExpr("low", "mid", "explode(array(highs)) AS highs")
+    sides = upward.close(upward.friend_steps())
     neighbourhoods = (
         sides.where("size(highs) > 0")
         .repartition(SHUFFLE_PARTITIONS.get(sides.sparkSession), "low")
@@ -103,4 +108,4 @@ def maximal_friend_groups(upward: UpwardLists, min_size: int = 5) -> DataFrame:
     found = materialize(neighbourhoods.mapInArrow(search, "low bigint, others array<bigint>"))
     cliques = found.selectExpr("sort_array(array_append(others, low)) AS members")
     maximal = cliques.join(found.selectExpr("others AS members").distinct(), "members", "left_anti")
-    return maximal.select(id_list(F.col("members")).alias("member_ids"), F.expr("bigint(size(members)) AS member_count"))
+    return maximal.select(id_list(F.col("members")), F.expr("bigint(size(members))")).toDF("member_ids", "member_count")

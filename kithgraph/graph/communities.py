@@ -69,7 +69,8 @@ def _accept(offers: DataFrame, total: int) -> DataFrame:
     received = offers.groupBy(F.expr("taker AS giver")).agg(F.expr("max(struct(gain, giver)) AS received"))
     giving = share(offers.join(received, "giver", "left").where("received IS NULL OR struct(gain, giver) > received"))
     welcome = lookup(giving, giving.selectExpr("giver AS taker"), ["taker"], "left_anti")
-    queued = preceding(share(welcome), ["taker"], ["gain", "giver"], {"taken": ("sum", "giver_volume")}, descending=True)
+    taken = {"taken": ("sum", "giver_volume")}
+    queued = preceding(share(welcome), ["taker"], ["gain", "giver"], taken, descending=True)
     return queued.where(f"{_gain(total, 'taker_volume + coalesce(taken, 0)')} > 0").select("giver", "taker")
 
 

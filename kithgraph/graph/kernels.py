@@ -67,8 +67,12 @@ def _maximal_cliques(near: dict[int, set[int]], min_size: int) -> Iterator[list[
             if not tried:
                 yield sorted(members)
             continue
-        pivot = max(open_nodes | tried, key=lambda node: len(open_nodes & near[node]))
-        for node in open_nodes - near[pivot]:
+        reach = {node: len(open_nodes & near[node]) for node in open_nodes | tried}
+        # Nodes joined to all other open ones are in every clique from here, so a club takes one step.
+        if sure := {node for node in open_nodes if reach[node] == len(open_nodes) - 1}:
+            stack.append(([*members, *sure], open_nodes - sure, {node for node in tried if sure <= near[node]}))
+            continue
+        for node in open_nodes - near[max(reach, key=reach.get)]:
             stack.append(([*members, node], open_nodes & near[node], tried & near[node]))
             open_nodes.remove(node)
             tried.add(node)

@@ -52,7 +52,8 @@ def infer_ages(upward: UpwardLists, ages: DataFrame, model_path: str) -> DataFra
         return f"if(isnull(middle), 0, greatest(-10, least(10, {column} - middle)))"
 
     middle, baseline = (f"coalesce({column}, {found['mean']}D)" for column in ("middle", "mean"))
-    features = [f"greatest(0, least(110, {middle}))", baseline, "isnull(middle)", *map(near_middle, ("lower", "upper", "mean"))]
+    features = [f"greatest(0, least(110, {middle}))", baseline, "isnull(middle)"]
+    features += [near_middle(column) for column in ("lower", "upper", "mean")]
     training = rows.where("age IS NOT NULL AND NOT held_out")
     guessed = training.selectExpr("*", f"{middle} AS predicted_age")
     for _ in range(_REWEIGHTINGS):

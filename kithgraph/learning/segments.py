@@ -36,9 +36,8 @@ class Segmentation:
     def scale(self, rows: DataFrame) -> DataFrame:
         """Add each row's point. An axis that does not vary is 0 throughout."""
         scaling = zip(_POINT, _AXES, self.means, self.deviations)
-        return rows.selectExpr(
-            "*", *(f"({axis} - {mean}D) / {spread}D AS {x}" if spread else f"0D AS {x}" for x, axis, mean, spread in scaling)
-        )
+        point = (f"coalesce(try_divide({axis} - {mean}D, {spread}D), 0) AS {x}" for x, axis, mean, spread in scaling)
+        return rows.selectExpr("*", *point)
 
     def nearest(self) -> str:
         """SQL for the struct of a point's squared `distance` to its nearest centre, and that `segment`."""
@@ -86,6 +85,11 @@ def _fit(model: Segmentation, points: DataFrame, count: int, tolerance: float) -
         model = replace(model, centres=[row.mean for row in segments])
 
 
+def _per_axis(aggregate: str) -> str:
+    values = (f"coalesce(round({aggregate}({axis}), {_DIGITS}), 0)" for axis in _AXES)
+    return f"array({', '.join(values)})"
+
+
 def segment_users(
     links: DataFrame, ages: DataFrame, model_path: str, count: int = 5, tolerance: float = 0.01
 ) -> DataFrame:
@@ -96,8 +100,8 @@ def segment_users(
     )
     rows, scaling = measure(
         ages.join(lists.where("max_friend_age IS NOT NULL"), "user_id"),
-        means=f"array({', '.join(f'round(avg({axis}), {_DIGITS})' for axis in _AXES)})",
-        deviations=f"array({', '.join(f'round(stddev_pop({axis}), {_DIGITS})' for axis in _AXES)})",
+        means=_per_axis("avg"),
+        deviations=_per_axis("stddev_pop"),
     )
     model = Segmentation(centres=[], **scaling)
     points, found = measure(model.scale(rows.groupBy(*MEASURES).agg(F.count("*").alias("weight"))), size="count(*)")

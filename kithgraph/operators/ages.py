@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import birthday_in, day_or_today
+from kithgraph.functions.evaluation import once
 from kithgraph.operators.links import LINK, PAIR
 from kithgraph.operators.profiles import age_bands, parse_birth_dates, with_ages
 from kithgraph.plans.ordered import first_rows
@@ -132,8 +133,9 @@ def friend_birthdays(links: DataFrame, profiles: DataFrame, start: date | None =
     this_year, next_year = (birthday_in(born, F.year(first_day) + ahead) for ahead in (0, 1))
     upcoming = (
         parse_birth_dates(profiles)
-        .withColumn("birthday", F.explode(F.array(F.when(this_year >= first_day, this_year).otherwise(next_year))))
-        .selectExpr("user_id", "user_name AS friend_name", "birthday", "bigint(year(birthday) - year(dob)) AS turning_age")
-        .where((F.col("birthday") < F.date_add(first_day, days)) & (F.col("turning_age") > 0))
+        .withColumn("birthday", once(F.when(this_year >= first_day, this_year).otherwise(next_year)))
+        .selectExpr("user_id", "user_name AS friend_name", "birthday", "bigint(year(birthday) - year(dob)) AS turning")
+        .where((F.col("birthday") < F.date_add(first_day, days)) & (F.col("turning") > 0))
     )
-    return _of_friend(links, share(upcoming), "inner").select(*LINK, "friend_name", "birthday", "turning_age")
+    reminders = _of_friend(links, share(upcoming), "inner")
+    return reminders.selectExpr(*LINK, "friend_name", "birthday", "turning AS turning_age")

@@ -77,7 +77,8 @@ def _needed_turns(needs: DataFrame, asked: DataFrame, periods: DataFrame) -> Dat
     sized = lookup(share(lookup(share(needs), share(restless), LINK, "left")), looks, PAIR)
     sized = materialize(sized.selectExpr(*needs.columns, "coalesce(periods > looks, false) AS by_request"))
     followed = join_many(sized.where("NOT by_request").drop("by_request"), _turns(periods), LINK)
-    return followed.unionByName(_turns_seen_by_requests(share(sized.where("by_request").drop("by_request")), moments, periods))
+    glimpsed = _turns_seen_by_requests(share(sized.where("by_request").drop("by_request")), moments, periods)
+    return followed.unionByName(glimpsed)
 
 
 def _overlap_steps(turns: DataFrame) -> DataFrame:
@@ -104,9 +105,8 @@ def mutual_counts_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     pairs = share(asked.select(*PAIR).distinct())
     ever_shared = listed_by_both(pairs, periods.where("period_no = 1").select(*LINK))
     # A shared friend needs a link from either user. The null friend stands for the pair's own links.
-    needs = keep_pairs(ever_shared, pairs).withColumnRenamed("friend_id", "shared_id").selectExpr(
-        "*", "stack(2, user_a, coalesce(shared_id, user_b), user_b, coalesce(shared_id, user_a)) AS (user_id, friend_id)"
-    )
+    two_links = "stack(2, user_a, coalesce(friend_id, user_b), user_b, coalesce(friend_id, user_a))"
+    needs = keep_pairs(ever_shared, pairs).selectExpr(*PAIR, "friend_id", two_links).toDF(*PAIR, "shared_id", *LINK)
     if found["most"] > _CALM_PERIODS:
         turns = _needed_turns(needs, asked, periods)
     else:

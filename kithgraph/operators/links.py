@@ -63,7 +63,7 @@ def low_high(first: str, second: str) -> list[str]:
 
 
 def distinct_pairs(rows: DataFrame, first: str, second: str) -> DataFrame:
-    """The pairs named by two id columns, whichever way round and however often."""
+    """The pairs named by two id columns, in either order and however often."""
     return rows.where(f"{first} <> {second}").selectExpr(*low_high(first, second)).distinct()
 
 

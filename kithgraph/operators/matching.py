@@ -70,7 +70,7 @@ def _first_of_anchor_sets(anchors: DataFrame, network: Network, count: int, min_
     members = materialize(numbered(memberships, ["anchor_set"], ["user_id"], "place"))
     sizes = members.groupBy("anchor_set").agg(F.count("*").alias("set_size")).where("set_size > 1")
     seekers = lookup(members.drop("place"), sizes, ["anchor_set"]).join(network.counts, "user_id")
-    wanted = explode_range(share(seekers), f"least(set_size, {count} + 1 + friend_count)", "place")
+    wanted = share(explode_range(seekers, f"least(set_size, {count} + 1 + friend_count)", "place"))
     others = members.withColumnsRenamed({"user_id": "other_id", "anchors": "other_anchors"})
     return _as_evidence(lookup(wanted, others, ["anchor_set", "place"]).where("user_id <> other_id"), 0)
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.evaluation import once
 from kithgraph.functions.text import fields_of, has_bad_id, parse_id, parse_ids
 
 # Layout of the text exports: `user<TAB>id,id,...` and ten comma fields per profile.
@@ -21,8 +22,7 @@ ON_ERROR = ("fail", "drop")
 
 def split_fields(lines: DataFrame, column: str, separator: str) -> DataFrame:
     """Add `fields`: the column's text split on a character, without trailing empty fields."""
-    # Generating the value keeps later filters from splitting the line a second time.
-    return lines.withColumn("fields", F.explode(F.array(fields_of(F.col(column), separator))))
+    return lines.withColumn("fields", once(fields_of(F.col(column), separator)))
 
 
 def valid_lines(split: DataFrame, field_count: int) -> DataFrame:
@@ -46,7 +46,7 @@ def _mark_bad_ids(rows: DataFrame, ids: Sequence[str], id_lists: Sequence[str])
         rows = rows.withColumn(column, parse_id(F.col(column)))
         bad |= F.isnull(column)
     for column in id_lists:
-        rows = rows.withColumn(column, F.explode(F.array(parse_ids(F.col(column)))))
+        rows = rows.withColumn(column, once(parse_ids(F.col(column))))
         bad |= has_bad_id(F.col(column))
     return rows.withColumn("bad_id", bad)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_on, birth_date, day_or_today
+from kithgraph.functions.evaluation import once
 
 
 def latest_profiles(records: DataFrame, order: Column | str = "record_id") -> DataFrame:
@@ -23,7 +24,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def parse_birth_dates(profiles: DataFrame) -> DataFrame:
     """Add `dob`: the date that dob_text spells as M/d/yyyy, or null."""
-    return profiles.withColumn("dob", birth_date(F.col("dob_text")))
+    return profiles.withColumn("dob", once(birth_date(F.col("dob_text"))))
 
 
 def with_ages(profiles: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -33,9 +34,7 @@ def with_ages(profiles: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def user_ages(profiles: DataFrame, as_of: date | None = None) -> DataFrame:
     """(user_id, age) for the users whose age is known."""
-    # Generating the age keeps the filter from parsing the date a second time.
-    ages = with_ages(profiles, as_of).selectExpr("user_id", "explode(array(age)) AS age")
-    return ages.where("age IS NOT NULL")
+    return with_ages(profiles, as_of).where("dob IS NOT NULL").select("user_id", "age")
 
 
 def age_bands(ages: DataFrame) -> DataFrame:

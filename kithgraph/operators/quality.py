@@ -33,9 +33,9 @@ def link_findings(links: DataFrame) -> DataFrame:
 
 def summarize_findings(findings: DataFrame) -> DataFrame:
     """(finding, row_count, user_count) for every kind of finding, also those that do not occur."""
-    every_kind = findings.sparkSession.tvf.explode(F.lit(list(FINDINGS))).selectExpr("col AS finding", "0L AS row_count")
+    kinds = findings.sparkSession.tvf.explode(F.lit(list(FINDINGS)))
     return (
-        findings.unionByName(every_kind, allowMissingColumns=True)
+        findings.unionByName(kinds.selectExpr("col AS finding", "0L AS row_count"), allowMissingColumns=True)
         .groupBy("finding")
         .agg(F.sum("row_count").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
     )

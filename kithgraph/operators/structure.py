@@ -19,11 +19,11 @@ def closest_friends(upward: UpwardLists) -> DataFrame:
 
 def clustering_by_user(upward: UpwardLists) -> DataFrame:
     """Per user: friend_count, triangle_count and the share of their friend pairs who are friends."""
-    corners = upward.close(upward.friend_steps()).selectExpr(
-        "size(highs) AS found", "posexplode(concat(array(low, mid), highs)) AS (at, user_id)"
-    )
+    # A friendship adds a friend and all its triangles to its two ends, and one triangle to each third corner.
+    shares = "stack(2, array(low, mid), 1, size(highs), highs, 0, 1) AS (users, friends, triangles)"
+    corners = upward.close(upward.friend_steps()).selectExpr(shares).selectExpr("*", "explode(users) AS user_id")
     totals = corners.groupBy("user_id").agg(
-        F.expr("count_if(at < 2) AS friend_count"), F.expr("sum(if(at < 2, found, 1)) AS triangle_count")
+        F.sum("friends").alias("friend_count"), F.sum("triangles").alias("triangle_count")
     )
     return totals.selectExpr("*", "try_divide(triangle_count, friend_count / 2 * (friend_count - 1)) AS clustering")
 

@@ -10,6 +10,7 @@ Vassilvitskii, "Counting Triangles and the Curse of the Last Reducer", 2011).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.evaluation import once
 from kithgraph.operators.links import PAIR, low_high, proper_links
 from kithgraph.plans.scratch import materialize, share
 from kithgraph.plans.skew import lookup, lookup_ends, must_shuffle
@@ -55,71 +56,49 @@ class UpwardLists:
         """(user_a, user_b) for every friendship."""
         return self.friend_steps().selectExpr(*low_high("low", "mid"))
 
-    def friend_counts(self) -> DataFrame:
-        """(user_id, friend_count) for every user with a friend."""
-        ends = self.friend_steps().selectExpr("explode(array(low, mid)) AS user_id")
-        return ends.groupBy("user_id").agg(F.count("*").alias("friend_count"))
-
     def friend_steps(self) -> DataFrame:
         """(low, friends, mid): each friendship seen from its lower end, with that end's list."""
         return self.lists.selectExpr("user_id AS low", "friends", "explode(friends) AS mid")
 
     def close(self, steps: DataFrame) -> DataFrame:
         """Add to friend steps `highs`: the third corners of the triangles that start with them."""
-        onward = self.lists.selectExpr("user_id AS mid", "friends AS onward")
-        met = lookup(steps, onward, ["mid"], "left")
+        met = lookup(steps, self.lists.selectExpr("user_id AS mid", "friends AS onward"), ["mid"], "left")
         highs = F.expr("coalesce(array_intersect(friends, onward), array())")
-        return met.withColumn("highs", highs).drop("friends", "onward")
+        return met.withColumn("highs", once(highs)).drop("friends", "onward")
 
     def triangles(self) -> DataFrame:
         """(low, mid, high), in order of popularity, for every three users who are all friends."""
-        return self.close(self.friend_steps()).selectExpr("low", "mid", "explode_outer(highs) AS high").where(
-            "high IS NOT NULL"
-        )
+        return self.close(self.friend_steps()).selectExpr("low", "mid", "explode(highs) AS high")
 
     def common_counts(self) -> DataFrame:
         """(user_a, user_b, common_count): for every friendship, the users who are friends of both."""
-        # The null stands for the friendship itself; each real corner adds the two sides it touches.
-        sides = self.close(self.friend_steps()).selectExpr(
-            "low", "mid", "size(highs) AS found", "posexplode(concat(array(null), highs, highs)) AS (at, high)"
-        )
-        shares = sides.selectExpr(
-            *low_high("if(at > found, mid, low)", "coalesce(high, mid)"), "if(at = 0, found, 1) AS share"
-        )
-        return shares.groupBy(*PAIR).agg(F.sum("share").alias("common_count"))
+        # The step's own side lies on all its triangles, and each side to a third corner on one.
+        sides = "stack(3, low, array(mid), size(highs), low, highs, 1, mid, highs, 1) AS (one, others, triangles)"
+        shares = self.close(self.friend_steps()).selectExpr(sides).selectExpr("*", "explode(others) AS other")
+        by_pair = shares.selectExpr(*low_high("one", "other"), "triangles").groupBy(*PAIR)
+        return by_pair.agg(F.sum("triangles").alias("common_count"))
 
     def mutual_friends(self) -> DataFrame:
         """(user_a, user_b, friend_id) for every id that two friends both list.
 
         Every pair, returned or not, also has exactly one row with a null friend_id.
         """
-        steps = self.lists.selectExpr(
-            "user_id AS low", "friends", "listed", "listers", "posexplode(concat(listed, friends, listers)) AS (place, mid)"
+        kinds = "stack(3, friends, true, true, listed, true, false, listers, false, true)"
+        steps = self.lists.selectExpr("*", f"{kinds} AS (mids, low_lists_mid, mid_lists_low)").selectExpr(
+            "* EXCEPT (user_id, mids)", "user_id AS low", "explode(mids) AS mid"
         )
         onward = self.lists.toDF("mid", "mid_friends", "mid_listed", "mid_listers")
-        low_lists_mid = "place < size(listed) + size(friends)"
-        mid_lists_low = "place >= size(listed)"
-
-        def highs(condition, of_low, of_mid):
-            return f"if({condition} AND mid_friends IS NOT NULL, array_intersect({of_low}, {of_mid}), array())"
-
-        # Any corner of a triangle can be the mutual friend of the other two.
-        corners = lookup(steps, onward, ["mid"], "left").selectExpr(
-            "low",
-            "mid",
-            highs(f"{low_lists_mid} AND {mid_lists_low}", "friends || listed", "mid_friends || mid_listed")
-            + " AS high_shared",
-            highs(low_lists_mid, "friends", "mid_friends || mid_listers") + " AS mid_shared",
-            highs(mid_lists_low, "friends || listers", "mid_friends") + " AS low_shared",
-        )
-        flat = corners.selectExpr(
-            "low",
-            "mid",
-            "size(high_shared) AS last_high",
-            "size(high_shared) + size(mid_shared) AS last_mid",
-            "posexplode(concat(array(null), high_shared, mid_shared, low_shared)) AS (at, high)",
-        )
-        return flat.selectExpr(
-            *low_high("if(at <= last_mid, low, mid)", "if(at <= last_high, mid, high)"),
-            "CASE WHEN at <= last_high THEN high WHEN at <= last_mid THEN mid ELSE low END AS friend_id",
-        )
+        are_friends = "low_lists_mid AND mid_lists_low"
+        # The bare pair, then each corner as the mutual friend of the other two. Null stands for `high`.
+        roles = f"""stack(4,
+            low, mid, null, array(bigint(null)),
+            low, mid, null, {_highs(are_friends, "friends || listed", "mid_friends || mid_listed")},
+            low, null, mid, {_highs("low_lists_mid", "friends", "mid_friends || mid_listers")},
+            mid, null, low, {_highs("mid_lists_low", "friends || listers", "mid_friends")}
+        ) AS (one, other, shared, highs)"""
+        found = lookup(steps, onward, ["mid"], "left").selectExpr(roles).selectExpr("*", "explode(highs) AS high")
+        return found.selectExpr(*low_high("one", "coalesce(other, high)"), "coalesce(shared, high) AS friend_id")
+
+
+def _highs(condition: str, of_low: str, of_mid: str) -> str:
+    return f"if({condition} AND mid_friends IS NOT NULL, array_intersect({of_low}, {of_mid}), array())"

@@ -20,6 +20,8 @@ from kithgraph.settings import HOT_KEY_ROWS, LIST_PIECE_SIZE, SHUFFLE_PARTITIONS
 # Only the largest keys are tracked. Any other then holds under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# Lanes are hashed to tasks and some collide, so they are made this much smaller than a task's due.
+_LANE_FINENESS = 4
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
@@ -51,14 +53,14 @@ class HotKeys:
     def from_weights(cls, keys: DataFrame, on: Sequence[str], weight: str, limit: Setting = HOT_KEY_ROWS) -> "HotKeys":
         """From one row per key, where the SQL expression `weight` is the key's number of rows."""
         spark = keys.sparkSession
-        per_lane, most_lanes = limit.get(spark), 4 * SHUFFLE_PARTITIONS.get(spark)
+        most_rows, most_lanes = limit.get(spark), _LANE_FINENESS * SHUFFLE_PARTITIONS.get(spark)
         largest = (
             keys.selectExpr(f"{_key_hash(keys, on)} AS key", f"{weight} AS weight")
-            .where(f"weight > {per_lane}")
+            .where(f"weight > {most_rows}")
             .orderBy(F.desc("weight"))
             .take(MAX_HOT_KEYS)
         )
-        return cls({key: min(math.ceil(rows / per_lane), most_lanes) for key, rows in largest})
+        return cls({key: min(math.ceil(_LANE_FINENESS * rows / most_rows), most_lanes) for key, rows in largest})
 
     def contains(self, rows: DataFrame, on: Sequence[str]) -> str:
         """SQL that is true for the rows of hot keys."""

@@ -24,12 +24,12 @@ def _pair_terms(prefix: str) -> dict[str, str]:
             SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b,
                    count(*) = 2 AS reciprocal
             FROM {prefix}links GROUP BY ALL""",
-        f"{prefix}mutuals": f"""
-            SELECT user_a, user_b, a.friend_id
-            FROM {prefix}pairs
-            JOIN {prefix}links b ON b.user_id = user_b
-            JOIN {prefix}links a ON a.user_id = user_a AND a.friend_id = b.friend_id
+        f"{prefix}listed_by_b": f"""
+            SELECT user_a, user_b, friend_id FROM {prefix}pairs JOIN {prefix}links ON user_id = user_b
             WHERE reciprocal""",
+        f"{prefix}mutuals": f"""
+            SELECT * FROM {prefix}listed_by_b b
+            SEMI JOIN {prefix}links a ON a.user_id = user_a AND a.friend_id = b.friend_id""",
         f"{prefix}pair_lists": f"""
             SELECT user_a, user_b, reciprocal, count(friend_id) AS mutual_count,
                    coalesce(string_agg(friend_id, ',' ORDER BY friend_id), '') AS mutual_friends

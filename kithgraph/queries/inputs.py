@@ -9,6 +9,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import latest_profiles, latest_verdicts, user_ages
 from kithgraph.operators.triangles import UpwardLists
 from kithgraph.plans.scratch import materialize, scratch_path, share
+from kithgraph.session import tune
 from kithgraph.sources.tables import read_table, stream_table
 from kithgraph.sources.text import restore_text
 
@@ -17,8 +18,10 @@ SNAPSHOT_DAY = date(2021, 2, 28)
 
 
 class Inputs:
+    """The tables of one data folder, and the forms of them that several jobs start from."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+        self.spark, self.data_dir = tune(spark), data_dir
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -52,7 +52,8 @@ GRAPH_SUMMARY_SQL = statement(
               (SELECT corners // 3 FROM closed) AS triangle_count,
               (SELECT corners FROM closed) / nullif(sum(friend_count * (friend_count - 1) / 2), 0) AS transitivity,
               (SELECT nullif(corr(a.friend_count, b.friend_count), 'nan'::DOUBLE)
-               FROM ties t JOIN degrees a USING (user_id) JOIN degrees b ON b.user_id = t.friend_id) AS degree_correlation
+               FROM ties t JOIN degrees a USING (user_id) JOIN degrees b ON b.user_id = t.friend_id
+              ) AS degree_correlation
        FROM degrees""",
     closed="SELECT coalesce(sum(common_count), 0)::BIGINT AS corners FROM friendships",
 )

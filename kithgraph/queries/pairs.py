@@ -111,11 +111,15 @@ def requested_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUESTED_PAIR_DISTANCE_SQL = statement(
     """SELECT user_a, user_b, hops::BIGINT AS hops, via_id FROM requested LEFT JOIN walks USING (user_a, user_b)
        QUALIFY row_number() OVER (PARTITION BY user_a, user_b ORDER BY hops, via_id) = 1""",
-    ends="""SELECT user_a, user_b, a.friend_id AS via_id, b.friend_id AS last_id
-            FROM requested JOIN ties a ON a.user_id = user_a JOIN ties b ON b.user_id = user_b""",
+    lasts="SELECT user_a, user_b, friend_id AS last_id FROM requested JOIN ties ON user_id = user_b",
+    two_steps="""SELECT a.user_id AS user_a, b.user_id AS last_id, min(friend_id) AS via_id
+                 FROM ties a JOIN ties b USING (friend_id)
+                 SEMI JOIN lasts l ON l.user_a = a.user_id AND l.last_id = b.user_id GROUP BY ALL""",
     walks="""SELECT user_id AS user_a, friend_id AS user_b, 1 AS hops, NULL AS via_id FROM ties
-             UNION ALL SELECT user_a, user_b, 2, via_id FROM ends WHERE via_id = last_id
-             UNION ALL SELECT user_a, user_b, 3, via_id FROM ends JOIN ties ON user_id = via_id AND friend_id = last_id""",
+             UNION ALL
+             SELECT user_a, user_b, 2, last_id FROM lasts JOIN ties ON user_id = user_a AND friend_id = last_id
+             UNION ALL
+             SELECT user_a, user_b, 3, via_id FROM lasts JOIN two_steps USING (user_a, last_id)""",
 )
 
 
@@ -128,7 +132,8 @@ def requested_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 MUTUAL_COUNTS_AS_OF_SQL = statement(
     """SELECT request_id, count(*) FILTER (friend_id IN (user_id, other_id)) = 2 AS reciprocal,
               count(*) FILTER (owners = 2) AS common_count
-       FROM asked LEFT JOIN (SELECT request_id, friend_id, count(*) AS owners FROM standing GROUP BY ALL) USING (request_id)
+       FROM asked
+       LEFT JOIN (SELECT request_id, friend_id, count(*) AS owners FROM standing GROUP BY ALL) USING (request_id)
        GROUP BY ALL""",
     asked="SELECT DISTINCT * FROM pair_requests WHERE user_id <> other_id AND requested_at IS NOT NULL",
     standing="""SELECT request_id, friend_id

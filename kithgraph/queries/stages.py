@@ -252,7 +252,9 @@ def sort_by_text_key(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_
     return text.sort_by_text_key(numbered(lines, ["report"], ["key"], "line_pos").drop("report"))
 
 
-def write_result(spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def write_result(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """The oldest-friend lines as read back from a written report, with the position that each got."""
     output = output_folder(spark, output)
     text.write_result(reports.format_max_ages(max_age_by_user(spark, data_dir, as_of)), output)

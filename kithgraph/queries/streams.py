@@ -47,8 +47,8 @@ CURRENT_FRIEND_COUNTS_SQL = statement(
 
 def stream_friend_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The length of every list, kept current as adds and removes stream in."""
-    inputs = Inputs(spark, data_dir)
-    return feeds.friend_counts(inputs.stream("link_changes"), inputs.raw_links(), output_folder(spark, output)).catch_up()
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    return feeds.friend_counts(inputs.stream("link_changes"), inputs.raw_links(), output).catch_up()
 
 
 DAILY_CHANGES_SQL = statement(
@@ -76,8 +76,8 @@ PAIR_ANSWERS_SQL = statement(
 
 def stream_pair_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The answer to each mutual-friend request in the stream, given exactly once."""
-    inputs = Inputs(spark, data_dir)
-    return feeds.pair_answers(inputs.stream("pair_requests"), inputs.raw_links(), output_folder(spark, output)).catch_up()
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    return feeds.pair_answers(inputs.stream("pair_requests"), inputs.raw_links(), output).catch_up()
 
 
 CURRENT_MAX_FRIEND_AGES_SQL = statement("SELECT * FROM max_ages")
@@ -97,8 +97,8 @@ CURRENT_MUTUAL_COUNTS_SQL = statement("SELECT user_a, user_b, mutual_count FROM
 
 def stream_mutual_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every pair's number of mutual friends, kept current as links come and go."""
-    inputs = Inputs(spark, data_dir)
-    return feeds.mutual_counts(inputs.stream("link_changes"), inputs.raw_links(), output_folder(spark, output)).catch_up()
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    return feeds.mutual_counts(inputs.stream("link_changes"), inputs.raw_links(), output).catch_up()
 
 
 RETURNED_ADDS_SQL = statement(
@@ -134,13 +134,14 @@ LIST_DELTAS_SQL = statement(
     chained="""SELECT upload_id, user_id,
                       lag(upload_id) OVER (PARTITION BY user_id ORDER BY uploaded_at, upload_id) AS previous_id
                FROM uploads""",
-    earlier="""SELECT c.upload_id, c.user_id, friend_id FROM chained c JOIN upload_entries e ON e.upload_id = previous_id
-               UNION ALL
-               SELECT upload_id, user_id, friend_id FROM chained JOIN links USING (user_id) WHERE previous_id IS NULL""",
+    earlier="""SELECT c.upload_id, c.user_id, friend_id
+               FROM chained c JOIN upload_entries e ON e.upload_id = previous_id
+               UNION ALL SELECT upload_id, user_id, friend_id
+               FROM chained JOIN links USING (user_id) WHERE previous_id IS NULL""",
 )
 
 
 def stream_list_deltas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The adds and removes between each uploaded list and the one before it."""
-    inputs = Inputs(spark, data_dir)
-    return feeds.list_deltas(inputs.stream("list_uploads"), inputs.raw_links(), output_folder(spark, output)).catch_up()
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    return feeds.list_deltas(inputs.stream("list_uploads"), inputs.raw_links(), output).catch_up()

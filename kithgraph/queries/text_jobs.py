@@ -60,7 +60,8 @@ def max_friend_age(
     """The age of every user's oldest friend, as written to the text report."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
     reports.run_max_friend_age(spark, inputs.adjacency_text(), inputs.profile_text(), output, as_of, on_error="drop")
-    return read_result(spark, output).selectExpr("bigint(key) AS user_id", "bigint(nullif(value, '')) AS max_friend_age")
+    lines = read_result(spark, output)
+    return lines.selectExpr("bigint(key) AS user_id", "bigint(nullif(value, '')) AS max_friend_age")
 
 
 PAIR_COUNTS_EXPORT_SQL = statement(

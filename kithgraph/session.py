@@ -1,24 +1,37 @@
-"""A Spark session with the settings that suit these jobs. Any other session gives equal results."""
+"""Spark settings that suit these jobs. They affect speed only: any session gives the same results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # A second line of defence behind the library's own salting. Without the factor, Spark averages
-    # block sizes above 2000 partitions and no longer sees the skew.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, Spark averages block sizes above 2000 partitions and no longer sees skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Stages with equal code share one compiled, already warm class.
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RUNTIME_SETTINGS = {
+    # A second line of defence behind the library's own salting.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids compress well and lists expand, so even a megabyte is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Stages with equal code share one compiled, already warm class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the recommended runtime settings, leaving alone any that the session sets itself."""
+    for key, value in _RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(name: str = "kithgraph", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    settings = {**RECOMMENDED_SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    settings = {**_STARTUP_SETTINGS, **(overrides or {})}
+    return tune(SparkSession.builder.appName(name).config(map=settings).getOrCreate())

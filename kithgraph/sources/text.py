@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.parsing import parse_adjacency, parse_pair_counts, parse_profiles
 from kithgraph.operators.profiles import latest_profiles, parse_birth_dates
-from kithgraph.plans.scratch import share
+from kithgraph.plans.scratch import materialize, share
 from kithgraph.sources import files
 from kithgraph.sources.tables import FILES_PER_BATCH
 
@@ -38,7 +38,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are numbered where they are read. Only one summary row per file split is put in order.
     """
-    lines = _read_ordered_lines(spark, path).select("line_text", "line_order.*")
+    # Stored, because a second scan might cut the files differently if the cluster has changed size.
+    lines = materialize(_read_ordered_lines(spark, path).select("line_text", "line_order.*"))
     splits = lines.groupBy("path", "split").agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
     offsets = splits.selectExpr("path", "split", "sum(lines) OVER (ORDER BY path, split) - lines - first_row AS shift")
     return lines.join(share(offsets), ["path", "split"]).selectExpr("line_text", "shift + row + 1 AS line_pos")

@@ -90,7 +90,8 @@ class ReturnedAdds(StoredView):
             .groupBy(*arrived.columns)
             .agg(F.max("old_return_id").alias("old_return_id"), F.max("known").alias("known"))
         )
-        changed = match_returns(share(adds), self.hours).where("known IS NULL OR NOT return_change_id <=> old_return_id")
+        matched = match_returns(share(adds), self.hours)
+        changed = matched.where("known IS NULL OR NOT return_change_id <=> old_return_id")
         return self.store.upsert("adds", changed.drop("old_return_id", "known"))
 
     def result(self) -> DataFrame:

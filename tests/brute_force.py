@@ -30,7 +30,7 @@ def among(graph: Graph, users) -> Graph:
 def distances(graph: Graph, source: int) -> dict[int, int]:
     found, queue = {source: 0}, [source]
     for user in queue:
-        for friend in graph[user] - found.keys():
+        for friend in graph[user].difference(found):
             found[friend] = found[user] + 1
             queue.append(friend)
     return found

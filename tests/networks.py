@@ -37,9 +37,10 @@ def _profile_line(user, name, born) -> str:
 
 def _odd_lines() -> dict[str, list[tuple]]:
     adjacency = [
-        "﻿0\t1,77",
+        "\ufeff0\t1,77",
         *("", "\t", "7\t", "7", "7\t1\t2", "\t1", "7\t,", "7\t1,2,\t\t", "+007\t-0,+1,7,0008,8"),
-        *("7\t1,x", "7\t1,,2", "7\t,1", "7\t1, 2", " 7\t3", "7\t3.0", "7\t３", "7\t-", "7\t1-2", "7 \t4"),
+        *("7\t1,x", "7\t1,,2", "7\t,1", "7\t1, 2", " 7\t3", "7\t3.0"),
+        *("7\t\uff13", "7\t-", "7\t1-2", "7\u2028\t4"),
         f"7\t{HIGHEST_ID + 1}",
         f"{HIGHEST_ID}\t{LOWEST_ID},0,1",
         f"{LOWEST_ID}\t{HIGHEST_ID},0,1",
@@ -64,8 +65,8 @@ def _odd_lines() -> dict[str, list[tuple]]:
 
 def _odd_records(rng: random.Random) -> list[tuple]:
     dates = ["2/29/2000", "02/28/1990", "3/6/1980", "3/7/1980", "1/1/0001", "1/1/0000", "10/10/1582", "2/29/1900"]
-    dates += ["3/1/2021", "2/27/2022", "12/31/9999", "1/1/70", "1/1/1990\n", " 1/1/1990", "１/1/1990", "", None]
-    names = ["Ann", " ann ", "ANN", "Änn", "Änn", "\tAnn", "a:b]", "", "  ", None]
+    dates += ["3/1/2021", "2/27/2022", "12/31/9999", "1/1/70", "1/1/1990\n", " 1/1/1990", "\uff11/1/1990", "", None]
+    names = ["Ann", " ann ", "ANN", "Änn", "A\u0308nn", "\tAnn", "a:b]", "", "  ", None]
     records = [(user, rng.choice(names), rng.choice(dates)) for user in range(160, 400)]
     records += [(user, rng.choice(names[:4]), rng.choice(["1/1/1970", "01/01/1970"])) for user in range(100, 160)]
     records += [(2, rng.choice(names[-3:]), rng.choice(dates[-2:])) for _ in range(120)]

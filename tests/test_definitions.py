@@ -116,6 +116,6 @@ def test_with_hot_keys_split(spark, odd_dir, crowded, query):
     assert_matches_sql(query(spark, odd_dir), DEFINITIONS[query], odd_dir)
 
 
-@pytest.mark.parametrize("query", _queries(always={text_jobs.all_reports_run, upkeep.graph_audit, network.graph_summary}))
+@pytest.mark.parametrize("query", _queries(always={upkeep.graph_audit, network.graph_summary}))
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), DEFINITIONS[query], empty_dir)

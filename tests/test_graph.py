@@ -162,15 +162,16 @@ def test_closeness_draws_more_sources_until_it_is_precise_enough(spark):
 def test_betweenness(spark, data_dir, any_size):
     expected = brute_force.betweenness(GRAPH)
     result = by_user(network.approx_betweenness(spark, data_dir))
-    exact = {user: estimate for user, (estimate, is_exact) in result.items() if is_exact}
+    exact = {user: estimate for user, (estimate, _, is_exact) in result.items() if is_exact}
     assert exact == pytest.approx({user: expected[user] for user in [*range(700, 706), 800, 801]})
-    assert np.corrcoef([(result[user][0], expected[user]) for user in GRAPH], rowvar=False)[0, 1] > 0.95
+    correlations = np.corrcoef([(expected[user], *result[user][:2]) for user in GRAPH], rowvar=False)[0]
+    assert correlations.min() > 0.95
 
 
 @pytest.mark.thorough
 def test_betweenness_from_all_sources_is_exact(spark):
     result = distances.betweenness(Network(frame(spark, "friend_links", LINKS)), sources=len(GRAPH))
-    assert by_user(result.drop("is_exact")) == pytest.approx(brute_force.betweenness(GRAPH))
+    assert by_user(result.select("user_id", "betweenness_estimate")) == pytest.approx(brute_force.betweenness(GRAPH))
 
 
 @pytest.mark.thorough

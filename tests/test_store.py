@@ -28,7 +28,8 @@ def _reopened(store) -> dict:
 def test_updates_and_deletes_survive_both_kinds_of_compaction(store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPDATE_FOLDERS", 2)
     expected = _reopened(store)
-    batches = [{1: "a", 2: None}, {1: None, 99: "b"}, {2: "c"}, {99: None, 1: "d"}, dict.fromkeys(range(20), "e"), {0: None}]
+    batches = [{1: "a", 2: None}, {1: None, 99: "b"}, {2: "c"}, {99: None, 1: "d"}]
+    batches += [dict.fromkeys(range(20), "e"), {0: None}]
     for batch in batches:
         with store.transaction():
             _update(store, batch.items())
