@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.components import component_labels, name_groups
+from kithgraph.graph.components import friend_components, name_groups
 from kithgraph.graph.messages import Messenger
 from kithgraph.operators.links import PAIR, both_ways, low_high
 from kithgraph.operators.network import Network
@@ -81,9 +81,9 @@ def modularity_communities(network: Network, tolerance: float = 0.001, label_ste
     and then merged while that pays. Neither move can lower modularity.
     """
     labelled = lookup_ends(network.friendships, _spread_labels(network, label_steps))
-    parts = component_labels(labelled.where("label_a = label_b"))
+    parts = friend_components(labelled.where("label_a = label_b"))
     everyone = network.counts.join(parts, "user_id", "left")
-    labels = materialize(everyone.selectExpr("user_id", "coalesce(label, user_id) AS label"))
+    labels = materialize(everyone.selectExpr("user_id", "coalesce(component_id, user_id) AS label"))
     ties, found = measure(_regroup(network.friendships.selectExpr("*", "1L AS weight"), labels), total="sum(weight)")
 
     while found["total"]:

@@ -48,15 +48,10 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, ["label"]).select("user_id", "group_id", "group_size")
 
 
-def component_labels(pairs: DataFrame) -> DataFrame:
-    """(user_id, label) for the users in a table of (user_a, user_b)."""
-    labels = connected_labels(pairs.selectExpr("0L AS scope", "user_a AS one", "user_b AS other"))
-    return labels.selectExpr("node AS user_id", "label")
-
-
 def friend_components(friendships: DataFrame) -> DataFrame:
     """(user_id, component_id, component_size); a component is known by its lowest user id."""
-    return name_groups(materialize(component_labels(friendships))).toDF("user_id", "component_id", "component_size")
+    labels = connected_labels(friendships.selectExpr("0L AS scope", "user_a AS one", "user_b AS other"))
+    return name_groups(labels.selectExpr("node AS user_id", "label")).toDF("user_id", "component_id", "component_size")
 
 
 def ego_circles(upward: UpwardLists) -> DataFrame:

@@ -16,7 +16,7 @@ from kithgraph.operators.mutual import listed_by_both
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import parse_birth_dates
 from kithgraph.plans.ordered import first_per_group, numbered
-from kithgraph.plans.scratch import materialize, share
+from kithgraph.plans.scratch import materialize, measure, share
 from kithgraph.plans.skew import explode_range, join_in_tiles, lookup, lookup_ends
 from kithgraph.settings import POPULAR_FRIEND_COUNT
 
@@ -75,18 +75,46 @@ def _first_of_anchor_sets(anchors: DataFrame, network: Network, count: int, min_
     return _as_evidence(lookup(wanted, others, ["anchor_set", "place"]).where("user_id <> other_id"), 0)
 
 
-def friend_suggestions(network: Network, count: int = 10, min_common: int = 2) -> DataFrame:
-    """(user_id, suggestion_rank, suggested_id, common_count): the non-friends who share most friends."""
-    anchors = _anchors(network.links, network, SUGGESTION_ANCHORS)
-    evidence = _paths_off_anchors(network.links, anchors).union(
-        _first_of_anchor_sets(anchors, network, count, min_common)
-    )
+def _surplus_twins(network: Network, keep: int) -> DataFrame | None:
+    """(user_id, stand_in) for all but the `keep` lowest of many users with one and the same long list.
+
+    Such users, a farm of fake accounts for instance, can never be suggested ahead of the lowest
+    ones, and are owed the same suggestions as the last one kept. Lists are told apart by their
+    length and 128 bits of hash. None if there are no such users.
+    """
+    signature = ["size", "hash_1", "hash_2"]
+    hashes = (F.expr(f"bit_xor(xxhash64(friend_id, {seed})) AS hash_{seed}") for seed in (1, 2))
+    signed = network.links.groupBy("user_id").agg(F.count("*").alias("size"), *hashes)
+    signed = share(signed.where(f"size > {SUGGESTION_ANCHORS}"))
+    crowds, found = measure(signed.groupBy(*signature).count().where(f"count > {keep}"), crowds="count(*)")
+    if not found["crowds"]:
+        return None
+    twins = materialize(numbered(lookup(signed, crowds, signature, "left_semi"), signature, ["user_id"], "place"))
+    stand_ins = twins.where(f"place = {keep}").selectExpr(*signature, "user_id AS stand_in")
+    return materialize(lookup(twins.where(f"place > {keep}"), stand_ins, signature).select("user_id", "stand_in"))
+
+
+def _suggestions(links: DataFrame, network: Network, count: int, min_common: int) -> DataFrame:
+    """Suggestions among the users who own the given links of the network."""
+    anchors = _anchors(links, network, SUGGESTION_ANCHORS)
+    evidence = _paths_off_anchors(links, anchors).union(_first_of_anchor_sets(anchors, network, count, min_common))
     candidates = _count_evidence(evidence).where(f"common_count >= {min_common}")
     strangers = candidates.join(network.friendships.hint("merge"), PAIR, "left_anti")
     first = first_per_group(both_ways(strangers, "common_count"), "user_id", "common_count DESC, friend_id", count)
     return first.selectExpr("user_id", "place AS suggestion_rank", "friend_id AS suggested_id", "common_count")
 
 
+def friend_suggestions(network: Network, count: int = 10, min_common: int = 2) -> DataFrame:
+    """(user_id, suggestion_rank, suggested_id, common_count): the non-friends who share most friends."""
+    surplus = _surplus_twins(network, count + 1)
+    if surplus is None:
+        return _suggestions(network.links, network, count, min_common)
+    links = materialize(lookup(network.links, surplus, ["user_id"], "left_anti"))
+    searched = materialize(_suggestions(links, network, count, min_common))
+    copied = lookup(surplus, searched.withColumnRenamed("user_id", "stand_in"), ["stand_in"])
+    return searched.unionByName(copied.drop("stand_in"))
+
+
 def duplicate_accounts(network: Network, profiles: DataFrame, min_common: int = 2) -> DataFrame:
     """(user_a, user_b, dob, common_count) for users with one name, one birth date and shared friends.
 

@@ -24,7 +24,7 @@ def _unique(label: str) -> str:
 _folder_name = ContextVar("scratch_folder_name", default=_unique("kithgraph"))
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -32,12 +32,18 @@ def _scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="kithgraph-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{_folder_name.get()}"
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in this run's part of the shared checkpoint folder."""
-    return f"{_scratch_folder(spark)}/{_unique(label)}"
+    return f"{_shared_root(spark)}/{_folder_name.get()}/{_unique(label)}"
+
+
+def _discard(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this module named and wrote earlier in the same run."""
+    system, location = files.locate(spark, path)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -46,15 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Use it around work that ends in a written result: DataFrames made inside do not outlive it.
     """
-    token = _folder_name.set(_unique("kithgraph"))
+    root, name = _shared_root(spark), _unique("kithgraph")
+    token = _folder_name.set(name)
     try:
-        folder = _scratch_folder(spark)
-        try:
-            yield
-        finally:
-            files.remove(spark, folder)
+        yield
     finally:
         _folder_name.reset(token)
+        _discard(spark, f"{root}/{name}")
 
 
 def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFrame, dict]:
@@ -95,6 +99,6 @@ class LoopState:
         path = scratch_path(spark, "step")
         self.rows, values = _write(rows, path, metrics)
         if self._path and not self._keep_all:
-            files.remove(spark, self._path)
+            _discard(spark, self._path)
         self._path = path
         return values

@@ -21,6 +21,11 @@ _RUNTIME_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Stages with equal code share one compiled, already warm class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # No row is ever too late, so streaming state only grows. It belongs on disk, saved by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -6,18 +6,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).isDirectory()
 
 
@@ -29,7 +30,7 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -38,22 +39,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must not exist yet."""
     require_absent(spark, target)
-    system, destination = _locate(spark, target)
+    system, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
-    if not system.rename(_locate(spark, source)[1], destination):
+    if not system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file that readers see whole or not at all."""
     folder, name = path.rsplit("/", 1)
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
+    system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(content, indent=2, sort_keys=True).encode())
@@ -63,7 +59,7 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

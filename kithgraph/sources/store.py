@@ -23,14 +23,17 @@ REWRITE_SHARE = 0.25
 
 
 class Store:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, purpose: dict | None = None):
+        """Open a store. A `purpose`, if given, must be the one that the store was created with."""
         self.spark, self.path = spark, path
         versions = [name for name in files.names_in(spark, f"{path}/versions") if name[0].isdigit()]
         self._manifest = (
             files.read_json(spark, f"{path}/versions/{versions[-1]}")
             if versions
-            else {"version": 0, "batch_id": -1, "tables": {}}
+            else {"version": 0, "batch_id": -1, "purpose": purpose, "tables": {}}
         )
+        if purpose and purpose != self._manifest["purpose"]:
+            raise ValueError(f"{path} was created for {self._manifest['purpose']}, not for {purpose}")
 
     @property
     def version(self) -> int:

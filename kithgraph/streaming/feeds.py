@@ -87,7 +87,8 @@ def daily_changes(changes: DataFrame, path: str, late_after_minutes: int = 60) -
         "change_kind",
         f"stack(2, change_id, {late}, null, null, null, user_id) AS (change_id, late, user_id)",
     )
-    return Feed(first_deliveries(sightings), DailyChanges(changes.sparkSession, path).start())
+    view = DailyChanges(changes.sparkSession, path, late_after_minutes=late_after_minutes)
+    return Feed(first_deliveries(sightings), view.start())
 
 
 def add_bursts(
@@ -96,4 +97,5 @@ def add_bursts(
     """Raise an alert for each sliding window in which a user adds many different people."""
     windowed = usable_adds(changes).select("user_id", "friend_id", F.window("changed_at", length, slide))
     added = windowed.selectExpr("user_id", "window.start AS window_start", "friend_id")
-    return Feed(first_deliveries(added), AddBursts(changes.sparkSession, path, min_adds).start())
+    view = AddBursts(changes.sparkSession, path, min_adds, length=length, slide=slide)
+    return Feed(first_deliveries(added), view.start())

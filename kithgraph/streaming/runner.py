@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithgraph.plans.scratch import scratch_path, scratch_scope
+from kithgraph.session import tune
 from kithgraph.views.base import StoredView
 
 
@@ -24,7 +25,7 @@ def follow(stream: DataFrame, view: StoredView, every: str | None = None) -> Str
     The stream's checkpoint lies in the view's folder, and each batch's id is committed with its
     effects. A batch that Spark runs again after a stop is therefore recognized and skipped.
     """
-    spark = view.store.spark
+    spark = tune(view.store.spark)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):

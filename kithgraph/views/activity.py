@@ -44,8 +44,8 @@ class AddBursts(StoredView):
     A batch holds (user_id, window_start, friend_id) rows that were not counted before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_adds: int = 10):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, min_adds: int = 10, **windows: str):
+        super().__init__(spark, path, min_adds=min_adds, **windows)
         self.min_adds = min_adds
 
     def _start(self) -> None:
@@ -69,7 +69,7 @@ class ReturnedAdds(StoredView):
     """
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 168):
-        super().__init__(spark, path)
+        super().__init__(spark, path, hours=hours)
         self.hours = hours
 
     def _start(self) -> None:

@@ -14,13 +14,10 @@ from kithgraph.views.links import FollowsLinks
 
 
 class _MaxFriendAges(FollowsLinks):
-    """(user_id, max_friend_age) on the day `as_of`, which must stay the same for one path.
-
-    `apply` also returns the old_max_age of each row that it changed.
-    """
+    """(user_id, max_friend_age) on the day `as_of`. `apply` also returns each change's old_max_age."""
 
     def __init__(self, spark: SparkSession, path: str, as_of: date):
-        super().__init__(spark, path)
+        super().__init__(spark, path, as_of=as_of.isoformat())
         self.as_of = as_of
 
     def _start(self, links: DataFrame, records: DataFrame | None = None) -> None:

@@ -17,8 +17,9 @@ class StoredView(ABC):
     Each call commits as a whole or not at all, so after a stop it can simply be made again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path)
+    def __init__(self, spark: SparkSession, path: str, **parameters: str | int):
+        """Open the view. A path that holds another view, or other parameters, is refused."""
+        self.store = Store(spark, path, {"view": type(self).__name__, **parameters})
 
     def start(self, *inputs: DataFrame) -> Self:
         """Store the view's first state, unless an earlier run has done so."""

@@ -3,7 +3,8 @@
 import pytest
 
 from kithgraph.queries import network, pairs, people, stages, streams, text_jobs, upkeep
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, write_tables
+from tests.networks import returned, varied_links
 
 DEFINITIONS = {
     text_jobs.mutual_friends_for_pairs: text_jobs.MUTUAL_FRIENDS_FOR_PAIRS_SQL,
@@ -119,3 +120,9 @@ def test_with_hot_keys_split(spark, odd_dir, crowded, query):
 @pytest.mark.parametrize("query", _queries(always={upkeep.graph_audit, network.graph_summary}))
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), DEFINITIONS[query], empty_dir)
+
+
+def test_suggestions_with_a_farm_of_accounts_that_have_one_list(spark, tmp_path, any_size):
+    farm = returned((account, friend) for account in range(20, 60) for friend in [*range(9), 100, 101])
+    data_dir = write_tables(tmp_path, friend_links=varied_links() + farm)
+    assert_matches_sql(pairs.friend_suggestions(spark, data_dir), pairs.FRIEND_SUGGESTIONS_SQL, data_dir)

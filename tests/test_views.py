@@ -15,6 +15,7 @@ from kithgraph.sources.store import Store
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.sources.text import stream_lines
 from kithgraph.streaming import feeds
+from kithgraph.views.activity import ReturnedAdds
 from kithgraph.views.ages import MaxFriendAgesByLinks
 from kithgraph.views.links import LinkTable, MutualCounts
 from kithgraph.views.lists import UploadedLists
@@ -81,6 +82,14 @@ def test_upserting_the_same_profiles_again_changes_nothing(spark, odd_dir, tmp_p
     assert Store(spark, str(tmp_path)).version == version
 
 
+def test_a_path_serves_one_view_with_one_set_of_parameters(spark, tmp_path):
+    ReturnedAdds(spark, str(tmp_path), hours=1).start()
+    with pytest.raises(ValueError, match="was created for"):
+        ReturnedAdds(spark, str(tmp_path), hours=2)
+    with pytest.raises(ValueError, match="was created for"):
+        LinkTable(spark, str(tmp_path))
+
+
 class Landing:
     """A copy of a data folder in which one table starts empty and lands in two shuffled halves."""
 
