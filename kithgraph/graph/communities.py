@@ -70,7 +70,7 @@ def _accept(offers: DataFrame, total: int) -> DataFrame:
     giving = share(offers.join(received, "giver", "left").where("received IS NULL OR struct(gain, giver) > received"))
     welcome = lookup(giving, giving.selectExpr("giver AS taker"), ["taker"], "left_anti")
     taken = {"taken": ("sum", "giver_volume")}
-    queued = preceding(share(welcome), ["taker"], ["gain", "giver"], taken, descending=True)
+    queued = preceding(welcome, ["taker"], ["gain", "giver"], taken, descending=True)
     return queued.where(f"{_gain(total, 'taker_volume + coalesce(taken, 0)')} > 0").select("giver", "taker")
 
 

@@ -18,8 +18,9 @@ def connected_labels(edges: DataFrame, level: int = 0) -> DataFrame:
     solved in turn. With ranks drawn afresh, each level removes a fixed share of the nodes, so even
     a long chain needs few levels (Bögeholz et al., "In-database connected component analysis", 2020).
     """
+    # The hash of a single bigint is a permutation, so no two nodes get the same rank.
     ranked = edges.selectExpr(
-        "scope", "one", "other", f"xxhash64(one, {level}) AS one_rank", f"xxhash64(other, {level}) AS other_rank"
+        "scope", "one", "other", f"xxhash64({level}, one) AS one_rank", f"xxhash64({level}, other) AS other_rank"
     )
     stars = materialize(ranked.mapInArrow(local_roots, "scope bigint, node bigint, root bigint, root_rank bigint"))
     leaders, found = measure(
@@ -33,7 +34,7 @@ def connected_labels(edges: DataFrame, level: int = 0) -> DataFrame:
         return leaders
 
     from_node = lookup(stars, leaders.toDF("scope", "node", "one"), ["scope", "node"]).select("scope", "root", "one")
-    contracted = lookup(share(from_node.distinct()), leaders.toDF("scope", "root", "other"), ["scope", "root"])
+    contracted = lookup(from_node.distinct(), leaders.toDF("scope", "root", "other"), ["scope", "root"])
     remaining = contracted.where("one <> other").selectExpr(
         "scope", "least(one, other) AS one", "greatest(one, other) AS other"
     )

@@ -25,6 +25,10 @@ def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _dense_order(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
 def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of the nodes 0 to size - 1, the lowest node that the edges connect it with."""
     root = np.arange(size)
@@ -40,18 +44,18 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndar
 def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce edges (scope, one, other, one_rank, other_rank) to (scope, node, root, root_rank).
 
-    A node's root is the node of lowest rank that it is connected with by the edges at hand.
+    A node's root is the node of lowest rank that it is connected with by the edges at hand. Different
+    nodes must have different ranks.
     """
     for edges in _tables(batches):
         scope, node, rank = (
             np.concatenate([edges[name].to_numpy() for name in names])
             for names in (("scope", "scope"), ("one", "other"), ("one_rank", "other_rank"))
         )
-        order = np.lexsort((node, rank, scope))
-        is_new = np.r_[True, (np.diff(scope[order]) != 0) | (np.diff(node[order]) != 0)]
-        number = np.empty(len(order), np.int64)
-        number[order] = np.cumsum(is_new) - 1
-        first = order[is_new]
+        # Number the distinct (scope, node) by rising rank; `first` finds a row for each number.
+        number = _dense_order(_dense_order(scope) * len(node) + _dense_order(rank))
+        first = np.empty(number.max() + 1, np.int64)
+        first[number] = np.arange(len(node))
         root = first[_lowest_connected(*np.split(number, 2), len(first))]
         yield pa.record_batch({"scope": scope[first], "node": node[first], "root": node[root], "root_rank": rank[root]})
 

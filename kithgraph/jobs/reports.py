@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import reports
 from kithgraph.operators.mutual import top_with_ties
-from kithgraph.plans.scratch import materialize, scratch_scope
+from kithgraph.plans.scratch import materialize, scratch_scope, share
 from kithgraph.sources import files
 from kithgraph.sources.text import (
     is_finished,
@@ -52,13 +52,18 @@ def run_pair_counts(spark: SparkSession, adjacency_path: str, counts_path: str,
         write_result(reports.format_counts(counts), counts_path)
 
 
+def _top_lines(spark: SparkSession, counts_path: str) -> DataFrame:
+    # Shared because the sort that follows reads its input twice.
+    return share(reports.format_counts(top_with_ties(read_pair_counts(spark, counts_path))))
+
+
 def run_max_mutual_pairs(
     spark: SparkSession, adjacency_path: str, counts_path: str, output_path: str, on_error: str = "fail"
 ) -> None:
     """Save the counts of all pairs, then write the pairs tied for the highest saved count."""
     files.require_absent(spark, output_path)
     run_pair_counts(spark, adjacency_path, counts_path, on_error)
-    write_result(reports.format_counts(top_with_ties(read_pair_counts(spark, counts_path))), output_path)
+    write_result(_top_lines(spark, counts_path), output_path)
 
 
 def run_mutual_friend_details(
@@ -144,9 +149,7 @@ def run_all_reports(
             reports.mutual_friends_for_pairs(adjacency(), pairs)
         ),
         "pair_counts": lambda: reports.format_counts(reports.pair_counts(adjacency())),
-        "max_mutual_pairs": lambda: reports.format_counts(
-            top_with_ties(read_pair_counts(spark, f"{output_path}/pair_counts"))
-        ),
+        "max_mutual_pairs": lambda: _top_lines(spark, f"{output_path}/pair_counts"),
         "mutual_friend_details": lambda: reports.format_details(
             reports.mutual_friend_details(adjacency(), profiles(), first, second)
         ),

@@ -7,7 +7,7 @@ from kithgraph.learning.models import fit_regression, is_held_out, save_model
 from kithgraph.operators.ages import friend_ages
 from kithgraph.operators.links import both_ways
 from kithgraph.operators.triangles import UpwardLists
-from kithgraph.plans.scratch import materialize, measure, share
+from kithgraph.plans.scratch import measure
 
 _REWEIGHTINGS = 3
 
@@ -17,7 +17,7 @@ def friend_age_measures(upward: UpwardLists, ages: DataFrame) -> DataFrame:
 
     In the quartiles a friend counts for more the more friends the two have in common.
     """
-    aged = friend_ages(both_ways(share(upward.common_counts()), "common_count"), ages)
+    aged = friend_ages(both_ways(upward.common_counts(), "common_count"), ages)
     histogram = aged.groupBy("user_id", "age").agg(
         F.count("age").alias("friends"), F.expr("sum(if(age IS NULL, 0, 1 + least(common_count, 3))) AS weight")
     )
@@ -38,7 +38,6 @@ def infer_ages(upward: UpwardLists, ages: DataFrame, model_path: str) -> DataFra
     weights that shrink for large errors. It is saved with its held-out mean absolute error and that
     of the friends' plain mean. If nobody's age can be learned from, all predictions are null.
     """
-    ages = materialize(ages)
     measures = friend_age_measures(upward, ages.where(f"NOT {is_held_out('user_id')}")).join(ages, "user_id", "left")
     training_age = "if(held_out, null, age)"
     rows, found = measure(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.hashing import uniform
 from kithgraph.operators.ages import friend_ages
 from kithgraph.plans.loops import steady_plans
-from kithgraph.plans.scratch import materialize, measure
+from kithgraph.plans.scratch import measure
 from kithgraph.plans.sizing import estimated_bytes
 from kithgraph.sources import files
 
@@ -94,7 +94,6 @@ def segment_users(
     links: DataFrame, ages: DataFrame, model_path: str, count: int = 5, tolerance: float = 0.01
 ) -> DataFrame:
     """(user_id, age, max_friend_age, friend_count, segment_id) for users with both ages known."""
-    ages = materialize(ages)
     lists = friend_ages(links, ages).groupBy("user_id").agg(
         F.max("age").alias("max_friend_age"), F.count("*").alias("friend_count")
     )

@@ -24,7 +24,7 @@ def _of_friend(rows: DataFrame, users: DataFrame, how: str) -> DataFrame:
 
 
 def _with_friend_name(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    return _of_friend(share(rows), profiles.selectExpr("user_id", "user_name AS friend_name"), "left")
+    return _of_friend(rows, profiles.selectExpr("user_id", "user_name AS friend_name"), "left")
 
 
 def friend_ages(links: DataFrame, ages: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def oldest_friends(links: DataFrame, ages: DataFrame, profiles: DataFrame) -> Da
 
 def oldest_mutual_friend(mutual_rows: DataFrame, ages: DataFrame, profiles: DataFrame) -> DataFrame:
     """(user_a, user_b, friend_id, friend_name, age) of each pair's oldest; the lowest id wins ties."""
-    aged = _of_friend(share(mutual_rows.where("friend_id IS NOT NULL")), ages, "inner")
+    aged = _of_friend(mutual_rows.where("friend_id IS NOT NULL"), ages, "inner")
     first = aged.groupBy(*PAIR).agg(F.expr("min(struct(-age AS youth, friend_id)) AS oldest"))
     oldest = first.selectExpr(*PAIR, "oldest.friend_id", "-oldest.youth AS age")
     return _with_friend_name(oldest, profiles).select(*PAIR, "friend_id", "friend_name", "age")
@@ -101,7 +101,7 @@ def friend_age_quantiles(links: DataFrame, ages: DataFrame) -> DataFrame:
 
     Ages are few distinct numbers, so a histogram is both smaller than a sketch and exact.
     """
-    banded = lookup_ends(links, share(age_bands(ages)), ends=LINK)
+    banded = lookup_ends(links, age_bands(ages), ends=LINK)
     histogram = _age_histogram(banded.selectExpr("band_a AS age_band", "age_b AS age"), "age_band")
     return histogram.groupBy("age_band").agg(
         F.expr("sum(rows) AS link_count"),
@@ -121,7 +121,7 @@ def top_users_by_friend_age(links: DataFrame, ages: DataFrame, profiles: DataFra
 
 def age_mixing(common_counts: DataFrame, ages: DataFrame) -> DataFrame:
     """Per two age bands: the friendships between them and their mean number of common friends."""
-    banded = lookup_ends(share(common_counts), share(age_bands(ages).drop("age")))
+    banded = lookup_ends(common_counts, age_bands(ages).drop("age"))
     return banded.groupBy(
         F.least("band_a", "band_b").alias("band_low"), F.greatest("band_a", "band_b").alias("band_high")
     ).agg(F.count("*").alias("friendship_count"), F.avg("common_count").alias("mean_common"))

@@ -1,17 +1,12 @@
-"""How profiles and links developed over time, and what held at a given moment."""
+"""How profiles and links developed over time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithgraph.operators.changes import as_link_states, initial_link_states
-from kithgraph.operators.links import LINK, PAIR, low_high
-from kithgraph.operators.mutual import keep_pairs, listed_by_both
+from kithgraph.operators.links import LINK
 from kithgraph.plans.ordered import numbered, preceding
-from kithgraph.plans.scratch import materialize, measure, share
-from kithgraph.plans.skew import HotKeys, join_many, lookup
-
-# Up to this many periods, a link's whole history is handed to every pair that needs the link.
-_CALM_PERIODS = 8
+from kithgraph.plans.scratch import share
+from kithgraph.plans.skew import HotKeys
 
 
 def profile_history(records: DataFrame) -> DataFrame:
@@ -52,75 +47,6 @@ def link_history(links: DataFrame, changes: DataFrame) -> DataFrame:
     return periods.union(snapshot.join(edited, LINK, "left_anti").selectExpr(*LINK, "1L", "null", "null"))
 
 
-def _turns(periods: DataFrame) -> DataFrame:
-    """(user_id, friend_id, at, turn): 1 when a link appears, -1 when it goes; `at` is null at the start."""
-    turns = periods.selectExpr(*LINK, "stack(2, valid_from, 1L, valid_to, -1L) AS (at, turn)")
-    return turns.where("turn = 1 OR at IS NOT NULL")
-
-
-def _turns_seen_by_requests(needs: DataFrame, moments: DataFrame, periods: DataFrame) -> DataFrame:
-    """The needed links' turns as far as the `moments` at which their pair was requested reveal them."""
-    turns = _turns(lookup(periods, needs.select(*LINK).distinct(), LINK, "left_semi"))
-    # Turns have no user_a, so they sort before the looks of the same instant.
-    timeline = share(join_many(needs, moments, PAIR).unionByName(turns, allowMissingColumns=True))
-    looks = preceding(timeline, LINK, ["at", *PAIR], {"alive": ("sum", "turn")}).where("user_a IS NOT NULL")
-    looks = share(looks.fillna({"alive": 0}))
-    compared = preceding(looks, [*PAIR, *LINK], ["at"], {"before": ("max", "struct(at, alive)")})
-    return compared.selectExpr(*needs.columns, "at", "alive - coalesce(before.alive, 0) AS turn")
-
-
-def _needed_turns(needs: DataFrame, asked: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each needed link's turns, at the cost of its history or of its pair's requests, whichever is less."""
-    moments = materialize(asked.select(*PAIR, "at").distinct())
-    looks = moments.groupBy(*PAIR).agg(F.count("*").alias("looks"))
-    restless = periods.where(f"period_no > {_CALM_PERIODS}").groupBy(*LINK).agg(F.max("period_no").alias("periods"))
-    sized = lookup(share(lookup(share(needs), share(restless), LINK, "left")), looks, PAIR)
-    sized = materialize(sized.selectExpr(*needs.columns, "coalesce(periods > looks, false) AS by_request"))
-    followed = join_many(sized.where("NOT by_request").drop("by_request"), _turns(periods), LINK)
-    glimpsed = _turns_seen_by_requests(share(sized.where("by_request").drop("by_request")), moments, periods)
-    return followed.unionByName(glimpsed)
-
-
-def _overlap_steps(turns: DataFrame) -> DataFrame:
-    """When both links of each (user_a, user_b, shared_id) begin (`step` 1) or cease (-1) to coexist."""
-    group = [*PAIR, "shared_id"]
-    net = turns.groupBy(*group, "at").agg(F.sum("turn").alias("turn"))
-    tallied = preceding(share(net), group, ["at"], {"alive": ("sum", "turn")})
-    step = "int(coalesce(alive, 0) + turn = 2) - int(alive <=> 2) AS step"
-    return tallied.selectExpr(*group, "at", step).where("step <> 0")
-
-
-def mutual_counts_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """(request_id, reciprocal, common_count) from the lists as they stood at each requested_at.
-
-    Each requested pair gets one timeline of the moments at which its count rose or fell, and its
-    requests read the running total. A pair that is asked for many times is worked out once.
-    """
-    periods, found = measure(history, most="coalesce(max(period_no), 0)")
-    asked = share(
-        requests.where("user_id <> other_id AND requested_at IS NOT NULL")
-        .selectExpr("request_id", *low_high("user_id", "other_id"), "requested_at AS at")
-        .distinct()
-    )
-    pairs = share(asked.select(*PAIR).distinct())
-    ever_shared = listed_by_both(pairs, periods.where("period_no = 1").select(*LINK))
-    # A shared friend needs a link from either user. The null friend stands for the pair's own links.
-    two_links = "stack(2, user_a, coalesce(friend_id, user_b), user_b, coalesce(friend_id, user_a))"
-    needs = keep_pairs(ever_shared, pairs).selectExpr(*PAIR, "friend_id", two_links).toDF(*PAIR, "shared_id", *LINK)
-    if found["most"] > _CALM_PERIODS:
-        turns = _needed_turns(needs, asked, periods)
-    else:
-        turns = join_many(share(needs), _turns(periods), LINK)
-    steps = _overlap_steps(turns).selectExpr(
-        *PAIR, "at", "if(shared_id IS NULL, step, 0) AS own_step", "if(shared_id IS NULL, 0, step) AS shared_step"
-    )
-    # Steps have no request_id, so they sort before the requests of the same instant.
-    timeline = share(asked.unionByName(steps, allowMissingColumns=True))
-    totals = {"own": ("sum", "own_step"), "shared": ("sum", "shared_step")}
-    answered = preceding(timeline, PAIR, ["at", "request_id"], totals).where("request_id IS NOT NULL")
-    return answered.selectExpr("request_id", "own <=> 1 AS reciprocal", "coalesce(shared, 0) AS common_count")
-
-
 def match_returns(adds: DataFrame, hours: int) -> DataFrame:
     """Add return_change_id and returned_at to distinct adds: the first opposite add within `hours`.
 

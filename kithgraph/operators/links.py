@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.formats import id_list
 from kithgraph.plans.ordered import gather
-from kithgraph.plans.scratch import share
 
 LINK = ["user_id", "friend_id"]
 PAIR = ["user_a", "user_b"]
@@ -47,7 +46,7 @@ def friend_counts(links: DataFrame) -> DataFrame:
 
 def merge_adjacency(adjacency: DataFrame) -> DataFrame:
     """One row per user who lists anyone: the ids on all their lines, as an ascending set."""
-    links = share(clean_links(friend_edges(adjacency)))
+    links = clean_links(friend_edges(adjacency))
     return gather(links, ["user_id"], "friend_id", "friends").drop("item_count")
 
 

@@ -137,26 +137,30 @@ def similar_lists(network: Network, min_jaccard: float = 0.5, min_friends: int =
 
     Each list is ordered from its least to its most popular friend. Two lists that must share n
     friends have the first shared one ahead of their last n - 1 entries, so only those heads are
-    matched, and the pairs that meet are then counted exactly. Nothing is missed (Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    matched (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A 64-bit
+    fingerprint of each list rules out most pairs that meet, as every differing bit proves a friend
+    who is not shared. The rest are counted exactly, and nothing is missed.
     """
 
     def needed(size: str, other_size: str) -> str:
         return f"ceil({min_jaccard / (1 + min_jaccard)}D * ({size} + {other_size}) - 1e-6)"
 
-    sized = lookup_ends(network.links, network.counts, ends=LINK).where(f"friend_count_a >= {min_friends}")
-    placed = numbered(share(sized), ["user_id"], ["friend_count_b", "friend_id"], "place")
-    entries = placed.selectExpr(*LINK, "friend_count_a AS size", "friend_count_a - place + 1 AS room")
+    fingerprint = F.expr("bit_or(shiftleft(1L, int(xxhash64(friend_id) & 63))) AS bits")
+    users = materialize(network.links.groupBy("user_id").agg(F.count("*").alias("size"), fingerprint))
+    sized = lookup_ends(network.links, users, ends=LINK).where(f"size_a >= {min_friends}").drop("bits_b")
+    placed = numbered(sized, ["user_id"], ["size_b", "friend_id"], "place")
+    entries = placed.selectExpr(*LINK, "size_a AS size", "size_a - place + 1 AS room", "bits_a AS bits")
     heads = materialize(entries.where(f"room >= {needed('size', f'greatest({min_friends}, {min_jaccard}D * size)')}"))
 
     shorter = heads.where(f"room >= {needed('size', 'size')}")
-    longer = heads.toDF("other_id", "friend_id", "other_size", "other_room")
+    longer = heads.toDF("other_id", "friend_id", "other_size", "other_room", "other_bits")
+    most_shared = "least(room, other_room, (size + other_size - bit_count(bits ^ other_bits)) div 2)"
     met = join_in_tiles(shorter, longer, ["friend_id"]).where(
-        "(size < other_size OR size = other_size AND user_id < other_id)"
-        f" AND least(size, room, other_room) >= {needed('size', 'other_size')}"
+        f"(size, user_id) < (other_size, other_id) AND {most_shared} >= {needed('size', 'other_size')}"
     )
     candidates = met.selectExpr(*low_high("user_id", "other_id"), "size + other_size AS sizes").distinct()
 
-    shared = listed_by_both(materialize(candidates), network.links, network.counts)
+    counts = users.selectExpr("user_id", "size AS friend_count")
+    shared = listed_by_both(materialize(candidates), network.links, counts)
     scored = shared.groupBy(*PAIR, "sizes").count().selectExpr(*PAIR, "count / (sizes - count) AS jaccard")
     return scored.where(F.col("jaccard") >= min_jaccard)

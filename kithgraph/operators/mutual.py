@@ -23,8 +23,8 @@ def shorter_list_entries(pairs: DataFrame, links: DataFrame, counts: DataFrame |
         "if(friend_count_a <= friend_count_b, user_a, user_b) AS user_id",
         "if(friend_count_a <= friend_count_b, user_b, user_a) AS longer_id",
     )
-    entries = join_many(share(sides), links, ["user_id"])
-    return share(entries.selectExpr(*pairs.columns, "longer_id AS user_id", "friend_id"))
+    entries = join_many(sides, links, ["user_id"])
+    return entries.selectExpr(*pairs.columns, "longer_id AS user_id", "friend_id")
 
 
 def pair_friend_lists(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -74,19 +74,19 @@ def mutual_counts(rows: DataFrame) -> DataFrame:
 
 def mutual_friends(rows: DataFrame) -> DataFrame:
     """(user_a, user_b, mutual_friends), the friends as an ascending array."""
-    return gather(share(rows), PAIR, "friend_id", "mutual_friends").drop("item_count")
+    return gather(rows, PAIR, "friend_id", "mutual_friends").drop("item_count")
 
 
 def mutual_friend_text(rows: DataFrame) -> DataFrame:
     """(user_a, user_b, mutual_friends, mutual_count), the friends ascending and comma-joined."""
-    lists = gather(share(rows), PAIR, "friend_id", "mutual_friends", render=id_list)
+    lists = gather(rows, PAIR, "friend_id", "mutual_friends", render=id_list)
     return lists.withColumnRenamed("item_count", "mutual_count")
 
 
 def with_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each mutual friend's user_name and dob_text to the working form; null without a profile."""
     named = profiles.selectExpr("user_id AS friend_id", "user_name", "dob_text")
-    return lookup(share(rows), named, ["friend_id"], "left").select(*PAIR, *named.columns)
+    return lookup(rows, named, ["friend_id"], "left").select(*PAIR, *named.columns)
 
 
 def mutual_friend_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def mutual_friend_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _details(profiled: DataFrame) -> DataFrame:
     detail = "if(friend_id IS NULL, null, struct(friend_id, user_name, dob_text)) AS detail"
-    return share(profiled.selectExpr(*PAIR, detail))
+    return profiled.selectExpr(*PAIR, detail)
 
 
 def collect_details(profiled: DataFrame) -> DataFrame:

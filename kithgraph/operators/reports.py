@@ -51,7 +51,7 @@ def max_friend_age(adjacency: DataFrame, profiles: DataFrame, as_of: date | None
     """(user_id, max_friend_age) for every user who lists anyone, on a day that is today by default."""
     links, ages = proper_links(friend_edges(adjacency)), share(user_ages(profiles, as_of))
     # Repeats cannot change a maximum, so they are removed only if they would have to be shuffled.
-    return max_age_by_user(friend_ages(share(links.distinct()) if must_shuffle(links, ages) else links, ages))
+    return max_age_by_user(friend_ages(links.distinct() if must_shuffle(links, ages) else links, ages))
 
 
 def format_mutual_friends(lists: DataFrame) -> DataFrame:

@@ -54,12 +54,12 @@ def _mark_friends(pairs: DataFrame, network: Network) -> DataFrame:
 def pair_scores(pairs: DataFrame, network: Network) -> DataFrame:
     """Add are_friends, common_count, jaccard and adamic_adar to distinct pairs."""
     pairs = share(pairs)
-    shared = share(listed_by_both(pairs, network.links, network.counts))
+    shared = listed_by_both(pairs, network.links, network.counts)
     weighted = lookup(shared, network.counts.toDF("friend_id", "popularity"), ["friend_id"])
     totals = keep_pairs(weighted, pairs).groupBy(*PAIR).agg(
         F.count("friend_id").alias("common_count"), F.expr("coalesce(sum(1 / ln(popularity)), 0) AS adamic_adar")
     )
-    sized = lookup_ends(share(_mark_friends(totals, network)), network.counts, "left")
+    sized = lookup_ends(_mark_friends(totals, network), network.counts, "left")
     jaccard = "if(common_count = 0, 0, common_count / (friend_count_a + friend_count_b - common_count))"
     return sized.selectExpr(*PAIR, "are_friends", "common_count", f"{jaccard} AS jaccard", "adamic_adar")
 
@@ -80,7 +80,7 @@ def pair_distances(pairs: DataFrame, network: Network) -> DataFrame:
     near = materialize(pairs.join(_lowest_common_friend(strangers, network), PAIR, "left"))
 
     unresolved = near.where("NOT are_friends AND via_id IS NULL").select(*PAIR)
-    first_hops = shorter_list_entries(unresolved, network.links, network.counts)
+    first_hops = share(shorter_list_entries(unresolved, network.links, network.counts))
     gaps = materialize(first_hops.select(*LINK).distinct().toDF(*PAIR))
     bridged = lookup(first_hops, _lowest_common_friend(gaps, network).toDF(*LINK, "bridge_id"), LINK)
     # The bridge is a friend of user_id, and friend_id a friend of the pair's other user.

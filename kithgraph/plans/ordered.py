@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.scratch import for_sampling, materialize
 from kithgraph.plans.skew import HotKeys
 
 # How the total of earlier slices joins the total within a slice; either may be null.
@@ -25,6 +25,7 @@ def _split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups with a `_slice` that rises in order."""
     if hot is None:
+        rows = for_sampling(rows)
         hot = HotKeys.find(rows, keys)
     if not hot:
         return rows, None

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.plans.sizing import is_light
+from kithgraph.plans.sizing import is_light, is_plain_scan
 from kithgraph.sources import files
 
 
@@ -85,6 +85,11 @@ def share(rows: DataFrame) -> DataFrame:
     return rows if is_light(rows) else materialize(rows)
 
 
+def for_sampling(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a pass that samples them before the real one. A plain scan is simply repeated."""
+    return rows if is_light(rows) or is_plain_scan(rows) else materialize(rows)
+
+
 class LoopState:
     """The current table of a loop. Saving the next one removes the one saved before, unless all are kept."""
 

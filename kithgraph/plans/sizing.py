@@ -1,5 +1,7 @@
 """Size checks that choose between a plain plan and one that guards against skew."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from kithgraph.settings import LIGHT_INPUT_BYTES
@@ -21,3 +23,9 @@ def is_light(rows: DataFrame) -> bool:
     limit = LIGHT_INPUT_BYTES.get(rows.sparkSession)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(int(inputs.apply(i).stats().sizeInBytes()) <= limit for i in range(inputs.size()))
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from stored data without any join, aggregation or window on the way."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return not re.search(r"^[ :+-]*(Join|Aggregate|Window) ", plan, re.MULTILINE)

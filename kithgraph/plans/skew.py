@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from kithgraph.plans.scratch import for_sampling
 from kithgraph.plans.sizing import fits_broadcast, is_light
 from kithgraph.settings import HOT_KEY_ROWS, LIST_PIECE_SIZE, SHUFFLE_PARTITIONS, Setting
 
@@ -96,10 +97,14 @@ def lookup(
 ) -> DataFrame:
     """Join distinct `rows`, any number per key, with a `table` that has few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. Finding hot keys reads `rows` once more; where
-    that is costly, `keys_like` names cheaper rows whose keys are at least as frequent.
+    `how` is inner, left, left_semi or left_anti. Hot keys are looked for in the rows themselves,
+    unless `keys_like` names stored rows whose keys are at least as frequent.
     """
-    hot = must_shuffle(rows, table) and HotKeys.find(rows if keys_like is None else keys_like, on)
+    hot = HotKeys()
+    if must_shuffle(rows, table):
+        if keys_like is None:
+            keys_like = rows = for_sampling(rows)
+        hot = HotKeys.find(keys_like, on)
     if not hot:
         return rows.join(table, list(on), how)
     salted = hot.scatter(rows, on, "_lane").join(hot.replicate(table, on, "_lane"), [*on, "_lane"], how)
@@ -111,6 +116,8 @@ def lookup_ends(
 ) -> DataFrame:
     """Attach the columns of a table keyed by user_id to both ends of each row, as `_a` and `_b`."""
     values = [column for column in users.columns if column != "user_id"]
+    if must_shuffle(rows, users):
+        rows = for_sampling(rows)
     joined = rows
     for end, suffix in zip(ends, "ab"):
         side = users.selectExpr(f"user_id AS {end}", *(f"{c} AS {c}_{suffix}" for c in values))
@@ -120,7 +127,9 @@ def lookup_ends(
 
 def join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of distinct rows where either side, or both, may have hot keys."""
-    hot = must_shuffle(table, rows) and HotKeys.find(table, on)
+    if must_shuffle(rows, table):
+        rows = for_sampling(rows)
+    hot = HotKeys.find(table, on) if must_shuffle(rows, table) and must_shuffle(table, rows) else HotKeys()
     if not hot:
         return lookup(rows, table, on)
     joined = lookup(hot.replicate(rows, on, "_part"), hot.scatter(table, on, "_part"), [*on, "_part"])

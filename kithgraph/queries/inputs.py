@@ -33,8 +33,8 @@ class Inputs:
         return self.table("friend_links")
 
     def links(self) -> DataFrame:
-        """Clean links for a job that reads them once or twice."""
-        return share(clean_links(self.raw_links()))
+        """Clean links for a job that reads them once."""
+        return clean_links(self.raw_links())
 
     def stored_links(self) -> DataFrame:
         """Clean links for a job that reads them again and again."""
@@ -50,7 +50,7 @@ class Inputs:
         return latest_profiles(self.table("profile_records"))
 
     def ages(self, as_of: date) -> DataFrame:
-        return user_ages(self.profiles(), as_of)
+        return share(user_ages(self.profiles(), as_of))
 
     def verdicts(self) -> DataFrame:
         return latest_verdicts(self.table("account_reviews"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.operators import history, links, matching, mutual, requests
+from kithgraph.operators import as_of, history, links, matching, mutual, requests
 from kithgraph.queries.definitions import statement
 from kithgraph.queries.inputs import Inputs, output_folder
 from kithgraph.sources.tables import write_table
@@ -148,7 +148,7 @@ def mutual_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request answered from the friend lists as they stood when it was made."""
     inputs = Inputs(spark, data_dir)
     periods = history.link_history(inputs.raw_links(), inputs.table("link_changes"))
-    return history.mutual_counts_as_of(inputs.table("pair_requests"), periods)
+    return as_of.mutual_counts_as_of(inputs.table("pair_requests"), periods)
 
 
 CLOSURE_BY_MUTUAL_COUNT_SQL = statement(

@@ -49,7 +49,7 @@ class _MaxFriendAges(FollowsLinks):
 
         kept = ["user_id", "old_max_age", "was_stored"]
         doubtful = touched.where("in_doubt").select(*kept)
-        lists = share(lookup(self._present_links(), doubtful.select("user_id"), ["user_id"], "left_semi"))
+        lists = lookup(self._present_links(), doubtful.select("user_id"), ["user_id"], "left_semi")
         reread = doubtful.join(self._from_lists(lists).selectExpr("*", "true AS lists_anyone"), "user_id", "left")
         raised = touched.where("NOT in_doubt").selectExpr(*kept, "greatest(old_max_age, gained)", "true")
         changed = reread.union(raised).where("NOT (max_friend_age <=> old_max_age AND lists_anyone <=> was_stored)")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kithgraph.operators.changes import upload_entries, usable_uploads
 from kithgraph.operators.links import LINK, clean_links, friend_edges, friend_list_text
 from kithgraph.plans.ordered import preceding
-from kithgraph.plans.scratch import share
 from kithgraph.plans.skew import fetch, lookup
 from kithgraph.views.base import StoredView
 
@@ -43,7 +42,7 @@ class UploadedLists(StoredView):
         newer = fetch(last, known, ["user_id"]).where("known IS NULL OR last > known").select("user_id", "last.*")
         winners = self.store.upsert("owners", newer)
 
-        incoming = lookup(share(upload_entries(uploads)), winners.select("upload_id"), ["upload_id"], "left_semi")
+        incoming = lookup(upload_entries(uploads), winners.select("upload_id"), ["upload_id"], "left_semi")
         replaced = lookup(self.result().select(*LINK), winners.select("user_id"), ["user_id"], "left_semi")
         merged = incoming.unionByName(replaced, allowMissingColumns=True).groupBy(*LINK)
         return self.store.upsert("links", merged.agg(F.max("upload_id").alias("upload_id")), "upload_id IS NULL")
@@ -76,7 +75,7 @@ class ListDeltas(StoredView):
             .agg(F.max("previous_id").alias("previous_id"), F.max("known").alias("known"))
         )
         order = ["uploaded_at", "upload_id"]
-        chained = preceding(share(chains), ["user_id"], order, {"before": ("max", "struct(uploaded_at, upload_id)")})
+        chained = preceding(chains, ["user_id"], order, {"before": ("max", "struct(uploaded_at, upload_id)")})
         stale = chained.where("known IS NULL OR NOT previous_id <=> before.upload_id")
         return self.store.upsert("uploads", stale.selectExpr(*_UPLOAD, "before.upload_id AS previous_id"))
 
