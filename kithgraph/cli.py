@@ -1,4 +1,4 @@
-"""The command line: the text reports, and any ready-made job by its name."""
+"""The command line: the text reports and loads, and any ready-made job by its name."""
 
 import argparse
 import inspect
@@ -8,13 +8,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.jobs import reports
+from kithgraph.jobs import loads, reports
 from kithgraph.operators.parsing import ON_ERROR
 from kithgraph.plans.scratch import scratch_scope
 from kithgraph.queries import learned, network, pairs, people, stages, streams, text_jobs, upkeep
 from kithgraph.session import build_session
 from kithgraph.sources import files
 from kithgraph.sources.tables import write_table
+from kithgraph.sources.text import stream_lines
+from kithgraph.streaming import feeds
 
 log = logging.getLogger("kithgraph")
 
@@ -39,6 +41,11 @@ def run_query(spark: SparkSession, name: str, data_dir: str, result_path: str, *
         write_table(query(spark, data_dir, **options), result_path)
 
 
+def run_ingest(spark: SparkSession, text_path: str, view_path: str, on_error: str = "fail") -> None:
+    """Merge the adjacency files that have landed since the last run into the stored friend lists."""
+    feeds.adjacency_ingest(stream_lines(spark, text_path), view_path, on_error).start().awaitTermination()
+
+
 def _pair(text: str) -> tuple[int, int]:
     first, second = text.split(",")
     return int(first), int(second)
@@ -53,6 +60,9 @@ _ARGUMENTS = {
     "profiles_path": {"help": "file or folder of profile lines with ten comma fields"},
     "counts_path": {"help": "new folder for the counts of all pairs"},
     "output_path": {"help": "folder for the text output"},
+    "text_path": {"help": "folder of text files"},
+    "table_path": {"help": "new folder for the Parquet table"},
+    "view_path": {"help": "folder of the stored view, new or from an earlier run"},
     "first": {"type": int, "help": "one user of the pair"},
     "second": {"type": int, "help": "the other user of the pair"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a name shown by the list command"},
@@ -76,6 +86,10 @@ _COMMANDS = {
         reports.run_all_reports,
         "adjacency_path profiles_path first second output_path --pair --as-of --on-error",
     ),
+    "pair-counts": (reports.run_pair_counts, "adjacency_path counts_path --on-error"),
+    "load-adjacency": (loads.load_adjacency, "text_path table_path --on-error"),
+    "load-profiles": (loads.load_profiles, "text_path table_path --on-error"),
+    "ingest-adjacency": (run_ingest, "text_path view_path --on-error"),
     "query": (run_query, "name data_dir result_path --as-of --output"),
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.learning.models import fit_classifier, is_held_out, roc_auc, save_model
+from kithgraph.learning.models import is_held_out, learn_scores
 from kithgraph.operators.structure import clustering_by_user
 from kithgraph.operators.triangles import UpwardLists
 from kithgraph.plans.scratch import materialize
@@ -41,8 +41,5 @@ def score_accounts(links: DataFrame, verdicts: DataFrame, model_path: str) -> Da
     """
     judged = account_measures(links).join(verdicts, "user_id", "left")
     rows = materialize(judged.selectExpr("*", f"is_fake IS NOT NULL AND {is_held_out('user_id')} AS held_out"))
-    model = fit_classifier(rows.where("is_fake IS NOT NULL AND NOT held_out"), FEATURES, "is_fake")
-    scored = model.transform(rows)
-    metrics = roc_auc(scored.where("held_out"), "is_fake", {"auc": "score", "baseline_auc": UNRETURNED_SHARE})
-    save_model(links.sparkSession, model_path, model, metrics)
+    scored = learn_scores(rows, FEATURES, UNRETURNED_SHARE, "is_fake", model_path)
     return scored.select("user_id", "is_fake", "held_out", "score")

@@ -51,9 +51,9 @@ def keep_pairs(shared: DataFrame, pairs: DataFrame) -> DataFrame:
     return shared.unionByName(pairs, allowMissingColumns=True)
 
 
-def common_counts(pairs: DataFrame, links: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def common_counts(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Add to distinct pairs, linked or not, `common_count`: the number of ids that both list."""
-    rows = keep_pairs(listed_by_both(pairs, links, counts), pairs)
+    rows = keep_pairs(listed_by_both(pairs, links), pairs)
     return rows.groupBy(*pairs.columns).agg(F.count("friend_id").alias("common_count"))
 
 

@@ -21,6 +21,7 @@ def steady_plans(spark: SparkSession, input_bytes: int) -> Iterator[None]:
 
     Planning again after every stage finds nothing new in such a loop and doubles the time of a short
     step. The session's own settings return afterwards, so results must be saved inside the block.
+    Loops that run side by side each need a session of their own, from `spark.newSession()`.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _LEAST_BYTES_PER_TASK))
     wanted = max(2, busy_cores, math.ceil(input_bytes / _USUAL_BYTES_PER_TASK))

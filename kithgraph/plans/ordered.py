@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.plans.scratch import for_sampling, materialize
 from kithgraph.plans.skew import HotKeys
+from kithgraph.settings import SHUFFLE_PARTITIONS
 
 # How the total of earlier slices joins the total within a slice; either may be null.
 _COMBINE = {
@@ -19,26 +20,52 @@ _COMBINE = {
     "min": "least({0}, {1})",
 }
 
+Totals = Mapping[str, tuple[str, str]]
+
+
+def _slices(rows: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:
+    """The rows, stored with a `_slice` number that rises along the order."""
+    return materialize(rows.repartitionByRange(count, *order).withColumn("_slice", F.spark_partition_id()))
+
 
 def _split_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups with a `_slice` that rises in order."""
+    """The rows of ordinary groups, and the slices of hot groups if there are any."""
     if hot is None:
         rows = for_sampling(rows)
         hot = HotKeys.find(rows, keys)
     if not hot:
         return rows, None
     is_hot = hot.contains(rows, keys)
-    ranged = rows.where(is_hot).repartitionByRange(2 * max(hot.lanes.values()), *keys, *order)
-    return rows.where(f"NOT {is_hot}"), materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return rows.where(f"NOT {is_hot}"), _slices(rows.where(is_hot), max(hot.lanes.values()), [*keys, *order])
+
+
+def _with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Totals) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: F.expr(f"{kind}({sql})").over(earlier) for name, (kind, sql) in totals.items()})
+
+
+def _with_totals_by_slice(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Totals) -> DataFrame:
+    by_slice = sliced.groupBy(*keys, "_slice").agg(
+        *(F.expr(f"{kind}({sql}) AS _{name}") for name, (kind, sql) in totals.items())
+    )
+    carry = {f"_{name}": (kind, f"_{name}") for name, (kind, _) in totals.items()}
+    # Joining on a struct lets a null key match itself.
+    slice_key = F.struct(*keys, "_slice").alias("_slice_key")
+    carried = _with_totals(by_slice, keys, ["_slice"], carry).select(slice_key, *carry)
+    within = _with_totals(sliced, [*keys, "_slice"], order, totals).select("*", slice_key)
+    # The carried totals have at most one row per hot key plus one per slice boundary.
+    joined = within.join(F.broadcast(carried), "_slice_key")
+    combined = {name: F.expr(_COMBINE[kind].format(name, f"_{name}")) for name, (kind, _) in totals.items()}
+    return joined.withColumns(combined).drop("_slice", "_slice_key", *carry)
 
 
 def preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    totals: Mapping[str, tuple[str, str]],
+    totals: Totals,
     descending: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -46,38 +73,16 @@ def preceding(
 
     Each total is `name: (aggregate, sql)` with the aggregate sum, max or min, and is null on a
     group's first row. The max of a struct that starts with the order columns is the previous row.
-    Pass `hot` to spare several steps over the same groups from each looking for hot keys.
+    Without keys the whole table is the group, and is always sliced. Pass `hot` to spare several
+    steps over the same groups from each looking for hot keys.
     """
     sort = [F.desc(column) if descending else F.asc(column) for column in order]
-
-    def earlier(groups, by):
-        return Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-
-    aggregates = {name: F.expr(f"{kind}({sql})") for name, (kind, sql) in totals.items()}
-
-    def with_totals(part, groups):
-        frame = earlier(groups, sort)
-        return part.withColumns({name: total.over(frame) for name, total in aggregates.items()})
-
+    if not keys:
+        sliced = _slices(for_sampling(rows), SHUFFLE_PARTITIONS.get(rows.sparkSession), sort)
+        return _with_totals_by_slice(sliced, keys, sort, totals)
     ordinary, sliced = _split_hot_groups(rows, keys, sort, hot)
-    result = with_totals(ordinary, keys)
-    if sliced is None:
-        return result
-
-    by_slice = sliced.groupBy(*keys, "_slice").agg(*(total.alias(name) for name, total in aggregates.items()))
-    # Joining on a struct lets a null key match itself.
-    slice_key = F.struct(*keys, "_slice").alias("_slice_key")
-    carried = by_slice.select(
-        slice_key,
-        *(
-            F.expr(f"{kind}({name})").over(earlier(keys, ["_slice"])).alias(f"_{name}")
-            for name, (kind, _) in totals.items()
-        ),
-    )
-    # The carried totals have at most one row per hot key plus one per slice boundary.
-    joined = with_totals(sliced, [*keys, "_slice"]).select("*", slice_key).join(F.broadcast(carried), "_slice_key")
-    combined = (f"{_COMBINE[kind].format(name, '_' + name)} AS {name}" for name, (kind, _) in totals.items())
-    return result.unionByName(joined.selectExpr(*rows.columns, *combined))
+    result = _with_totals(ordinary, keys, sort, totals)
+    return result if sliced is None else result.unionByName(_with_totals_by_slice(sliced, keys, sort, totals))
 
 
 def numbered(

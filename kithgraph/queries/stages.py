@@ -248,8 +248,8 @@ SORTED_AGE_LINES_SQL = statement(
 
 def sort_by_text_key(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """The oldest-friend lines in report order, with the position that each is due."""
-    lines = materialize(reports.format_max_ages(max_age_by_user(spark, data_dir, as_of)).withColumn("report", F.lit(0)))
-    return text.sort_by_text_key(numbered(lines, ["report"], ["key"], "line_pos").drop("report"))
+    lines = reports.format_max_ages(max_age_by_user(spark, data_dir, as_of))
+    return text.sort_by_text_key(numbered(lines, [], ["key"], "line_pos"))
 
 
 def write_result(

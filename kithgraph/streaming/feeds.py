@@ -28,13 +28,13 @@ class Feed:
     stream: DataFrame
     view: StoredView
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
-        """Keep the view current until the returned query is stopped."""
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Update the view at an interval such as "1 minute", or without one until it has caught up."""
         return follow(self.stream, self.view, every)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the view's result."""
-        follow(self.stream, self.view).awaitTermination()
+        self.start().awaitTermination()
         return self.view.result()
 
 

@@ -119,3 +119,33 @@ def odd_rows() -> dict[str, list[tuple]]:
         "pair_requests": _odd_requests(rng),
         "list_uploads": _odd_uploads(rng),
     }
+
+
+def planted_rows() -> dict[str, list[tuple]]:
+    """The odd rows plus a network with something to learn.
+
+    Circles hold people of like age, strangers within a circle often link up, and fake accounts list
+    people at random, who seldom list them back. Some verdicts are wrong and some birth years wild.
+    """
+    rng, rows = random.Random(5), odd_rows()
+    people, fakes = range(10_000, 11_600), range(20_000, 20_200)
+    circles = [range(start, start + 20) for start in people[::20]]
+    close = [pair for circle in circles for pair in combinations(circle, 2)]
+    distant = [tuple(rng.sample(people, 2)) for _ in range(4000)]
+    approaches = [(fake, user) for fake in fakes for user in rng.sample(people, rng.randrange(4, 16))]
+    rows["friend_links"] += returned(rng.sample(close, 5000) + distant[:400] + approaches[::4])
+    rows["friend_links"] += approaches + distant[400:2500] + [(user, 0) for user in people]
+
+    years = {user: 1940 + n % 60 + rng.randrange(5) for n, circle in enumerate(circles) for user in circle}
+    years |= dict.fromkeys(rng.sample(people, 60), 1900)
+    rows["profile_records"] += [(user, user, "Ann", f"6/1/{year}") for user, year in years.items() if user % 13]
+
+    verdicts = [(user, (user in fakes) != (rng.random() < 0.03)) for user in [*people[::2], *fakes]]
+    verdicts += [(None, True), (fakes[0], None), (people[2], True), (people[2], False)]
+    rows["account_reviews"] = [(number, *verdict) for number, verdict in enumerate(verdicts)]
+
+    asked_close, asked_distant = rng.sample(close, 2000), distant[2500:]
+    rows["pair_requests"] += [(number, *pair, moment(0)) for number, pair in enumerate(asked_close + asked_distant)]
+    adds = asked_close[::2] + asked_distant[::10]
+    rows["link_changes"] += [(number, *pair, "add", moment(1), moment(1)) for number, pair in enumerate(adds)]
+    return rows
