@@ -17,12 +17,12 @@ from kithgraph.llm.batches import for_workers, slices
 from kithgraph.llm.frames import whole_text
 from kithgraph.llm.vocabularies import read_definition
 from kithgraph.llm.word_memo import MEMO_SLICE_BYTES, WordMemo
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.scratch import measure
 
 # Ids are stored as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
-# The windows left open by this many partitions are merged by one task.
-PARTITIONS_PER_MERGE = 32
+# The windows that tasks leave open are merged in pools of about this many.
+LEFTOVERS_PER_POOL = 256
 
 _PIECE = pa.struct((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset"))
 _WINDOWS = pa.schema({"pieces": pa.list_(_PIECE), "ids": pa.binary(), "open": pa.bool_()})
@@ -192,14 +192,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
         return pa.table({"sequence_id": numbers, "pieces": merged["pieces"], "ids": merged["ids"]})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    windows = texts.mapInArrow(pack, from_arrow_schema(_WINDOWS))
     # Stored, so that a retried task cannot disagree with one that has already read its windows.
-    packed = materialize(
-        texts.mapInArrow(pack, from_arrow_schema(_WINDOWS)).selectExpr(
-            "*", "monotonically_increasing_id() AS sequence_id", f"spark_partition_id() div {PARTITIONS_PER_MERGE} AS pool"
-        )
-    )
+    packed, found = measure(windows.withColumn("sequence_id", F.monotonically_increasing_id()), left="count_if(open)")
     closed = packed.where("NOT open").select("sequence_id", "pieces", "ids")
-    return closed.union(packed.where("open").groupBy("pool").applyInArrow(merge, closed.schema))
+    pool = F.pmod(F.xxhash64("sequence_id"), F.lit(found["left"] // LEFTOVERS_PER_POOL + 1))
+    pools = packed.where("open").withColumn("pool", pool).groupBy("pool")
+    return closed.union(pools.applyInArrow(merge, closed.schema))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
