@@ -1,7 +1,7 @@
 """Running array code inside tasks, on Arrow slices of bounded size."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,14 @@ def slices(values: pa.Array | pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> I
         yield values
 
 
+def in_slices(batches: Iterable, max_bytes: int = SLICE_BYTES) -> Iterator:
+    """The slices of a task's batches. Memory that Arrow would hoard goes back to the system after each."""
+    for batch in batches:
+        for part in slices(batch, max_bytes):
+            yield part
+            pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where each of several runs starts when laid end to end, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -54,8 +62,7 @@ def column_function(
     held = for_workers(spark, compute)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(held.value, slices(batch, max_bytes))
+        return map(held.value, in_slices(batches, max_bytes))
 
     # The mark stops Spark from running the function once more for every filter on its result.
     return F.arrow_udf(by_slice, returns).asNondeterministic()

@@ -2,6 +2,7 @@
 
 import bisect
 import json
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from operator import attrgetter
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from kithgraph.llm.batches import for_workers, slices
+from kithgraph.llm.batches import for_workers, in_slices, slices
 from kithgraph.llm.frames import whole_text
 from kithgraph.llm.vocabularies import read_definition
 from kithgraph.llm.word_memo import MEMO_SLICE_BYTES, WordMemo
@@ -178,11 +179,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
     encoder = for_workers(spark, _Encoder(read_definition(spark, tokenizer_path)))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task owns one core, and each of the tokenizer's threads would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         windows = []
-        for batch in batches:
-            for part in slices(batch, MEMO_SLICE_BYTES):
-                documents = _documents(part, encoder.value, end_id)
-                yield _to_batch(closed for document in documents for closed in packer.place(windows, document))
+        for part in in_slices(batches, MEMO_SLICE_BYTES):
+            documents = _documents(part, encoder.value, end_id)
+            yield _to_batch(closed for document in documents for closed in packer.place(windows, document))
         yield _to_batch(windows, still_open=True)
 
     def merge(leftovers: pa.Table) -> pa.Table:
