@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import SLICE_BYTES, as_lists, column_function, slices
+from kithgraph.llm.batches import as_lists, column_function, in_slices
 from kithgraph.llm.characters import Characters
 from kithgraph.llm.examples import draw_examples
 from kithgraph.llm.frames import add_fields, whole_text
@@ -30,6 +30,8 @@ _BASE = 0x9E3779B97F4A7C15
 # The weight of cues at which a sentence is about as likely toxic as not.
 _EVEN_ODDS = 6.0
 _FIT_STEPS = 500
+# Cues are totalled over this much text before they are shuffled.
+_COUNTED_BYTES = 2 << 20
 
 _HITS = "array<struct<sentence bigint, cue int>>"
 _VERDICT = "toxicity double, offending array<struct<start bigint, end bigint, score double, sentence string>>"
@@ -110,16 +112,15 @@ class ToxicityModel:
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each cue occurs, in all and in toxic examples. A text's repeats of a word count once."""
-    for batch in batches:
-        for part in slices(batch, 2 * SLICE_BYTES):
-            words = _Words(part["text"])
-            kinds, owners = list(words.cues()), words.text_of(words.sentence)
-            counted = np.zeros(len(owners), bool)
-            counted[np.unique(kinds[0][1] + owners, return_index=True)[1]] = True
-            numbers, hashes = map(np.concatenate, zip(*kinds))
-            uses = pa.table({"cue": hashes, "toxic": part["label"].take(owners[numbers])}).filter(counted[numbers])
-            totals = uses.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ([], "count_all")])
-            yield from totals.rename_columns(["cue", "toxic", "uses"]).to_batches()
+    for part in in_slices(batches, _COUNTED_BYTES):
+        words = _Words(part["text"])
+        kinds, owners = list(words.cues()), words.text_of(words.sentence)
+        counted = np.zeros(len(owners), bool)
+        counted[np.unique(kinds[0][1] + owners, return_index=True)[1]] = True
+        numbers, hashes = map(np.concatenate, zip(*kinds))
+        uses = pa.table({"cue": hashes, "toxic": part["label"].take(owners[numbers])}).filter(counted[numbers])
+        totals = uses.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ([], "count_all")])
+        yield from totals.rename_columns(["cue", "toxic", "uses"]).to_batches()
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Table:
