@@ -88,8 +88,9 @@ def _reach(network: Network, hops: int, precision: int) -> DataFrame:
         grown = f"greatest({known[-1]}, {_size_of('ball')} - 1) AS reach_{hop}"
         steps.append(merging(["hll_union_agg(ball) AS ball", *map(own, known)], ["ball", *known, grown]))
     messenger = Messenger.of(network)
-    with messenger.steady():
-        return materialize(messenger.chain(network.counts, steps).drop("ball"))
+    loop = messenger.loop(network.counts)
+    loop.advance(messenger.chain(loop.rows, steps).drop("ball"))
+    return loop.rows
 
 
 def two_hop_reach(network: Network, precision: int = 12) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithgraph.graph.messages import Messenger, Receive, merging, own
 from kithgraph.operators.network import Network
 from kithgraph.plans.loops import STEPS_PER_SAVE
-from kithgraph.plans.scratch import LoopState, measure
+from kithgraph.plans.scratch import measure
 
 DAMPING = 0.85
 
@@ -39,21 +39,20 @@ def influence_rank(links: DataFrame, damping: float = DAMPING, tolerance: float
         ]
         return merging([own("friend_count"), own("score"), own("earlier"), inflow], update)
 
-    with messenger.steady():
-        loop = LoopState(users.selectExpr("*", "1D AS score", "1D AS earlier"))
-        overshoot, gap = 2 / (1 + math.sqrt(1 - damping**2)), math.inf
-        while True:
-            reached = loop.advance(
-                messenger.chain(loop.rows, [step(overshoot)] * STEPS_PER_SAVE),
-                correction=f"coalesce(max(abs(target - earlier) / greatest(target, {1 - damping}D)), 0)",
-                gap="sum(abs(target - earlier))",
-                total="coalesce(sum(target), 1)",
-            )
-            if reached["correction"] <= close_enough:
-                return loop.rows.select("user_id", (F.col("target") / reached["total"]).alias("score"))
-            if reached["gap"] > gap * damping**STEPS_PER_SAVE:
-                overshoot = 1.0
-            gap = reached["gap"]
+    loop = messenger.loop(users.selectExpr("*", "1D AS score", "1D AS earlier"))
+    overshoot, gap = 2 / (1 + math.sqrt(1 - damping**2)), math.inf
+    while True:
+        reached = loop.advance(
+            messenger.chain(loop.rows, [step(overshoot)] * STEPS_PER_SAVE),
+            correction=f"coalesce(max(abs(target - earlier) / greatest(target, {1 - damping}D)), 0)",
+            gap="sum(abs(target - earlier))",
+            total="coalesce(sum(target), 1)",
+        )
+        if reached["correction"] <= close_enough:
+            return loop.rows.select("user_id", (F.col("target") / reached["total"]).alias("score"))
+        if reached["gap"] > gap * damping**STEPS_PER_SAVE:
+            overshoot = 1.0
+        gap = reached["gap"]
 
 
 def trust_rank(network: Network, verdicts: DataFrame, steps: int = 20, damping: float = DAMPING) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
 from kithgraph.operators.ages import friend_ages
-from kithgraph.plans.loops import steady_plans
+from kithgraph.plans.loops import on_session, steady_session
 from kithgraph.plans.scratch import measure
 from kithgraph.plans.sizing import estimated_bytes
 from kithgraph.sources import files
@@ -105,7 +105,7 @@ def segment_users(
     model = Segmentation(centres=[], **scaling)
     points, found = measure(model.scale(rows.groupBy(*MEASURES).agg(F.count("*").alias("weight"))), size="count(*)")
     if found["size"]:
-        with steady_plans(links.sparkSession, estimated_bytes(points)):
-            model = _fit(model, points, min(count, found["size"]), tolerance)
+        points = on_session(points, steady_session(links.sparkSession, estimated_bytes(points)))
+        model = _fit(model, points, min(count, found["size"]), tolerance)
     model.save(links.sparkSession, model_path)
     return model.assign(rows)

@@ -1,10 +1,8 @@
-"""Session settings for loops whose steps all have the same plan."""
+"""A session of their own for loops whose steps all have the same plan."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.settings import SHUFFLE_PARTITIONS
 
@@ -15,26 +13,24 @@ _LEAST_BYTES_PER_TASK = 128 << 10
 _USUAL_BYTES_PER_TASK = 4 << 20
 
 
-@contextmanager
-def steady_plans(spark: SparkSession, input_bytes: int) -> Iterator[None]:
-    """Run the block without adaptive planning, and with partitions to suit a stored input's size.
+def steady_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A private copy of the session without adaptive planning, and with partitions to suit an input's size.
 
     Planning again after every stage finds nothing new in such a loop and doubles the time of a short
-    step. The session's own settings return afterwards, so results must be saved inside the block.
-    Loops that run side by side each need a session of their own, from `spark.newSession()`.
+    step. The caller's session, and any other job on it, is left as it is.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _LEAST_BYTES_PER_TASK))
     wanted = max(2, busy_cores, math.ceil(input_bytes / _USUAL_BYTES_PER_TASK))
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-        SHUFFLE_PARTITIONS.key: str(min(wanted, SHUFFLE_PARTITIONS.get(spark))),
-    }
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    private.conf.set("spark.sql.adaptive.enabled", "false")
+    private.conf.set("spark.sql.codegen.useIdInClassName", "false")
+    private.conf.set(SHUFFLE_PARTITIONS.key, min(wanted, SHUFFLE_PARTITIONS.get(spark)))
+    return private
+
+
+def on_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be computed under another session's settings."""
+    if rows.sparkSession is session:
+        return rows
+    datasets = getattr(getattr(session._jvm.org.apache.spark.sql.classic, "Dataset$"), "MODULE$")
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.queryExecution().analyzed()), session)

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.plans.loops import on_session
 from kithgraph.plans.sizing import is_light, is_plain_scan
 from kithgraph.sources import files
 
@@ -91,10 +92,14 @@ def for_sampling(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """The current table of a loop. Saving the next one removes the one saved before, unless all are kept."""
+    """The current table of a loop. Saving the next one removes the one saved before, unless all are kept.
 
-    def __init__(self, rows: DataFrame, keep_all: bool = False):
+    Steps are computed under the settings of `session`, if one is given.
+    """
+
+    def __init__(self, rows: DataFrame, keep_all: bool = False, session: SparkSession | None = None):
         self.rows = rows
+        self._session = session
         self._keep_all = keep_all
         self._path = None
 
@@ -102,7 +107,8 @@ class LoopState:
         """Save the next table and return the given SQL aggregates over it."""
         spark = rows.sparkSession
         path = scratch_path(spark, "step")
-        self.rows, values = _write(rows, path, metrics)
+        saved, values = _write(on_session(rows, self._session or spark), path, metrics)
+        self.rows = on_session(saved, spark)
         if self._path and not self._keep_all:
             _discard(spark, self._path)
         self._path = path

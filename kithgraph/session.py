@@ -1,6 +1,7 @@
 """Spark settings that suit these jobs. They affect speed only: any session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,14 +30,22 @@ _RUNTIME_SETTINGS = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Fill in the recommended runtime settings, leaving alone any that the session sets itself."""
-    for key, value in _RUNTIME_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def recommended_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the runtime settings that the session leaves unset, for the block alone."""
+    missing = [key for key in _RUNTIME_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, _RUNTIME_SETTINGS[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
 
 
 def build_session(name: str = "kithgraph", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    settings = {**_STARTUP_SETTINGS, **(overrides or {})}
-    return tune(SparkSession.builder.appName(name).config(map=settings).getOrCreate())
+    """A session with the recommended settings, except where the overrides or the cluster set others."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    for key, value in _RUNTIME_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

@@ -60,6 +60,12 @@ class Store:
             self._manifest = before
             raise
 
+    def bind_stream(self, stream_id: str) -> None:
+        """Record which stream the batch ids belong to, or refuse another than the one on record."""
+        with self.transaction():
+            if self._manifest.setdefault("stream_id", stream_id) != stream_id:
+                raise ValueError(f"{self.path} follows stream {self._manifest['stream_id']}, not {stream_id}")
+
     def declare(self, name: str, schema: StructType | str, key: Sequence[str]) -> None:
         """Add an empty table. Key columns must never be null."""
         if isinstance(schema, str):
@@ -108,6 +114,13 @@ class Store:
         table = self._table(name)
         return sum(part["rows"] for part in [table["base"], *table["updates"]] if part)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the present state does not use. Remove them once no older reader is left."""
+        tables = self._manifest["tables"]
+        used = {part["folder"] for table in tables.values() for part in [table["base"], *table["updates"]] if part}
+        found = (f"{name}/{folder}" for name in tables for folder in files.names_in(self.spark, f"{self.path}/{name}"))
+        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+
     def _table(self, name: str) -> dict:
         return self._manifest["tables"][name]
 

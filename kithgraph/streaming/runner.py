@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithgraph.plans.scratch import scratch_path, scratch_scope
-from kithgraph.session import tune
+from kithgraph.session import recommended_settings
+from kithgraph.sources import files
 from kithgraph.views.base import StoredView
 
 
@@ -23,11 +24,15 @@ def follow(stream: DataFrame, view: StoredView, every: str | None = None) -> Str
     """Start applying a stream to a view: `every` interval, or until the present input is used up.
 
     The stream's checkpoint lies in the view's folder, and each batch's id is committed with its
-    effects. A batch that Spark runs again after a stop is therefore recognized and skipped.
+    effects. A batch that Spark runs again after a stop is therefore recognized and skipped. A lost or
+    foreign checkpoint is refused, as its batch ids would pass new rows off as already taken.
     """
-    spark = tune(view.store.spark)
+    spark, checkpoint = view.store.spark, f"{view.store.path}/checkpoint"
+    if view.store.batch_id >= 0 and not files.exists(spark, f"{checkpoint}/offsets/{view.store.batch_id}"):
+        raise FileNotFoundError(f"{checkpoint} has lost the batches that the view has taken in")
 
     def take(batch: DataFrame, batch_id: int) -> None:
+        view.store.bind_stream(files.read_json(spark, f"{checkpoint}/metadata")["id"])
         with scratch_scope(spark):
             # Writing the batch advances the stream's state exactly once, however often the view reads it.
             path = scratch_path(spark, "batch")
@@ -37,4 +42,6 @@ def follow(stream: DataFrame, view: StoredView, every: str | None = None) -> Str
 
     writer = stream.writeStream.outputMode("update").foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{view.store.path}/checkpoint").start()
+    # A stream copies the session's settings as it starts.
+    with recommended_settings(spark):
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -7,7 +7,7 @@ from kithgraph.operators.changes import deciding_changes, initial_link_states, u
 from kithgraph.operators.links import LINK, PAIR, both_ways, distinct_pairs, friend_counts, friend_pairs
 from kithgraph.operators.mutual import listed_by_both, mutual_counts, mutual_rows, mutual_rows_of
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import fetch
+from kithgraph.plans.skew import fetch, lookup
 from kithgraph.views.base import StoredView
 
 
@@ -65,6 +65,12 @@ class FriendCounts(FollowsLinks):
         return self.store.read("counts")
 
 
+def _lists_in(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored links of just the users in the pairs, so that no later step works on the whole network."""
+    users = materialize(pairs.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct())
+    return materialize(lookup(links, users, ["user_id"], "left_semi"))
+
+
 class MutualCounts(FollowsLinks):
     """(user_a, user_b, mutual_count) for every pair. `apply` also returns each move's old_count."""
 
@@ -92,11 +98,11 @@ class MutualCounts(FollowsLinks):
         A link from u to w matters to its own pair, and to u's pair with anyone linked to both.
         """
         own = materialize(fetch(distinct_pairs(flips, *LINK), old, PAIR))
-        contacts = both_ways(old.union(own.where("old_count IS NULL")))
+        contacts = _lists_in(own, both_ways(old.union(own.where("old_count IS NULL"))))
         nearby = distinct_pairs(listed_by_both(flips.toDF(*PAIR), contacts), "user_a", "friend_id")
         affected = materialize(nearby.union(own.select(*PAIR)).distinct())
 
-        links = self._present_links()
+        links = _lists_in(affected, self._present_links())
         remaining = materialize(friend_pairs(links).join(affected, PAIR, "left_semi"))
         return fetch(affected, old, PAIR).join(mutual_counts(mutual_rows_of(remaining, links)), PAIR, "left")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.changes import upload_entries, usable_uploads
 from kithgraph.operators.links import LINK, clean_links, friend_edges, friend_list_text
 from kithgraph.plans.ordered import preceding
+from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import fetch, lookup
 from kithgraph.views.base import StoredView
 
@@ -23,7 +24,9 @@ class MergedLists(StoredView):
         self.store.declare("links", "user_id bigint, friend_id bigint", LINK)
 
     def _apply(self, adjacency: DataFrame) -> DataFrame:
-        return self.store.upsert("links", clean_links(friend_edges(adjacency)))
+        known = self.store.read("links").withColumn("known", F.lit(True))
+        arrived = fetch(materialize(clean_links(friend_edges(adjacency))), known, LINK)
+        return self.store.upsert("links", arrived.where("known IS NULL").select(*LINK))
 
     def result(self) -> DataFrame:
         return friend_list_text(self.store.read("links"))

@@ -45,8 +45,17 @@ def any_size(request):
         request.getfixturevalue("crowded")
 
 
+@pytest.fixture(params=["plain", "crowded"])
+def both_sizes(request):
+    """Like `any_size`, but the large-input paths are taken in every run."""
+    if request.param == "crowded":
+        request.getfixturevalue("crowded")
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph.functions.formats import id_list
-from kithgraph.plans.loops import steady_plans
+from kithgraph.plans.loops import steady_session
 from kithgraph.plans.ordered import gather, preceding
 from kithgraph.plans.scratch import LoopState, materialize, scratch_scope
 from kithgraph.plans.skew import HotKeys, explode_range, fetch, join_in_tiles, join_many, lookup
@@ -108,12 +108,14 @@ def test_a_loop_removes_only_its_own_earlier_steps(skewed):
     assert loop.rows.count() == 5
 
 
-def test_loop_settings_are_restored_after_a_failure(spark):
-    keys = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
-    before = [spark.conf.get(key) for key in keys]
-    with pytest.raises(ZeroDivisionError), steady_plans(spark, 0):
-        raise ZeroDivisionError
-    assert [spark.conf.get(key) for key in keys] == before
+def test_loops_and_jobs_leave_the_callers_session_alone(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    loop = LoopState(pairs.friend_pairs(session, odd_dir), session=steady_session(session, 0))
+    loop.advance(loop.rows.selectExpr("spark_partition_id() AS task"))
+    assert {row.task for row in loop.rows.collect()} == {0, 1}
+    assert loop.rows.sparkSession is session
+    assert session.conf.getAll == before
 
 
 @pytest.mark.parametrize("query", [pairs.top_pairs, pairs.requested_mutual_details, people.friend_age_stats])

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kithgraph.operators import mutual
+from kithgraph.operators.links import friend_counts
 from kithgraph.queries import streams, upkeep
 from kithgraph.queries.inputs import SNAPSHOT_DAY, Inputs
 from kithgraph.sources import files
@@ -18,7 +20,7 @@ from kithgraph.streaming import feeds
 from kithgraph.views.activity import ReturnedAdds
 from kithgraph.views.ages import MaxFriendAgesByLinks
 from kithgraph.views.links import LinkTable, MutualCounts
-from kithgraph.views.lists import UploadedLists
+from kithgraph.views.lists import MergedLists, UploadedLists
 from tests.helpers import arrow_table, assert_matches_sql, by_user, frame, table_rows
 from tests.networks import moment
 
@@ -145,6 +147,36 @@ def test_a_stream_stopped_within_a_batch_counts_everything_once(spark, odd_dir,
     assert_matches_sql(result, streams.DAILY_CHANGES_SQL, odd_dir)
 
 
+def test_a_lost_or_foreign_checkpoint_is_refused(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "first.txt").write_text("1\t2\n")
+    feed = feeds.adjacency_ingest(stream_lines(spark, f"{tmp_path}/inbox"), f"{tmp_path}/view")
+    feed.catch_up()
+    with pytest.raises(ValueError, match="follows stream"):
+        Store(spark, f"{tmp_path}/view").bind_stream("another")
+
+    shutil.copytree(tmp_path / "view", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="has lost"):
+        feeds.adjacency_ingest(stream_lines(spark, f"{tmp_path}/inbox"), f"{tmp_path}/restored").start()
+
+
+def test_ingest_writes_only_new_links(spark, tmp_path):
+    view = MergedLists(spark, str(tmp_path)).start()
+    for friends, new in (([2, 3], {2, 3}), ([3, 4], {4}), ([2, 4], set())):
+        written = view.apply(frame(spark, "user_id bigint, friends array<bigint>", [(1, friends)]))
+        assert {row.friend_id for row in written.collect()} == new
+    assert len(view.store.superseded_folders()) == 1
+
+
+def test_a_small_batch_counts_only_the_lists_that_it_touches(spark, tmp_path, monkeypatch):
+    triangles = [(first + a, first + b) for first in range(0, 600, 3) for a in range(3) for b in range(3)]
+    view, counted = MutualCounts(spark, str(tmp_path)).start(frame(spark, "friend_links", triangles)), []
+    monkeypatch.setattr(mutual, "friend_counts", lambda links: counted.append(links.count()) or friend_counts(links))
+    removals = [(n, 3 * n, 3 * n + 1, "remove", moment(0), moment(0)) for n in range(10)]
+    assert view.apply(frame(spark, "link_changes", removals)).count() == 20
+    assert max(counted) <= 60
+
+
 def test_a_running_ingest_picks_up_files_as_they_land(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
