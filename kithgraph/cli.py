@@ -32,10 +32,16 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, result_path: str, **options) -> None:
-    """Run a ready-made job on a data folder and write its result as Parquet."""
+    """Run a ready-made job on a data folder and write its result as Parquet.
+
+    What the job stores, such as a model, goes to `output`, by default `<result_path>_stored`.
+    """
     query = named_queries()[name]
-    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+    parameters = inspect.signature(query).parameters
+    if unknown := options.keys() - parameters.keys():
         raise ValueError(f"{name} does not take: {', '.join(sorted(unknown))}")
+    if "output" in parameters:
+        options.setdefault("output", f"{result_path.rstrip('/')}_stored")
     files.require_absent(spark, result_path)
     with scratch_scope(spark):
         write_table(query(spark, data_dir, **options), result_path)
@@ -51,6 +57,11 @@ def _pair(text: str) -> tuple[int, int]:
     return int(first), int(second)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
@@ -71,7 +82,8 @@ _ARGUMENTS = {
     "--pair": {"type": _pair, "action": "append", "dest": "pairs", "metavar": "A,B", "help": "may be repeated"},
     "--as-of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day on which ages are taken"},
     "--on-error": {"choices": ON_ERROR, "help": "what a non-integer id does: fail the job (default) or drop its line"},
-    "--output": {"help": "lasting folder for the tables, model or stream state that the job stores"},
+    "--output": {"help": "folder for the tables, model or stream state that the job stores; default RESULT_stored"},
+    "--conf": {"type": _setting, "action": "append", "metavar": "KEY=VALUE", "help": "a Spark setting; may be repeated"},
 }
 
 _COMMANDS = {
@@ -100,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Show the ready-made jobs.")
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=_summary(job), argument_default=argparse.SUPPRESS)
-        for argument in arguments.split():
+        for argument in [*arguments.split(), "--conf"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -116,7 +128,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig()
     log.setLevel(logging.INFO)
     try:
-        _COMMANDS[command][0](SparkSession.getActiveSession() or build_session(f"kithgraph {command}"), **options)
+        spark, settings = SparkSession.getActiveSession(), dict(options.pop("conf", []))
+        if settings or not spark:
+            spark = build_session(f"kithgraph {command}", settings)
+        _COMMANDS[command][0](spark, **options)
     except Exception:
         log.exception("%s failed", command)
         return 1

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import reports
 from kithgraph.operators.mutual import top_with_ties
-from kithgraph.plans.scratch import materialize, scratch_scope, share
+from kithgraph.plans.scratch import materialize, scratch_scope
 from kithgraph.sources import files
 from kithgraph.sources.text import (
     is_finished,
     read_adjacency,
     read_pair_counts,
+    read_profile_records,
     read_profiles,
     require_profile_ids,
     write_result,
@@ -53,8 +54,8 @@ def run_pair_counts(spark: SparkSession, adjacency_path: str, counts_path: str,
 
 
 def _top_lines(spark: SparkSession, counts_path: str) -> DataFrame:
-    # Shared because the sort that follows reads its input twice.
-    return share(reports.format_counts(top_with_ties(read_pair_counts(spark, counts_path))))
+    # Stored, so that the text is parsed once. The maximum, the filter and the sort then scan numbers.
+    return reports.format_counts(top_with_ties(materialize(read_pair_counts(spark, counts_path))))
 
 
 def run_max_mutual_pairs(
@@ -63,7 +64,8 @@ def run_max_mutual_pairs(
     """Save the counts of all pairs, then write the pairs tied for the highest saved count."""
     files.require_absent(spark, output_path)
     run_pair_counts(spark, adjacency_path, counts_path, on_error)
-    write_result(_top_lines(spark, counts_path), output_path)
+    with scratch_scope(spark):
+        write_result(_top_lines(spark, counts_path), output_path)
 
 
 def run_mutual_friend_details(
@@ -82,8 +84,8 @@ def run_mutual_friend_details(
         require_profile_ids(spark, profiles_path)
     with scratch_scope(spark):
         adjacency = read_adjacency(spark, adjacency_path, on_error)
-        profiles = read_profiles(spark, profiles_path, on_error)
-        details = reports.mutual_friend_details(adjacency, profiles, first, second)
+        records = read_profile_records(spark, profiles_path, on_error)
+        details = reports.mutual_friend_details(adjacency, records, first, second, order="line_order")
         write_result(reports.format_details(details), output_path, single_file=True)
 
 

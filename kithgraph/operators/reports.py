@@ -10,7 +10,7 @@ from kithgraph.functions.formats import bracketed, detail_list, id_list, pair_ke
 from kithgraph.operators import mutual
 from kithgraph.operators.ages import friend_ages, max_age_by_user
 from kithgraph.operators.links import filter_pairs, friend_edges, friend_pairs, lists_of, proper_links
-from kithgraph.operators.profiles import user_ages
+from kithgraph.operators.profiles import latest_profiles, user_ages
 from kithgraph.plans.scratch import materialize, share
 from kithgraph.plans.skew import must_shuffle
 
@@ -40,11 +40,17 @@ def max_mutual_pairs(adjacency: DataFrame) -> DataFrame:
     return mutual.top_with_ties(materialize(pair_counts(adjacency)))
 
 
-def mutual_friend_details(adjacency: DataFrame, profiles: DataFrame, first: int, second: int) -> DataFrame:
-    """(user_a, user_b, details) for two users in either order; no row unless one lists the other."""
+def mutual_friend_details(
+    adjacency: DataFrame, profiles: DataFrame, first: int, second: int, order: str | None = None
+) -> DataFrame:
+    """(user_a, user_b, details) for two users in either order; no row unless one lists the other.
+
+    If users have several profiles, `order` names the column by which the last one wins. It is then
+    sought among the mutual friends' profiles alone.
+    """
     rows = materialize(_mutual_rows_of(adjacency, [(first, second)]))
     needed = profiles.join(rows.selectExpr("friend_id AS user_id"), "user_id", "left_semi")
-    return mutual.collect_details(mutual.with_profiles(rows, needed))
+    return mutual.collect_details(mutual.with_profiles(rows, latest_profiles(needed, order) if order else needed))
 
 
 def max_friend_age(adjacency: DataFrame, profiles: DataFrame, as_of: date | None = None) -> DataFrame:

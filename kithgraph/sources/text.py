@@ -50,10 +50,14 @@ def read_adjacency(spark: SparkSession, path: str, on_error: str = "fail") -> Da
     return parse_adjacency(read_lines(spark, path), on_error)
 
 
+def read_profile_records(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+    """(line_order, user_id, user_name, dob_text) for each usable profile line."""
+    return parse_profiles(_read_ordered_lines(spark, path), on_error)
+
+
 def read_profiles(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """(user_id, user_name, dob_text, dob), one row per user. Later files and lines win."""
-    records = parse_profiles(_read_ordered_lines(spark, path), on_error)
-    return parse_birth_dates(latest_profiles(records, "line_order"))
+    return parse_birth_dates(latest_profiles(read_profile_records(spark, path, on_error), "line_order"))
 
 
 def require_profile_ids(spark: SparkSession, path: str) -> None:
