@@ -20,8 +20,9 @@ from kithgraph.plans.scratch import materialize, measure, share
 from kithgraph.plans.skew import explode_range, join_in_tiles, lookup, lookup_ends
 from kithgraph.settings import POPULAR_FRIEND_COUNT
 
-# More anchors spare more pairing through popular users, but a user joins 2^n - n - 1 anchor sets.
-SUGGESTION_ANCHORS = 6
+# A user joins one set for each choice of two or more among this many of their most popular anchors.
+LEADING_ANCHORS = 6
+_LEADING = f"slice(anchors, 1, {LEADING_ANCHORS})"
 
 
 def _anchors(links: DataFrame, network: Network, count: int) -> DataFrame:
@@ -56,16 +57,16 @@ def _count_evidence(evidence: DataFrame, *carried: str) -> DataFrame:
 
 
 def _first_of_anchor_sets(anchors: DataFrame, network: Network, count: int, min_common: int) -> DataFrame:
-    """The pairs that can reach a user's first `count` suggestions on shared anchors alone.
+    """The pairs that can reach a user's first `count` suggestions on leading anchors alone.
 
     Everyone who has a given set of anchors shares at least that set, and lower ids win ties. Only
     the lowest ids of each set can therefore be chosen: `count` of them, plus as many as might have
     to be passed over for being the user or one of their friends.
     """
     memberships = (
-        anchors.selectExpr("*", "explode(sequence(1, shiftleft(1, size(anchors)) - 1)) AS choice")
+        anchors.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({_LEADING})) - 1)) AS choice")
         .where(f"bit_count(choice) >= {min_common}")
-        .selectExpr("user_id", "anchors", "filter(anchors, (anchor, i) -> getbit(choice, i) = 1) AS anchor_set")
+        .selectExpr("user_id", "anchors", f"filter({_LEADING}, (anchor, i) -> getbit(choice, i) = 1) AS anchor_set")
     )
     members = materialize(numbered(memberships, ["anchor_set"], ["user_id"], "place"))
     sizes = members.groupBy("anchor_set").agg(F.count("*").alias("set_size")).where("set_size > 1")
@@ -75,44 +76,62 @@ def _first_of_anchor_sets(anchors: DataFrame, network: Network, count: int, min_
     return _as_evidence(lookup(wanted, others, ["anchor_set", "place"]).where("user_id <> other_id"), 0)
 
 
-def _surplus_twins(network: Network, keep: int) -> DataFrame | None:
-    """(user_id, stand_in) for all but the `keep` lowest of many users with one and the same long list.
+def _all_anchors(network: Network) -> DataFrame:
+    """(user_id, anchors): all of a user's popular friends who outdo them, the most popular first.
 
-    Such users, a farm of fake accounts for instance, can never be suggested ahead of the lowest
-    ones, and are owed the same suggestions as the last one kept. Lists are told apart by their
-    length and 128 bits of hash. None if there are no such users.
+    No such list is longer than sqrt(2m) in a network of m friendships.
     """
-    signature = ["size", "hash_1", "hash_2"]
-    hashes = (F.expr(f"bit_xor(xxhash64(friend_id, {seed})) AS hash_{seed}") for seed in (1, 2))
-    signed = network.links.groupBy("user_id").agg(F.count("*").alias("size"), *hashes)
-    signed = share(signed.where(f"size > {SUGGESTION_ANCHORS}"))
-    crowds, found = measure(signed.groupBy(*signature).count().where(f"count > {keep}"), crowds="count(*)")
-    if not found["crowds"]:
-        return None
-    twins = materialize(numbered(lookup(signed, crowds, signature, "left_semi"), signature, ["user_id"], "place"))
-    stand_ins = twins.where(f"place = {keep}").selectExpr(*signature, "user_id AS stand_in")
-    return materialize(lookup(twins.where(f"place > {keep}"), stand_ins, signature).select("user_id", "stand_in"))
-
-
-def _suggestions(links: DataFrame, network: Network, count: int, min_common: int) -> DataFrame:
-    """Suggestions among the users who own the given links of the network."""
-    anchors = _anchors(links, network, SUGGESTION_ANCHORS)
-    evidence = _paths_off_anchors(links, anchors).union(_first_of_anchor_sets(anchors, network, count, min_common))
-    candidates = _count_evidence(evidence).where(f"common_count >= {min_common}")
-    strangers = candidates.join(network.friendships.hint("merge"), PAIR, "left_anti")
-    first = first_per_group(both_ways(strangers, "common_count"), "user_id", "common_count DESC, friend_id", count)
-    return first.selectExpr("user_id", "place AS suggestion_rank", "friend_id AS suggested_id", "common_count")
+    popular = share(network.counts.where(f"friend_count > {POPULAR_FRIEND_COUNT.get(network.counts.sparkSession)}"))
+    to_popular = lookup(network.links, popular.toDF("friend_id", "popularity"), ["friend_id"])
+    upward = lookup(to_popular, popular, ["user_id"], "left", keys_like=network.links)
+    in_order = F.expr("sort_array(collect_list(struct(-popularity, friend_id))).friend_id AS anchors")
+    return upward.where("popularity > coalesce(friend_count, 0)").groupBy("user_id").agg(in_order)
+
+
+def _first_of_matching_crowds(anchors: DataFrame, network: Network, count: int, min_common: int) -> DataFrame:
+    """The pairs that can reach a user's first `count` suggestions on anchors beyond the leading ones.
+
+    Users with the same anchors form a crowd, known by its lowest id. Crowds are matched with each
+    other in their members' stead, and each offers only its lowest ids, as in `_first_of_anchor_sets`.
+    """
+    users = anchors.where(f"size(anchors) >= {min_common}").join(network.counts, "user_id")
+    users = users.selectExpr("user_id AS other_id", "anchors", f"{count} + 1 + friend_count AS need")
+    summary = F.min("other_id").alias("user_id"), F.count("*").alias("size"), F.max("need").alias("need")
+    crowds = materialize(users.groupBy("anchors").agg(*summary))
+    named = lookup(users, crowds.selectExpr("anchors", "user_id AS crowd"), ["anchors"]).drop("anchors")
+    members = materialize(numbered(named, ["crowd"], ["other_id"], "place"))
+
+    leading = crowds.selectExpr("user_id", f"{_LEADING} AS anchors")
+    matched = _count_evidence(_paths_off_anchors(crowds.selectExpr("user_id", "explode(anchors) AS friend_id"), leading))
+    within = crowds.where(f"size(anchors) > {LEADING_ANCHORS}").selectExpr("user_id", "user_id", "size(anchors)")
+    matches = both_ways(matched.where(f"common_count >= {min_common}"), "common_count").union(within)
+    offers = lookup_ends(matches, crowds.drop("anchors"), ends=LINK).withColumnRenamed("friend_id", "crowd")
+    offered = lookup(explode_range(offers, "least(need_a, size_b)", "place"), members, ["crowd", "place"])
+    queues = offered.selectExpr("user_id AS crowd", "other_id", "common_count", "-common_count AS lack", "need_a")
+    queues = materialize(numbered(queues, ["crowd"], ["lack", "other_id"], "place").where("place <= need_a"))
+
+    lengths = queues.groupBy("crowd").agg(F.count("*").alias("length"))
+    seekers = lookup(members.selectExpr("other_id AS user_id", "crowd", "need"), lengths, ["crowd"])
+    found = lookup(explode_range(seekers, "least(need, length)", "place"), queues, ["crowd", "place"])
+    return found.where("user_id <> other_id").selectExpr(*low_high("user_id", "other_id"), "0", "common_count")
+
+
+def suggestion_evidence(network: Network, count: int, min_common: int) -> DataFrame:
+    """(user_a, user_b, paths, shared_anchors): rows that add up to the common friends of each pair that matters."""
+    anchors, found = measure(_all_anchors(network), longest="coalesce(max(size(anchors)), 0)")
+    evidence = _paths_off_anchors(network.links, anchors)
+    evidence = evidence.union(_first_of_anchor_sets(anchors, network, count, min_common))
+    if found["longest"] > LEADING_ANCHORS:
+        evidence = evidence.union(_first_of_matching_crowds(anchors, network, count, min_common))
+    return evidence
 
 
 def friend_suggestions(network: Network, count: int = 10, min_common: int = 2) -> DataFrame:
     """(user_id, suggestion_rank, suggested_id, common_count): the non-friends who share most friends."""
-    surplus = _surplus_twins(network, count + 1)
-    if surplus is None:
-        return _suggestions(network.links, network, count, min_common)
-    links = materialize(lookup(network.links, surplus, ["user_id"], "left_anti"))
-    searched = materialize(_suggestions(links, network, count, min_common))
-    copied = lookup(surplus, searched.withColumnRenamed("user_id", "stand_in"), ["stand_in"])
-    return searched.unionByName(copied.drop("stand_in"))
+    candidates = _count_evidence(suggestion_evidence(network, count, min_common)).where(f"common_count >= {min_common}")
+    strangers = candidates.join(network.friendships.hint("merge"), PAIR, "left_anti")
+    first = first_per_group(both_ways(strangers, "common_count"), "user_id", "common_count DESC, friend_id", count)
+    return first.selectExpr("user_id", "place AS suggestion_rank", "friend_id AS suggested_id", "common_count")
 
 
 def duplicate_accounts(network: Network, profiles: DataFrame, min_common: int = 2) -> DataFrame:

@@ -1,9 +1,13 @@
 """Every query that SQL can state, held to its statement."""
 
+import random
+
 import pytest
 
+from kithgraph.operators.matching import suggestion_evidence
+from kithgraph.operators.network import Network
 from kithgraph.queries import network, pairs, people, stages, streams, text_jobs, upkeep
-from tests.helpers import assert_matches_sql, write_tables
+from tests.helpers import assert_matches_sql, frame, write_tables
 from tests.networks import returned, varied_links
 
 DEFINITIONS = {
@@ -126,3 +130,23 @@ def test_suggestions_with_a_farm_of_accounts_that_have_one_list(spark, tmp_path,
     farm = returned((account, friend) for account in range(20, 60) for friend in [*range(9), 100, 101])
     data_dir = write_tables(tmp_path, friend_links=varied_links() + farm)
     assert_matches_sql(pairs.friend_suggestions(spark, data_dir), pairs.FRIEND_SUGGESTIONS_SQL, data_dir)
+
+
+def _fans(hubs: int, fans: int, share: float = 1.0) -> list[tuple[int, int]]:
+    """Fans of the same hubs, or of a share of them, who each have one private friend too."""
+    draw, users = random.Random(hubs), range(1000, 1000 + fans)
+    followed = [(hub, fan) for hub in range(hubs) for fan in users if draw.random() < share]
+    return returned(followed + [(fan, -fan) for fan in users])
+
+
+def test_suggestions_among_fans_of_many_hubs(spark, tmp_path, both_sizes):
+    links = _fans(12, 40) + _fans(12, 200, share=0.6) + returned((1000 + n % 7, 1007 + n) for n in range(150))
+    data_dir = write_tables(tmp_path, friend_links=links)
+    assert_matches_sql(pairs.friend_suggestions(spark, data_dir), pairs.FRIEND_SUGGESTIONS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("hubs", [7, 12])
+def test_twice_the_fans_take_twice_the_pair_rows(spark, hubs):
+    networks = (Network(frame(spark, "friend_links", _fans(hubs, fans))) for fans in (200, 400))
+    few, many = (suggestion_evidence(fandom, count=10, min_common=2).count() for fandom in networks)
+    assert many < 2.02 * few
