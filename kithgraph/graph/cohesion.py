@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.evaluation import once
 from kithgraph.functions.formats import id_list
 from kithgraph.graph.kernels import upward_cliques
 from kithgraph.graph.messages import Messenger, merging, own
-from kithgraph.operators.links import low_high
+from kithgraph.operators.links import LINK, low_high
 from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
 from kithgraph.plans.loops import STEPS_PER_SAVE
 from kithgraph.plans.scratch import LoopState, materialize, share
-from kithgraph.plans.skew import lookup
+from kithgraph.plans.skew import lookup, lookup_ends
 from kithgraph.settings import SHUFFLE_PARTITIONS
 
 _SIDES = (("low", "mid"), ("low", "high"), ("mid", "high"))
@@ -89,23 +90,44 @@ def cohesive_friendships(upward: UpwardLists, min_support: int = 3) -> DataFrame
     return _support(loop.rows).selectExpr(*low_high("one", "other"), "support_count")
 
 
-def maximal_friend_groups(upward: UpwardLists, min_size: int = 5) -> DataFrame:
+def _sides(network: Network, min_size: int) -> DataFrame:
+    """(low, mid, dense, exceptions): how each more popular friend of a user is linked with the later ones.
+
+    A row names whichever are fewer, the later friends that `mid` knows or those it does not, so the
+    rows of a club are all but empty. Users who cannot start a large enough clique are left out.
+    """
+    ranked = lookup_ends(network.links, network.counts, ends=LINK)
+    upward = ranked.where("(friend_count_a, user_id) < (friend_count_b, friend_id)").groupBy("user_id")
+    in_order = F.expr("sort_array(collect_list(struct(friend_count_b, friend_id))).friend_id AS friends")
+    # Lists are far more work than their bytes suggest, so they are spread over all tasks.
+    lists, tasks = materialize(upward.agg(in_order)), SHUFFLE_PARTITIONS.get(ranked.sparkSession)
+    steps = (
+        lists.where(f"size(friends) >= {min_size - 1}")
+        .repartition(tasks, "user_id")
+        .selectExpr("user_id AS low", "friends", "posexplode(friends) AS (place, mid)")
+        .selectExpr("low", "place", "mid", "slice(friends, place + 2, size(friends)) AS later")
+    )
+    met = lookup(steps, lists.toDF("mid", "onward"), ["mid"], "left")
+    met = met.withColumn("apart", once(F.expr("coalesce(array_except(later, onward), later)")))
+    sides = met.withColumn("dense", F.expr("2 * size(apart) < size(later)")).selectExpr(
+        *("low", "place", "mid", "dense"),
+        "if(dense, apart, array_except(later, apart)) AS exceptions",
+        "size(later) - size(apart) + 2 AS size_limit",
+    )
+    promising = sides.repartition(tasks, "low").selectExpr("*", "max(size_limit) OVER (PARTITION BY low) AS largest")
+    ordered = promising.where(f"largest >= {min_size}").sortWithinPartitions("low", "place")
+    return ordered.select("low", "mid", "dense", "exceptions")
+
+
+def maximal_friend_groups(network: Network, min_size: int = 5) -> DataFrame:
     """(member_ids, member_count) for each maximal clique of at least `min_size`, which is 3 or more.
 
     A clique is sought at its least popular member, among that user's more popular friends only, so
     a popular user's list is never searched. If a clique found this way could take in someone less
     popular, it is found again with that someone in front, and is dropped for it.
     """
-    sides = upward.close(upward.friend_steps())
-    neighbourhoods = (
-        sides.where("size(highs) > 0")
-        .repartition(SHUFFLE_PARTITIONS.get(sides.sparkSession), "low")
-        .groupBy("low")
-        .agg(F.expr("collect_list(struct(mid, highs)) AS sides"), F.expr("max(size(highs)) + 2 AS size_limit"))
-        .where(f"size_limit >= {min_size}")
-    )
     search = partial(upward_cliques, min_size=min_size - 1)
-    found = materialize(neighbourhoods.mapInArrow(search, "low bigint, others array<bigint>"))
+    found = materialize(_sides(network, min_size).mapInArrow(search, "low bigint, others array<bigint>"))
     cliques = found.selectExpr("sort_array(array_append(others, low)) AS members")
     maximal = cliques.join(found.selectExpr("others AS members").distinct(), "members", "left_anti")
     return maximal.select(id_list(F.col("members")), F.expr("bigint(size(members))")).toDF("member_ids", "member_count")

@@ -2,6 +2,9 @@
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import and_, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EDGES_AT_ONCE = 1_000_000
+_CLIQUES_AT_ONCE = 1000
 
 
 def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -60,42 +64,54 @@ def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"scope": scope[first], "node": node[first], "root": node[root], "root_rank": rank[root]})
 
 
-def _maximal_cliques(near: dict[int, set[int]], min_size: int) -> Iterator[list[int]]:
-    """Bron-Kerbosch search with pivoting, on a stack so that clique size is not limited."""
-    stack = [([], set(near), set())]
+def _members(nodes: int) -> list[int]:
+    """The numbers whose bits are set."""
+    return [node for node, bit in enumerate(bin(nodes)[:1:-1]) if bit == "1"]
+
+
+def _maximal_cliques(near: list[int], min_size: int) -> Iterator[int]:
+    """Bron-Kerbosch search with pivoting over bit sets, on a stack so that clique size is not limited."""
+    stack = [(0, (1 << len(near)) - 1, 0)]
     while stack:
         members, open_nodes, tried = stack.pop()
-        if len(members) + len(open_nodes) < min_size:
+        if (members | open_nodes).bit_count() < min_size:
             continue
         if not open_nodes:
             if not tried:
-                yield sorted(members)
+                yield members
             continue
-        reach = {node: len(open_nodes & near[node]) for node in open_nodes | tried}
         # Nodes joined to all other open ones are in every clique from here, so a club takes one step.
-        if sure := {node for node in open_nodes if reach[node] == len(open_nodes) - 1}:
-            stack.append(([*members, *sure], open_nodes - sure, {node for node in tried if sure <= near[node]}))
+        if sure := [node for node in _members(open_nodes) if open_nodes & ~near[node] == 1 << node]:
+            taken = sum(1 << node for node in sure)
+            stack.append((members | taken, open_nodes ^ taken, reduce(and_, (near[node] for node in sure), tried)))
             continue
-        for node in open_nodes - near[max(reach, key=reach.get)]:
-            stack.append(([*members, node], open_nodes & near[node], tried & near[node]))
-            open_nodes.remove(node)
-            tried.add(node)
+        pivot = max(_members(open_nodes | tried), key=lambda node: (open_nodes & near[node]).bit_count())
+        for node in _members(open_nodes & ~near[pivot]):
+            stack.append((members | 1 << node, open_nodes & near[node], tried & near[node]))
+            open_nodes, tried = open_nodes ^ 1 << node, tried | 1 << node
+
+
+def _bit_sets(sides: list[dict]) -> list[int]:
+    """For each side's `mid`, the set of the other sides' that it is a friend of."""
+    place = {side["mid"]: at for at, side in enumerate(sides)}
+    linked = np.zeros((len(sides), len(sides)), bool)
+    for at, side in enumerate(sides):
+        linked[at, at + 1 :] = side["dense"]
+        linked[at, [place[user] for user in side["exceptions"]]] = not side["dense"]
+    return [int.from_bytes(row, "little") for row in np.packbits(linked | linked.T, axis=1, bitorder="little")]
 
 
 def upward_cliques(batches: Iterable[pa.RecordBatch], min_size: int) -> Iterator[pa.RecordBatch]:
-    """From rows (low, sides), where sides holds (mid, highs), the maximal cliques as (low, others)."""
-    schema = pa.schema({"low": pa.int64(), "others": pa.list_(pa.int64())})
-    for batch in batches:
-        found = []
-        for low, sides in zip(batch["low"].to_pylist(), batch["sides"]):
-            near = {}
-            for side in sides.as_py():
-                near.setdefault(side["mid"], set()).update(side["highs"])
-                for high in side["highs"]:
-                    near.setdefault(high, set()).add(side["mid"])
-            for others in _maximal_cliques(near, min_size):
-                found.append({"low": low, "others": others})
-                if len(found) == 10_000:
-                    yield pa.RecordBatch.from_pylist(found, schema)
-                    found = []
-        yield pa.RecordBatch.from_pylist(found, schema)
+    """From sides (low, mid, dense, exceptions), in order, the maximal cliques as (low, others).
+
+    A `dense` mid is a friend of all later mids of its low but the exceptions; any other of those only.
+    """
+    schema, found = pa.schema({"low": pa.int64(), "others": pa.list_(pa.int64())}), []
+    for low, group in groupby((side for batch in batches for side in batch.to_pylist()), itemgetter("low")):
+        sides = list(group)
+        for clique in _maximal_cliques(_bit_sets(sides), min_size):
+            found.append({"low": low, "others": sorted(sides[at]["mid"] for at in _members(clique))})
+            if len(found) == _CLIQUES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(found, schema)
+                found = []
+    yield pa.RecordBatch.from_pylist(found, schema)

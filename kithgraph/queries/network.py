@@ -102,7 +102,7 @@ def cohesive_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maximal_friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All groups of five or more in which everyone is friends with everyone else."""
-    return cohesion.maximal_friend_groups(Inputs(spark, data_dir).upward_lists())
+    return cohesion.maximal_friend_groups(Inputs(spark, data_dir).network())
 
 
 def label_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The whole-network measures against brute force."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
 from kithgraph.queries import network
 from tests import brute_force
-from tests.helpers import by_user, frame, rows_of, write_tables
+from tests.helpers import by_user, frame, rows_of, table_rows, write_tables
 from tests.networks import returned, varied_links
 
 LINKS = varied_links()
@@ -27,7 +27,7 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("graph"), friend_links=LINKS, account_reviews=reviews)
 
 
-def test_components(spark, data_dir, any_size):
+def test_components(spark, data_dir, both_sizes):
     expected = {user: (min(group), len(group)) for group in brute_force.components(GRAPH) for user in group}
     assert by_user(network.friend_components(spark, data_dir)) == expected
 
@@ -46,7 +46,7 @@ def test_ego_circles(spark, data_dir, any_size):
     assert rows_of(network.ego_circles(spark, data_dir)) == expected
 
 
-def test_degrees_of_separation(spark, data_dir, any_size):
+def test_degrees_of_separation(spark, data_dir, both_sizes):
     hops = DISTANCES[min(GRAPH, key=lambda user: (-len(GRAPH[user]), user))]
     expected = {
         user: (hops.get(user), min((f for f in GRAPH[user] if user in hops and hops[f] < hops[user]), default=None))
@@ -55,18 +55,18 @@ def test_degrees_of_separation(spark, data_dir, any_size):
     assert by_user(network.degrees_of_separation(spark, data_dir)) == expected
 
 
-def test_influence(spark, data_dir, any_size):
+def test_influence(spark, data_dir, both_sizes):
     """The links hold a one-way ring, on which overshooting steps diverge and must be given up."""
     scores = by_user(network.influence_rank(spark, data_dir))
     assert scores == pytest.approx(brute_force.page_rank(LINKS), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_trust(spark, data_dir, any_size):
+def test_trust(spark, data_dir, both_sizes):
     assert by_user(network.trust_rank(spark, data_dir)) == pytest.approx(brute_force.trust(GRAPH, {100, 700}))
 
 
-def test_core_numbers(spark, data_dir, any_size):
+def test_core_numbers(spark, data_dir, both_sizes):
     expected = {user: (len(GRAPH[user]), core) for user, core in brute_force.core_numbers(GRAPH).items()}
     assert by_user(network.core_numbers(spark, data_dir)) == expected
 
@@ -75,13 +75,21 @@ def test_cohesive_friendships(spark, data_dir, any_size):
     assert rows_of(network.cohesive_friendships(spark, data_dir)) == Counter(brute_force.backbone(GRAPH, 3))
 
 
-def test_maximal_friend_groups(spark, data_dir, any_size):
+def test_maximal_friend_groups(spark, data_dir, both_sizes):
     cliques = [clique for clique in brute_force.maximal_cliques(GRAPH) if len(clique) >= 5]
     expected = Counter((",".join(map(str, clique)), len(clique)) for clique in cliques)
     assert rows_of(network.maximal_friend_groups(spark, data_dir)) == expected
 
 
-def test_label_communities(spark, data_dir, any_size):
+def test_a_large_club_with_a_few_links_missing(spark, tmp_path):
+    missing = {(3, 500), (10, 11), (700, 799)}
+    links = returned(pair for pair in combinations(range(800), 2) if pair not in missing)
+    expected = [",".join(str(user) for user in range(800) if user not in left_out) for left_out in product(*missing)]
+    found = by_user(network.maximal_friend_groups(spark, write_tables(tmp_path, friend_links=links)))
+    assert found == dict.fromkeys(expected, 797)
+
+
+def test_label_communities(spark, data_dir, both_sizes):
     labels = brute_force.spread_labels(GRAPH)
     sizes = Counter(labels.values())
     assert by_user(network.label_communities(spark, data_dir)) == {u: (labels[u], sizes[labels[u]]) for u in GRAPH}
@@ -113,7 +121,7 @@ def test_triangle_count_from_a_sample(spark):
     assert estimate == pytest.approx(true_count, rel=0.05)
 
 
-def test_two_hop_reach(spark, data_dir, any_size):
+def test_two_hop_reach(spark, data_dir, both_sizes):
     expected = {
         user: (len(GRAPH[user]), pytest.approx(sum(0 < hops <= 2 for hops in DISTANCES[user].values()), rel=0.1))
         for user in GRAPH
@@ -147,7 +155,7 @@ def test_most_listed_ignores_repeats_and_row_order(spark):
     assert by_user(estimates.most_listed(frame(spark, "friend_links", links[::-1] * 2).coalesce(1))) == top
 
 
-def test_closeness(spark, data_dir, any_size):
+def test_closeness(spark, data_dir, both_sizes):
     expected = {user: sum(1 / hops for hops in DISTANCES[user].values() if hops) for user in GRAPH}
     assert by_user(network.approx_closeness(spark, data_dir)) == pytest.approx(expected, rel=0.05)
 
@@ -159,18 +167,28 @@ def test_closeness_draws_more_sources_until_it_is_precise_enough(spark):
     assert by_user(result) == pytest.approx(expected)
 
 
-def test_betweenness(spark, data_dir, any_size):
-    expected = brute_force.betweenness(GRAPH)
-    result = by_user(network.approx_betweenness(spark, data_dir))
-    exact = {user: estimate for user, (estimate, _, is_exact) in result.items() if is_exact}
-    assert exact == pytest.approx({user: expected[user] for user in [*range(700, 706), 800, 801]})
-    correlations = np.corrcoef([(expected[user], *result[user][:2]) for user in GRAPH], rowvar=False)[0]
-    assert correlations.min() > 0.95
+def test_closeness_of_a_remote_circle_that_the_first_sample_misses(spark):
+    links = returned([*product([0], range(1, 5001)), *pairwise([0, *range(5001, 5201)])])
+    links += returned(product([5200], range(12500, 12575)))
+    graph = brute_force.friend_graph(links)
+    found = by_user(distances.harmonic_closeness(Network(frame(spark, "friend_links", links))))
+    for user in [0, 1, *range(5001, 5201), *range(12500, 12575)]:
+        exact = sum(1 / hops for hops in brute_force.distances(graph, user).values() if hops)
+        assert found[user] == pytest.approx(exact, rel=0.5)
 
 
-@pytest.mark.thorough
-def test_betweenness_from_all_sources_is_exact(spark):
-    result = distances.betweenness(Network(frame(spark, "friend_links", LINKS)), sources=len(GRAPH))
+def test_betweenness_is_right_in_scale_and_finds_the_top_brokers(spark, sample_root, any_size):
+    data_dir = str(sample_root / "sf0.001")
+    exact = brute_force.betweenness(brute_force.friend_graph(table_rows(data_dir, "friend_links")))
+    found = by_user(network.approx_betweenness(spark, data_dir).drop("standard_error"))
+    assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.1)
+    assert np.median([found[user] / exact[user] for user in exact if exact[user]]) == pytest.approx(1, abs=0.1)
+    top, true_top = (set(sorted(values, key=values.get)[-100:]) for values in (found, exact))
+    assert len(top & true_top) >= 90
+
+
+def test_betweenness_draws_sources_until_it_meets_the_error(spark):
+    result = distances.betweenness(Network(frame(spark, "friend_links", LINKS)), error=0, sources_per_round=200)
     assert by_user(result.select("user_id", "betweenness_estimate")) == pytest.approx(brute_force.betweenness(GRAPH))
 
 

@@ -36,7 +36,11 @@ def test_each_node_gets_the_lowest_ranked_root_of_its_own_scope(graphs):
 @thoroughly
 @given(_graphs(5), st.integers(2, 4))
 def test_the_search_finds_each_maximal_clique_once(graph, min_size):
-    sides = [{"mid": mid, "highs": [high for high in graph[mid] if high > mid]} for mid in graph]
-    found = pa.Table.from_batches(upward_cliques([pa.RecordBatch.from_pylist([{"low": 0, "sides": sides}])], min_size))
+    sides = []
+    for mid in sorted(graph):
+        dense = mid % 2 == 0
+        exceptions = [later for later in graph if later > mid and (later in graph[mid]) != dense]
+        sides.append({"low": 0, "mid": mid, "dense": dense, "exceptions": exceptions})
+    found = pa.Table.from_batches(upward_cliques([pa.RecordBatch.from_pylist([side]) for side in sides], min_size))
     expected = [list(clique) for clique in brute_force.maximal_cliques(graph) if len(clique) >= min_size]
     assert sorted(found["others"].to_pylist()) == sorted(expected)
