@@ -30,6 +30,8 @@ _BASE = 0x9E3779B97F4A7C15
 # The weight of cues at which a sentence is about as likely toxic as not.
 _EVEN_ODDS = 6.0
 _FIT_STEPS = 500
+# Everyday words pass any test of significance in a large sample, so a cue must also raise the odds this much.
+_LEAST_ODDS_RATIO = 3
 # Cues are totalled over this much text before they are shuffled.
 _COUNTED_BYTES = 2 << 20
 
@@ -132,7 +134,8 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Table:
     share = F.col("toxic") / F.col("uses")
     clean_term = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - due))).otherwise(0)
     evidence = (F.col("uses") * (share * F.log(share / due) + clean_term)).alias("evidence")
-    telling = totals.where((F.col("toxic") > 1) & (share > due)).select("cue", evidence)
+    stands_out = share * (1 - due) > _LEAST_ODDS_RATIO * due * (1 - share)
+    telling = totals.where((F.col("toxic") > 1) & stands_out).select("cue", evidence)
     return telling.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
 
 
