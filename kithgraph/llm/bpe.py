@@ -79,7 +79,7 @@ class ByteBpe:
         self._byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
-        spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if token not in self._special}
+        spelled = {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - self._special.keys()}
         spelled |= {number: token.encode() for token, number in self._special.items()}
         # The extra, empty entry at the end stands for every unknown id.
         self._strings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)])

@@ -46,7 +46,8 @@ def rolling_hashes(tokens: Column, gram: int) -> Column:
     if gram % 2:
         return _with_later(rolling_hashes(tokens, gram - 1), tokens, gram - 1, partial(_roll_in, tokens=1))
     half = gram // 2
-    return bind(rolling_hashes(tokens, half), lambda runs: _with_later(runs, runs, half, partial(_roll_in, tokens=half)))
+    roll_in_half = partial(_roll_in, tokens=half)
+    return bind(rolling_hashes(tokens, half), lambda runs: _with_later(runs, runs, half, roll_in_half))
 
 
 def _sliding_minima(keys: Column, window: int) -> Column:

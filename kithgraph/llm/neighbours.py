@@ -107,7 +107,8 @@ def build_index(vectors: DataFrame, min_bits: int = 256, max_sample: int = 4096,
     bits = 8 * math.ceil(max(min_bits, dimensions) / 8)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, dimensions)))[0].T
     quantizer = Quantizer(centre, np.float32(rotation))
-    encode = column_function(vectors.sparkSession, quantizer.encode, "code binary, scale float, shift float, error float")
+    returns = "code binary, scale float, shift float, error float"
+    encode = column_function(vectors.sparkSession, quantizer.encode, returns)
     entries, found = measure(add_fields(usable, encode("embedding")), size="count(*)")
     return VectorIndex(entries, found["size"], quantizer)
 
@@ -161,8 +162,9 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, c
         "*", f"explode(sequence(0, {rows - 1})) AS query_block", f"pmod(hash(vec_id), {columns}) AS entry_block"
     )
     # A tile is far more work than its bytes suggest, so Spark must not merge the partitions.
-    tile, quantizer = ["query_block", "entry_block"], for_workers(spark, index.quantizer)
-    asked, offered = (side.repartition(SHUFFLE_PARTITIONS.get(spark), *tile).groupBy(*tile) for side in (asked, offered))
+    tile, tasks = ["query_block", "entry_block"], SHUFFLE_PARTITIONS.get(spark)
+    asked, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, offered))
+    quantizer = for_workers(spark, index.quantizer)
     finalists = asked.cogroup(offered).applyInArrow(
         lambda some, entries: _search_tile(some, entries, quantizer.value, count, caution),
         "query_id bigint, vec_id bigint, score double",
