@@ -83,7 +83,7 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day on which ages are taken"},
     "--on-error": {"choices": ON_ERROR, "help": "what a non-integer id does: fail the job (default) or drop its line"},
     "--output": {"help": "folder for the tables, model or stream state that the job stores; default RESULT_stored"},
-    "--conf": {"type": _setting, "action": "append", "metavar": "KEY=VALUE", "help": "a Spark setting; may be repeated"},
+    "--conf": {"type": _setting, "action": "append", "metavar": "KEY=VALUE", "help": "a Spark setting, repeatable"},
 }
 
 _COMMANDS = {

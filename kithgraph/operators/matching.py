@@ -102,7 +102,8 @@ def _first_of_matching_crowds(anchors: DataFrame, network: Network, count: int,
     members = materialize(numbered(named, ["crowd"], ["other_id"], "place"))
 
     leading = crowds.selectExpr("user_id", f"{_LEADING} AS anchors")
-    matched = _count_evidence(_paths_off_anchors(crowds.selectExpr("user_id", "explode(anchors) AS friend_id"), leading))
+    followed = crowds.selectExpr("user_id", "explode(anchors) AS friend_id")
+    matched = _count_evidence(_paths_off_anchors(followed, leading))
     within = crowds.where(f"size(anchors) > {LEADING_ANCHORS}").selectExpr("user_id", "user_id", "size(anchors)")
     matches = both_ways(matched.where(f"common_count >= {min_common}"), "common_count").union(within)
     offers = lookup_ends(matches, crowds.drop("anchors"), ends=LINK).withColumnRenamed("friend_id", "crowd")
