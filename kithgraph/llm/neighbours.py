@@ -13,17 +13,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import column_function, for_workers
+from kithgraph.llm.batches import column_function, for_workers, offsets_of
 from kithgraph.llm.frames import add_fields, one_row_per_id
 from kithgraph.plans.ordered import first_per_group
 from kithgraph.plans.scratch import measure
 from kithgraph.settings import SHUFFLE_PARTITIONS, Setting
 
-# A task compares a block of queries with a block of the index, each of about this many code bits.
-BLOCK_BITS = Setting("spark.kithgraph.llm.blockBits", 2 << 20)
+# A task compares a block of queries with a block of the index, each of up to about this many code bits.
+# Every block travels once per block of the other side, so blocks twice as large halve the shuffle.
+BLOCK_BITS = Setting("spark.kithgraph.llm.blockBits", 16 << 20)
+# A task goes through its block of the index in slices of this many code bits.
+SLICE_BITS = Setting("spark.kithgraph.llm.sliceBits", 2 << 20)
 
 _QUERIES_AT_ONCE = 128
+_PRODUCTS_AT_ONCE = 1 << 17
 _FIRST_GUESSES = 4
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -113,33 +118,67 @@ def build_index(vectors: DataFrame, min_bits: int = 256, max_sample: int = 4096,
     return VectorIndex(entries, found["size"], quantizer)
 
 
-def _search_tile(queries: pa.Table, entries: pa.Table, quantizer: Quantizer, count: int, caution: float) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    if not len(queries) or not len(entries):
-        return schema.empty_table()
+class _Slice:
+    """Some entries of the index, ready to be estimated from their codes or scored from their vectors."""
+
+    def __init__(self, entries: pa.Table, quantizer: Quantizer):
+        self.ids, self.estimate = entries["vec_id"].to_numpy(), quantizer.estimator(entries)
+        self._vectors = _matrix(entries["embedding"].combine_chunks())
+        self._lengths = _lengths(self._vectors)
+
+    def score(self, rows: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """The exact cosine of each of the `rows` with the query that `askers` names in the same place."""
+        products, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // queries.shape[1])
+        for part in (slice(first, first + step) for first in range(0, len(rows), step)):
+            # Summed row by row, so that equal vectors tie exactly wherever they lie.
+            products[part] = (self._vectors[rows[part]] * queries[askers[part]]).sum(axis=1)
+        return products / (self._lengths[rows] * _lengths(queries)[askers])
+
+
+class _Leaders:
+    """The best entries so far for each of a few queries. Their scores raise the bar for every later slice."""
+
+    def __init__(self, queries: pa.RecordBatch, count: int):
+        self._query_ids, self._queries, self._count = queries["query_id"].to_numpy(), queries["query"], count
+        self._ids, self._scores = np.zeros((len(queries), count), np.int64), np.full((len(queries), count), -np.inf)
+
+    def meet(self, entries: _Slice, caution: float) -> None:
+        queries = _matrix(self._queries)
+        cosines, errors = entries.estimate(_directions(queries))
+        untried = entries.ids != self._query_ids[:, None]
+        if np.isinf(self._scores).any():
+            guesses = min(_FIRST_GUESSES * self._count, len(entries.ids))
+            likeliest = cosines >= np.partition(cosines, -guesses)[:, [-guesses]]
+            self._rerank(entries, queries, untried & likeliest)
+            untried &= ~likeliest
+        # The margin covers the rounding of estimates made in single precision.
+        self._rerank(entries, queries, untried & (cosines + caution * errors >= self._scores[:, -1:] - 1e-5))
+
+    def _rerank(self, entries: _Slice, queries: np.ndarray, chosen: np.ndarray) -> None:
+        askers, rows = np.nonzero(chosen)
+        ids = np.append(self._ids, entries.ids[rows])
+        scores = np.append(self._scores, entries.score(rows, queries, askers))
+        owners = np.append(np.repeat(np.arange(len(queries)), self._count), askers)
+        best = np.lexsort((ids, -scores, owners))[offsets_of(np.bincount(owners))[:-1, None] + np.arange(self._count)]
+        self._ids, self._scores = ids[best], scores[best]
+
+    def found(self) -> pa.RecordBatch:
+        filled = np.nonzero(np.isfinite(self._scores))
+        return pa.record_batch([self._query_ids[filled[0]], self._ids[filled], self._scores[filled]], schema=_FOUND)
+
+
+def _search_tile(
+    queries: pa.Table, entries: pa.Table, quantizer: Quantizer, count: int, caution: float, slice_rows: int
+) -> pa.Table:
+    if not len(queries):
+        return _FOUND.empty_table()
+    boards = [_Leaders(batch, count) for batch in queries.to_batches(_QUERIES_AT_ONCE)]
     entries = entries.sort_by("vec_id")
-    ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"].combine_chunks())
-    lengths, estimate = _lengths(vectors), quantizer.estimator(entries)
-    guesses = min(_FIRST_GUESSES * count, len(ids))
-
-    def best_of(rows: np.ndarray, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows[ids[rows] != query_id]
-        # Summed row by row, so that equal vectors tie exactly wherever they lie.
-        scores = (vectors[rows] * query).sum(axis=1) / (lengths[rows] * _lengths(query))
-        best = np.lexsort((rows, -scores))[:count]
-        return rows[best], scores[best]
-
-    found = []
-    for batch in queries.to_batches(_QUERIES_AT_ONCE):
-        asked = _matrix(batch["query"])
-        for query_id, query, cosines, errors in zip(batch["query_id"].to_numpy(), asked, *estimate(_directions(asked))):
-            rows, scores = best_of(np.argpartition(cosines, -guesses)[-guesses:], query_id, query)
-            # The margin covers the rounding of estimates made in single precision.
-            contenders = cosines + caution * errors >= (scores[-1] - 1e-5 if len(rows) == count else -np.inf)
-            contenders[rows] = True
-            rows, scores = best_of(np.flatnonzero(contenders), query_id, query)
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
+    for first in range(0, len(entries), slice_rows):
+        part = _Slice(entries[first : first + slice_rows], quantizer)
+        for leaders in boards:
+            leaders.meet(part, caution)
+    return pa.Table.from_batches([leaders.found() for leaders in boards])
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, caution: float = 3.0) -> DataFrame:
@@ -149,9 +188,14 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, c
     more than `caution` standard errors too low. A query never finds its own id. Unusable queries, as
     `build_index` defines them, and all queries of an empty index, have no rows.
     """
+    if count < 1:
+        raise ValueError("count must be positive")
     spark, (dimensions, bits) = queries.sparkSession, index.quantizer.rotation.shape
     queries, found = measure(_usable(queries).where(F.size("embedding") == dimensions), size="count(*)")
     rows, columns = (max(1, math.ceil(size * bits / BLOCK_BITS.get(spark))) for size in (found["size"], index.size))
+    # An index too small to give every task a full block is cut finer, down to single slices.
+    tasks, slice_rows = SHUFFLE_PARTITIONS.get(spark), max(1, SLICE_BITS.get(spark) // bits)
+    columns = max(columns, min(math.ceil(tasks / rows), math.ceil(index.size / slice_rows)))
     asked = queries.selectExpr(
         "vec_id AS query_id",
         "embedding AS query",
@@ -162,11 +206,11 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, c
         "*", f"explode(sequence(0, {rows - 1})) AS query_block", f"pmod(hash(vec_id), {columns}) AS entry_block"
     )
     # A tile is far more work than its bytes suggest, so Spark must not merge the partitions.
-    tile, tasks = ["query_block", "entry_block"], SHUFFLE_PARTITIONS.get(spark)
+    tile = ["query_block", "entry_block"]
     asked, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, offered))
     quantizer = for_workers(spark, index.quantizer)
     finalists = asked.cogroup(offered).applyInArrow(
-        lambda some, entries: _search_tile(some, entries, quantizer.value, count, caution),
+        lambda some, entries: _search_tile(some, entries, quantizer.value, count, caution, slice_rows),
         "query_id bigint, vec_id bigint, score double",
     )
     best = first_per_group(finalists, "query_id", "score DESC, vec_id", count)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from kithgraph.llm import queries
-from kithgraph.llm.neighbours import BLOCK_BITS, build_index, nearest_neighbours
+from kithgraph.llm.neighbours import BLOCK_BITS, SLICE_BITS, build_index, nearest_neighbours
 from tests.helpers import session_settings, table_rows
 from tests.llm.samples import with_clashing_columns
 
@@ -22,10 +22,11 @@ def test_estimates_from_the_bits_are_unbiased_and_within_their_bounds(spark):
     assert abs(misses.mean()) < 0.05 and 0.8 < misses.std() < 1.1 and (abs(misses) < 3).mean() > 0.99
 
 
-def test_recall_against_brute_force_over_many_tiles(spark, sample_root):
+@pytest.mark.parametrize("slice_rows", [8192, 70])
+def test_recall_against_brute_force_over_many_tiles(spark, sample_root, slice_rows):
     ids, points, _ = map(np.array, zip(*table_rows(sample_root / "sf0.1", "embeddings")))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    with session_settings(spark, {BLOCK_BITS.key: 256 * 300}):
+    with session_settings(spark, {BLOCK_BITS.key: 256 * 300, SLICE_BITS.key: 256 * slice_rows}):
         rows = queries.similar_vectors(spark, str(sample_root / "sf0.1"), every=5).collect()
 
     found = {(row.query_id, row.vec_id): row.score for row in rows}
@@ -38,9 +39,11 @@ def test_recall_against_brute_force_over_many_tiles(spark, sample_root):
     assert all(found[pair] == pytest.approx(expected[pair], abs=1e-12) for pair in hits)
 
 
-def test_ties_go_to_the_lower_id(spark):
+@pytest.mark.parametrize("slice_rows", [8192, 2])
+def test_ties_go_to_the_lower_id(spark, slice_rows):
     copies = vectors(spark, [(i, [0.1, 0.7, -0.3]) for i in range(200, 0, -1)])
-    rows = nearest_neighbours(build_index(copies), copies.where("vec_id = 2"), 3).orderBy("rank").collect()
+    with session_settings(spark, {SLICE_BITS.key: 256 * slice_rows}):
+        rows = nearest_neighbours(build_index(copies), copies.where("vec_id = 2"), 3).orderBy("rank").collect()
     assert [(row.rank, row.vec_id) for row in rows] == [(1, 1), (2, 3), (3, 4)]
 
 
