@@ -9,7 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.operators.links import both_ways, count_listings, friend_edges, friend_list_text, friendships
+from kithgraph.operators.links import (
+    both_ways,
+    count_listings,
+    friend_edges,
+    friend_list_pieces,
+    friend_list_text,
+    friendships,
+)
 from kithgraph.operators.parsing import check_adjacency_lines, check_profile_lines
 from kithgraph.operators.quality import link_findings, summarize_findings
 from kithgraph.plans.scratch import materialize, scratch_scope, share
@@ -38,6 +45,15 @@ def export_adjacency(links: DataFrame, text_path: str) -> None:
         write_result(lists.selectExpr("string(user_id) AS key", "friends AS value"), text_path)
 
 
+def export_adjacency_in_pieces(links: DataFrame, text_path: str, piece_size: int) -> None:
+    """Like `export_adjacency`, but with at most `piece_size` ids a line, so that no list is too long to write."""
+    files.require_absent(links.sparkSession, text_path)
+    with scratch_scope(links.sparkSession):
+        pieces = share(friend_list_pieces(both_ways(share(friendships(links))), piece_size))
+        lines = pieces.selectExpr("string(user_id) AS key", "friends AS value", "piece_no")
+        write_result(lines, text_path, then_by=["piece_no"])
+
+
 def audit_links(links: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the link rows that are not sound, with their finding, and return the totals per finding."""
     files.require_absent(links.sparkSession, quarantine_path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.formats import id_list
-from kithgraph.plans.ordered import gather
+from kithgraph.plans.ordered import gather, numbered
 
 LINK = ["user_id", "friend_id"]
 PAIR = ["user_a", "user_b"]
@@ -56,6 +56,15 @@ def friend_list_text(links: DataFrame) -> DataFrame:
     return lists.selectExpr("user_id", "item_count AS friend_count", "friends")
 
 
+def friend_list_pieces(links: DataFrame, piece_size: int) -> DataFrame:
+    """(user_id, piece_no, friends) from clean links: each ascending list, cut into comma-joined pieces from 1 on."""
+    if piece_size < 1:
+        raise ValueError("piece_size must be positive")
+    placed = numbered(links, ["user_id"], ["friend_id"], "place")
+    pieces = placed.groupBy("user_id", F.expr(f"(place - 1) div {piece_size} + 1 AS piece_no"))
+    return pieces.agg(id_list(F.sort_array(F.collect_list("friend_id"))).alias("friends"))
+
+
 def low_high(first: str, second: str) -> list[str]:
     """SQL for the pair of two non-null ids."""
     return [f"least({first}, {second}) AS user_a", f"greatest({first}, {second}) AS user_b"]

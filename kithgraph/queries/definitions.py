@@ -45,6 +45,23 @@ def _pair_terms(prefix: str) -> dict[str, str]:
     }
 
 
+def _friend_terms(prefix: str) -> dict[str, str]:
+    """Returned links, common friends and the suggestions from them, for the links called `<prefix>links`."""
+    return {
+        f"{prefix}ties": f"""
+            SELECT user_id, friend_id FROM {prefix}links INTERSECT SELECT friend_id, user_id FROM {prefix}links""",
+        f"{prefix}friend_overlaps": f"""
+            SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS common_count
+            FROM {prefix}ties a JOIN {prefix}ties b USING (friend_id) WHERE a.user_id <> b.user_id GROUP BY ALL""",
+        f"{prefix}suggestions": f"""
+            SELECT user_a AS user_id,
+                   row_number() OVER (PARTITION BY user_a ORDER BY common_count DESC, user_b) AS suggestion_rank,
+                   user_b AS suggested_id, common_count
+            FROM {prefix}friend_overlaps ANTI JOIN {prefix}ties t ON t.user_id = user_a AND t.friend_id = user_b
+            WHERE common_count >= 2 QUALIFY suggestion_rank <= 10""",
+    }
+
+
 def _max_ages(links: str, profiles: str) -> str:
     return f"""
         SELECT l.user_id, max(age) AS max_friend_age
@@ -101,7 +118,8 @@ TERMS = {
     "aged_links": """
         SELECT l.user_id, friend_id, p.* EXCLUDE (user_id)
         FROM links l LEFT JOIN profiles p ON p.user_id = friend_id""",
-    "ties": "SELECT user_id, friend_id FROM links INTERSECT SELECT friend_id, user_id FROM links",
+    **_friend_terms(""),
+    **_friend_terms("new_"),
     "degrees": "SELECT user_id, count(*) AS friend_count FROM ties GROUP BY ALL",
     "friendships": """
         SELECT t.user_id AS user_a, t.friend_id AS user_b, count(a.friend_id) AS common_count
@@ -109,9 +127,6 @@ TERMS = {
         JOIN ties b ON b.user_id = t.friend_id
         LEFT JOIN ties a ON a.user_id = t.user_id AND a.friend_id = b.friend_id
         WHERE t.user_id < t.friend_id GROUP BY ALL""",
-    "friend_overlaps": """
-        SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS common_count
-        FROM ties a JOIN ties b USING (friend_id) WHERE a.user_id <> b.user_id GROUP BY ALL""",
     "requested": """
         SELECT DISTINCT least(user_id, other_id) AS user_a, greatest(user_id, other_id) AS user_b
         FROM pair_requests WHERE user_id <> other_id""",

@@ -171,13 +171,7 @@ def closure_by_mutual_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.closure_by_mutual_count(asked, inputs.stored_links(), changes)
 
 
-FRIEND_SUGGESTIONS_SQL = statement(
-    """SELECT user_a AS user_id,
-              row_number() OVER (PARTITION BY user_a ORDER BY common_count DESC, user_b) AS suggestion_rank,
-              user_b AS suggested_id, common_count
-       FROM friend_overlaps ANTI JOIN ties t ON t.user_id = user_a AND t.friend_id = user_b
-       WHERE common_count >= 2 QUALIFY suggestion_rank <= 10"""
-)
+FRIEND_SUGGESTIONS_SQL = statement("SELECT * FROM suggestions")
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

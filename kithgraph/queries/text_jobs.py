@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.jobs import loads, reports
 from kithgraph.operators.reports import DEFAULT_PAIRS
+from kithgraph.plans.ordered import numbered
 from kithgraph.queries.definitions import statement
 from kithgraph.queries.inputs import SNAPSHOT_DAY, Inputs, output_folder
 from kithgraph.sources.text import read_pair_counts, read_result
@@ -14,6 +15,7 @@ from kithgraph.sources.text import read_pair_counts, read_result
 DETAIL_PAIR = (1, 0)
 
 _PAIR_FROM_KEY = ("bigint(split_part(key, ',', 1)) AS user_a", "bigint(split_part(key, ',', 2)) AS user_b")
+_IDS_IN_VALUE = "bigint(length(value) - length(replace(value, ',')) + 1)"
 
 MUTUAL_FRIENDS_FOR_PAIRS_SQL = statement(
     f"SELECT user_a, user_b, mutual_friends FROM text_pair_lists WHERE (user_a, user_b) IN {DEFAULT_PAIRS}"
@@ -143,5 +145,22 @@ def adjacency_export(spark: SparkSession, data_dir: str, output: str | None = No
     """The link table as well-formed adjacency text, read back from the export."""
     output = output_folder(spark, output)
     loads.export_adjacency(Inputs(spark, data_dir).raw_links(), output)
-    friend_count = "bigint(length(value) - length(replace(value, ',')) + 1) AS friend_count"
+    friend_count = f"{_IDS_IN_VALUE} AS friend_count"
     return read_result(spark, output).selectExpr("bigint(key) AS user_id", friend_count, "value AS friends")
+
+
+ADJACENCY_PIECES_SQL = statement(
+    """SELECT user_id, piece_no, count(*) AS id_count, string_agg(friend_id, ',' ORDER BY friend_id) AS friends
+       FROM cut GROUP BY ALL""",
+    cut="SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY friend_id) - 1) // 50 + 1 AS piece_no FROM ties",
+)
+
+
+def adjacency_export_in_pieces(
+    spark: SparkSession, data_dir: str, output: str | None = None, piece_size: int = 50
+) -> DataFrame:
+    """The link table as adjacency text whose long lists run over several lines, read back from the export."""
+    output = output_folder(spark, output)
+    loads.export_adjacency_in_pieces(Inputs(spark, data_dir).raw_links(), output, piece_size)
+    lines = numbered(read_result(spark, output, numbered=True), ["key"], ["line_pos"], "piece_no")
+    return lines.selectExpr("bigint(key) AS user_id", "piece_no", f"{_IDS_IN_VALUE} AS id_count", "value AS friends")

@@ -14,10 +14,12 @@ from kithgraph.operators.profiles import latest_profiles
 from kithgraph.queries.definitions import statement
 from kithgraph.queries.inputs import SNAPSHOT_DAY, Inputs, output_folder
 from kithgraph.sources.tables import write_table
+from kithgraph.views.accounts import Accounts
 from kithgraph.views.ages import MaxFriendAgesByLinks
 from kithgraph.views.links import LinkTable, MutualCounts
 from kithgraph.views.lists import UploadedLists
 from kithgraph.views.profiles import ProfileTable
+from kithgraph.views.suggestions import Suggestions
 
 GRAPH_AUDIT_SQL = statement(
     """SELECT finding, count(j.finding) AS row_count, count(DISTINCT user_id) AS user_count
@@ -159,3 +161,40 @@ def max_friend_age_refresh(
     changed = view.start(inputs.raw_links(), inputs.table("profile_records")).apply(inputs.table("link_changes"))
     moved = changed.where("NOT old_max_age <=> max_friend_age")
     return moved.selectExpr("user_id", "old_max_age", "max_friend_age AS new_max_age")
+
+
+MOVED_SUGGESTIONS_SQL = statement(
+    """SELECT user_id, suggestion_rank, was.suggested_id AS old_suggested_id, was.common_count AS old_count,
+              now.suggested_id AS new_suggested_id, now.common_count AS new_count
+       FROM suggestions was FULL JOIN new_suggestions now USING (user_id, suggestion_rank)
+       WHERE old_suggested_id IS DISTINCT FROM new_suggested_id OR old_count IS DISTINCT FROM new_count"""
+)
+
+
+def friend_suggestions_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored friend suggestions that moved when the link changes were applied."""
+    inputs = Inputs(spark, data_dir)
+    view = Suggestions(spark, output_folder(spark, output)).start(inputs.raw_links())
+    moved = view.apply(inputs.table("link_changes"))
+    return moved.withColumnsRenamed({"suggested_id": "new_suggested_id", "common_count": "new_count"})
+
+
+ERASURE_LOSSES_SQL = statement(
+    """SELECT user_id, user_id IN (FROM fakes) AS erased, coalesce(lost, 0) AS links_removed,
+              coalesce(listed - lost, 0) AS links_left, coalesce(saves, 0) AS records_removed
+       FROM fakes FULL JOIN lists_hit USING (user_id) LEFT JOIN records_hit USING (user_id)""",
+    fakes="""SELECT user_id FROM account_reviews WHERE user_id IS NOT NULL AND is_fake IS NOT NULL
+             GROUP BY user_id HAVING arg_max(is_fake, review_id)""",
+    lists_hit="""SELECT user_id, count(*) AS listed,
+                        count(*) FILTER (user_id IN (FROM fakes) OR friend_id IN (FROM fakes)) AS lost
+                 FROM links GROUP BY user_id HAVING lost > 0""",
+    records_hit="SELECT user_id, count(*) AS saves FROM profile_records SEMI JOIN fakes USING (user_id) GROUP BY ALL",
+)
+
+
+def account_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What each user lost when the accounts judged fake were erased from the stored links and profile records."""
+    inputs = Inputs(spark, data_dir)
+    accounts = Accounts(spark, output_folder(spark, output)).start(inputs.raw_links(), inputs.table("profile_records"))
+    accounts.apply(inputs.verdicts())
+    return accounts.result()

@@ -1,5 +1,7 @@
 """Text files: the adjacency and profile exports, and `key<TAB>value` reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,18 +67,22 @@ def require_profile_ids(spark: SparkSession, path: str) -> None:
     parse_profiles(read_lines(spark, path)).select("user_id").write.format("noop").mode("append").save()
 
 
-def sort_by_text_key(rows: DataFrame) -> DataFrame:
+def sort_by_text_key(rows: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Order (key, value) rows by the bytes of the key: 0, 1, 10, 2. The sort is by ranges."""
-    return rows.orderBy("key")
+    return rows.orderBy("key", *then_by)
 
 
-def write_result(rows: DataFrame, path: str, single_file: bool = False) -> None:
+def write_result(rows: DataFrame, path: str, single_file: bool = False, then_by: Sequence[str] = ()) -> None:
     """Write (key, value) rows as lines to a new folder whose files, in name order, are in key order.
 
-    `single_file` is for reports known to be short, as one task then writes them.
+    `single_file` is for reports known to be short, as one task then writes them. Lines with the same
+    key are ordered by the further columns `then_by`, and may run over several files.
     """
     files.require_absent(rows.sparkSession, path)
-    ordered = rows.repartition(1).sortWithinPartitions("key") if single_file else sort_by_text_key(rows)
+    if single_file:
+        ordered = rows.repartition(1).sortWithinPartitions("key", *then_by)
+    else:
+        ordered = sort_by_text_key(rows, then_by)
     lines = ordered.selectExpr("concat(key, '\t', coalesce(value, ''))")
     lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(path)
 

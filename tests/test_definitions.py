@@ -21,6 +21,7 @@ DEFINITIONS = {
     text_jobs.load_profiles: text_jobs.LOADED_PROFILES_SQL,
     text_jobs.rejected_lines: text_jobs.REJECTED_LINES_SQL,
     text_jobs.adjacency_export: text_jobs.ADJACENCY_EXPORT_SQL,
+    text_jobs.adjacency_export_in_pieces: text_jobs.ADJACENCY_PIECES_SQL,
     pairs.friend_pairs: pairs.FRIEND_PAIRS_SQL,
     pairs.mutual_counts: pairs.MUTUAL_COUNTS_SQL,
     pairs.top_pairs: pairs.TOP_PAIRS_SQL,
@@ -55,6 +56,8 @@ DEFINITIONS = {
     upkeep.profiles_upsert: upkeep.UPSERTED_PROFILES_SQL,
     upkeep.mutual_counts_refresh: upkeep.MOVED_MUTUAL_COUNTS_SQL,
     upkeep.max_friend_age_refresh: upkeep.MOVED_MAX_FRIEND_AGES_SQL,
+    upkeep.friend_suggestions_refresh: upkeep.MOVED_SUGGESTIONS_SQL,
+    upkeep.account_erasure: upkeep.ERASURE_LOSSES_SQL,
     streams.stream_adjacency_ingest: streams.INGESTED_LISTS_SQL,
     streams.stream_latest_profiles: streams.LATEST_RECORDS_SQL,
     streams.stream_friend_counts: streams.CURRENT_FRIEND_COUNTS_SQL,

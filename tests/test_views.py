@@ -11,18 +11,21 @@ from pyspark.errors import StreamingQueryException
 from kithgraph.operators import mutual
 from kithgraph.operators.links import friend_counts
 from kithgraph.queries import streams, upkeep
+from kithgraph.queries.definitions import statement
 from kithgraph.queries.inputs import SNAPSHOT_DAY, Inputs
 from kithgraph.sources import files
 from kithgraph.sources.store import Store
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.sources.text import stream_lines
 from kithgraph.streaming import feeds
+from kithgraph.views.accounts import Accounts
 from kithgraph.views.activity import ReturnedAdds
 from kithgraph.views.ages import MaxFriendAgesByLinks
 from kithgraph.views.links import LinkTable, MutualCounts
 from kithgraph.views.lists import MergedLists, UploadedLists
-from tests.helpers import arrow_table, assert_matches_sql, by_user, frame, table_rows
-from tests.networks import moment
+from kithgraph.views.suggestions import Suggestions
+from tests.helpers import arrow_table, assert_matches_sql, by_user, frame, rows_of, table_rows, write_tables
+from tests.networks import moment, returned
 
 
 def _shuffled_halves(data_dir: str, name: str) -> list[list[tuple]]:
@@ -192,3 +195,46 @@ def test_a_running_ingest_picks_up_files_as_they_land(spark, tmp_path):
             assert by_user(feed.view.result()) == expected
     finally:
         running.stop()
+
+
+def test_suggestions_are_worked_out_again_only_near_a_change(spark, tmp_path):
+    ring = returned((user, (user + step) % 60) for user in range(60) for step in (1, 2, 3)) + [(40, 50)]
+    edits = [(0, 1, "remove"), (20, 25, "add"), (25, 20, "add"), (40, 50, "remove"), (50, 40, "add")]
+    changes = [(number, *edit, moment(0), moment(0)) for number, edit in enumerate(edits)]
+    data_dir = write_tables(tmp_path / "data", friend_links=ring, link_changes=changes)
+    view = Suggestions(spark, f"{tmp_path}/view").start(frame(spark, "friend_links", ring))
+
+    moved = view.apply(frame(spark, "link_changes", changes))
+    moved = moved.withColumnsRenamed({"suggested_id": "new_suggested_id", "common_count": "new_count"})
+    assert_matches_sql(moved, upkeep.MOVED_SUGGESTIONS_SQL, data_dir)
+    assert_matches_sql(view.result(), statement("SELECT * FROM new_suggestions"), data_dir)
+    version = view.store.version
+    assert view.apply(frame(spark, "link_changes", changes)).isEmpty()
+    assert view.store.version == version
+
+
+def test_erasures_add_up_survive_a_stop_and_do_not_repeat(spark, tmp_path, monkeypatch):
+    def verdicts(*fakes):
+        return frame(spark, "user_id bigint, is_fake boolean", [(1, False), *((user, True) for user in fakes)])
+
+    def stop(*_):
+        raise InterruptedError
+
+    links = frame(spark, "friend_links", [(1, 2), (1, 2), (1, 3), (1, 4), (2, 1), (3, 2), (3, 4), (4, 1), (None, 2)])
+    records = frame(spark, "profile_records", [(n, user, None, None) for n, user in enumerate([1, 2, 2, 3, None])])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stopped = Accounts(spark, str(tmp_path)).start(links, records)
+        patch.setattr(files, "write_json", stop)
+        stopped.apply(verdicts(2))
+
+    view = Accounts(spark, str(tmp_path)).start(links, records)
+    assert (view.links().count(), view.records().count()) == (7, 5)
+    view.apply(verdicts(2, 9, None))
+    view.apply(verdicts(2, 3))
+    expected = {1: (False, 2, 1, 0), 2: (True, 1, 0, 2), 3: (True, 2, 0, 1), 9: (True, 0, 0, 0)}
+    assert by_user(view.result()) == expected
+    assert set(rows_of(view.links())) == {(1, 4), (4, 1)}
+    assert by_user(view.records().select("record_id", "user_id")) == {0: 1, 4: None}
+    version = view.store.version
+    assert view.apply(verdicts(2, 3, 9)).isEmpty()
+    assert view.store.version == version
