@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.evaluation import once
+from kithgraph.graph.messages import Messenger, merging, own
 from kithgraph.llm.frames import ascii_lower
-from kithgraph.plans.scratch import LoopState, materialize
-from kithgraph.plans.skew import HotKeys, lookup
+from kithgraph.operators.links import friend_counts
+from kithgraph.plans.loops import STEPS_PER_SAVE
+from kithgraph.plans.scratch import materialize
+from kithgraph.plans.skew import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,7 +28,6 @@ SPAM_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "pills", "poke
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-_NODE = ["host", "trusting"]
 
 
 class Rule(NamedTuple):
@@ -96,28 +98,30 @@ def seeds_from_rules(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -
 def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """(host, trust, distrust) for every host that a seed, (host, trust, distrust), reaches over `links`.
 
-    Both walks run as one, on a graph with a trusting node and a distrusting node per host.
+    Both walks run as one, on a graph with a trusting node `+host` and a distrusting node `-host` per
+    host. The links of a much-linked host are dealt over several tasks, and move once per several steps.
     """
-    arcs = links.selectExpr("stack(2, host, true, target, target, false, host) AS (host, trusting, target)")
-    arcs = materialize(arcs)
-    degrees = materialize(arcs.groupBy(*_NODE).agg(F.count("*").alias("degree")))
-    # The arcs of a much-linked host are dealt over lanes, and it sends its share down each.
-    hot, lane = HotKeys.from_weights(degrees, _NODE, "degree"), [*_NODE, "lane"]
-    arcs = materialize(hot.scatter(arcs, _NODE, "lane").join(hot.replicate(degrees, _NODE, "lane"), lane))
-
-    weights = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (trusting, score)")
-    arrivals = weights.where("host <> '' AND score > 0 AND score < double('inf')").withColumn("unsent", F.col("score"))
-    walk = LoopState(arrivals)
-    while True:
-        state = arrivals.groupBy(*_NODE).agg(F.sum("score").alias("score"), F.sum("unsent").alias("unsent"))
-        if walk.advance(state, most="coalesce(max(unsent), 0D)")["most"] <= propagation.tolerance:
-            break
-        senders = hot.replicate(walk.rows.where("unsent > 0"), _NODE, "lane")
-        amount = propagation.damping * F.col("unsent") / F.col("degree")
-        sent = senders.join(arcs, lane).select("target", "trusting", amount, amount)
-        arrivals = walk.rows.withColumn("unsent", F.lit(0.0)).union(sent)
-    return walk.rows.groupBy("host").agg(
-        F.expr("sum(if(trusting, score, 0D)) AS trust"), F.expr("sum(if(trusting, 0D, score)) AS distrust")
+    both = "stack(2, '+' || host, '+' || target, '-' || target, '-' || host) AS (user_id, friend_id)"
+    arcs = materialize(links.dropna(subset=["host", "target"]).selectExpr(both))
+    degrees = materialize(friend_counts(arcs))
+    messenger = Messenger(arcs, degrees)
+
+    weights = "stack(2, '+' || host, double(trust), '-' || host, double(distrust)) AS (user_id, score)"
+    seeded = seeds.where("host <> ''").selectExpr(weights).where("score > 0 AND score < double('inf')")
+    nodes = seeded.groupBy("user_id").agg(F.sum("score").alias("score")).join(degrees, "user_id", "full")
+    state = nodes.fillna(0.0, ["score"]).selectExpr("user_id", "friend_count AS degree", "score", "score AS unsent")
+    step = merging(
+        [own("degree"), own("score"), f"sum(if(own, 0D, {propagation.damping}D * unsent / degree)) AS unsent"],
+        ["degree", "coalesce(score, 0D) + unsent AS score", "unsent"],
+    )
+    walk, most = messenger.loop(state), "coalesce(max(if(degree > 0, unsent, null)), 0D)"
+    while walk.advance(state, most=most)["most"] > propagation.tolerance:
+        state = messenger.chain(walk.rows, [step] * STEPS_PER_SAVE, active="unsent > 0")
+
+    reached = walk.rows.where("score > 0").groupBy(F.expr("substring(user_id, 2) AS host"))
+    return reached.agg(
+        F.expr("sum(if(startswith(user_id, '+'), score, 0D)) AS trust"),
+        F.expr("sum(if(startswith(user_id, '-'), score, 0D)) AS distrust"),
     )
 
 
