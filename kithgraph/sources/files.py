@@ -58,10 +58,15 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     rename(spark, draft, path)
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path))
