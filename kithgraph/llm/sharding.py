@@ -20,6 +20,8 @@ from kithgraph.plans.skew import lookup
 HEADER_BYTES = 8
 # Tables with a row or two per shard are broadcast, which this bounds.
 MAX_SHARDS = 1_000_000
+# Keeping equal texts together may cost a shard this share of its size.
+COPY_TOLERANCE = 0.02
 
 # What moves as one: all copies of a text, or a single copy if together they are too heavy.
 _UNIT = ["text_hash", "copy_hash", "copy_number"]
@@ -73,8 +75,8 @@ def plan_shards(
 
     Give either the bytes that a shard should hold or the number of shards. The dimensions are the
     named columns and the size, and widths are relative to the whole corpus, ties going to the first.
-    Equal texts share a shard unless they would fill over half of one. A shard misses the mean size
-    by at most the heaviest document or group kept whole, so only those can leave a shard empty.
+    A shard misses the mean size by at most `COPY_TOLERANCE` of it or the heaviest document, whichever
+    is more. Equal texts share a shard unless together they weigh more than that.
 
     A null text has no bytes, and null metadata sorts first. Each row gets a slot of its own, even
     with a null or repeated id, and no rows give no rows.
@@ -85,7 +87,7 @@ def plan_shards(
         {"size": F.expr(f"coalesce(octet_length(text), 0) + {HEADER_BYTES}L"), "text_hash": F.xxhash64("text")}
     ).drop("text")
     axes = {f"axis_{at}": name for at, name in enumerate([*dimensions, "size"])}
-    rows, corpus = measure(
+    records, corpus = measure(
         sized.select(
             F.struct("*").alias("record"),
             F.monotonically_increasing_id().alias("row_number"),
@@ -93,23 +95,24 @@ def plan_shards(
             *("doc_id", "size", "text_hash"),
         ),
         bytes="coalesce(sum(size), 0)",
+        heaviest="coalesce(max(size), 0)",
     )
     shards = shards or max(1, math.ceil(corpus["bytes"] / target_bytes))
     if shards > MAX_SHARDS:
         raise ValueError(f"{shards} shards are more than the {MAX_SHARDS} supported")
     shard_bytes = corpus["bytes"] / shards
 
-    # Fewer than two texts per shard can be this heavy.
-    heavy = rows.groupBy("text_hash").agg(F.expr(f"sum(size) > {shard_bytes / 2}D AS heavy")).where("heavy")
+    unit_bytes = max(COPY_TOLERANCE * shard_bytes, corpus["heaviest"])
+    heavy = records.groupBy("text_hash").agg((F.sum("size") > unit_bytes).alias("heavy")).where("heavy")
     rows = materialize(
-        rows.join(F.broadcast(heavy), "text_hash", "left").selectExpr(
+        lookup(records.drop("record"), materialize(heavy), ["text_hash"], "left").selectExpr(
             "*", "if(heavy, xxhash64(doc_id), 0) AS copy_hash", "if(heavy, row_number, 0) AS copy_number"
         )
     )
     leaves = _grow_tree(rows, list(axes), shards, shard_bytes)
     placed = lookup(rows.select(*_UNIT, "doc_id", "row_number"), leaves, _UNIT)
     slots = numbered(placed, ["shard"], ["doc_id", "text_hash", "row_number"], "slot")
-    planned = rows.select("row_number", "record").join(slots, "row_number")
+    planned = records.select("row_number", "record").join(slots, "row_number")
     record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("slot") - 1)
     return planned.select(record.alias("record")).select("record.*")
 

@@ -35,6 +35,13 @@ def test_a_row_repeated_over_a_third_of_the_table_is_spread(spark, crowded):
     assert [len(rows) for rows in shards.values()] == [200] * 3
 
 
+def test_copies_stay_together_only_while_the_shards_stay_even(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "lpad(if(id < 2700, id div 450, id div 3), 4) AS text")
+    shards = by_shard(plan_shards(docs, ["doc_id"], shards=3))
+    assert [len(rows) for rows in shards.values()] == pytest.approx([1000] * 3, rel=0.02)
+    assert len({(row.doc_id // 3, row.shard) for rows in shards.values() for row in rows if row.doc_id >= 2700}) == 100
+
+
 def test_odd_rows_are_all_written_in_order_of_their_slots(odd_docs, tmp_path):
     docs = odd_docs.withColumn("weight", F.expr("CASE doc_id WHEN 4 THEN double('nan') WHEN 7 THEN 1 END"))
     plan = plan_shards(docs, ["weight", "label"], shards=2)
