@@ -7,7 +7,8 @@ spanning forest. A group that needs several blocks is settled in up to three pas
 2. The strays, who ended outside its main component, meet a few blocks of that component.
 3. The remaining strays meet every block, which leaves no pair from different components untried.
 
-So a crowd of copies costs linear work, and only true strays cost the size of their group.
+So a crowd of copies costs linear work. A tangled group, one with too many strays for the third
+pass to stay linear, is handed back to the caller if that has another way to settle it.
 """
 
 import math
@@ -27,10 +28,13 @@ from kithgraph.settings import Setting
 BLOCK_MEMBERS = Setting("spark.kithgraph.llm.blockMembers", 256)
 BLOCK_BYTES = 16 << 20
 PROBED_BLOCKS = 16
+MAX_STRAY_BLOCKS = 16
 _LINKS_PER_TASK = 1_000_000
 
 # Given the items of a tile, a function that tells which of some rows are like one row.
 Likeness = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
+# Given the members of tangled groups as (doc_id, label, main), the pairs of ids that are to be joined.
+Untangle = Callable[[DataFrame], DataFrame]
 
 
 def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
@@ -84,7 +88,9 @@ def _stray_seats(crowd: DataFrame, complete: bool) -> DataFrame:
     return dealt.selectExpr("group", "doc_id", "label", tiles)
 
 
-def link_within_groups(members: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, items: DataFrame, likeness: Likeness, untangle: Untangle | None = None
+) -> DataFrame:
     """(doc_id, label) for each document that is like another in some group; connected ones share a label.
 
     `members` is a stored (group, doc_id, bytes). `items` has one row per doc_id, of about so many
@@ -105,12 +111,15 @@ def link_within_groups(members: DataFrame, items: DataFrame, likeness: Likeness)
     crowded = lookup(members, large.select("group"), ["group"], "left_semi")
     for last_pass in (False, True):
         crowd = materialize(crowded.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
-        divided, found = measure(_divided_groups(crowd), blocks="max(blocks)")
+        divided, found = measure(_divided_groups(crowd), blocks="max(blocks)", stray_blocks="max(stray_blocks)")
         if not found["blocks"]:
             break
         complete = last_pass or found["blocks"] <= PROBED_BLOCKS
-        seats = _stray_seats(lookup(crowd, divided, ["group"]), complete)
-        labels = _components(_compare(seats, items, likeness).union(labels))
+        crowd = lookup(crowd, divided, ["group"])
+        if last_pass and untangle and found["stray_blocks"] > MAX_STRAY_BLOCKS:
+            tangled = F.col("stray_blocks") > MAX_STRAY_BLOCKS
+            crowd, labels = crowd.where(~tangled), labels.union(untangle(crowd.where(tangled)))
+        labels = _components(_compare(_stray_seats(crowd, complete), items, likeness).union(labels))
         if complete:
             break
     return labels

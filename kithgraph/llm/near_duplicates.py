@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from kithgraph.llm import hyperminhash
 from kithgraph.llm.batches import as_lists, column_function
 from kithgraph.llm.frames import add_fields, match_ids, one_row_per_id, whole_text
 from kithgraph.llm.linking import link_within_groups
+from kithgraph.llm.prefix_filter import rare_shingle_groups
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import lookup
 
@@ -84,26 +86,50 @@ class Similarity:
         ]
 
 
+def _worth_comparing(members: DataFrame) -> DataFrame:
+    """The (group, doc_id) of groups with several members. Of groups with the same members one is enough."""
+    groups = members.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(doc_id)) AS roster"))
+    wanted = materialize(groups.where("size > 1").groupBy("size", "roster").agg(F.min("group").alias("group")))
+    return lookup(members, wanted.select("group"), ["group"], "left_semi")
+
+
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(group, doc_id, bytes) for each band key that several sets share. Of equal buckets one is enough."""
-    members = sets.selectExpr("explode(bands) AS group", "doc_id")
-    buckets = members.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(doc_id)) AS roster"))
-    wanted = materialize(buckets.where("size > 1").groupBy("size", "roster").agg(F.min("group").alias("group")))
-    chosen = lookup(members, wanted.select("group"), ["group"], "left_semi")
-    return materialize(chosen.withColumn("bytes", F.lit(2 * hyperminhash.BUCKETS)))
+    """(group, doc_id, bytes) for the band keys that several sets share."""
+    members = _worth_comparing(sets.selectExpr("explode(bands) AS group", "doc_id"))
+    return materialize(members.withColumn("bytes", F.lit(2 * hyperminhash.BUCKETS)))
+
+
+def _suspect_all(tangled: DataFrame) -> DataFrame:
+    """Leave tangled buckets, whole, to the comparison of full sets."""
+    return tangled.select("label", "main").distinct()
+
+
+def _hash_lists(full_sets: pa.Array) -> pa.ListArray:
+    sets = [np.frombuffer(data, np.int64) for data in full_sets.to_pylist()]
+    return as_lists([len(hashes) for hashes in sets], np.concatenate(sets))
+
+
+def _link_by_rare_shingles(tangled: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The exact links among very many suspects that are alike but mostly not linked, like pages of one template."""
+    unpack = column_function(tangled.sparkSession, _hash_lists, "array<bigint>", _SLICE_BYTES)
+    sets = tangled.select("doc_id", "label").join(full_sets, "doc_id").withColumn("shingles", unpack("shingles"))
+    members = _worth_comparing(materialize(rare_shingle_groups(sets, similarity.threshold)))
+    members = materialize(members.join(full_sets.select("doc_id", "bytes"), "doc_id"))
+    return link_within_groups(members, full_sets.drop("bytes"), similarity.by_full_sets)
 
 
 def _link_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(doc_id, component_id) for the representatives of those distinct sets that have a link."""
     sketches = sets.select("doc_id", "n_shingles", "registers")
-    suspects = link_within_groups(_buckets(sets), sketches, similarity.by_estimate)
+    suspects = link_within_groups(_buckets(sets), sketches, similarity.by_estimate, _suspect_all)
 
     # No link leaves a group of suspects, so only their texts are read again, and once rather than per band.
     shingles = column_function(texts.sparkSession, similarity.full_sets, "binary", _SLICE_BYTES)(whole_text())
     full_sets = match_ids(texts, suspects, "left_semi").select("doc_id", shingles.alias("shingles"))
     full_sets = materialize(full_sets.withColumn("bytes", F.length("shingles")))
     members = materialize(suspects.toDF("doc_id", "group").join(full_sets.select("doc_id", "bytes"), "doc_id"))
-    linked = link_within_groups(members, full_sets.drop("bytes"), similarity.by_full_sets)
+    untangle = partial(_link_by_rare_shingles, full_sets=full_sets, similarity=similarity)
+    linked = link_within_groups(members, full_sets.drop("bytes"), similarity.by_full_sets, untangle)
     names = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return lookup(linked, names, ["label"]).drop("label")
 

@@ -5,12 +5,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kithgraph.llm import hyperminhash, queries
 from kithgraph.llm.linking import BLOCK_MEMBERS, link_within_groups
 from kithgraph.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from kithgraph.llm.prefix_filter import rare_shingle_groups
 from tests.helpers import by_user, frame, rows_of, session_settings
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, edited, prose
 
 
 def shingles(text: str, width: int) -> set:
@@ -27,13 +29,6 @@ def brute_force(texts: list[str], width: int, percent: int) -> dict:
     return {i: (len(sets[i]), name, name == i) for i, name in enumerate(group)}
 
 
-def edited(text: str, edits: int, draw: random.Random) -> str:
-    words = text.split()
-    for _ in range(edits):
-        words[draw.randrange(len(words))] = f"new{draw.random()}"
-    return " ".join(words)
-
-
 def overlapping_sets(size: int, shared: int, random: np.random.Generator) -> list[np.ndarray]:
     hashes = random.integers(2**64, size=2 * size - shared, dtype=np.uint64)
     return [np.sort(hashes[:size]), np.sort(hashes[-size:])]
@@ -105,6 +100,35 @@ def test_a_crowd_of_copies_costs_linear_work_in_bounded_blocks(spark):
     assert (len(labels), len(set(labels.values()))) == (20_000, 1) and comparisons.value <= 2 * 20_000
 
 
+@pytest.mark.parametrize("own_words", [11, 40])
+def test_pages_of_one_template_are_linked_exactly_without_meeting_each_other(spark, own_words):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def _plausible(self, registers, sizes, row, others):
+            comparisons.add(len(others))
+            return super()._plausible(registers, sizes, row, others)
+
+    pages = [f"{prose(0, 100)} {prose(i, own_words)}" for i in range(1, 1201)]
+    texts = pages + [f"{page} again" for page in pages[:100]]
+    with session_settings(spark, {BLOCK_MEMBERS.key: 4}):
+        found = by_user(find_near_duplicates(documents(spark, list(enumerate(texts))), Counting(3, 0.85)))
+    assert {i: group for i, (_, group, _) in found.items()} == {i: i % len(pages) for i in range(len(texts))}
+    assert comparisons.value < 300 * len(texts)
+
+
+def test_rare_shingles_bring_every_linked_pair_together(spark, crowded):
+    draw = random.Random(5)
+    sets = [set(draw.sample(range(24), draw.randint(14, 22))) for _ in range(40)]
+    sets += [set(range(100, 120)), set(range(100, 116)), {200}, {200}, {201}]
+    rows = frame(spark, "doc_id bigint, label bigint, shingles array<bigint>", [(i, i, [*s]) for i, s in enumerate(sets)])
+    groups = by_user(rare_shingle_groups(rows, 0.8).groupBy("doc_id").agg(F.collect_set("group")))
+    for (one, first), (other, second) in itertools.combinations(enumerate(sets), 2):
+        if 5 * len(first & second) >= 4 * len(first | second):
+            assert set(groups[one]) & set(groups[other])
+    assert len(sets) - 1 not in groups
+
+
 def test_odd_rows_have_defined_groups(odd_docs):
     rows = list(rows_of(find_near_duplicates(odd_docs)).elements())
     assert [row for row in rows if not row[3]] == [(6, 56, 5, False)]
