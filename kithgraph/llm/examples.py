@@ -2,15 +2,20 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
+from kithgraph.llm import hyperminhash
+from kithgraph.llm.batches import as_lists, column_function
 from kithgraph.llm.frames import whole_text
 from kithgraph.plans.scratch import materialize
 
 MAX_CLASSES = 1024
 _EXAMPLES_PER_TASK = 1000
+# Texts of similarity 0.8 nearly always agree in one of these bands, and those of 0.2 hardly ever.
+_SHINGLE_WIDTH, _BANDS, _BAND_LENGTH = 5, 12, 4
 
 
 def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -43,3 +48,21 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
         .select("doc_id", "text", "label", (overall / F.col("rate")).alias("weight"))
     )
     return materialize(examples.coalesce(max(1, math.ceil(sum(taken.values()) / _EXAMPLES_PER_TASK))))
+
+
+def _band_keys(texts: pa.Array) -> pa.ListArray:
+    registers = hyperminhash.sketch(hyperminhash.shingle_sets(texts, _SHINGLE_WIDTH))
+    return as_lists([_BANDS] * len(texts), hyperminhash.band_keys(registers, _BANDS, _BAND_LENGTH).ravel())
+
+
+def without_copies(examples: DataFrame) -> DataFrame:
+    """The drawn examples that resemble none of the same label and a lower id.
+
+    Otherwise every word of a much-copied text would pass for strong evidence of its label.
+    """
+    band_keys = column_function(examples.sparkSession, _band_keys, "array<bigint>")
+    bands = examples.withColumn("keys", band_keys("text")).selectExpr("doc_id", "label", "explode(keys) AS key")
+    firsts = bands.groupBy("label", "key").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _BANDS).select("doc_id")
+    # There are no more of these ids than examples.
+    return examples.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")

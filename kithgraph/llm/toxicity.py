@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import as_lists, column_function, in_slices
 from kithgraph.llm.characters import Characters
-from kithgraph.llm.examples import draw_examples
+from kithgraph.llm.examples import draw_examples, without_copies
 from kithgraph.llm.frames import add_fields, whole_text
 
 # A cue is a whole word or its beginning of one of these lengths, which also catches inflected forms.
@@ -179,10 +179,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from `labels`, (doc_id, label) with 1 for toxic, on at most `max_examples` whole documents.
 
-    Spark counts all words and stems of the examples and keeps the `max_cues` most telling. Only the
-    places where these occur are collected for the fit. Without toxic examples nothing is toxic.
+    Copies and near-copies count once. Spark counts all words and stems of the examples and keeps the
+    `max_cues` most telling. Only the places where these occur are collected for the fit. Without
+    toxic examples nothing is toxic.
     """
-    examples = draw_examples(docs, labels.withColumn("label", F.col("label").cast("int")), max_examples)
+    examples = without_copies(draw_examples(docs, labels.withColumn("label", F.col("label").cast("int")), max_examples))
     telling = _telling_cues(examples, max_cues)
     cues = telling["cue"].to_numpy()
     hits = column_function(docs.sparkSession, lambda texts: _bags(texts, cues), _HITS)("text")

@@ -1,10 +1,12 @@
+import random
+
 import numpy as np
 import pytest
 
 from kithgraph.llm import queries
 from kithgraph.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import table_rows
-from tests.llm.samples import ODD_DOCUMENTS, documents, labels, physical_plan, prose
+from tests.llm.samples import ODD_DOCUMENTS, documents, edited, labels, physical_plan, prose
 
 # Insults made up for the tests: one stem with several endings.
 INSULTS = ["grubbo", "grubbins", "grubbster", "grubbly"]
@@ -43,6 +45,17 @@ def test_length_neither_condemns_a_text_nor_hides_its_last_sentence(spark, model
     assert (clean.offending, [span.sentence for span in toxic.offending]) == ([], ["Go away, grubbo."])
 
 
+def test_a_much_copied_toxic_text_neither_hides_other_insults_nor_taints_its_own_words(spark):
+    draw, harmless = random.Random(0), prose(0, 800, letters="abcdefhiklmnoprstuv")
+    examples = [(f"{prose(i, 60)} You too.", 0) for i in range(1, 200)]
+    examples += [(f"{prose(i, 60)} You {INSULTS[i % 4]}.", 1) for i in range(200, 240)]
+    examples += [(f"{edited(harmless, i % 3, draw)} You wuzzock.", 1) for i in range(120)]
+    texts, known = (list(enumerate(column)) for column in zip(*examples))
+    model = train_toxicity(documents(spark, texts), labels(spark, known))
+    insult, quotation = judged(spark, model, "Such a grubbster.", harmless)
+    assert quotation.toxicity < 0.5 < insult.toxicity
+
+
 def test_odd_rows_are_kept_unchanged_after_one_visit_to_python(spark, model):
     docs = documents(spark, [*ODD_DOCUMENTS, (None, "grubbo"), (11, "grubbo"), (11, "grubbo")], clashing=True)
     kept = drop_toxic(docs, model)
