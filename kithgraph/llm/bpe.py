@@ -1,6 +1,7 @@
 """Byte-level BPE: encoding by a priority queue of merge ranks, decoding by concatenation."""
 
 import heapq
+import json
 import unicodedata
 
 import numpy as np
@@ -136,7 +137,7 @@ class ByteBpe:
 
 def load_vocabulary(spark: SparkSession, path: str) -> ByteBpe:
     """Read a byte-level BPE vocabulary from a tokenizer JSON file."""
-    return ByteBpe(read_definition(spark, path))
+    return ByteBpe(json.loads(read_definition(spark, path)))
 
 
 def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:

@@ -1,10 +1,10 @@
 """Packing tokenized documents into training sequences, online and in bounded space."""
 
 import bisect
-import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from operator import attrgetter
 
 import pyarrow as pa
@@ -31,13 +31,26 @@ _ROOM = attrgetter("room")
 
 
 class _Encoder:
-    """A tokenizer that goes word by word, remembering each word, if it ignores white space."""
+    """A tokenizer that goes word by word, remembering each word, if it ignores white space.
 
-    def __init__(self, definition: dict):
-        self._tokenizer = Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
+    It travels as the text of its file, and is built only in the workers that use it.
+    """
+
+    def __init__(self, definition: bytes):
+        self._definition = definition
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _memo(self) -> WordMemo | None:
         probe = " It's a\tprobe,  of 12 34 words.\r\nThe end \n"
         whole, *by_word = self._tokenize([probe, *probe.split()])
-        self._memo = WordMemo() if whole == sum(by_word, []) else None
+        return WordMemo() if whole == sum(by_word, []) else None
 
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

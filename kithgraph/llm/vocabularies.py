@@ -13,6 +13,6 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
-def read_definition(spark: SparkSession, path: str) -> dict:
+def read_definition(spark: SparkSession, path: str) -> bytes:
     """A tokenizer JSON file. Executors never open it, so a path without a scheme is taken as local."""
-    return files.read_json(spark, path if ":/" in path else f"file://{Path(path).absolute()}")
+    return files.read_bytes(spark, path if ":/" in path else f"file://{Path(path).absolute()}")
