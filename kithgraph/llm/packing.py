@@ -5,8 +5,10 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from kithgraph.llm.batches import for_workers, in_slices, slices
+from kithgraph.llm.batches import as_lists, for_workers, in_slices, slices
 from kithgraph.llm.frames import whole_text
 from kithgraph.llm.vocabularies import read_definition
 from kithgraph.llm.word_memo import MEMO_SLICE_BYTES, WordMemo
@@ -28,6 +30,7 @@ LEFTOVERS_PER_POOL = 256
 _PIECE = pa.struct((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset"))
 _WINDOWS = pa.schema({"pieces": pa.list_(_PIECE), "ids": pa.binary(), "open": pa.bool_()})
 _ROOM = attrgetter("room")
+_DIVIDER, _WORDS_PER_LINE = "\x01", 100
 
 
 class _Encoder:
@@ -55,11 +58,22 @@ class _Encoder:
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _tokenize_words(self, words: list[str]) -> pa.ListArray | list[list[int]]:
+        """Words go in as lines with a divider after each, which is cheaper, unless the dividers are ambiguous."""
+        starts = range(0, len(words), _WORDS_PER_LINE)
+        lines = (f" {_DIVIDER} ".join([*words[at : at + _WORDS_PER_LINE], ""]) for at in starts)
+        divider, *by_line = self._tokenize([_DIVIDER, *lines])
+        ids = np.fromiter(chain.from_iterable(by_line), np.int32)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return self._tokenize(words)
+        return as_lists(np.diff(ends, prepend=-1) - 1, np.delete(ids, ends))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._memo is None:
             parts = (self._tokenize(part.to_pylist()) for part in slices(texts))
             return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in parts])
-        return self._memo.encode(pc.ascii_split_whitespace(texts), self._tokenize)
+        return self._memo.encode(pc.ascii_split_whitespace(texts), self._tokenize_words)
 
 
 @dataclass

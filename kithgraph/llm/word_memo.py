@@ -1,6 +1,6 @@
 """Token ids remembered by word, so that a worker tokenizes each distinct word only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ class WordMemo:
         self._room = max_bytes
         self._words, self._ids = [], []
 
-    def encode(self, words: pa.ListArray, tokenize: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    def encode(self, words: pa.ListArray, tokenize: Callable[[list[str]], Sequence]) -> pa.ListArray:
         """The ids of each list of words, end to end. `tokenize` sees only words not met before."""
         coded = pc.dictionary_encode(words.flatten())
         by_word = self._ids_of(coded.dictionary.cast(pa.string()), tokenize).take(coded.indices)
@@ -32,7 +32,8 @@ class WordMemo:
 
         fresh = np.delete(np.arange(len(distinct)), known)
         words = distinct.take(fresh)
-        parts = (words[at : at + _NEW_WORDS_AT_ONCE].to_pylist() for at in range(0, len(words), _NEW_WORDS_AT_ONCE))
+        strings = words.to_numpy(zero_copy_only=False)
+        parts = (strings[at : at + _NEW_WORDS_AT_ONCE].tolist() for at in range(0, len(words), _NEW_WORDS_AT_ONCE))
         fresh_ids = pa.chunked_array([pa.array(tokenize(part), _IDS) for part in parts], _IDS).combine_chunks()
         if len(words) and words.nbytes + fresh_ids.nbytes <= self._room:
             self._room -= words.nbytes + fresh_ids.nbytes

@@ -11,7 +11,7 @@ from kithgraph.llm import queries
 from kithgraph.llm.packing import Packer, Piece, pack_documents, pieces_of
 from kithgraph.llm.vocabularies import vocabulary_path
 from tests.helpers import table_rows
-from tests.llm.samples import ODD_DOCUMENTS
+from tests.llm.samples import ODD_DOCUMENTS, documents
 
 
 def document(doc_id: int, length: int) -> Piece:
@@ -66,6 +66,13 @@ def test_odd_rows_are_packed_with_every_token_once(odd_docs, name):
     )
 
 
+def test_control_characters_and_stray_marks_get_the_tokenizers_own_ids(spark):
+    text = "a \x01 b\x01 \x01\x01 \u0301 's \u00a0 \x02 c"
+    (piece,) = queries.pack_into_pieces(documents(spark, [(1, text)])).collect()
+    expected = Tokenizer.from_file(vocabulary_path(queries.PACKING_VOCABULARY)).encode(text, add_special_tokens=False)
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected.ids, 2]
+
+
 def test_no_documents_make_no_sequences(no_docs):
     assert queries.pack_into_pieces(no_docs).collect() == []
 
