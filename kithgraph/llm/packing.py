@@ -4,21 +4,17 @@ import bisect
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import chain
 from operator import attrgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from kithgraph.llm.batches import as_lists, for_workers, in_slices, slices
+from kithgraph.llm.batches import for_workers, in_slices
 from kithgraph.llm.frames import whole_text
 from kithgraph.llm.vocabularies import read_definition
+from kithgraph.llm.word_encoder import WordEncoder
 from kithgraph.llm.word_memo import MEMO_SLICE_BYTES, WordMemo
 from kithgraph.plans.scratch import measure
 
@@ -30,50 +26,6 @@ LEFTOVERS_PER_POOL = 256
 _PIECE = pa.struct((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset"))
 _WINDOWS = pa.schema({"pieces": pa.list_(_PIECE), "ids": pa.binary(), "open": pa.bool_()})
 _ROOM = attrgetter("room")
-_DIVIDER, _WORDS_PER_LINE = "\x01", 100
-
-
-class _Encoder:
-    """A tokenizer that goes word by word, remembering each word, if it ignores white space.
-
-    It travels as the text of its file, and is built only in the workers that use it.
-    """
-
-    def __init__(self, definition: bytes):
-        self._definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_buffer(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _memo(self) -> WordMemo | None:
-        probe = " It's a\tprobe,  of 12 34 words.\r\nThe end \n"
-        whole, *by_word = self._tokenize([probe, *probe.split()])
-        return WordMemo() if whole == sum(by_word, []) else None
-
-    def _tokenize(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _tokenize_words(self, words: list[str]) -> pa.ListArray | list[list[int]]:
-        """Words go in as lines with a divider after each, which is cheaper, unless the dividers are ambiguous."""
-        starts = range(0, len(words), _WORDS_PER_LINE)
-        lines = (f" {_DIVIDER} ".join([*words[at : at + _WORDS_PER_LINE], ""]) for at in starts)
-        divider, *by_line = self._tokenize([_DIVIDER, *lines])
-        ids = np.fromiter(chain.from_iterable(by_line), np.int32)
-        ends = np.flatnonzero(np.isin(ids, divider))
-        if len(divider) != 1 or len(ends) != len(words):
-            return self._tokenize(words)
-        return as_lists(np.diff(ends, prepend=-1) - 1, np.delete(ids, ends))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._memo is None:
-            parts = (self._tokenize(part.to_pylist()) for part in slices(texts))
-            return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in parts])
-        return self._memo.encode(pc.ascii_split_whitespace(texts), self._tokenize_words)
 
 
 @dataclass
@@ -184,7 +136,7 @@ def _to_window(row: dict, capacity: int) -> Window:
     return window
 
 
-def _documents(batch: pa.RecordBatch, encoder: _Encoder, end_id: int) -> Iterator[Piece]:
+def _documents(batch: pa.RecordBatch, encoder: WordEncoder, end_id: int) -> Iterator[Piece]:
     tokens, ending = encoder.encode(batch["text"]), end_id.to_bytes(ID_BYTES, "little")
     ids, bounds = tokens.values.to_numpy().astype(f"<u{ID_BYTES}"), tokens.offsets.to_pylist()
     for doc_id, first, end in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
@@ -203,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
     give no sequences. Sequence ids are unique but not consecutive.
     """
     spark = docs.sparkSession
-    encoder = for_workers(spark, _Encoder(read_definition(spark, tokenizer_path)))
+    encoder = for_workers(spark, WordEncoder(read_definition(spark, tokenizer_path)))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task owns one core, and each of the tokenizer's threads would hold memory of its own.
