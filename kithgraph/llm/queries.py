@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from kithgraph.llm import bpe
 from kithgraph.llm.corpus import Corpus, is_held_out
 from kithgraph.llm.language import identify_language
+from kithgraph.llm.mixing import plan_mix, weights_in_turn
 from kithgraph.llm.near_duplicates import Similarity, find_near_duplicates
 from kithgraph.llm.neighbours import build_index, nearest_neighbours
 from kithgraph.llm.packing import pack_documents, pieces_of
+from kithgraph.llm.periodic_runs import find_runs, strongest_run
 from kithgraph.llm.quality import score_quality
 from kithgraph.llm.sharding import plan_shards
 from kithgraph.llm.toxicity import score_toxicity
@@ -130,3 +132,50 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the URL rules or else by its host's place in the link graph."""
     return judge_urls(Corpus(spark, data_dir).table("pages"), URL_RULES)
+
+
+SOURCE_MIX_SQL = r"""
+WITH RECURSIVE sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size,
+           md5(concat_ws(':', 0, doc_id, coalesce(text, ''))) AS draw
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size, 3::DOUBLE * source_size AS cap,
+           [5, 2, 1][1 + (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3]::DOUBLE AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT 0::DOUBLE AS level
+    UNION
+    SELECT (sum(source_size) - sum(if(weight * level > cap, cap, 0))) / sum(weight) FILTER (weight * level <= cap)
+    FROM levels, sources GROUP BY level
+), queued AS (
+    SELECT doc_id, size, source_size, sized.source, least(cap, weight * level) AS target,
+           if(source_size = 0, 0, floor(target / source_size))::BIGINT AS epochs,
+           sum(size) OVER (PARTITION BY sized.source ORDER BY draw)
+               - sum(size) OVER (PARTITION BY sized.source, draw) / 2 AS middle
+    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source, (SELECT max(level) AS level FROM levels)
+), drawn AS (
+    SELECT *, epochs + (middle < target - epochs * source_size)::INT AS copies FROM queued
+)
+SELECT doc_id, size, source_size, target, size * copies AS taken, copies, source FROM drawn
+"""
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of the corpus's size, with sources weighing 5, 2 and 1 in turn."""
+    docs = Corpus(spark, data_dir).documents()
+    return plan_mix(docs, weights_in_turn(docs, [5, 2, 1]), max_epochs=3).allotments()
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's count of periodic runs and its strongest one, with digests of all and of the collapsed text."""
+    found = find_runs(docs.select("doc_id", "text")).withColumn("best", strongest_run(F.col("runs")))
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

@@ -10,6 +10,7 @@ from tests.helpers import frame
 CLASHING_NAMES = (
     *("bytes", "component_id", "count", "decoded", "digest", "group", "host", "ids", "kept", "label", "language"),
     *("marks", "quality", "rank", "record", "row", "score", "shard", "size", "statistics", "toxicity", "verdict"),
+    *("audit", "cost", "draw", "number", "origin", "position", "signature", "target"),
     "odd.name",
 )
 
@@ -60,5 +61,24 @@ def labels(spark, rows, kind: str = "bigint"):
     return frame(spark, f"doc_id bigint, label {kind}", rows)
 
 
+def chat_turns(conv_id: int | None, count: int, draw: random.Random) -> list[tuple]:
+    """Rows of one conversation with gaps, ties, nulls, strange roles and texts of every fault."""
+    roles = ["user", "assistant"] * 4 + ["system", "system", "agent", "User", "tool", "", None]
+    odd_texts = [None, "", " \t\v\f\r\n", "\u00a0", "Again.", "Again.", "So?\v\n", "Cut. off", "🙂"]
+    return [
+        (
+            conv_id,
+            draw.choice([turn] * 6 + [None, 0, turn + 3]),
+            draw.choice(roles),
+            draw.choice(odd_texts) if draw.random() < 0.3 else prose(draw.randrange(10**6), 5),
+        )
+        for turn in range(count)
+    ]
+
+
+def conversations(spark, rows):
+    return with_clashing_columns(frame(spark, "conv_id bigint, turn bigint, role string, text string", rows))
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
