@@ -1,11 +1,12 @@
 """Judging URLs by rules and, where no rule fits, by what the link graph says about their host.
 
-Trust flows from trusted hosts along their links (Gyöngyi et al., "Combating web spam with TrustRank",
-2004). Distrust flows from blocked hosts backwards, to those that link to them (Krishnan and Raj,
-"Web spam detection with Anti-Trust Rank", 2006).
+Hosts are joined by the anchors in their pages and, more weakly, to their parent domains, through
+which siblings meet. Trust is the PageRank personalised to the trusted hosts (Gyöngyi et al., "Combating
+web spam with TrustRank", 2004). Distrust runs backwards from the blocked ones, and tells how much of
+a host's own personalised PageRank ends on them (Andersen et al., "Local computation of PageRank
+contributions", 2007). So it is not divided among those who link to spam, however many they are.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -14,20 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.evaluation import once
-from kithgraph.graph.messages import Messenger, merging, own
 from kithgraph.llm.frames import ascii_lower
-from kithgraph.operators.links import friend_counts
-from kithgraph.plans.loops import STEPS_PER_SAVE
-from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import lookup
+from kithgraph.plans.loops import STEPS_PER_SAVE, steady_session
+from kithgraph.plans.scratch import LoopState, materialize
+from kithgraph.plans.sizing import estimated_bytes
+from kithgraph.plans.skew import HotKeys, lookup
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that, as a whole part of a host's name, commonly mark gambling, adult, drug or advertising spam.
-SPAM_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# A domain name of two labels or more, the last no number, without any user, final dot or port around it.
+_DOMAIN_NAME = r"^(?:[^@]*@)?((?:[^.:@]+\.)+[^.:@\d][^.:@]*)\.?(?::\d*)?$"
+_LONGEST_DOMAIN_NAME = 253
 
 
 class Rule(NamedTuple):
@@ -40,20 +40,24 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Propagation:
-    """A host passes on `damping` of what it gets, until none has over `tolerance` left to pass on.
-
-    Scores are personalised PageRanks, scaled so that a seed of weight 1 gives its own host 1 whatever
-    the size of the graph. A host is blocked if its distrust exceeds its trust by more than `threshold`,
-    either in the end or already as a seed: no link, perhaps planted in a comment, redeems a blocked seed.
+    """How a surfer walks the hosts, and where that gets one blocked.
+
+    The surfer stops at a blocked page, so spam can neither pass trust on nor hoard it in a loop. From
+    any other they go on with the chance `damping`, along a link chosen by weight: 1 for an anchor, and
+    `domain_weight` between a host and its parent. A host's trust is its visits by surfers who start
+    at the trusted seeds, one per unit of weight. Its distrust is the chance that a surfer who starts
+    there meets a blocked page. It is blocked if distrust / (1 + trust) exceeds `threshold`. Steps go
+    on until none adds more than `tolerance` to any score.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-4
     threshold: float = 0.5
+    domain_weight: float = 0.25
 
     def __post_init__(self):
-        if not 0 <= self.damping < 1 or self.tolerance <= 0:
-            raise ValueError("damping must be from 0 up to 1, and tolerance positive")
+        if not 0 <= self.damping < 1 or self.tolerance <= 0 or self.domain_weight < 0:
+            raise ValueError("damping must be from 0 up to 1, tolerance positive, and domain_weight not negative")
 
 
 def _url_part(group: int) -> Column:
@@ -84,44 +88,76 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.distinct().where("host <> '' AND host <> target")
 
 
-def seeds_from_rules(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """(host, trust, distrust): the shares of a host's pages that rules allow and block.
+def domain_links(hosts: DataFrame) -> DataFrame:
+    """The distinct (host, target), both ways, between each `host` and its parents down to two labels.
 
-    A host with one of the `spam_words` in its name is wholly distrusted instead.
+    Addresses and overlong names have none. A public suffix of two labels counts as a parent, and has
+    the mean of all its hosts to hand down.
     """
-    words = "|".join(map(re.escape, spam_words)) or "(?!)"
-    verdict = F.when(F.col("host").rlike(f"(?<![a-z])(?:{words})(?![a-z])"), BLOCK).otherwise(F.col("verdict"))
-    shares = (F.avg(verdict.eqNullSafe(value).cast("double")) for value in (ALLOW, BLOCK))
+    named = hosts.where(f"length(host) <= {_LONGEST_DOMAIN_NAME}").distinct()
+    named = named.withColumn("name", F.regexp_extract("host", _DOMAIN_NAME, 1)).where("name <> ''")
+    parents = r"transform(sequence(size(split(name, '\\.')), 2), labels -> substring_index(name, '.', -labels))"
+    lines = named.selectExpr(f"array_distinct(array(host) || {parents}) AS line")
+    steps = lines.selectExpr("inline(arrays_zip(line, slice(line, 2, size(line)))) AS (child, parent)").dropna()
+    return steps.distinct().selectExpr("stack(2, child, parent, parent, child) AS (host, target)")
+
+
+def host_graph(pages: DataFrame, seeds: DataFrame, domain_weight: float) -> DataFrame:
+    """(host, target, weight): the anchors of the pages, and the domain links of every host that they or seeds name."""
+    anchors = materialize(host_links(pages))
+    hosts = pages.select(ascii_lower(_url_part(1)).alias("host")).union(anchors.select("target"))
+    family = domain_links(hosts.union(seeds.select("host"))).withColumn("weight", F.lit(domain_weight))
+    return anchors.withColumn("weight", F.lit(1.0)).union(family)
+
+
+def seeds_from_rules(ruled: DataFrame) -> DataFrame:
+    """(host, trust, distrust): the shares of a host's pages that rules allow and block."""
+    shares = (F.avg(F.col("verdict").eqNullSafe(value).cast("double")) for value in (ALLOW, BLOCK))
     return ruled.where("host <> ''").groupBy("host").agg(*shares).toDF("host", "trust", "distrust")
 
 
+def _usable(column: str) -> str:
+    return f"if({column} > 0 AND {column} < double('inf'), double({column}), 0D)"
+
+
+def _arcs(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
+    """(node, receiver, share) on a graph with a trusting node `+host` and a distrusting node `-host` per host."""
+    links = materialize(links.dropna(subset=["host", "target"]).where(f"{_usable('weight')} > 0"))
+    exits = links.groupBy("host").agg(F.sum("weight").alias("exits")).join(seeds, "host", "left")
+    chance = f"{damping}D * (1 - coalesce(distrust, 0D)) * weight / exits AS chance"
+    both = "stack(2, '+' || host, '+' || target, chance, '-' || target, '-' || host, chance) AS (node, receiver, share)"
+    return lookup(links, materialize(exits), ["host"]).selectExpr("host", "target", chance).selectExpr(both)
+
+
 def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """(host, trust, distrust) for every host that a seed, (host, trust, distrust), reaches over `links`.
+    """(host, trust, distrust) for every host that the seeds reach over `links`, (host, target, weight).
 
-    Both walks run as one, on a graph with a trusting node `+host` and a distrusting node `-host` per
-    host. The links of a much-linked host are dealt over several tasks, and move once per several steps.
+    Seeds are (host, trust, distrust): a weight, and the share of the host that is blocked. Repeats add
+    up, the share to 1 at most, and what is no positive finite number is 0. Both walks run as one. The
+    links of a much-linked host are dealt over several tasks, and move once per several steps.
     """
-    both = "stack(2, '+' || host, '+' || target, '-' || target, '-' || host) AS (user_id, friend_id)"
-    arcs = materialize(links.dropna(subset=["host", "target"]).selectExpr(both))
-    degrees = materialize(friend_counts(arcs))
-    messenger = Messenger(arcs, degrees)
-
-    weights = "stack(2, '+' || host, double(trust), '-' || host, double(distrust)) AS (user_id, score)"
-    seeded = seeds.where("host <> ''").selectExpr(weights).where("score > 0 AND score < double('inf')")
-    nodes = seeded.groupBy("user_id").agg(F.sum("score").alias("score")).join(degrees, "user_id", "full")
-    state = nodes.fillna(0.0, ["score"]).selectExpr("user_id", "friend_count AS degree", "score", "score AS unsent")
-    step = merging(
-        [own("degree"), own("score"), f"sum(if(own, 0D, {propagation.damping}D * unsent / degree)) AS unsent"],
-        ["degree", "coalesce(score, 0D) + unsent AS score", "unsent"],
-    )
-    walk, most = messenger.loop(state), "coalesce(max(if(degree > 0, unsent, null)), 0D)"
-    while walk.advance(state, most=most)["most"] > propagation.tolerance:
-        state = messenger.chain(walk.rows, [step] * STEPS_PER_SAVE, active="unsent > 0")
-
-    reached = walk.rows.where("score > 0").groupBy(F.expr("substring(user_id, 2) AS host"))
-    return reached.agg(
-        F.expr("sum(if(startswith(user_id, '+'), score, 0D)) AS trust"),
-        F.expr("sum(if(startswith(user_id, '-'), score, 0D)) AS distrust"),
+    totals = F.expr(f"sum({_usable('trust')}) AS trust"), F.expr(f"least(sum({_usable('distrust')}), 1D) AS distrust")
+    seeds = materialize(seeds.where("host <> ''").groupBy("host").agg(*totals))
+    arcs = materialize(_arcs(links, seeds, propagation.damping))
+    hot, session = HotKeys.find(arcs, ["node"]), steady_session(arcs.sparkSession, estimated_bytes(arcs))
+    start = seeds.selectExpr("stack(2, '+' || host, trust, '-' || host, distrust) AS (node, score)").where("score > 0")
+
+    def step(scores: DataFrame) -> DataFrame:
+        if hot:
+            sent = hot.replicate(scores, ["node"], "lane").join(hot.scatter(arcs, ["node"], "lane"), ["node", "lane"])
+        else:
+            sent = scores.join(arcs, "node")
+        arrived = sent.selectExpr("receiver AS node", "share * score AS score", "share * gain AS gain")
+        return arrived.union(start.selectExpr("*", "0D")).groupBy("node").sum().toDF(*arrived.columns)
+
+    walk, scores = LoopState(start, session=session), start.withColumn("gain", F.col("score"))
+    while walk.advance(scores, gain="coalesce(max(gain), 0D)")["gain"] > propagation.tolerance:
+        scores = walk.rows
+        for _ in range(STEPS_PER_SAVE):
+            scores = step(scores)
+    return walk.rows.groupBy(F.expr("substring(node, 2) AS host")).agg(
+        F.expr("sum(if(startswith(node, '+'), score, 0D)) AS trust"),
+        F.expr("sum(if(startswith(node, '-'), score, 0D)) AS distrust"),
     )
 
 
@@ -130,17 +166,14 @@ def judge_urls(
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for each row of (page_id, url, html).
 
-    The verdict is the rule's, or else the host's. Seeds default to `seeds_from_rules`. A null URL, or
-    one without `://`, has an empty host and path; like any host that no seed reaches, it is allowed.
-    Null HTML has no links. Every row stays, repeated or not, and other columns are ignored.
+    The verdict is the rule's, or else follows from the host's propagated scores alone. Seeds default
+    to `seeds_from_rules`. A null URL, or one without `://`, has an empty host and path; like any host
+    that no seed reaches, it is allowed. Null HTML has no links, and long HTML counts in full. Every
+    row stays, repeated or not, other columns are ignored, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
     seeds = materialize(seeds_from_rules(ruled) if seeds is None else seeds)
-    doubt = F.expr("coalesce(distrust, 0) - coalesce(trust, 0)")
-    seeded = seeds.groupBy("host").agg(F.sum(doubt).alias("doubt"))
-    hosts = propagate(host_links(pages), seeds, propagation).join(seeded, "host", "left")
-    hosts = materialize(hosts.withColumn("doubt", F.greatest("doubt", doubt)))
-
+    hosts = materialize(propagate(host_graph(pages, seeds, propagation.domain_weight), seeds, propagation))
     judged = lookup(ruled, hosts, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    by_host = F.when(F.col("doubt") > propagation.threshold, BLOCK).otherwise(ALLOW)
+    by_host = F.when(F.expr("distrust / (1 + trust)") > propagation.threshold, BLOCK).otherwise(ALLOW)
     return judged.withColumn("verdict", F.coalesce("verdict", by_host)).select(*ruled.columns, "trust", "distrust")

@@ -1,11 +1,13 @@
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from kithgraph.llm import queries
 from kithgraph.llm.queries import URL_RULES
-from kithgraph.llm.url_filter import Propagation, Rule, apply_rules, host_links, judge_urls, propagate
+from kithgraph.llm.url_filter import Propagation, Rule, apply_rules, domain_links, host_links, judge_urls, propagate
 from tests.helpers import by_user, frame, rows_of, table_rows
 from tests.llm.samples import with_clashing_columns
 
@@ -40,50 +42,100 @@ def test_only_anchors_to_other_hosts_are_links(spark):
     assert rows_of(host_links(table)) == {("a.org", "b.org"): 1, ("a.org", "c.org"): 1}
 
 
+def test_domain_links_lead_up_to_two_labels_and_back(spark):
+    odd = [None, "", "localhost", "10.0.0.1", "[::1]:80", "a..b.org", "a." * 200 + "org", "b.org"]
+    hosts = frame(spark, "host string", [(host,) for host in ["a.a.b.org", "a.a.b.org", "me@c.net.:80", *odd]])
+    upward = [("a.a.b.org", "a.b.org"), ("a.b.org", "b.org"), ("me@c.net.:80", "c.net")]
+    assert rows_of(domain_links(hosts)) == Counter(upward + [link[::-1] for link in upward])
+
+
+def solved(links: list[tuple], seeds: dict, damping: float = 0.85) -> dict[str, tuple[float, float]]:
+    """Each host's trust and distrust, by solving their equations as dense matrices."""
+    hosts = sorted({end for link in links for end in link[:2]} | seeds.keys())
+    steps, identity = np.zeros((len(hosts), len(hosts))), np.eye(len(hosts))
+    for host, target, weight in links:
+        steps[hosts.index(host), hosts.index(target)] += weight
+    steps *= damping / np.maximum(steps.sum(axis=1, keepdims=True), 1e-9)
+    trusted, blocked = np.array([seeds.get(host, (0, 0)) for host in hosts], float).T
+    walk = identity - (1 - blocked)[:, None] * steps
+    return dict(zip(hosts, zip(np.linalg.solve(walk.T, trusted), np.linalg.solve(walk, blocked))))
+
+
+def assert_equals_a_dense_solve(result, page_rows: list[tuple]) -> None:
+    ruled, by_host, anchors = {}, defaultdict(list), set()
+    for page_id, url, html in page_rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        host = host.lower()
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        ruled[page_id] = host, path, rule
+        by_host[host].append([bool(rule) and rule.verdict == verdict for verdict in ("allow", "block")])
+        anchors |= {(host, target, 1) for target in re.findall('<a href="http://(.*?)/', html) if target != host}
+    names = {name.split(".", cut)[-1] for name in [*by_host, *(link[1] for link in anchors)] for cut in range(9)}
+    upward = [(name, name.split(".", 1)[1]) for name in names if name.count(".") > 1]
+    family = [(*link, 0.25) for ends in upward for link in (ends, ends[::-1])]
+    scores = solved([*anchors, *family], {host: np.mean(shares, axis=0) for host, shares in by_host.items()})
+
+    found = by_user(result)
+    assert found.keys() == ruled.keys()
+    for page_id, (host, path, rule) in ruled.items():
+        trust, distrust = scores[host]
+        verdict = rule.verdict if rule else "block" if distrust > 0.5 * (1 + trust) else "allow"
+        assert found[page_id][:4] == (host, path, rule and rule.host + rule.path, verdict)
+        assert found[page_id][4:] == pytest.approx((trust, distrust), abs=1e-3)
+
+
+def anchor(host: str) -> str:
+    return f'<a href="http://{host}/">'
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(spark, crowded):
     draw = random.Random(0)
-    links = {(draw.randrange(50), draw.randrange(50)) for _ in range(90)} | {(host, 0) for host in range(1, 50)}
-    seeds = spark.createDataFrame([("3", 1.0, None), ("0", 0.0, 1.0), ("7", 0.5, 0.5)], ["host", "trust", "distrust"])
-    table = frame(spark, "host string, target string", [(str(one), str(other)) for one, other in links])
-    found = by_user(propagate(table, seeds, Propagation(damping=0.4, tolerance=1e-4)))
-
-    matrix = np.zeros((50, 50))
-    matrix[tuple(zip(*links))] = 1
-    for column, (arcs, seed) in enumerate([(matrix, 3), (matrix.T, 0)]):
-        steps = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(50) - 0.4 * steps.T, np.eye(50)[seed] + np.eye(50)[7] / 2)
-        assert [found.get(str(host), (0, 0))[column] for host in range(50)] == pytest.approx(exact, abs=1e-3)
-
-
-def test_linking_to_spam_blocks_a_host_unless_trust_outweighs_it(spark):
-    def link(host):
-        return f'<a href="http://{host}/">'
-
-    table = pages(
-        spark,
-        [
-            ("http://best-casino.org/", link("victim.org")),
-            ("http://shill.org/", "x" * 500_000 + link("best-casino.org")),
-            ("http://pills4u.org/", ""),
-            ("http://victim.org/", None),
-            ("http://news.com/", link("review.org")),
-            ("http://review.org/", link("pills4u.org")),
-            ("http://poker.com/", None),
-            ("http://alphabets.org/", None),
-            (None, None),
-        ],
-    )
-    odd = table.union(table.where("page_id = 1")).replace(8, None, "page_id")
-    verdicts = rows_of(judge_urls(odd, URL_RULES).select("page_id", "verdict"))
-    blocked = {(0, "block"): 1, (1, "block"): 2, (2, "block"): 1}
-    assert dict(verdicts) == blocked | {(page_id, "allow"): 1 for page_id in (3, 4, 5, 6, 7, None)}
+    ends = {(draw.randrange(50), draw.randrange(50)) for _ in range(90)} | {(host, 0) for host in range(1, 50)}
+    links = [(str(one), str(other), draw.choice([1.0, 0.25])) for one, other in ends]
+    seeds = [("3", 1.0, None), ("0", float("nan"), 1.0), ("0", -1.0, 1.0), ("7", 0.5, 0.5), (None, 1.0, 1.0)]
+    table = spark.createDataFrame([*links, (None, "1", 1.0), ("1", "2", None)], ["host", "target", "weight"])
+    scores = propagate(table, spark.createDataFrame(seeds, ["host", "trust", "distrust"]), Propagation(damping=0.4))
+    found = by_user(scores)
+    for host, exact in solved(links, {"3": (1, 0), "0": (0, 1), "7": (0.5, 0.5)}, 0.4).items():
+        assert found.get(host, (0, 0)) == pytest.approx(exact, abs=1e-3)
+
+
+def test_farms_of_any_size_are_blocked_unless_trust_outweighs_their_links(spark):
+    blocked = {"casino.org": anchor("victim.org"), "pills.org": "", "www.pills.org": None}
+    blocked |= {"shill.org": "x" * 500_000 + anchor("casino.org"), "shill.blogs.org": anchor("cdn.casino.org")}
+    blocked |= {f"farm{n}.org": anchor("pills.org") + anchor(f"farm{(n + 1) % 50}.org") for n in range(50)}
+    allowed = {"victim.org": None, "news.org": anchor("review.org"), "review.org": anchor("pills.org")}
+    allowed |= {"portal.org": "".join(map(anchor, ["pills.org", "a.org", "b.org"])), "best-poker.org": None}
+    allowed |= {f"diary{n}.blogs.org": None for n in range(5)} | {"listed.org": None, "school.org": anchor("listed.org")}
+    table = pages(spark, [(f"http://{host}/", html) for host, html in (blocked | allowed).items()] + [(None, None)])
+    seeds = [("casino.org", 0, 1), ("pills.org", 0, 1), ("news.org", 1, 0), ("listed.org", 0, 1), ("school.org", 20, 0)]
+
+    odd = table.union(table.where("page_id = 0")).replace(1, None, "page_id")
+    judged = judge_urls(odd, URL_RULES, frame(spark, "host string, trust bigint, distrust bigint", seeds))
+    expected = [(host, "block") for host in [*blocked, "casino.org"]] + [(host, "allow") for host in [*allowed, ""]]
+    assert rows_of(judged.select("host", "verdict")) == Counter(expected)
+
+
+def test_verdicts_on_a_web_of_anchors_and_domains_equal_a_dense_solve(spark):
+    draw = random.Random(1)
+    domains = ["example.com", "shop.com", "example.net", "other.net", "x.org", "y.org"]
+    hosts = [f"{draw.choice(['', 'www.'])}h{n}.{draw.choice(domains)}" for n in range(60)]
+    urls = (f"http://{draw.choice(hosts)}/{draw.choice(['en', 'es', 'fr'])}/" for _ in range(150))
+    rows = [(url, "".join(map(anchor, draw.sample(hosts, draw.randrange(2))))) for url in urls]
+    judged = judge_urls(pages(spark, rows), URL_RULES)
+    assert_equals_a_dense_solve(judged, [(number, *row) for number, row in enumerate(rows)])
+    assert {row.verdict for row in judged.where("host LIKE '%.org'").collect()} == {"allow", "block"}
 
 
 def test_no_pages_and_no_rules_give_no_verdicts(spark):
     assert judge_urls(pages(spark, []), []).collect() == []
 
 
-def test_every_sample_page_gets_a_verdict(spark, corpus_dir):
-    rows = queries.url_verdicts(spark, corpus_dir).collect()
-    assert sorted(row.page_id for row in rows) == sorted(page_id for page_id, *_ in table_rows(corpus_dir, "pages"))
+def test_propagation_decides_verdicts_of_the_sample_pages(spark, sample_root):
+    judged = queries.url_verdicts(spark, str(sample_root / "sf0.1"))
+    assert_equals_a_dense_solve(judged, table_rows(sample_root / "sf0.1", "pages"))
+    rows = judged.collect()
     assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}
+    for host in {row.host for row in rows if row.rule is None and row.verdict == "block"}:
+        assert np.mean([row.rule is not None for row in rows if row.host == host]) < 0.5
