@@ -1,22 +1,35 @@
-"""A slice of texts as one array of characters, from which the classifiers take their features."""
+"""Texts as arrays of characters of bounded size, from which the classifiers take their features."""
 
+import codecs
 import unicodedata
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kithgraph.llm.batches import offsets_of
+from kithgraph.llm.batches import SLICE_BYTES, offsets_of
+
+# A window of a long text also shows this many characters after its own, and one before.
+LOOKAHEAD = 64
+WINDOW_BYTES = SLICE_BYTES
 
 
 class Characters:
-    """The lower-cased code points of some texts, with a line break before and after each text."""
+    """The lower-cased code points of some texts, with a line break before and after each text.
+
+    Features are taken only at the `own` positions. In a window of a long text the others are context,
+    and `skipped` characters of that text come before them all.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, own: slice = slice(1, None), skipped: int = 0):
         # Arrow lower-cases one character at a time, so positions still hold in the original texts.
         lowered = pc.utf8_lower(texts).to_pylist()
         self.codes = np.frombuffer("\n".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
         self.text_starts = 1 + offsets_of([len(text) + 1 for text in lowered])
+        self.own, self.skipped = np.zeros(len(self.codes), bool), skipped
+        self.own[own] = True
         self._present = np.flatnonzero(np.bincount(self.codes))
 
     def _where(self, test) -> np.ndarray:
@@ -33,3 +46,42 @@ class Characters:
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.text_starts, positions, "right") - 1
+
+
+def utf8_of(texts: pa.Array, row: int) -> np.ndarray:
+    """The bytes of one text, not copied."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if texts.type == pa.large_string() else np.int32, texts.offset + row + 2)
+    return np.frombuffer(data, np.uint8)[bounds[-2] : bounds[-1]]
+
+
+def pieces_of(data: np.ndarray) -> Iterator[str]:
+    """A text's characters, a window's worth at a time."""
+    chunks = (data[first : first + WINDOW_BYTES].tobytes() for first in range(0, len(data), WINDOW_BYTES))
+    return codecs.iterdecode(chunks, "utf-8")
+
+
+def is_one_long_text(texts: pa.Array) -> bool:
+    return len(texts) == 1 and texts.nbytes > WINDOW_BYTES
+
+
+def windows(texts: pa.Array) -> Iterator[Characters]:
+    """The characters of a slice of texts, all at once, or window by window if the slice is one long text."""
+    if not is_one_long_text(texts):
+        yield Characters(texts)
+        return
+    before, seen = "", 0
+    for piece, following in pairwise(chain(pieces_of(utf8_of(texts, 0)), [""])):
+        own = slice(1 + len(before), 1 + len(before) + len(piece) if following else None)
+        yield Characters(pa.array([before + piece + following[:LOOKAHEAD]]), own, seen - len(before))
+        before, seen = piece[-1], seen + len(piece)
+
+
+def excerpts(data: np.ndarray, spans: np.ndarray) -> list[np.ndarray]:
+    """The UTF-8 of each (start, end) of a text, given in code points, found without decoding the whole."""
+    offsets, seen = np.full(spans.shape, len(data)), 0
+    for first in range(0, len(data), WINDOW_BYTES):
+        leading = first + np.flatnonzero(data[first : first + WINDOW_BYTES] >> 6 != 0b10)
+        here = (spans >= seen) & (spans < seen + len(leading))
+        offsets[here], seen = leading[spans[here] - seen], seen + len(leading)
+    return [data[start:end] for start, end in offsets]

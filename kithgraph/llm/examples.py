@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +10,31 @@ from pyspark.sql import functions as F
 from kithgraph.functions.hashing import uniform
 from kithgraph.llm import hyperminhash
 from kithgraph.llm.batches import as_lists, column_function
+from kithgraph.llm.characters import is_one_long_text, pieces_of, utf8_of
 from kithgraph.llm.frames import whole_text
 from kithgraph.plans.scratch import materialize
 
 MAX_CLASSES = 1024
 _EXAMPLES_PER_TASK = 1000
+# Twice a class's quota and this many more are expected to reach the final choice, so it never runs short.
+_SPARE_DRAWS = 64
 # Texts of similarity 0.8 nearly always agree in one of these bands, and those of 0.2 hardly ever.
 _SHINGLE_WIDTH, _BANDS, _BAND_LENGTH = 5, 12, 4
 
 
+def _quotas(sizes: dict, max_examples: int) -> dict:
+    """Equal shares of the examples for all classes, where what a small one leaves goes to the larger ones."""
+    quotas = {}
+    for label in sorted(sizes, key=sizes.get):
+        quotas[label] = min(sizes[label], (max_examples - sum(quotas.values())) / (len(sizes) - len(quotas)))
+    return quotas
+
+
 def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A stored (doc_id, text, label, weight) of at most `max_examples` whole documents.
+    """A stored (doc_id, text, label, weight) of `max_examples` whole documents, or of all labelled ones if fewer.
 
-    `labels` is (doc_id, label). Each class gets an equal quota, so a rare one is taken in full, and
-    the weights restore the classes' true shares. Null ids and null labels teach nothing. Where an id
+    `labels` is (doc_id, label). The classes share the examples evenly, so a rare one is taken in full,
+    and the weights restore their true shares. Null ids and null labels teach nothing. Where an id
     repeats, its greatest label and its greatest text count. The draw depends on the ids alone.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -31,13 +43,13 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"labels may take at most {MAX_CLASSES} values")
 
-    taken = {label: min(size, max_examples / len(sizes)) for label, size in sizes.items()}
+    taken = _quotas(sizes, max_examples)
     overall = sum(taken.values()) / max(sum(sizes.values()), 1)
     rates = F.create_map(*(F.lit(x) for label in sizes for x in (label, taken[label] / sizes[label])))
     drawn = (
         known.withColumns({"rate": rates[F.col("label")] if sizes else F.lit(1.0), "draw": F.expr(uniform("doc_id"))})
-        .where("draw < rate")
-        .orderBy(F.expr("draw / rate"))
+        .where(f"draw < {2 + _SPARE_DRAWS / max(taken.values(), default=1)}D * rate")
+        .orderBy(F.expr("if(rate < 1, draw / rate, 0D)"), "doc_id")
         .limit(max_examples)
     )
     examples = (
@@ -50,19 +62,32 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
     return materialize(examples.coalesce(max(1, math.ceil(sum(taken.values()) / _EXAMPLES_PER_TASK))))
 
 
+def _least_shingles(text: np.ndarray) -> np.ndarray:
+    """The least shingle in each bucket of a long text, sought piece by piece. The few across a cut do not matter."""
+    least = np.empty(0, np.uint64)
+    for piece in pieces_of(text):
+        hashes = np.sort(np.append(least, hyperminhash.shingle_sets(pa.array([piece]), _SHINGLE_WIDTH)[0]))
+        least = hashes[np.unique(hashes >> 64 - hyperminhash.BUCKET_BITS, return_index=True)[1]]
+    return least
+
+
 def _band_keys(texts: pa.Array) -> pa.ListArray:
-    registers = hyperminhash.sketch(hyperminhash.shingle_sets(texts, _SHINGLE_WIDTH))
+    if is_one_long_text(texts):
+        registers = hyperminhash.sketch([_least_shingles(utf8_of(texts, 0))])
+    else:
+        registers = hyperminhash.sketch(hyperminhash.shingle_sets(texts, _SHINGLE_WIDTH))
     return as_lists([_BANDS] * len(texts), hyperminhash.band_keys(registers, _BANDS, _BAND_LENGTH).ravel())
 
 
-def without_copies(examples: DataFrame) -> DataFrame:
-    """The drawn examples that resemble none of the same label and a lower id.
+def discount_copies(examples: DataFrame) -> DataFrame:
+    """Add each example's `share`: one over the number of those with its label that resemble it, itself included.
 
     Otherwise every word of a much-copied text would pass for strong evidence of its label.
     """
     band_keys = column_function(examples.sparkSession, _band_keys, "array<bigint>")
     bands = examples.withColumn("keys", band_keys("text")).selectExpr("doc_id", "label", "explode(keys) AS key")
-    firsts = bands.groupBy("label", "key").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _BANDS).select("doc_id")
-    # There are no more of these ids than examples.
-    return examples.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")
+    bands = materialize(bands)
+    # Neither broadcast has more than a few rows per example.
+    crowds = bands.join(F.broadcast(bands.groupBy("label", "key").count().where("count > 1")), ["label", "key"])
+    shares = materialize(crowds.groupBy("doc_id").agg(F.expr("1 / max(count) AS share")))
+    return examples.join(F.broadcast(shares), "doc_id", "left").fillna(1.0, ["share"])

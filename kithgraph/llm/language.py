@@ -6,6 +6,7 @@ error-correcting output codes", 2010): a bit counts for a language as far as it
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import as_lists, column_function, slices
-from kithgraph.llm.characters import Characters
+from kithgraph.llm.batches import as_lists, column_function, in_slices
+from kithgraph.llm.characters import Characters, windows
 from kithgraph.llm.examples import draw_examples
 from kithgraph.llm.frames import add_fields, whole_text
 
@@ -39,26 +40,35 @@ def codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
+def _count_grams(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, each a text's number and the bucket of an n-gram within a word, and their counts."""
+    owners = np.repeat(np.arange(len(characters.text_starts) - 1, dtype=np.uint32), np.diff(characters.text_starts))
+    in_word, own = characters.of_category("LM"), characters.own[1:]
+    codes = np.append(np.where(in_word, characters.codes, 1), np.ones(LONGEST_GRAM, np.uint32))
+
+    # A gram may start or end on the blank beside a word, and belongs to its second character's text and window.
+    size, owners = len(owners), owners << BUCKET_BITS
+    keys = [(owners | codes[1 : size + 1] * _MULTIPLIER >> 32 - BUCKET_BITS)[own & in_word[1:]]]
+    hashes, whole = codes[:size] * _MULTIPLIER, own & (in_word[:-1] | in_word[1:])
+    for last in range(1, LONGEST_GRAM):
+        hashes = (hashes ^ hashes >> 15 ^ codes[last : last + size]) * _MULTIPLIER
+        keys.append((owners | hashes >> 32 - BUCKET_BITS)[whole])
+        whole &= codes[last : last + size] > 1
+    return np.unique(np.concatenate(keys), return_counts=True)
+
+
 class _Grams:
-    """Each text's n-grams within words, as a sparse unit vector of the roots of their hashed counts."""
+    """Each text's n-grams, as a sparse unit vector of the roots of their hashed counts, added up over its windows."""
 
     def __init__(self, texts: pa.Array):
-        characters = Characters(texts)
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(characters.text_starts))
-        self.has_letter = np.logical_or.reduceat(characters.of_category("L"), characters.text_starts[:-1])
-        in_word = characters.of_category("LM")
-        codes = np.append(np.where(in_word, characters.codes, 1), np.ones(LONGEST_GRAM, np.uint32))
-
-        # A gram may start or end on the blank beside a word, and belongs to its second character's text.
-        size, owners = len(owners), owners << BUCKET_BITS
-        keys = [(owners | codes[1 : size + 1] * _MULTIPLIER >> 32 - BUCKET_BITS)[in_word[1:]]]
-        hashes, whole = codes[:size] * _MULTIPLIER, in_word[:-1] | in_word[1:]
-        for last in range(1, LONGEST_GRAM):
-            hashes = (hashes ^ hashes >> 15 ^ codes[last : last + size]) * _MULTIPLIER
-            keys.append((owners | hashes >> 32 - BUCKET_BITS)[whole])
-            whole &= codes[last : last + size] > 1
-
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        self.has_letter, keys, counts = np.zeros(len(texts), bool), None, None
+        for characters in windows(texts):
+            self.has_letter |= np.logical_or.reduceat(characters.of_category("L"), characters.text_starts[:-1])
+            more_keys, more_counts = _count_grams(characters)
+            if keys is not None:
+                more_keys, slots = np.unique(np.append(keys, more_keys), return_inverse=True)
+                more_counts = np.bincount(slots, np.append(counts, more_counts))
+            keys, counts = more_keys, more_counts
         self.texts, self.buckets = (keys >> BUCKET_BITS).astype(np.intp), (keys % 2**BUCKET_BITS).astype(np.intp)
         self.values = np.sqrt(counts / np.bincount(self.texts, counts)[self.texts]).astype(np.float32)
 
@@ -98,11 +108,13 @@ class LanguageModel:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _learn_bits(examples: pa.Table, code: np.ndarray) -> pa.Table:
-    """One learner's logistic weights for all bits, by AdaGrad, as rows (bucket, weights)."""
-    examples = examples.sort_by("doc_id")
-    vectors = [vector for part in slices(examples["text"].combine_chunks()) for vector in _Grams(part).by_text()]
-    targets = code[examples["label"].to_numpy()].astype(np.float32)
+def _learn_bits(examples: Iterator[pa.RecordBatch], code: np.ndarray) -> pa.Table:
+    """One learner's logistic weights for all bits, by AdaGrad, as rows (bucket, weights). No text is kept."""
+    by_id = {}
+    for part in in_slices(examples):
+        by_id |= zip(part["doc_id"].to_pylist(), zip(_Grams(part["text"]).by_text(), part["label"].to_pylist()))
+    vectors, labels = zip(*map(by_id.get, sorted(by_id)))
+    targets = code[list(labels)].astype(np.float32)
     weights = np.zeros((2**BUCKET_BITS, code.shape[1]), np.float32)
     squares, random = np.full_like(weights, 1e-4), np.random.default_rng(0)
     for _ in range(_EPOCHS):
@@ -118,10 +130,12 @@ def _learn_bits(examples: pa.Table, code: np.ndarray) -> pa.Table:
 
 def _mixed_weights(examples: DataFrame, code: np.ndarray, learners: int) -> np.ndarray:
     """The mean weights of several learners, each of which sees its own share of the examples."""
+
+    def learn(share: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _learn_bits(share, code).to_batches()
+
     shares = examples.withColumn("learner", F.pmod(F.hash("doc_id"), F.lit(learners))).repartition(64, "learner")
-    learned = shares.groupBy("learner").applyInArrow(
-        lambda share: _learn_bits(share, code), "bucket bigint, weights array<float>"
-    )
+    learned = shares.groupBy("learner").applyInArrow(learn, "bucket bigint, weights array<float>")
     means = ", ".join(f"float(sum(weights[{bit}]) / {learners})" for bit in range(code.shape[1]))
     mixed = learned.groupBy("bucket").agg(F.expr(f"array({means}) AS weights")).toArrow()
     weights = np.zeros((2**BUCKET_BITS, code.shape[1]), np.float32)
@@ -166,7 +180,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
     It is so unless that chance leads the next language's by `min_lead`; a tie goes to the first name
     in order. A null text, one without letters, and any text if no language was learned, is `und`
-    with score 0. Every row stays, repeated or not, and nothing is shuffled.
+    with score 0. A long text is counted in windows, with the same result and in bounded memory. Every
+    row stays, repeated or not, no rows give no rows, and nothing is shuffled.
     """
     returns = "language string, language_score double, ambiguous boolean"
     identify = column_function(docs.sparkSession, lambda texts: model.identify(texts, min_lead), returns)

@@ -73,7 +73,7 @@ def train_quality(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add the `statistics` of the whole text and `quality`, its chance of being good, without a shuffle.
 
-    A null text is scored as the empty one. Every row stays, repeated or not.
+    A null text is scored as the empty one. Every row stays, repeated or not, and no rows give no rows.
     """
     measured = docs.withColumn("statistics", once(text_statistics(whole_text())))
     return measured.withColumn("quality", model.score("statistics"))

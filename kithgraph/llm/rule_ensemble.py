@@ -16,6 +16,7 @@ _TREE_DEPTH = 3
 _ROWS_PER_TREE = 4000
 _SMALLEST_LEAF = 2
 _LEARNING_RATE = 0.1
+MAX_SWEEPS = 5000
 
 
 class Condition(NamedTuple):
@@ -100,7 +101,7 @@ def lasso_logistic(
     """
     met, penalties = np.vstack([np.ones(len(labels), bool), met]), np.append(0, penalties)
     coefficients, logits = np.zeros(len(met)), np.zeros(len(labels))
-    while True:
+    for _ in range(MAX_SWEEPS):
         slopes = np.einsum("ij,j->i", met, weights * (1 / (1 + np.exp(-logits)) - labels))
         excess = np.where(coefficients, abs(slopes + penalties * np.sign(coefficients)), abs(slopes) - penalties)
         if excess.max() <= tolerance * penalties.max():
@@ -113,6 +114,7 @@ def lasso_logistic(
             step = np.clip(np.sign(free) * max(abs(free) - penalties[rule] / curvature, 0) - coefficients[rule], -1, 1)
             coefficients[rule] += step
             logits[rows] += step
+    raise ArithmeticError(f"the lasso did not converge in {MAX_SWEEPS} sweeps; raise the penalty")
 
 
 def fit_rule_ensemble(

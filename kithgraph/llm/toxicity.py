@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import as_lists, column_function, in_slices
-from kithgraph.llm.characters import Characters
-from kithgraph.llm.examples import draw_examples, without_copies
+from kithgraph.llm.batches import as_lists, column_function, in_slices, offsets_of
+from kithgraph.llm.characters import LOOKAHEAD, Characters, excerpts, utf8_of, windows
+from kithgraph.llm.examples import discount_copies, draw_examples
 from kithgraph.llm.frames import add_fields, whole_text
+from kithgraph.llm.noisy_or import fit_noisy_or, hazard
 
 # A cue is a whole word or its beginning of one of these lengths, which also catches inflected forms.
 STEM_LENGTHS = range(3, 9)
@@ -27,31 +28,33 @@ _BREAKS = "\n\r。！？"
 _UNSPACED = (0x3040, 0x9FFF)
 
 _BASE = 0x9E3779B97F4A7C15
-# The weight of cues at which a sentence is about as likely toxic as not.
-_EVEN_ODDS = 6.0
-_FIT_STEPS = 500
 # Everyday words pass any test of significance in a large sample, so a cue must also raise the odds this much.
 _LEAST_ODDS_RATIO = 3
+# A cue must be in two toxic texts. The shares of one text's copies add up to about 1.
+_LEAST_TOXIC_USES = 1.5
 # Cues are totalled over this much text before they are shuffled.
 _COUNTED_BYTES = 2 << 20
 
-_HITS = "array<struct<sentence bigint, cue int>>"
 _VERDICT = "toxicity double, offending array<struct<start bigint, end bigint, score double, sentence string>>"
 
 
 class _Words:
-    """The words of a slice of texts, and the sentence and text that each is in."""
+    """The words that start in a window, and the text and the window's sentence that each is in.
 
-    def __init__(self, texts: pa.Array):
-        self.characters = characters = Characters(texts)
+    Words that agree in their first `LOOKAHEAD` letters count as the same.
+    """
+
+    def __init__(self, characters: Characters):
         codes, in_word = characters.codes, characters.of_category("LMN")
         joins = in_word & ((codes < _UNSPACED[0]) | (codes > _UNSPACED[1]))
         gap = ~(joins[:-1] & joins[1:])
-        self.starts, self.ends = 1 + np.flatnonzero(gap & in_word[1:]), 1 + np.flatnonzero(gap & in_word[:-1])
+        starts, ends = 1 + np.flatnonzero(gap & in_word[1:]), 1 + np.flatnonzero(gap & in_word[:-1])
+        own = characters.own[starts]
+        self.starts, self.ends = starts[own], np.minimum(ends, starts + LOOKAHEAD)[own]
 
         closes = characters.among(_BREAKS)
         closes[:-1] |= characters.among(_STOPS)[:-1] & characters.of_category("ZC")[1:]
-        self.sentence_ends = np.flatnonzero(closes)
+        self.sentence_ends = np.flatnonzero(closes & characters.own)
         self.sentence = np.searchsorted(self.sentence_ends, self.starts)
         self._sums = np.cumsum(codes * np.cumprod(np.full(len(codes), _BASE, np.uint64)))
         self._unshift = np.cumprod(np.full(len(codes), pow(_BASE, -1, 2**64), np.uint64))
@@ -67,20 +70,27 @@ class _Words:
             yield words, self._hash(self.starts[words], self.starts[words] + length)
 
     def hits(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each use of a wanted cue, in order of sentences: the sentence and the cue's index."""
+        """For each use of a wanted cue, in order of words: the word's number and the cue's."""
         words, hashes = map(np.concatenate, zip(*self.cues()))
         found = pc.index_in(hashes, pa.array(wanted, pa.int64())).fill_null(-1).to_numpy()
         used = np.flatnonzero(found >= 0)
         used = used[np.argsort(words[used], kind="stable")]
-        return self.sentence[words[used]], found[used]
+        return words[used], found[used]
 
-    def text_of(self, sentences: np.ndarray) -> np.ndarray:
-        return self.characters.text_at(self.sentence_ends)[sentences]
 
-
-def _hazard(weight: np.ndarray) -> np.ndarray:
-    """Minus the log of a sentence's chance of being clean. It is 0 without cues, so length alone never hurts."""
-    return np.logaddexp(0, weight - _EVEN_ODDS) - np.logaddexp(0, -_EVEN_ODDS)
+def _quote(texts: pa.Array, owners: np.ndarray, spans: np.ndarray, scores: np.ndarray) -> pa.ListArray:
+    """Each text's spans as (start, end, score, sentence), without the white space around them."""
+    counts = np.bincount(owners, minlength=len(texts))
+    firsts, parts = offsets_of(counts), []
+    for owner in np.flatnonzero(counts):
+        parts += excerpts(utf8_of(texts, owner), spans[firsts[owner] : firsts[owner + 1]])
+    bounds = np.int32(offsets_of([len(part) for part in parts]))
+    sentences = pa.StringArray.from_buffers(len(parts), pa.py_buffer(bounds), pa.py_buffer(b"".join(parts)))
+    sentences = pc.utf8_rtrim_whitespace(sentences)
+    ends = spans[:, 0] + pc.utf8_length(sentences).to_numpy()
+    sentences = pc.utf8_ltrim_whitespace(sentences)
+    fields = {"start": ends - pc.utf8_length(sentences).to_numpy(), "end": ends, "score": scores, "sentence": sentences}
+    return as_lists(counts, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
 @dataclass(frozen=True)
@@ -91,104 +101,96 @@ class ToxicityModel:
     weights: np.ndarray
     leak: float
 
+    def _weigh_sentences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, span and weight of every sentence with cues. One that a window leaves open is carried over."""
+        open_start, open_weight = 1, 0.0
+        for characters in windows(texts):
+            words = _Words(characters)
+            hit_words, hit_cues = words.hits(self.cues)
+            sentences, amounts = np.append(0, words.sentence[hit_words]), np.append(open_weight, self.weights[hit_cues])
+            weights = np.bincount(sentences, amounts, len(words.sentence_ends) + 1)
+            starts = np.append(open_start, characters.skipped + words.sentence_ends + 1)
+            open_start, open_weight = starts[-1], weights[-1]
+
+            weighty = np.flatnonzero(weights[:-1])
+            owners = characters.text_at(words.sentence_ends[weighty])
+            yield owners, starts[weighty[:, None] + [0, 1]] - characters.text_starts[owners, None], weights[weighty]
+
     def judge(self, texts: pa.Array, threshold: float) -> pa.StructArray:
-        words = _Words(texts)
-        hit_sentences, hit_cues = words.hits(self.cues)
-        sentences, hit_slots = np.unique(hit_sentences, return_inverse=True)
-        hazards, owners = _hazard(np.bincount(hit_slots, self.weights[hit_cues])), words.text_of(sentences)
+        owners, spans, weights = map(np.concatenate, zip(*self._weigh_sentences(texts)))
+        hazards = hazard(weights)
         toxicity, scores = -np.expm1(-self.leak - np.bincount(owners, hazards, len(texts))), -np.expm1(-hazards)
 
         worst = np.zeros(len(texts))
         np.maximum.at(worst, owners, scores)
         blamed = (toxicity[owners] >= threshold) & (scores >= np.minimum(threshold, worst[owners]))
-        spans = [[] for _ in range(len(texts))]
-        originals = {owner: texts[owner].as_py() for owner in np.unique(owners[blamed])}
-        for sentence, owner, score in zip(sentences[blamed], owners[blamed], scores[blamed]):
-            start, end = words.sentence_ends[[sentence - 1, sentence]] + 1 - words.characters.text_starts[owner]
-            padded = originals[owner][start:end]
-            start += len(padded) - len(padded.lstrip())
-            spans[owner].append((start, start + len(padded.strip()), score, padded.strip()))
-        span = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "sentence": pa.string()})
-        return pa.StructArray.from_arrays([toxicity, pa.array(spans, pa.list_(span))], ["toxicity", "offending"])
+        offending = _quote(texts, owners[blamed], spans[blamed], scores[blamed])
+        return pa.StructArray.from_arrays([toxicity, offending], ["toxicity", "offending"])
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each cue occurs, in all and in toxic examples. A text's repeats of a word count once."""
+    """How often each cue occurs, in all and in toxic examples, by their shares. A text's repeats of a word count once."""
     for part in in_slices(batches, _COUNTED_BYTES):
-        words = _Words(part["text"])
-        kinds, owners = list(words.cues()), words.text_of(words.sentence)
-        counted = np.zeros(len(owners), bool)
-        counted[np.unique(kinds[0][1] + owners, return_index=True)[1]] = True
-        numbers, hashes = map(np.concatenate, zip(*kinds))
-        uses = pa.table({"cue": hashes, "toxic": part["label"].take(owners[numbers])}).filter(counted[numbers])
-        totals = uses.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ([], "count_all")])
-        yield from totals.rename_columns(["cue", "toxic", "uses"]).to_batches()
-
-
-def _telling_cues(examples: DataFrame, max_cues: int) -> pa.Table:
-    """(cue, evidence) for the cues that most exceed their due in toxic examples, by log-likelihood ratio."""
-    due = examples.selectExpr("(coalesce(sum(label * length(text)), 0) + 1) / (coalesce(sum(length(text)), 0) + 2)")
-    due = due.first()[0]
-    counts = examples.select("text", "label").mapInArrow(_count_cues, "cue bigint, toxic bigint, uses bigint")
-    totals = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
-    share = F.col("toxic") / F.col("uses")
-    clean_term = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - due))).otherwise(0)
-    evidence = (F.col("uses") * (share * F.log(share / due) + clean_term)).alias("evidence")
-    stands_out = share * (1 - due) > _LEAST_ODDS_RATIO * due * (1 - share)
-    telling = totals.where((F.col("toxic") > 1) & stands_out).select("cue", evidence)
-    return telling.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+        shares, seen = part["share"].to_numpy(), np.empty(0, np.int64)
+        for characters in windows(part["text"]):
+            words = _Words(characters)
+            kinds, owners = list(words.cues()), characters.text_at(words.starts)
+            distinct, firsts = np.unique(kinds[0][1] + owners, return_index=True)
+            places = np.searchsorted(seen, distinct)
+            is_new = places == np.searchsorted(seen, distinct, "right")
+            seen, counted = np.insert(seen, places[is_new], distinct[is_new]), np.zeros(len(owners), bool)
+            counted[firsts[is_new]] = True
+
+            numbers, hashes = map(np.concatenate, zip(*kinds))
+            hashes, users = hashes[counted[numbers]], owners[numbers[counted[numbers]]]
+            uses = pa.table({"cue": hashes, "toxic": (shares * part["label"].to_numpy())[users], "uses": shares[users]})
+            totals = uses.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ("uses", "sum")])
+            yield from totals.rename_columns(uses.column_names).to_batches()
+
+
+def _telling_cues(examples: DataFrame) -> pa.Table:
+    """(cue, evidence) for every cue that exceeds its due in toxic examples, with its log-likelihood ratio."""
+    toxic_text, all_text = (f"coalesce(sum({factor} * length(text)), 0)" for factor in ("share * label", "share"))
+    due = examples.selectExpr(f"double(float(({toxic_text} + 1) / ({all_text} + 2)))").first()[0]
+    counts = examples.select("text", "label", "share").mapInArrow(_count_cues, "cue bigint, toxic double, uses double")
+    totals = counts.groupBy("cue").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "uses")))
+    rate = F.col("toxic") / F.col("uses")
+    clean_term = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - due))).otherwise(0)
+    evidence = (F.col("uses") * (rate * F.log(rate / due) + clean_term)).alias("evidence")
+    stands_out = rate * (1 - due) > _LEAST_ODDS_RATIO * due * (1 - rate)
+    telling = totals.where((F.col("toxic") > _LEAST_TOXIC_USES) & stands_out)
+    return telling.select("cue", evidence).toArrow().sort_by("cue")
 
 
 def _bags(texts: pa.Array, cues: np.ndarray) -> pa.ListArray:
-    words = _Words(texts)
-    sentences, found = words.hits(cues)
-    hits = pa.StructArray.from_arrays([sentences, found], ["sentence", "cue"])
-    return as_lists(np.bincount(words.text_of(sentences), minlength=len(texts)), hits)
-
-
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and the leak, by projected Adam on the likelihood of the documents' labels.
-
-    The less evidence a cue has, the more its weight costs. So a chance word of a few toxic documents
-    gets none where a better cue explains them.
-    """
-    hits = bags["hits"].combine_chunks()
-    hit_bags, hit_cues = pc.list_parent_indices(hits).to_numpy(), hits.flatten().field("cue").to_numpy()
-    keys, hit_slots = np.unique(hit_bags << 32 | hits.flatten().field("sentence").to_numpy(), return_inverse=True)
-    owners, toxic, importance = keys >> 32, bags["label"].to_numpy() > 0, bags["weight"].to_numpy()
-    costs = penalty / np.maximum(evidence, 1e-3) ** 2
-
-    # The last parameter is the log of the leak, which two imagined clean bags and a faint toxic one hold in.
-    values = np.append(np.ones(len(evidence)), -4.0)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _FIT_STEPS + 1):
-        totals, leak = np.bincount(hit_slots, values[hit_cues]), np.exp(values[-1])
-        hazards = leak + np.bincount(owners, _hazard(totals), len(bags))
-        by_bag = importance * np.where(toxic, -1 / np.expm1(np.minimum(hazards, 50)), 1)
-        by_sentence = by_bag[owners] / (1 + np.exp(_EVEN_ODDS - totals))
-        by_cue = np.bincount(hit_cues, by_sentence[hit_slots], len(evidence)) + costs
-        slope = np.append(by_cue, leak * (by_bag.sum() + 2) - 0.1)
-        mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
-        values -= 0.3 * (1 - step / _FIT_STEPS) * mean / (np.sqrt(square) + 1e-12)
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(np.exp(values[-1]))
+    counts, bags, closed, last = np.zeros(len(texts), int), [], 0, -1
+    for characters in windows(texts):
+        words = _Words(characters)
+        hit_words, hit_cues = words.hits(cues)
+        sentences = np.append(last, closed + words.sentence[hit_words])
+        bags.append(np.where(np.diff(sentences) > 0, ~hit_cues, hit_cues))
+        counts += np.bincount(characters.text_at(words.starts[hit_words]), minlength=len(texts))
+        closed, last = closed + len(words.sentence_ends), sentences[-1]
+    return as_lists(counts, np.concatenate(bags))
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_cues: int = 2048, penalty: float = 20.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, penalty: float = 20.0, steps: int = 500
 ) -> ToxicityModel:
     """Learn from `labels`, (doc_id, label) with 1 for toxic, on at most `max_examples` whole documents.
 
-    Copies and near-copies count once. Spark counts all words and stems of the examples and keeps the
-    `max_cues` most telling. Only the places where these occur are collected for the fit. Without
-    toxic examples nothing is toxic.
+    Copies and near-copies share one vote. Spark counts all words and stems of the examples, and every
+    one that stands out in the toxic ones takes part in the fit. The less evidence a cue has, the more
+    of the `penalty` its weight costs, so a chance word gets none where a better cue explains its
+    documents. Without toxic examples nothing is toxic.
     """
-    examples = without_copies(draw_examples(docs, labels.withColumn("label", F.col("label").cast("int")), max_examples))
-    telling = _telling_cues(examples, max_cues)
-    cues = telling["cue"].to_numpy()
-    hits = column_function(docs.sparkSession, lambda texts: _bags(texts, cues), _HITS)("text")
-    bags = examples.select("doc_id", "label", "weight", hits.alias("hits")).toArrow().sort_by("doc_id")
-    weights, leak = _fit_noisy_or(bags, telling["evidence"].to_numpy(), penalty)
+    labels = labels.withColumn("label", F.col("label").cast("int"))
+    examples = discount_copies(draw_examples(docs, labels, max_examples))
+    telling = _telling_cues(examples)
+    cues, costs = telling["cue"].to_numpy(), penalty / np.maximum(telling["evidence"].to_numpy(), 1e-3) ** 2
+    found = column_function(docs.sparkSession, lambda texts: _bags(texts, cues), "array<int>")("text")
+    bags = examples.select("doc_id", "label", F.expr("weight * share AS weight"), found.alias("cues"))
+    weights, leak = fit_noisy_or(bags, costs, steps)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -197,7 +199,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     These are (start, end, score, sentence), in code points from 0: of a text that reaches the
     threshold, the sentences that reach it too, or else its worst ones. A null text, or one without
-    cues, gets only the small leak. Every row stays, repeated or not, and nothing is shuffled.
+    cues, gets only the small leak. A long text is read in windows, with the same result. Every row
+    stays, repeated or not, no rows give no rows, and nothing is shuffled.
     """
     judge = column_function(docs.sparkSession, lambda texts: model.judge(texts, threshold), _VERDICT)
     return add_fields(docs, judge(whole_text()))

@@ -5,6 +5,8 @@ import re
 from fractions import Fraction
 from itertools import groupby, pairwise
 
+import xxhash
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -12,6 +14,14 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def signed(value: int) -> int:
+    return (value + 2**63) % 2**64 - 2**63
+
+
+def spark_hash(text: str) -> int:
+    return signed(xxhash.xxh64_intdigest(text.encode(), seed=42))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(WORD, text or "")
 
@@ -99,3 +109,35 @@ def repair_report(turns: list[tuple]) -> tuple:
         audit,
         sha256("\n".join(f"{role}:{text}" for role, text in repaired)),
     )
+
+
+def winnow(text: str, gram: int = 5, window: int = 8) -> list[tuple[int, int]]:
+    """The (position, hash) that each window of grams chooses. Hashes compete by their first 33 bits."""
+    spaced = re.sub(r"[\u0e00-\u0eff\u3040-\u9fff]", r" \g<0> ", text.lower())
+    tokens = [spark_hash(word) % 2**64 for word in words_of(spaced)]
+    tokens += [0] * (gram - len(tokens)) * bool(tokens)
+    hashes = []
+    for first in range(len(tokens) - gram + 1):
+        rolled = 0
+        for token in tokens[first : first + gram]:
+            rolled = (rolled << 1 | rolled >> 63) % 2**64 ^ token
+        hashes.append(rolled)
+    windows = (range(len(hashes))[first : first + window] for first in range(max(len(hashes) - window + 1, 1)))
+    chosen = {min(reversed(places), key=lambda at: signed(hashes[at]) >> 31) for places in windows if places}
+    return [(at, hashes[at]) for at in sorted(chosen)]
+
+
+def fingerprint_report(docs: list[tuple], edit) -> list[tuple]:
+    def likeness(one: list, other: list) -> float:
+        one, other = ({value for _, value in marks} for marks in (one, other))
+        return len(one & other) / len(one | other) if one | other else 1.0
+
+    filled = [(doc_id, text or "") for doc_id, text in docs]
+    filled.sort(key=lambda doc: (doc[0] is not None, doc[0], hashlib.md5(doc[1].encode()).digest()))
+    report = []
+    for (doc_id, text), (_, next_text) in zip(filled, filled[1:] + filled[:1]):
+        own, changed, following = map(winnow, (text, edit(text, next_text), next_text))
+        shown = (" ".join(f"{at}:{value:X}" for at, value in marks) for marks in (own, changed))
+        nearness = likeness(own, changed), likeness(own, following)
+        report.append((doc_id, len(text), sha256(edit(text, next_text)), *shown, *nearness))
+    return report

@@ -1,7 +1,9 @@
 """Small corpora for the tests. All of their texts are made up."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.helpers import frame
@@ -80,5 +82,30 @@ def conversations(spark, rows):
     return with_clashing_columns(frame(spark, "conv_id bigint, turn bigint, role string, text string", rows))
 
 
+def unruly_texts() -> list[str]:
+    """Texts whose words, sentences and wide characters lie across any place where they might be cut."""
+    draw = random.Random(2)
+    bits = ["grubbo", " ", " ", " ", ". ", "!", "\n", "É", "İ", "🙂", "漢字。", "e\u0301", "ab", "tale ", "3.5", "x" * 70]
+    mixed = ["".join(draw.choices(bits, k=3000)) for _ in range(6)]
+    return [*mixed, "grubbo " + "calm " * 900 + "grubbins", "x" * 2000 + "grubbo" * 500, "." * 3000 + "a", ""]
+
+
+# Buffers may outlive a measurement, so the pools that count them are kept.
+_COUNTING_POOLS = []
+
+
+def with_peak_megabytes(compute, text: str) -> tuple:
+    """What `compute` makes of an array of one text, and the most that Python, numpy and Arrow held for that."""
+    texts, usual = pa.array([text]), pa.default_memory_pool()
+    _COUNTING_POOLS.append(pool := pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(pool)
+    tracemalloc.start()
+    try:
+        return compute(texts), (tracemalloc.get_traced_memory()[1] + pool.max_memory()) / 1e6
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,14 +1,17 @@
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from kithgraph.llm import queries
+from kithgraph.llm import characters, queries
 from kithgraph.llm.corpus import is_held_out
-from kithgraph.llm.language import LanguageModel, codewords, identify_language, train_language_model
+from kithgraph.llm.language import BUCKET_BITS, LanguageModel, codewords, identify_language, train_language_model
 from tests.helpers import by_user, table_rows
-from tests.llm.samples import ODD_DOCUMENTS, documents, labels, prose
+from tests.llm.samples import ODD_DOCUMENTS, documents, labels, prose, unruly_texts, with_peak_megabytes
 
 ALPHABETS = ["aeilnorst", "aeikmpu", "äöbdgeh", "αβγδεο", "абвгео", "aocxyz", "eijqvw", "漢字文語かな"]
 
@@ -50,6 +53,39 @@ def test_odd_rows_are_undetermined_only_without_letters(model, odd_docs):
     assert len({round(row.language_score, 6) for row in rows[4:8]}) == 1
 
 
+def bucket(gram: str) -> int:
+    hashed = 0
+    for letter in gram:
+        hashed = (hashed ^ hashed >> 15 ^ ord(letter)) * 0x9E3779B1 % 2**32
+    return hashed >> 32 - BUCKET_BITS
+
+
+def test_predictions_equal_plain_counting_and_decoding(spark, model):
+    texts = [prose(i, 1 + i % 4, one + other) for i, (one, other) in enumerate(zip(ALPHABETS * 3, ALPHABETS[3:] * 5))]
+    for row in identify_language(documents(spark, list(enumerate(texts))), model).collect():
+        words = [f"\x01{word}\x01" for word in regex.findall(r"[\p{L}\p{M}]+", row.text.lower())]
+        grams = (word[at : at + size] for word in words for size in range(1, 5) for at in range(len(word) - size + 1))
+        counts = Counter(bucket(gram) for gram in grams if gram != "\x01")
+        margins = sum((count / counts.total()) ** 0.5 * model.weights[number] for number, count in counts.items())
+        losses = [trust @ np.log1p(np.exp(-bits * margins)) for bits, trust in zip(model.code, model.trust)]
+        chances = np.sort(np.exp(-2 * np.array(losses)) / np.exp(-2 * np.array(losses)).sum())
+        assert (row.language, row.ambiguous) == (model.languages[np.argmin(losses)], chances[-1] - chances[-2] < 0.5)
+        assert row.language_score == pytest.approx(chances[-1], rel=1e-4)
+
+
+@pytest.mark.parametrize("window_bytes", [301, 1000])
+def test_windows_change_no_prediction_or_score(model, monkeypatch, window_bytes):
+    whole = [model.identify(pa.array([text]), 0.5) for text in unruly_texts()]
+    monkeypatch.setattr(characters, "WINDOW_BYTES", window_bytes)
+    assert [model.identify(pa.array([text]), 0.5) for text in unruly_texts()] == whole
+
+
+def test_a_text_of_fifty_megabytes_is_named_by_all_of_it_in_under_three_hundred(model):
+    text = f"{prose(1, 8000)} " * 20 + f"{prose(1, 8000, ALPHABETS[3])} " * 560
+    (named,), megabytes = with_peak_megabytes(lambda texts: model.identify(texts, 0.5), text)
+    assert len(text.encode()) > 50e6 and megabytes < 300 and named["language"].as_py() == ALPHABETS[3]
+
+
 def test_with_one_language_or_none_there_is_nothing_to_tell_apart(spark, odd_docs, no_docs):
     blank = train_language_model(no_docs, labels(spark, [], "string"))
     assert {(row.language, row.language_score) for row in identify_language(odd_docs, blank).collect()} == {("und", 0)}

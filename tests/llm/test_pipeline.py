@@ -1,8 +1,9 @@
 import pytest
 
 import corpus_pipeline
-from kithgraph.llm.corpus import is_held_out
-from tests.helpers import frame, rows_of
+from kithgraph.llm import queries
+from kithgraph.llm.corpus import Corpus, is_held_out
+from tests.helpers import by_user, frame, rows_of
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 
 CLEAN = {i: prose(i, 20 + i) for i in range(100, 220)}
@@ -41,3 +42,22 @@ def test_an_empty_table_passes_through_every_stage(spark, data_dir, no_docs):
     *filtered, packed = (stage(spark, no_docs, data_dir) for _, stage in corpus_pipeline.STAGES)
     assert [(docs.columns, docs.collect()) for docs in filtered] == [(no_docs.columns, [])] * 3
     assert packed.collect() == []
+
+
+def test_a_folder_of_empty_tables_packs_nothing(spark, data_dir, tmp_path):
+    for name in ("documents", "labels"):
+        Corpus(spark, data_dir).table(name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query, label", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
+def test_held_out_labels_change_no_score(spark, data_dir, tmp_path, query, label):
+    corpus = Corpus(spark, data_dir)
+    known = corpus.table("labels")
+    flipped = known.withColumn(label, known[label].bitwiseXOR(is_held_out(label).cast("int")))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    corpus.documents().write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (
+        by_user(query(spark, folder).where("doc_id > 5").select("doc_id", "score")) for folder in (data_dir, str(tmp_path))
+    )
+    assert after == pytest.approx(before)

@@ -1,11 +1,16 @@
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import regex
 
-from kithgraph.llm import queries
+from kithgraph.llm import queries, rule_ensemble
+from kithgraph.llm.corpus import Corpus
 from kithgraph.llm.examples import draw_examples
 from kithgraph.llm.quality import keep_good, score_quality, train_quality
 from kithgraph.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, lasso_logistic
 from tests.helpers import table_rows
+from tests.llm import plain
 from tests.llm.samples import ODD_DOCUMENTS, documents, labels, physical_plan
 
 WORDY = RuleEnsemble(-1.0, {(Condition("word_count", True, 10.5),): 3.0})
@@ -15,10 +20,11 @@ def test_the_sample_is_bounded_keeps_a_rare_class_and_ignores_partitioning(spark
     docs = documents(spark, [(i, f"text {i}") for i in range(500)] * 2 + [(None, "nameless")])
     known = labels(spark, [(i, int(i < 10)) for i in range(600)] + [(None, 1), (20, None), (3, 0)])
     examples = draw_examples(docs, known, 100).collect()
-    assert len({row.doc_id for row in examples}) == len(examples) <= 100
+    assert len({row.doc_id for row in examples}) == len(examples) == 100
     assert sorted(row.doc_id for row in examples if row.label) == list(range(10))
     weights = {row.label: row.weight for row in examples}
-    assert weights[0] / weights[1] == pytest.approx(490 / 50)
+    assert weights[0] / weights[1] == pytest.approx(490 / 90)
+    assert draw_examples(docs, known, 500).count() == 500
     assert sorted(draw_examples(docs.repartition(5), known.repartition(2), 100).collect()) == sorted(examples)
 
 
@@ -32,6 +38,12 @@ def test_the_lasso_reaches_its_optimum_and_drops_useless_rules():
     assert slopes[:2] == pytest.approx([-30, 30], rel=0.03) and abs(slopes[2:]).max() < 30
 
 
+def test_a_lasso_that_does_not_converge_raises(monkeypatch):
+    monkeypatch.setattr(rule_ensemble, "MAX_SWEEPS", 3)
+    with pytest.raises(ArithmeticError):
+        lasso_logistic(np.eye(2, dtype=bool), np.array([0.0, 1.0]), np.ones(2), np.zeros(2))
+
+
 def test_a_conjunction_is_learned_as_a_few_rules_and_compiled(spark):
     values = np.random.default_rng(2).random((4, 3000))
     truth = (values[0] > 0.6) & (values[1] <= 0.5)
@@ -51,6 +63,35 @@ def test_statistics_of_a_small_text(spark):
     assert (found.stutter_share, found.repeated_triple_share, found.repeated_line_share) == (2 / 9, 1 / 9, 1 / 3)
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    def repeated(items: list) -> float:
+        return 1 - len(set(items)) / len(items)
+
+    words, lines = plain.words_of(text), [line for line in text.split("\n") if line]
+    kinds = {"capital": r"\p{Lu}", "digit": r"\p{N}", "symbol": r"[\p{S}#%&*@_\\]", "punctuation": r"\p{P}"}
+    return {f"{kind}_share": len(regex.findall(pattern, text)) / len(text) for kind, pattern in kinds.items()} | {
+        "word_count": len(words),
+        "characters_per_word": len(text) / len(words),
+        "words_per_line": len(words) / len(lines),
+        "full_stops_per_word": text.count(".") / len(words),
+        "short_word_share": sum(len(word.encode()) <= 3 for word in words) / len(words),
+        "stutter_share": sum(one == other for one, other in pairwise(words)) / len(words),
+        "repeated_word_share": repeated(words),
+        "repeated_triple_share": repeated([tuple(words[at : at + 3]) for at in range(len(words))]),
+        "repeated_line_share": repeated(lines),
+    }
+
+
+def test_scores_equal_the_rules_applied_to_plain_statistics(spark, corpus_dir):
+    corpus = Corpus(spark, corpus_dir)
+    model = corpus.quality_model()
+    for row in score_quality(corpus.documents(), model).collect():
+        values = plain_statistics(row.text)
+        assert row.statistics.asDict() == pytest.approx(values)
+        met = (rule for rule in model.weights if all((values[name] > limit) == above for name, above, limit in rule))
+        assert row.quality == pytest.approx(1 / (1 + np.exp(-model.intercept - sum(map(model.weights.get, met)))))
+
+
 def test_odd_rows_are_scored_in_the_jvm_and_kept_unchanged(odd_docs):
     rows = score_quality(odd_docs, WORDY).collect()
     assert [(row.doc_id, row.text) for row in rows] == ODD_DOCUMENTS

@@ -1,16 +1,33 @@
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kithgraph.llm import queries
-from kithgraph.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.helpers import table_rows
-from tests.llm.samples import ODD_DOCUMENTS, documents, edited, labels, physical_plan, prose
+from kithgraph.llm import characters, queries, toxicity
+from kithgraph.llm.examples import discount_copies, draw_examples
+from kithgraph.llm.noisy_or import EVEN_ODDS, LOCAL_CUE_USES, fit_noisy_or
+from kithgraph.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from tests.helpers import by_user, session_settings, table_rows
+from tests.llm import plain
+from tests.llm.samples import (
+    ODD_DOCUMENTS,
+    documents,
+    edited,
+    labels,
+    physical_plan,
+    prose,
+    unruly_texts,
+    with_peak_megabytes,
+)
 
 # Insults made up for the tests: one stem with several endings.
 INSULTS = ["grubbo", "grubbins", "grubbster", "grubbly"]
 
+COUNTED = ["text", "label", "share"]
+COUNTS = pa.schema({"cue": pa.int64(), "toxic": pa.float64(), "uses": pa.float64()})
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -56,6 +73,89 @@ def test_a_much_copied_toxic_text_neither_hides_other_insults_nor_taints_its_own
     assert quotation.toxicity < 0.5 < insult.toxicity
 
 
+def cue_hash(letters: str) -> int:
+    return plain.signed(sum(ord(letter) * toxicity._BASE**at for at, letter in enumerate(letters, 1)))
+
+
+def chance_of(weight: float) -> float:
+    return 1 - (1 + np.exp(-EVEN_ODDS)) / (1 + np.exp(weight - EVEN_ODDS))
+
+
+def test_scores_and_sentences_equal_a_plain_noisy_or(spark, corpus_dir):
+    stems, whole = {"thth": 0.4, "anst": 2.5, "ément": 3.0}, {"the": 0.1, "und": 1.5}
+    cues = [*map(cue_hash, stems), *(~cue_hash(word) for word in whole)]
+    model = ToxicityModel(np.array(cues), np.array([*stems.values(), *whole.values()]), 0.01)
+
+    def weight(word: str) -> float:
+        return whole.get(word, 0) + sum(value for stem, value in stems.items() if word.startswith(stem))
+
+    for row in score_toxicity(spark.read.parquet(f"{corpus_dir}/documents.parquet"), model).collect():
+        sentences = [sentence.strip() for sentence in re.split(r"(?<=[.!?…])(?=\s)|[\n\r]", row.text)]
+        chances = [chance_of(sum(map(weight, re.findall(r"[^\W_]+", sentence.lower())))) for sentence in sentences]
+        assert row.toxicity == pytest.approx(1 - np.exp(-0.01) * np.prod(np.subtract(1, chances)))
+        bar = min(0.5, max(chances)) if row.toxicity >= 0.5 else 2
+        surely, perhaps = ({s for s, chance in zip(sentences, chances) if chance > bar + gap} for gap in (1e-9, -1e-9))
+        assert surely <= {span.sentence for span in row.offending} <= perhaps and bool(row.offending) == bool(perhaps)
+
+
+def test_the_fit_minimizes_the_plain_loss_wherever_the_slopes_are_summed(spark):
+    draw = random.Random(0)
+    bags = [[draw.sample(range(4), draw.randint(1, 2)) for _ in range(draw.randrange(3))] for _ in range(300)]
+    toxic = [int(draw.random() < (0.8 if any(0 in cues for cues in bag) else 0.05)) for bag in bags]
+    flat = [[use for first, *rest in bag for use in (~first, *rest)] for bag in bags]
+    schema, costs = "doc_id bigint, label int, weight double, cues array<int>", np.ones(4)
+    table = spark.createDataFrame([(i, toxic[i], 1.0, flat[i]) for i in range(300)], schema)
+
+    def loss(values: np.ndarray) -> float:
+        clean = np.exp(-leak) * np.array([np.prod([1 - chance_of(values[cues].sum()) for cues in bag]) for bag in bags])
+        return costs @ values - np.log(np.where(toxic, 1 - clean, clean)).sum()
+
+    weights, leak = fit_noisy_or(table, costs, 500)
+    nudges = np.vstack([np.eye(4), -np.eye(4)]) / 20
+    assert weights.argmax() == 0 and all(loss(weights) <= loss(np.maximum(weights + nudge, 0)) for nudge in nudges)
+    local = np.append(*fit_noisy_or(table, costs, 8))
+    with session_settings(spark, {LOCAL_CUE_USES.key: 0}):
+        assert np.append(*fit_noisy_or(table, costs, 8)) == pytest.approx(local)
+
+
+def test_a_rare_insult_is_learned_behind_thousands_of_better_attested_cues(spark):
+    draw, rant = random.Random(0), prose(0, 3000, letters="bcdfghkmpvwxz").replace(".", "").split()
+    examples = [(f"{prose(i, 2500)} You too.", 0) for i in range(1, 200)]
+    examples += [(f"{'. '.join(draw.sample(rant, 1500))}. You grubbo.", 1) for _ in range(40)]
+    examples += [(f"{prose(-i, 30)} You wuzzock.", 1) for i in range(1, 5)]
+    texts, known = (list(enumerate(column)) for column in zip(*examples))
+    (row,) = judged(spark, train_toxicity(documents(spark, texts), labels(spark, known)), "Wuzzock.")
+    assert row.toxicity > 0.5
+
+
+def test_copies_are_weighed_down_and_no_example_is_lost(spark):
+    texts = [prose(1, 200)] * 4 + [prose(2, 200)]
+    examples = draw_examples(documents(spark, list(enumerate(texts))), labels(spark, enumerate([1, 1, 1, 0, 1])), 9)
+    assert by_user(discount_copies(examples).select("doc_id", "share")) == dict(enumerate([1 / 3] * 3 + [1, 1]))
+
+
+@pytest.mark.parametrize("window_bytes", [301, 1000])
+def test_windows_change_no_score_sentence_or_training_count(model, monkeypatch, window_bytes):
+    def everything(text: str) -> tuple:
+        texts = pa.array([text])
+        counts = pa.Table.from_batches(toxicity._count_cues([pa.record_batch([texts, [1], [0.5]], COUNTED)]), COUNTS)
+        totals = counts.group_by("cue").aggregate([("uses", "sum")]).sort_by("cue")
+        return model.judge(texts, 0.5).to_pylist(), toxicity._bags(texts, model.cues).to_pylist(), totals
+
+    whole = list(map(everything, unruly_texts()))
+    monkeypatch.setattr(characters, "WINDOW_BYTES", window_bytes)
+    assert list(map(everything, unruly_texts())) == whole
+
+
+@pytest.mark.parametrize("stop", [".", ""], ids=["sentences", "one sentence"])
+def test_a_text_of_fifty_megabytes_is_judged_in_under_three_hundred(model, stop):
+    text = f"{prose(1, 8200).replace('.', stop)} 🙂{stop} " * 1020 + "Go away, grubbo."
+    (verdict,), megabytes = with_peak_megabytes(lambda texts: model.judge(texts, 0.5), text)
+    (span,) = verdict["offending"]
+    assert len(text) > 50e6 and megabytes < 300
+    assert (span["start"].as_py(), span["end"].as_py()) == (len(text) - 16 if stop else 0, len(text))
+
+
 def test_odd_rows_are_kept_unchanged_after_one_visit_to_python(spark, model):
     docs = documents(spark, [*ODD_DOCUMENTS, (None, "grubbo"), (11, "grubbo"), (11, "grubbo")], clashing=True)
     kept = drop_toxic(docs, model)
@@ -72,6 +172,6 @@ def test_without_examples_nothing_is_toxic(spark, odd_docs, no_docs):
 def test_held_out_documents_of_the_sample_corpus_are_judged_right(spark, sample_root):
     truth = {doc_id: toxic for doc_id, _, toxic in table_rows(sample_root / "sf0.1", "labels")}
     rows = queries.toxicity_scores(spark, str(sample_root / "sf0.1")).where("held_out").collect()
-    for label, least in ((0, 0.98), (1, 0.85)):
+    for label, least in ((0, 0.98), (1, 0.91)):
         assert np.mean([row.predicted == label for row in rows if truth.get(row.doc_id) == label]) > least
     assert all(bool(row.offending) == row.predicted for row in rows)
