@@ -3,6 +3,7 @@
 A node of the tree owns a range of shards. It is split along its widest dimension at the weighted
 median, moved in proportion where the range is odd, until every leaf is one shard. All nodes of a
 level are split in one distributed pass over metadata. Texts move only when the shards are written.
+All copies of a text are one point of the tree, and part only where a median runs deep through them.
 """
 
 import math
@@ -20,11 +21,8 @@ from kithgraph.plans.skew import lookup
 HEADER_BYTES = 8
 # Tables with a row or two per shard are broadcast, which this bounds.
 MAX_SHARDS = 1_000_000
-# Keeping equal texts together may cost a shard this share of its size.
-COPY_TOLERANCE = 0.02
 
-# What moves as one: all copies of a text, or a single copy if together they are too heavy.
-_UNIT = ["text_hash", "copy_hash", "copy_number"]
+_GROUP = ["text_hash", "size"]
 
 
 def _spread(axis: str, kind: DataType) -> str:
@@ -32,40 +30,50 @@ def _spread(axis: str, kind: DataType) -> str:
     if isinstance(kind, DateType | TimestampType | TimestampNTZType):
         axis = f"timestamp({axis})"
     elif not isinstance(kind, NumericType):
-        return f"double(approx_count_distinct(xxhash64({axis}), 0.1) - 1)"
+        return f"double(count(DISTINCT xxhash64({axis})) - 1)"
     finite = f"if(abs(double({axis})) < double('inf'), double({axis}), null)"
     return f"coalesce(max({finite}) - min({finite}), 0D)"
 
 
-def _split_level(units: DataFrame, widths: dict[str, str], shard_bytes: float) -> DataFrame:
-    """Move each unit from its node, the `span` shards from `shard` on, into one of that node's halves."""
-    sizes = units.groupBy("shard").agg(F.expr(f"array({', '.join(widths.values())}) AS widths"))
+def _split_level(points: DataFrame, widths: dict[str, str], shard_bytes: float, heaviest: int) -> DataFrame:
+    """Move each point's copies from their node, the `span` shards from `shard` on, into that node's halves."""
+    sizes = points.groupBy("shard").agg(F.expr(f"array({', '.join(widths.values())}) AS widths"))
     choices = sizes.selectExpr("shard", "array_position(widths, array_max(widths)) - 1 AS widest")
     keys = {f"key_{axis}": F.when(F.col("widest") == at, F.col(axis)) for at, axis in enumerate(widths)}
-    keyed = units.join(F.broadcast(choices), "shard").withColumns(keys)
+    keyed = points.join(F.broadcast(choices), "shard").withColumns(keys)
 
     # Bytes are counted from the start of the corpus, so rounding does not add up from level to level.
-    placed = preceding(keyed, [], ["shard", *keys, *_UNIT], {"before": ("sum", "bytes")})
-    goes_right = f"coalesce(before, 0) + bytes / 2 >= (shard + span div 2) * {shard_bytes}D OR span = 1"
-    return placed.selectExpr(
-        *_UNIT,
-        "bytes",
-        *widths,
-        f"if({goes_right}, shard + span div 2, shard) AS shard",
-        f"if({goes_right}, span - span div 2, span div 2) AS span",
-    )
+    placed = preceding(keyed, [], ["shard", *keys, "first"], {"before": ("sum", "size * copies")})
+    room = f"if(span = 1, 0D, (shard + span div 2) * {shard_bytes}D - coalesce(before, 0)) AS room"
+    is_cut = f"least(room, size * copies - room) > {heaviest} / 2"
+    lower = f"if({is_cut}, ceil(room / size - 0.5D), if(room > size * copies / 2, copies, 0L)) AS lower"
+    halves = "first, lower, shard, span div 2, first + lower, copies - lower, shard + span div 2, span - span div 2"
+    parted = placed.selectExpr("*", room, lower)
+    return parted.selectExpr(*_GROUP, *widths, f"stack(2, {halves}) AS (first, copies, shard, span)").where("copies > 0")
 
 
-def _grow_tree(rows: DataFrame, axes: Sequence[str], shards: int, shard_bytes: float) -> DataFrame:
-    """The shard of each unit. Copies that differ in their metadata lie at its least values."""
+def _grow_tree(rows: DataFrame, axes: Sequence[str], shards: int, shard_bytes: float, heaviest: int) -> DataFrame:
+    """(text_hash, size, first, copies, shard): where a text's copies go, so many from the `first` place on."""
     spreads = {axis: _spread(axis, rows.schema[axis].dataType) for axis in axes}
-    units = rows.groupBy(*_UNIT).agg(F.sum("size").alias("bytes"), *(F.min(axis).alias(axis) for axis in axes))
-    tree = LoopState(units)
-    extents = tree.advance(units.selectExpr("*", "0L AS shard", f"{shards}L AS span"), **spreads)
-    widths = {axis: f"{sql} / {extents[axis] or 1}D" for axis, sql in spreads.items()}
+    points = rows.groupBy(*_GROUP).agg(
+        F.min("place").alias("first"), F.count("*").alias("copies"), *(F.min(axis).alias(axis) for axis in axes)
+    )
+    tree = LoopState(points)
+    tree.advance(points.selectExpr("*", "0L AS shard", f"{shards}L AS span"))
+    extents = tree.rows.selectExpr(*spreads.values()).first()
+    widths = {axis: f"{sql} / {extent or 1}D" for (axis, sql), extent in zip(spreads.items(), extents)}
     for _ in range(math.ceil(math.log2(shards))):
-        tree.advance(_split_level(tree.rows, widths, shard_bytes))
-    return tree.rows.select(*_UNIT, F.col("shard").cast("int"))
+        tree.advance(_split_level(tree.rows, widths, shard_bytes, heaviest))
+    return tree.rows.select(*_GROUP, "first", "copies", F.col("shard").cast("int"))
+
+
+def _deal(rows: DataFrame, leaves: DataFrame, shard_bytes: float) -> DataFrame:
+    """Give each row the shard of its place. A row meets only the leaves within a shard's worth of its text's copies."""
+    stride = f"({math.ceil(shard_bytes)}L div size + 1)"
+    stretches = f"explode(sequence(first div {stride}, (first + copies - 1) div {stride})) AS stretch"
+    places = rows.selectExpr(*_GROUP, "doc_id", "row_number", "place", f"place div {stride} AS stretch")
+    met = lookup(places, leaves.selectExpr("*", stretches), [*_GROUP, "stretch"])
+    return met.where("place >= first AND place < first + copies").select("doc_id", "row_number", "place", "shard")
 
 
 def plan_shards(
@@ -75,11 +83,12 @@ def plan_shards(
 
     Give either the bytes that a shard should hold or the number of shards. The dimensions are the
     named columns and the size, and widths are relative to the whole corpus, ties going to the first.
-    A shard misses the mean size by at most `COPY_TOLERANCE` of it or the heaviest document, whichever
-    is more. Equal texts share a shard unless together they weigh more than that.
+    Equal texts lie at the least of their metadata. A shard misses the mean size by at most the
+    heaviest document, and a cut parts equal texts only if keeping them whole would miss by more
+    than half of that. Slots go by id.
 
     A null text has no bytes, and null metadata sorts first. Each row gets a slot of its own, even
-    with a null or repeated id, and no rows give no rows.
+    with a null or repeated id. Columns with one of the four new names are replaced, and no rows give no rows.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("give a positive value for either target_bytes or shards")
@@ -102,16 +111,9 @@ def plan_shards(
         raise ValueError(f"{shards} shards are more than the {MAX_SHARDS} supported")
     shard_bytes = corpus["bytes"] / shards
 
-    unit_bytes = max(COPY_TOLERANCE * shard_bytes, corpus["heaviest"])
-    heavy = records.groupBy("text_hash").agg((F.sum("size") > unit_bytes).alias("heavy")).where("heavy")
-    rows = materialize(
-        lookup(records.drop("record"), materialize(heavy), ["text_hash"], "left").selectExpr(
-            "*", "if(heavy, xxhash64(doc_id), 0) AS copy_hash", "if(heavy, row_number, 0) AS copy_number"
-        )
-    )
-    leaves = _grow_tree(rows, list(axes), shards, shard_bytes)
-    placed = lookup(rows.select(*_UNIT, "doc_id", "row_number"), leaves, _UNIT)
-    slots = numbered(placed, ["shard"], ["doc_id", "text_hash", "row_number"], "slot")
+    rows = materialize(numbered(records.drop("record"), [], [*_GROUP, "doc_id", "row_number"], "place"))
+    leaves = _grow_tree(rows, list(axes), shards, shard_bytes, corpus["heaviest"])
+    slots = numbered(_deal(rows, leaves, shard_bytes), ["shard"], ["doc_id", "place"], "slot")
     planned = records.select("row_number", "record").join(slots, "row_number")
     record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("slot") - 1)
     return planned.select(record.alias("record")).select("record.*")

@@ -1,5 +1,7 @@
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import queries
 from kithgraph.llm.sharding import plan_shards, write_shards
-from tests.helpers import table_rows
+from tests.helpers import by_user, frame, table_rows
+from tests.llm import plain
 from tests.llm.samples import ODD_DOCUMENTS
 
 
@@ -20,6 +23,55 @@ def by_shard(plan) -> dict[int, list]:
     return shards
 
 
+def plain_tree(docs: list[tuple], shards: int) -> dict[int, int]:
+    """The shard of each (doc_id, text, *metadata), by a recursive k-d tree over single documents."""
+    corners, sizes = {}, {text: len(text.encode()) + 8 for _, text, *_ in docs}
+    for _, text, *metadata in docs:
+        corners[text] = [*map(min, metadata, corners.get(text, metadata)), sizes[text]]
+    shard_bytes = sum(sizes[text] for _, text, *_ in docs) / shards
+
+    def spreads(node: list[tuple]) -> list[float]:
+        axes = zip(*(corners[text] for _, text in node))
+        return [len(set(axis)) - 1 if isinstance(axis[0], str) else max(axis) - min(axis) for axis in axes]
+
+    def split(node: list[tuple], first: int, span: int, before: int) -> dict[int, int]:
+        if span == 1 or not node:
+            return {doc_id: first for doc_id, _ in node}
+        widths = [spread / (extent or 1) for spread, extent in zip(spreads(node), extents)]
+        node.sort(key=lambda doc: (corners[doc[1]][widths.index(max(widths))], plain.spark_hash(doc[1]), doc[0]))
+        totals = list(accumulate((sizes[text] for _, text in node), initial=before))
+        cuts = sorted((abs(total - (first + span // 2) * shard_bytes), at) for at, total in enumerate(totals))
+        miss, at = next((miss, at) for miss, at in cuts if at in (0, len(node)) or node[at - 1][1] != node[at][1])
+        at = at if miss <= max(sizes.values()) / 2 else cuts[0][1]
+        lower = split(node[:at], first, span // 2, before)
+        return lower | split(node[at:], first + span // 2, span - span // 2, totals[at])
+
+    root = [doc[:2] for doc in docs]
+    extents = spreads(root)
+    return split(root, 0, shards, 0)
+
+
+def test_the_sample_shards_equal_a_plain_tree_and_scatter_no_copies(spark, sample_root):
+    docs = [row[:4] for row in table_rows(sample_root / "sf0.1", "documents")]
+    found = by_user(queries.shard_layout(spark, str(sample_root / "sf0.1")).select("doc_id", "shard"))
+    assert found == plain_tree(docs, 24)
+    assert len({(text, found[doc_id]) for doc_id, text, *_ in docs}) == len({text for _, text, *_ in docs})
+
+
+def test_copies_of_every_number_follow_one_rule_even_beyond_a_shard(spark, crowded):
+    draw = random.Random(0)
+    texts = [f"{n}" * draw.randint(1, 9) for n in range(150)]
+    texts += [text for text, copies in zip(texts[100:], [300, 60, 25, 25, 9, 9, 9, 3, 3, 1]) for _ in range(copies)]
+    docs = [(i, text, draw.choice("abcd"), draw.randrange(50)) for i, text in enumerate(texts)]
+    table = frame(spark, "doc_id bigint, text string, source string, year bigint", docs)
+    shards = by_shard(plan_shards(table, ["source", "year"], shards=7))
+    assert {row.doc_id: row.shard for rows in shards.values() for row in rows} == plain_tree(docs, 7)
+
+    sizes = [sum(row.size for row in rows) for rows in shards.values()]
+    assert sizes == pytest.approx([sum(sizes) / 7] * 7, abs=max(map(len, texts)) + 8)
+    assert 1 < len({(texts[row.doc_id], row.shard) for rows in shards.values() for row in rows}) - len(set(texts)) < 7
+
+
 def test_each_split_takes_the_dimension_that_is_then_widest(spark):
     grid = spark.range(64).selectExpr(
         "id AS doc_id", "lpad(id, 2) AS text", "id div 8 AS x", "date_add(date'2020-01-01', int(id % 8)) AS day"
