@@ -1,93 +1,55 @@
-"""Nearest neighbours by cosine over randomly rotated one-bit codes (Gao and Long, "RaBitQ", 2024).
+"""Nearest neighbours by cosine, sought among one-bit codes and reranked on the few vectors that might win.
 
-Each vector is kept as the signs of its rotated offset from the centre, plus three scalars. These give
-an unbiased estimate of its inner product with any query, and a bound on that estimate's error. Only
-vectors whose upper bound reaches the best found so far are scored exactly.
+Blocks of queries meet blocks of codes in tiles, twice. The first scan finds each query's likeliest
+entries, whose exact scores set its bar. The second picks every entry whose upper bound reaches a
+bar. Only the picked entries' vectors are fetched, each once per block of queries that wants it.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import column_function, for_workers, offsets_of
 from kithgraph.llm.frames import add_fields, one_row_per_id
+from kithgraph.llm.one_bit_codes import CODE_SCHEMA, Codes, Probe, Quantizer, as_rows, lengths
 from kithgraph.plans.ordered import first_per_group
-from kithgraph.plans.scratch import measure
+from kithgraph.plans.scratch import materialize, measure
 from kithgraph.settings import SHUFFLE_PARTITIONS, Setting
 
-# A task compares a block of queries with a block of the index, each of up to about this many code bits.
+# Each side of a tile holds about this many bits of codes or vectors.
 # Every block travels once per block of the other side, so blocks twice as large halve the shuffle.
-BLOCK_BITS = Setting("spark.kithgraph.llm.blockBits", 16 << 20)
-# A task goes through its block of the index in slices of this many code bits.
-SLICE_BITS = Setting("spark.kithgraph.llm.sliceBits", 2 << 20)
+BLOCK_BITS = Setting("spark.kithgraph.llm.blockBits", 64 << 20)
+# A task goes through its codes in slices of this many bits.
+SLICE_BITS = Setting("spark.kithgraph.llm.sliceBits", 512 << 10)
+MAX_LENGTHS = 16
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 64
 _PRODUCTS_AT_ONCE = 1 << 17
-_FIRST_GUESSES = 4
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two so that no square overflows and no cosine changes."""
-    rows = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(abs(rows).max(axis=1, keepdims=True))[1])
-
-
-def _lengths(rows: np.ndarray) -> np.ndarray:
-    return np.sqrt((rows * rows).sum(axis=-1))
-
-
-def _directions(rows: np.ndarray) -> np.ndarray:
-    return rows / _lengths(rows)[:, None]
+_GUESSES_PER_PLACE = 4
+# An entry that more queries of a block want does not list them. They are found again from its code.
+_MOST_ASKERS = 64
+_SCORED = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
-class Quantizer:
-    """The centre of the unit vectors, and a random rotation into as many dimensions as a code has bits."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    def encode(self, vectors: pa.Array) -> pa.StructArray:
-        offsets = _directions(_matrix(vectors)) - self.centre
-        rotated, radii, bits = offsets @ self.rotation, _lengths(offsets), self.rotation.shape[1]
-        # The cosine between an offset and its code tells how much of the offset the code has kept.
-        fidelity = np.clip(abs(rotated).sum(axis=1) / (np.maximum(radii, 1e-30) * math.sqrt(bits)), 1e-6, 1)
-        fields = {
-            "code": [row.tobytes() for row in np.packbits(rotated > 0, axis=1)],
-            "scale": np.float32(radii / (fidelity * math.sqrt(bits))),
-            "shift": np.float32(offsets @ self.centre),
-            "error": np.float32(radii * np.sqrt((1 - fidelity**2) / (bits - 1)) / fidelity),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    def estimator(self, entries: pa.Table):
-        """A function from unit queries to their estimated cosines with the entries, and the standard errors."""
-        packed = np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint8).reshape(len(entries), -1)
-        scale, shift, error = (entries[name].to_numpy() for name in ("scale", "shift", "error"))
-        signs = np.where(np.unpackbits(packed, axis=1), scale[:, None], -scale[:, None])
-
-        def estimate(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            offsets = np.float32(queries - self.centre)
-            cosines = offsets @ self.rotation @ signs.T + shift + np.float32(queries @ self.centre)[:, None]
-            return cosines, np.outer(_lengths(offsets), error)
-
-        return estimate
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """A stored table of `size` entries (vec_id, embedding, code, scale, shift, error) and their quantizer."""
+class Shelf:
+    """A stored table of `size` entries of one length, (vec_id, embedding, code, scale, shift, error)."""
 
     entries: DataFrame
     size: int
     quantizer: Quantizer
 
 
+VectorIndex = dict[int, Shelf]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
@@ -98,120 +60,199 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def build_index(vectors: DataFrame, min_bits: int = 256, max_sample: int = 4096, seed: int = 0) -> VectorIndex:
     """Index every usable row of (vec_id, embedding). Only the centre is fitted, on `max_sample` rows at most.
 
-    Short vectors are rotated into `min_bits` dimensions, which tightens the bounds. Rows take no part
-    if the id or vector is null, or the vector is zero, holds null or non-finite values, or is not of
-    the most common length. Of rows that share an id, the greatest vector counts.
+    Short vectors are rotated into `min_bits` dimensions, which tightens the bounds. Each length of
+    vector gets a shelf of its own, and more than `MAX_LENGTHS` are an error. Rows take no part if
+    the id or vector is null, or the vector is zero or holds null or non-finite values. Of rows that
+    share an id, the greatest vector counts. Other columns are ignored.
     """
-    usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    dimensions = commonest["length"] if commonest else 1
-    usable = usable.where(F.size("embedding") == dimensions)
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(max_sample).toArrow()["embedding"].combine_chunks()
-    centre = _directions(_matrix(sample)).mean(axis=0) if len(sample) else np.zeros(dimensions)
-
-    bits = 8 * math.ceil(max(min_bits, dimensions) / 8)
-    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, dimensions)))[0].T
-    quantizer = Quantizer(centre, np.float32(rotation))
-    returns = "code binary, scale float, shift float, error float"
-    encode = column_function(vectors.sparkSession, quantizer.encode, returns)
-    entries, found = measure(add_fields(usable, encode("embedding")), size="count(*)")
-    return VectorIndex(entries, found["size"], quantizer)
-
-
-class _Slice:
-    """Some entries of the index, ready to be estimated from their codes or scored from their vectors."""
-
-    def __init__(self, entries: pa.Table, quantizer: Quantizer):
-        self.ids, self.estimate = entries["vec_id"].to_numpy(), quantizer.estimator(entries)
-        self._vectors = _matrix(entries["embedding"].combine_chunks())
-        self._lengths = _lengths(self._vectors)
-
-    def score(self, rows: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
-        """The exact cosine of each of the `rows` with the query that `askers` names in the same place."""
-        products, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // queries.shape[1])
-        for part in (slice(first, first + step) for first in range(0, len(rows), step)):
-            # Summed row by row, so that equal vectors tie exactly wherever they lie.
-            products[part] = (self._vectors[rows[part]] * queries[askers[part]]).sum(axis=1)
-        return products / (self._lengths[rows] * _lengths(queries)[askers])
-
-
-class _Leaders:
-    """The best entries so far for each of a few queries. Their scores raise the bar for every later slice."""
-
-    def __init__(self, queries: pa.RecordBatch, count: int):
-        self._query_ids, self._queries, self._count = queries["query_id"].to_numpy(), queries["query"], count
-        self._ids, self._scores = np.zeros((len(queries), count), np.int64), np.full((len(queries), count), -np.inf)
-
-    def meet(self, entries: _Slice, caution: float) -> None:
-        queries = _matrix(self._queries)
-        cosines, errors = entries.estimate(_directions(queries))
-        untried = entries.ids != self._query_ids[:, None]
-        if np.isinf(self._scores).any():
-            guesses = min(_FIRST_GUESSES * self._count, len(entries.ids))
-            likeliest = cosines >= np.partition(cosines, -guesses)[:, [-guesses]]
-            self._rerank(entries, queries, untried & likeliest)
-            untried &= ~likeliest
-        # The margin covers the rounding of estimates made in single precision.
-        self._rerank(entries, queries, untried & (cosines + caution * errors >= self._scores[:, -1:] - 1e-5))
-
-    def _rerank(self, entries: _Slice, queries: np.ndarray, chosen: np.ndarray) -> None:
-        askers, rows = np.nonzero(chosen)
-        ids = np.append(self._ids, entries.ids[rows])
-        scores = np.append(self._scores, entries.score(rows, queries, askers))
-        owners = np.append(np.repeat(np.arange(len(queries)), self._count), askers)
-        best = np.lexsort((ids, -scores, owners))[offsets_of(np.bincount(owners))[:-1, None] + np.arange(self._count)]
-        self._ids, self._scores = ids[best], scores[best]
+    usable, index = _usable(vectors), {}
+    sizes = usable.groupBy(F.size("embedding")).count().take(MAX_LENGTHS + 1)
+    if len(sizes) > MAX_LENGTHS:
+        raise ValueError(f"vectors may have at most {MAX_LENGTHS} different lengths")
+    for length, size in sizes:
+        alike = usable.where(F.size("embedding") == length)
+        drawn = alike.where(F.pmod(F.xxhash64("vec_id"), F.lit(size)) < 2 * max_sample + 64)
+        sample = drawn.orderBy(F.xxhash64("vec_id")).limit(max_sample).toArrow()["embedding"].combine_chunks()
+        quantizer = Quantizer.fit(sample, min_bits, seed)
+        encode = column_function(vectors.sparkSession, quantizer.encode, CODE_SCHEMA)
+        index[length] = Shelf(materialize(add_fields(alike, encode("embedding"))), size, quantizer)
+    return index
+
+
+class _Party:
+    """A few queries, and the best entries that each has been offered so far."""
+
+    def __init__(self, queries: pa.RecordBatch, places: int):
+        self.ids, self.bars = queries["query_id"].to_numpy(), queries["bar"].to_numpy()
+        self.vectors = as_rows(queries["query"])
+        self._best, self.scores = np.zeros((len(queries), places), np.int64), np.full((len(queries), places), -np.inf)
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        worthy = (ids != self.ids[askers]) & (scores >= np.maximum(self.bars, self.scores[:, -1])[askers])
+        members, places = self.scores.shape
+        ids, scores = np.append(self._best, ids[worthy]), np.append(self.scores, scores[worthy])
+        owners = np.append(np.repeat(np.arange(members), places), askers[worthy])
+        best = np.lexsort((ids, -scores, owners))[offsets_of(np.bincount(owners))[:-1, None] + np.arange(places)]
+        self._best, self.scores = ids[best], scores[best]
 
     def found(self) -> pa.RecordBatch:
-        filled = np.nonzero(np.isfinite(self._scores))
-        return pa.record_batch([self._query_ids[filled[0]], self._ids[filled], self._scores[filled]], schema=_FOUND)
+        filled = np.nonzero(np.isfinite(self.scores))
+        columns = self.ids[filled[0]], self._best[filled], self.scores[filled]
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+
+def _places_of(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(chosen), chosen.shape[1])
 
 
-def _search_tile(
-    queries: pa.Table, entries: pa.Table, quantizer: Quantizer, count: int, caution: float, slice_rows: int
-) -> pa.Table:
-    if not len(queries):
-        return _FOUND.empty_table()
-    boards = [_Leaders(batch, count) for batch in queries.to_batches(_QUERIES_AT_ONCE)]
-    entries = entries.sort_by("vec_id")
-    for first in range(0, len(entries), slice_rows):
-        part = _Slice(entries[first : first + slice_rows], quantizer)
-        for leaders in boards:
-            leaders.meet(part, caution)
-    return pa.Table.from_batches([leaders.found() for leaders in boards])
+@dataclass(frozen=True)
+class _Search:
+    """What a task does with one tile: queries (query_id, query, bar) and entries, both in order of their ids."""
+
+    quantizer: Quantizer
+    count: int
+    caution: float
+    slice_rows: int
+
+    def guess(self, queries: pa.Table, entries: pa.Table) -> pa.Table:
+        """Each query's entries of greatest estimate."""
+        codes, places, found = Codes.of(entries), _GUESSES_PER_PLACE * self.count, []
+        for party in (_Party(some, places) for some in queries.to_batches(_QUERIES_AT_ONCE)):
+            probe, floors, offers = Probe(self.quantizer, party.vectors), np.float32(-np.inf), []
+            for number, first in enumerate(range(0, len(entries), self.slice_rows), 1):
+                cosines = probe.cosines(codes.at(slice(first, first + self.slice_rows)))
+                if number == 1 and len(cosines) > places:
+                    floors = np.nextafter(np.sort(cosines.T)[:, -places - 1], floors)
+                rows, askers = _places_of(cosines > floors)
+                offers.append((askers, codes.vec_id[first + rows], cosines[rows, askers]))
+                # Floors rise ever more slowly, so the offers are sorted in only when the slices seen have doubled.
+                if number.bit_count() == 1 or first + self.slice_rows >= len(entries):
+                    party.offer(*map(np.concatenate, zip(*offers)))
+                    floors, offers = np.float32(party.scores[:, -1]), []
+            found.append(party.found())
+        return pa.Table.from_batches(found)
+
+    def _contenders(self, party: _Party, codes: Codes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slice by slice, the rows whose upper bound reaches a query's bar, and those queries."""
+        # The margin covers the rounding of estimates made in single precision.
+        probe, bars = Probe(self.quantizer, party.vectors), np.float32(party.bars - 1e-5)
+        for first in range(0, len(codes.code), self.slice_rows):
+            some = codes.at(slice(first, first + self.slice_rows))
+            rows, askers = _places_of(probe.cosines(some) + probe.errors(some, self.caution) >= bars)
+            yield first + rows, askers
+
+    def pick(self, queries: pa.Table, entries: pa.Table) -> pa.Table:
+        """(query_block, vec_id, askers) for the entries that some queries want scored; null askers if very many."""
+        codes, demand, listed = Codes.of(entries), np.zeros(len(entries), int), []
+        for party in (_Party(some, self.count) for some in queries.to_batches(_QUERIES_AT_ONCE)):
+            for rows, askers in self._contenders(party, codes):
+                np.add.at(demand, rows, 1)
+                listed.append(np.array([rows, party.ids[askers]])[:, demand[rows] <= _MOST_ASKERS])
+        pairs = np.concatenate(listed, axis=1)
+        rows, askers = pairs[:, demand[pairs[0]] <= _MOST_ASKERS]
+        ids, demand = codes.vec_id[demand > 0], demand[demand > 0]
+        bounds = pa.array(offsets_of(np.where(demand > _MOST_ASKERS, 0, demand)), pa.int32())
+        lists = pa.ListArray.from_arrays(bounds, askers[np.argsort(rows)], mask=pa.array(demand > _MOST_ASKERS))
+        return pa.table({"query_block": pa.repeat(queries["query_block"][0], len(ids)), "vec_id": ids, "askers": lists})
+
+    def rerank(self, queries: pa.Table, entries: pa.Table) -> pa.Table:
+        """Each query's best among the fetched entries that it asked for, by their exact cosines."""
+        codes, vectors = Codes.of(entries), as_rows(entries["embedding"].combine_chunks())
+        asks = entries["askers"].combine_chunks()
+        order = np.argsort(asks.flatten().to_numpy())
+        asker_ids, asked_rows = asks.flatten().to_numpy()[order], pc.list_parent_indices(asks).to_numpy()[order]
+        sought = np.flatnonzero(asks.is_null())
+        sought_codes, norms, found = codes.at(sought), lengths(vectors), []
+
+        def score(party: _Party, rows: np.ndarray, askers: np.ndarray) -> None:
+            products, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // vectors.shape[1])
+            for part in (slice(first, first + step) for first in range(0, len(rows), step)):
+                # Summed row by row, so that equal vectors tie exactly wherever they lie.
+                products[part] = (vectors[rows[part]] * party.vectors[askers[part]]).sum(axis=1)
+            party.offer(askers, codes.vec_id[rows], products / (norms[rows] * lengths(party.vectors)[askers]))
+
+        for party in (_Party(some, self.count) for some in queries.to_batches(_QUERIES_AT_ONCE)):
+            own = slice(np.searchsorted(asker_ids, party.ids[0]), np.searchsorted(asker_ids, party.ids[-1], "right"))
+            score(party, asked_rows[own], np.searchsorted(party.ids, asker_ids[own]))
+            for rows, askers in self._contenders(party, sought_codes) if len(sought) else ():
+                score(party, sought[rows], askers)
+            found.append(party.found())
+        return pa.Table.from_batches(found)
+
+
+class _Grid:
+    """Deals the queries of one length into blocks, and brings each together with blocks of a shelf's entries."""
+
+    def __init__(self, shelf: Shelf, queries: int, count: int, caution: float):
+        spark, (dimensions, self._code_bits) = shelf.entries.sparkSession, shelf.quantizer.rotation.shape
+        self._shelf, self._vector_bits = shelf, 32 * dimensions
+        self._tasks, self._block_bits = SHUFFLE_PARTITIONS.get(spark), BLOCK_BITS.get(spark)
+        self._blocks = max(1, math.ceil(queries * self._vector_bits / self._block_bits))
+        self._slice_rows = max(1, SLICE_BITS.get(spark) // self._code_bits)
+        self._search = for_workers(spark, _Search(shelf.quantizer, count, caution, self._slice_rows))
+        self.query_block = f"pmod(hash(query_id), {self._blocks}) AS query_block"
+
+    def _meet(self, queries: DataFrame, entries: DataFrame, size: float, bits: int, work: Callable, schema: str):
+        """Run the work on tiles of the queries and the entries, of which each `query_block` has about `size`."""
+        # Entries too few to give every task a full block are cut finer, down to single slices.
+        finer = min(math.ceil(self._tasks / self._blocks), math.ceil(size / self._slice_rows))
+        columns, search = max(1, math.ceil(size * bits / self._block_bits), finer), self._search
+        asked = queries.selectExpr("*", self.query_block, f"explode(sequence(0, {columns - 1})) AS entry_block")
+        offered = entries.selectExpr("*", f"int(pmod(xxhash64(vec_id), {columns})) AS entry_block")
+
+        def on_tile(some: pa.Table, others: pa.Table) -> pa.Table:
+            if not len(some) or not len(others):
+                return pa.table({})
+            return work(search.value, some.sort_by("query_id"), others.sort_by("vec_id"))
+
+        # A tile is far more work than its bytes suggest, so Spark must not merge the partitions.
+        tile = ["query_block", "entry_block"]
+        asked, offered = (side.repartition(self._tasks, *tile).groupBy(*tile) for side in (asked, offered))
+        return asked.cogroup(offered).applyInArrow(on_tile, schema)
+
+    def scan(self, queries: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Let every query meet every code. The entries' vectors are not even read."""
+        codes = self._shelf.entries.selectExpr(*Codes._fields, f"explode(sequence(0, {self._blocks - 1})) AS query_block")
+        return self._meet(queries, codes, self._shelf.size, self._code_bits, work, schema)
+
+    def rerank(self, queries: DataFrame, picks: DataFrame) -> DataFrame:
+        """(query_id, vec_id, score) for each query's best in each tile of the picked (query_block, vec_id, askers)."""
+        picks, found = measure(picks, size="count(*)")
+        fetched, size = picks.join(self._shelf.entries, "vec_id"), found["size"] / self._blocks
+        return self._meet(queries, fetched, size, self._vector_bits, _Search.rerank, _SCORED)
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    return first_per_group(scored, "query_id", "score DESC, vec_id", count)
+
+
+def _search_shelf(shelf: Shelf, queries: DataFrame, count: int, caution: float) -> DataFrame:
+    queries, found = measure(queries.toDF("query_id", "query"), size="count(*)")
+    grid, unbarred = _Grid(shelf, found["size"], count, caution), queries.withColumn("bar", F.lit(-math.inf))
+    guesses = _best(grid.scan(unbarred, _Search.guess, _SCORED), _GUESSES_PER_PLACE * count)
+    guessed = guesses.groupBy(F.expr(grid.query_block), "vec_id").agg(F.collect_list("query_id").alias("askers"))
+    leaders = materialize(_best(grid.rerank(unbarred, guessed), count))
+
+    bars = leaders.where(f"place = {count}").selectExpr("query_id", "score AS bar")
+    barred = materialize(queries.join(bars, "query_id", "left").fillna(-math.inf, ["bar"]))
+    picks = grid.scan(barred, _Search.pick, "query_block int, vec_id bigint, askers array<bigint>")
+    finalists = grid.rerank(barred, picks).union(leaders.drop("place")).dropDuplicates(["query_id", "vec_id"])
+    return _best(finalists, count).selectExpr("query_id", "int(place) AS rank", "vec_id", "score")
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, count: int = 5, caution: float = 3.0) -> DataFrame:
     """(query_id, rank, vec_id, score): the `count` entries of greatest cosine for each (vec_id, embedding).
 
     Scores are exact, and ties go to the lower id. An entry is passed over only if its estimate lies
-    more than `caution` standard errors too low. A query never finds its own id. Unusable queries, as
-    `build_index` defines them, and all queries of an empty index, have no rows.
+    more than `caution` standard errors too low. A query meets the entries of its own length, but never
+    its own id. Unusable queries, as `build_index` defines them, and all queries of an empty index, have no rows.
     """
     if count < 1:
         raise ValueError("count must be positive")
-    spark, (dimensions, bits) = queries.sparkSession, index.quantizer.rotation.shape
-    queries, found = measure(_usable(queries).where(F.size("embedding") == dimensions), size="count(*)")
-    rows, columns = (max(1, math.ceil(size * bits / BLOCK_BITS.get(spark))) for size in (found["size"], index.size))
-    # An index too small to give every task a full block is cut finer, down to single slices.
-    tasks, slice_rows = SHUFFLE_PARTITIONS.get(spark), max(1, SLICE_BITS.get(spark) // bits)
-    columns = max(columns, min(math.ceil(tasks / rows), math.ceil(index.size / slice_rows)))
-    asked = queries.selectExpr(
-        "vec_id AS query_id",
-        "embedding AS query",
-        f"pmod(hash(vec_id), {rows}) AS query_block",
-        f"explode(sequence(0, {columns - 1})) AS entry_block",
-    )
-    offered = index.entries.selectExpr(
-        "*", f"explode(sequence(0, {rows - 1})) AS query_block", f"pmod(hash(vec_id), {columns}) AS entry_block"
-    )
-    # A tile is far more work than its bytes suggest, so Spark must not merge the partitions.
-    tile = ["query_block", "entry_block"]
-    asked, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, offered))
-    quantizer = for_workers(spark, index.quantizer)
-    finalists = asked.cogroup(offered).applyInArrow(
-        lambda some, entries: _search_tile(some, entries, quantizer.value, count, caution, slice_rows),
-        "query_id bigint, vec_id bigint, score double",
-    )
-    best = first_per_group(finalists, "query_id", "score DESC, vec_id", count)
-    return best.selectExpr("query_id", "int(place) AS rank", "vec_id", "score")
+    usable = _usable(queries)
+    parts = [
+        _search_shelf(shelf, usable.where(F.size("embedding") == length), count, caution)
+        for length, shelf in index.items()
+    ]
+    nothing = usable.limit(0).selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score")
+    return reduce(DataFrame.union, parts, nothing)

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
-from kithgraph.llm import queries
-from kithgraph.llm.neighbours import BLOCK_BITS, SLICE_BITS, build_index, nearest_neighbours
+from kithgraph.llm import neighbours, queries
+from kithgraph.llm.neighbours import BLOCK_BITS, MAX_LENGTHS, SLICE_BITS, build_index, nearest_neighbours
+from kithgraph.llm.one_bit_codes import Codes, Probe
 from tests.helpers import session_settings, table_rows
 from tests.llm.samples import with_clashing_columns
 
@@ -13,11 +14,11 @@ def vectors(spark, rows):
 
 def test_estimates_from_the_bits_are_unbiased_and_within_their_bounds(spark):
     points = np.random.default_rng(0).normal(0.5, 1, (400, 48))
-    index = build_index(vectors(spark, list(enumerate(points.tolist()))))
-    entries = index.entries.toArrow().sort_by("vec_id")
+    shelf = build_index(vectors(spark, list(enumerate(points.tolist()))))[48]
+    entries = shelf.entries.toArrow().sort_by("vec_id")
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    cosines, errors = index.quantizer.estimator(entries)(units)
-    misses = (cosines - units @ units.T) / errors
+    probe, codes = Probe(shelf.quantizer, points), Codes.of(entries)
+    misses = (probe.cosines(codes) - units @ units.T) / probe.errors(codes)
     assert {len(code) for code in entries["code"].to_pylist()} == {32}
     assert abs(misses.mean()) < 0.05 and 0.8 < misses.std() < 1.1 and (abs(misses) < 3).mean() > 0.99
 
@@ -56,5 +57,35 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert [row.score for row in rows[:2]] == pytest.approx([0.5**0.5, -1])
 
 
+def test_codes_are_scanned_without_vectors_and_few_vectors_are_fetched(spark, monkeypatch):
+    def spy(grid, asked, entries, *rest):
+        tiled.append(("embedding" in entries.columns, entries.count()))
+        return meet(grid, asked, entries, *rest)
+
+    tiled, meet = [], neighbours._Grid._meet
+    monkeypatch.setattr(neighbours._Grid, "_meet", spy)
+    table = vectors(spark, list(enumerate(np.random.default_rng(0).normal(size=(5000, 64)).tolist())))
+    assert nearest_neighbours(build_index(table), table.where("vec_id < 3")).count() == 15
+    assert [rows for has_vectors, rows in tiled if not has_vectors] == [5000, 5000]
+    assert sum(rows for has_vectors, rows in tiled if has_vectors) < 1000
+
+
+def test_a_crowd_of_near_copies_that_the_codes_cannot_tell_apart_is_searched_exactly(spark):
+    points = np.random.default_rng(0).normal(size=(900, 16))
+    points[:300] = points[0] + points[:300] / 100
+    table = vectors(spark, list(enumerate(points.tolist())))
+    rows = nearest_neighbours(build_index(table), table.where("vec_id < 300")).orderBy("query_id", "rank").collect()
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert [row.vec_id for row in rows] == np.argsort(-units[:300] @ units.T)[:, 1:6].ravel().tolist()
+
+
+def test_each_length_of_vector_is_searched_among_its_own(spark):
+    table = vectors(spark, [(i, [1.0, float(i)] + [1.0] * (i > 6)) for i in range(9)])
+    rows = nearest_neighbours(build_index(table), table.where("vec_id > 5"), 2).collect()
+    assert sorted(row[:3] for row in rows) == [(6, 1, 5), (6, 2, 4), (7, 1, 8), (8, 1, 7)]
+    with pytest.raises(ValueError):
+        build_index(vectors(spark, [(i, [1.0] * (i + 1)) for i in range(MAX_LENGTHS + 1)]))
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert nearest_neighbours(build_index(vectors(spark, [])), vectors(spark, [(1, [1.0])])).collect() == []
