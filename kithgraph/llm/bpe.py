@@ -144,7 +144,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`, without a shuffle.
 
     A null or empty text has no ids. A special token spelled out in a text becomes its id; none is
-    added, and nothing is truncated or padded. Every row stays, repeated or not.
+    added, and nothing is truncated or padded. Every row stays, repeated or not, and no rows give no rows.
     """
     function = column_function(docs.sparkSession, vocabulary.encode, "array<int>", MEMO_SLICE_BYTES)
     return docs.withColumn("ids", function(whole_text()))

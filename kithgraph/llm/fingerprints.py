@@ -103,7 +103,7 @@ def add_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> Dat
     """Add `marks`, the fingerprint of the whole text, with positions counted in tokens from 0.
 
     Case and spacing are ignored. A null or blank text has no marks, and one shorter than a window
-    has one. Every row stays, repeated or not, and nothing is shuffled.
+    has one. Every row stays, repeated or not, no rows give no rows, and nothing is shuffled.
     """
     return docs.withColumn("marks", once(winnowing.marks(whole_text())))
 

@@ -1,10 +1,13 @@
 """Ready-made corpus jobs. Each takes (spark, data_dir) and reports on a whole table of that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.llm import bpe
 from kithgraph.llm.corpus import Corpus, is_held_out
+from kithgraph.llm.fingerprints import add_fingerprints, as_text, likeness
 from kithgraph.llm.language import identify_language
 from kithgraph.llm.mixing import plan_mix, weights_in_turn
 from kithgraph.llm.near_duplicates import Similarity, find_near_duplicates
@@ -13,6 +16,7 @@ from kithgraph.llm.packing import pack_documents, pieces_of
 from kithgraph.llm.periodic_runs import find_runs, strongest_run
 from kithgraph.llm.quality import score_quality
 from kithgraph.llm.sharding import plan_shards
+from kithgraph.llm.successors import with_successors
 from kithgraph.llm.toxicity import score_toxicity
 from kithgraph.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from kithgraph.llm.vocabularies import vocabulary_path
@@ -129,6 +133,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_report(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """How much of each document's fingerprint survives `edit(text, next_text)`, and how much the next one shares.
+
+    Rows are paired as `with_successors` says: all stay, a null text is empty, and other columns are ignored.
+    """
+    paired = with_successors(docs, add_fingerprints).withColumnRenamed("marks", "own_marks")
+    changes = {"n_chars": F.length("text").cast("bigint"), "text": edit(F.col("text"), F.col("next_text"))}
+    own, changed, following = map(F.col, ("own_marks", "marks", "next_marks"))
+    return add_fingerprints(paired.withColumns(changes)).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("text", 256).alias("edited_sha256"),
+        as_text(own).alias("fingerprint"),
+        as_text(changed).alias("edited_fingerprint"),
+        likeness(own, changed).alias("near_edited"),
+        likeness(own, following).alias("near_next"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the URL rules or else by its host's place in the link graph."""
     return judge_urls(Corpus(spark, data_dir).table("pages"), URL_RULES)

@@ -1,12 +1,15 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph.llm import fingerprints
+from kithgraph.llm import fingerprints, queries
 from kithgraph.llm.fingerprints import EVERY_CHARACTER, Winnowing, add_fingerprints
-from tests.helpers import frame
-from tests.llm.samples import ODD_DOCUMENTS, physical_plan, prose
+from kithgraph.llm.successors import with_successors
+from tests.helpers import frame, rows_of
+from tests.llm import plain
+from tests.llm.samples import ODD_DOCUMENTS, documents, physical_plan, prose
 
 
 def rotate(value: int, bits: int) -> int:
@@ -73,3 +76,24 @@ def test_odd_rows_are_fingerprinted_in_the_jvm_without_a_shuffle(odd_docs, no_do
     assert all(0 < after - before <= 8 for before, after in zip(positions, positions[1:]))
     assert "Python" not in physical_plan(result) and "Exchange" not in physical_plan(result)
     assert add_fingerprints(no_docs).collect() == []
+
+
+OVERLAPPING = [(100 - 7 * n, f"{prose(n, 60)} {prose(n + 1, 60)}") for n in range(300)]
+
+
+@pytest.mark.parametrize(
+    "rows", [ODD_DOCUMENTS + OVERLAPPING, OVERLAPPING, OVERLAPPING[:1], []], ids=["odd", "unique", "single", "empty"]
+)
+def test_every_column_of_the_report_equals_plain_winnowing(spark, rows):
+    report = queries.fingerprint_report(documents(spark, rows, clashing=True), lambda own, other: F.concat(other, own))
+    assert "Python" not in physical_plan(report) and physical_plan(report).count("Exchange") <= 1
+    assert rows_of(report) == Counter(plain.fingerprint_report(rows, lambda own, other: other + own))
+
+
+def test_a_hot_id_is_dealt_over_the_tasks_and_a_hot_row_travels_once(spark, crowded):
+    rows = [(None, str(n)) for n in range(900)] + [(7, "same")] * 900
+    paired = with_successors(documents(spark, rows), lambda docs: docs.withColumn("task", F.spark_partition_id()))
+    found = paired.collect()
+    assert Counter(row[:2] for row in found) == Counter((row.next_doc_id, row.next_text) for row in found) == Counter(rows)
+    assert sum(row.text == row.next_text for row in found) == 899
+    assert max(Counter(row.task for row in found if row.doc_id is None).values()) < 600
