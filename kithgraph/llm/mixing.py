@@ -8,17 +8,20 @@ as its target holds, and for a last, partial one that takes its documents in a s
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.llm.frames import whole_text
-from kithgraph.plans.ordered import numbered, preceding
+from kithgraph.plans.ordered import numbered
 from kithgraph.plans.scratch import materialize, measure
 from kithgraph.plans.skew import lookup
 
 # Joining on a struct lets the null source match itself.
 _ORIGIN = "named_struct('source', string(source)) AS origin"
+# A draw has 60 bits. The search for a source's last one leaves this many of them open, pass by pass.
+_OPEN_BITS = (60, 50, 36, 0)
 _COPIES = "epochs + int(coalesce(draw <= last_draw, false))"
 
 
@@ -58,6 +61,22 @@ def fill_to_caps(vessels: DataFrame, budget: float) -> DataFrame:
         clamped, level = count, max(level, (budget - (held or 0)) / open_weight)
 
 
+def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """(origin, last_draw): where each source's documents, in order of their draws, come nearest to its `rest`.
+
+    No source is ever sorted or gathered. Each pass totals the sizes by the next bits of the draws,
+    and goes on with the one lot in which the rest runs out.
+    """
+    lots = targets.selectExpr("origin", "0L AS lot", "rest")
+    for known, wanted in pairwise(_OPEN_BITS):
+        inside = lookup(sizes.withColumn("lot", F.shiftright("draw", known)), lots.drop("size"), ["origin", "lot"])
+        finer = inside.groupBy("origin", "rest", F.shiftright("draw", wanted).alias("lot"))
+        before = F.sum("size").over(Window.partitionBy("origin").orderBy("lot")) - F.col("size")
+        totals = finer.agg(F.sum("size").alias("size")).withColumn("rest", F.col("rest") - before)
+        lots = materialize(totals.where("rest > 0 AND rest <= size"))
+    return lots.selectExpr("origin", "lot - int(rest <= size / 2) AS last_draw")
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix. A source is read for its `epochs`, and once more up to its `last_draw`."""
@@ -111,9 +130,5 @@ def plan_mix(
     targets = fill_to_caps(vessels, corpus["words"] if budget is None else budget).selectExpr(
         "*", "coalesce(floor(try_divide(target, source_size)), 0L) AS epochs", "target - epochs * source_size AS rest"
     )
-
-    lots = sizes.groupBy("origin", "draw").agg(F.sum("size").alias("size"))
-    queued = preceding(lots, ["origin"], ["draw"], {"before": ("sum", "size")})
-    reached = lookup(queued, targets.select("origin", "rest"), ["origin"], keys_like=sizes)
-    ends = reached.where("coalesce(before, 0) + size / 2 < rest").groupBy("origin").agg(F.max("draw").alias("last_draw"))
-    return Mix(materialize(targets.join(ends, "origin", "left").drop("cap", "rest")), sizes, seed)
+    quotas = targets.join(_last_draws(sizes, targets), "origin", "left").drop("cap", "rest")
+    return Mix(materialize(quotas), sizes, seed)
