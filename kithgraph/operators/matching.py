@@ -3,10 +3,12 @@
 Pairing up the friends of every user would cost the square of the longest list. These searches are
 exact, yet never pair two users through a friend who is among the most popular on both their lists.
 Such friends are the user's anchors. They travel with the user as a short array, so that shared
-anchors can still be counted for every pair that is found another way.
+anchors can still be counted for every pair that is found another way. The few users who are worth
+suggesting on anchors alone are found by a search for the greatest overlaps.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +16,15 @@ from pyspark.sql import functions as F
 from kithgraph.operators.links import LINK, PAIR, both_ways, low_high
 from kithgraph.operators.mutual import listed_by_both
 from kithgraph.operators.network import Network
+from kithgraph.operators.overlaps import best_overlaps
 from kithgraph.operators.profiles import parse_birth_dates
 from kithgraph.plans.ordered import first_per_group, numbered
 from kithgraph.plans.scratch import materialize, measure, share
-from kithgraph.plans.skew import explode_range, join_in_tiles, lookup, lookup_ends
+from kithgraph.plans.skew import join_in_tiles, lookup, lookup_ends
 from kithgraph.settings import POPULAR_FRIEND_COUNT
 
-# A user joins one set for each choice of two or more among this many of their most popular anchors.
-LEADING_ANCHORS = 6
-_LEADING = f"slice(anchors, 1, {LEADING_ANCHORS})"
+# It takes this many common friends to be suggested.
+MIN_COMMON = 2
 
 
 def _anchors(links: DataFrame, network: Network, count: int) -> DataFrame:
@@ -41,100 +43,97 @@ def _as_evidence(matches: DataFrame, paths: int, *carried: str) -> DataFrame:
 
 
 def _paths_off_anchors(links: DataFrame, anchors: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per two users and common friend, unless that friend is an anchor of both."""
-    entries = share(
-        lookup(links, anchors, ["user_id"], "left").selectExpr(
-            *within, *LINK, "anchors", "coalesce(array_contains(anchors, friend_id), false) AS anchored"
-        )
-    )
+    """One row per two users and common friend, unless that friend is an anchor of both.
+
+    If the links have a column `seeks`, only pairs with at least one seeking user are formed.
+    """
+    anchored = "coalesce(array_contains(anchors, friend_id), false) AS anchored"
+    entries = share(lookup(links, anchors, ["user_id"], "left").selectExpr("*", anchored))
+    loose = entries.where("NOT anchored").drop("anchored")
     others = entries.withColumnsRenamed({"user_id": "other_id", "anchors": "other_anchors"})
-    met = join_in_tiles(entries.where("NOT anchored").drop("anchored"), others, [*within, "friend_id"])
-    return _as_evidence(met.where("anchored OR user_id < other_id"), 1, *within)
+    sides = [(loose, others)]
+    if "seeks" in links.columns:
+        sides = [(loose.where("seeks"), others), (loose.where("NOT seeks"), others.where("seeks"))]
+    met = (join_in_tiles(one.drop("seeks"), other, [*within, "friend_id"]) for one, other in sides)
+    return _as_evidence(reduce(DataFrame.unionByName, met).where("anchored OR user_id < other_id"), 1, *within)
 
 
 def _count_evidence(evidence: DataFrame, *carried: str) -> DataFrame:
     return evidence.groupBy(*PAIR, *carried).agg(F.expr("sum(paths) + max(shared_anchors) AS common_count"))
 
 
-def _first_of_anchor_sets(anchors: DataFrame, network: Network, count: int, min_common: int) -> DataFrame:
-    """The pairs that can reach a user's first `count` suggestions on leading anchors alone.
-
-    Everyone who has a given set of anchors shares at least that set, and lower ids win ties. Only
-    the lowest ids of each set can therefore be chosen: `count` of them, plus as many as might have
-    to be passed over for being the user or one of their friends.
-    """
-    memberships = (
-        anchors.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({_LEADING})) - 1)) AS choice")
-        .where(f"bit_count(choice) >= {min_common}")
-        .selectExpr("user_id", "anchors", f"filter({_LEADING}, (anchor, i) -> getbit(choice, i) = 1) AS anchor_set")
-    )
-    members = materialize(numbered(memberships, ["anchor_set"], ["user_id"], "place"))
-    sizes = members.groupBy("anchor_set").agg(F.count("*").alias("set_size")).where("set_size > 1")
-    seekers = lookup(members.drop("place"), sizes, ["anchor_set"]).join(network.counts, "user_id")
-    wanted = share(explode_range(seekers, f"least(set_size, {count} + 1 + friend_count)", "place"))
-    others = members.withColumnsRenamed({"user_id": "other_id", "anchors": "other_anchors"})
-    return _as_evidence(lookup(wanted, others, ["anchor_set", "place"]).where("user_id <> other_id"), 0)
-
-
-def _all_anchors(network: Network) -> DataFrame:
-    """(user_id, anchors): all of a user's popular friends who outdo them, the most popular first.
+def _all_anchors(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """(user_id, anchors): all of a user's popular friends who outdo them, the most popular last.
 
     No such list is longer than sqrt(2m) in a network of m friendships.
     """
-    popular = share(network.counts.where(f"friend_count > {POPULAR_FRIEND_COUNT.get(network.counts.sparkSession)}"))
-    to_popular = lookup(network.links, popular.toDF("friend_id", "popularity"), ["friend_id"])
-    upward = lookup(to_popular, popular, ["user_id"], "left", keys_like=network.links)
-    in_order = F.expr("sort_array(collect_list(struct(-popularity, friend_id))).friend_id AS anchors")
+    popular = share(counts.where(f"friend_count > {POPULAR_FRIEND_COUNT.get(counts.sparkSession)}"))
+    to_popular = lookup(links, popular.toDF("friend_id", "popularity"), ["friend_id"])
+    upward = lookup(to_popular, popular, ["user_id"], "left", keys_like=links)
+    in_order = F.expr("sort_array(collect_list(struct(popularity, friend_id))).friend_id AS anchors")
     return upward.where("popularity > coalesce(friend_count, 0)").groupBy("user_id").agg(in_order)
 
 
-def _first_of_matching_crowds(anchors: DataFrame, network: Network, count: int, min_common: int) -> DataFrame:
-    """The pairs that can reach a user's first `count` suggestions on anchors beyond the leading ones.
-
-    Users with the same anchors form a crowd, known by its lowest id. Crowds are matched with each
-    other in their members' stead, and each offers only its lowest ids, as in `_first_of_anchor_sets`.
-    """
-    users = anchors.where(f"size(anchors) >= {min_common}").join(network.counts, "user_id")
-    users = users.selectExpr("user_id AS other_id", "anchors", f"{count} + 1 + friend_count AS need")
-    summary = F.min("other_id").alias("user_id"), F.count("*").alias("size"), F.max("need").alias("need")
-    crowds = materialize(users.groupBy("anchors").agg(*summary))
-    named = lookup(users, crowds.selectExpr("anchors", "user_id AS crowd"), ["anchors"]).drop("anchors")
-    members = materialize(numbered(named, ["crowd"], ["other_id"], "place"))
-
-    leading = crowds.selectExpr("user_id", f"{_LEADING} AS anchors")
-    followed = crowds.selectExpr("user_id", "explode(anchors) AS friend_id")
-    matched = _count_evidence(_paths_off_anchors(followed, leading))
-    within = crowds.where(f"size(anchors) > {LEADING_ANCHORS}").selectExpr("user_id", "user_id", "size(anchors)")
-    matches = both_ways(matched.where(f"common_count >= {min_common}"), "common_count").union(within)
-    offers = lookup_ends(matches, crowds.drop("anchors"), ends=LINK).withColumnRenamed("friend_id", "crowd")
-    offered = lookup(explode_range(offers, "least(need_a, size_b)", "place"), members, ["crowd", "place"])
-    queues = offered.selectExpr("user_id AS crowd", "other_id", "common_count", "-common_count AS lack", "need_a")
-    queues = materialize(numbered(queues, ["crowd"], ["lack", "other_id"], "place").where("place <= need_a"))
-
-    lengths = queues.groupBy("crowd").agg(F.count("*").alias("length"))
-    seekers = lookup(members.selectExpr("other_id AS user_id", "crowd", "need"), lengths, ["crowd"])
-    found = lookup(explode_range(seekers, "least(need, length)", "place"), queues, ["crowd", "place"])
-    return found.where("user_id <> other_id").selectExpr(*low_high("user_id", "other_id"), "0", "common_count")
+def _evidence(links: DataFrame, counts: DataFrame, seekers: DataFrame, count: int, min_common: int) -> DataFrame:
+    """On anchors alone, a seeker needs `count` others, plus any passed over for being themselves or a friend."""
+    anchors, found = measure(_all_anchors(links, counts), size=f"count_if(size(anchors) >= {min_common})")
+    needs = seekers.selectExpr("user_id", f"{count} + 1 + friend_count AS need")
+    alike = best_overlaps(anchors.toDF("user_id", "items"), found["size"], needs, min_common)
+    return _paths_off_anchors(links, anchors).union(alike.selectExpr(*low_high("user_id", "other_id"), "0", "overlap"))
 
 
 def suggestion_evidence(network: Network, count: int, min_common: int) -> DataFrame:
     """(user_a, user_b, paths, shared_anchors): rows that add up to the common friends of each pair that matters."""
-    anchors, found = measure(_all_anchors(network), longest="coalesce(max(size(anchors)), 0)")
-    evidence = _paths_off_anchors(network.links, anchors)
-    evidence = evidence.union(_first_of_anchor_sets(anchors, network, count, min_common))
-    if found["longest"] > LEADING_ANCHORS:
-        evidence = evidence.union(_first_of_matching_crowds(anchors, network, count, min_common))
-    return evidence
+    return _evidence(network.links, network.counts, network.counts, count, min_common)
 
 
-def friend_suggestions(network: Network, count: int = 10, min_common: int = 2) -> DataFrame:
-    """(user_id, suggestion_rank, suggested_id, common_count): the non-friends who share most friends."""
-    candidates = _count_evidence(suggestion_evidence(network, count, min_common)).where(f"common_count >= {min_common}")
-    strangers = candidates.join(network.friendships.hint("merge"), PAIR, "left_anti")
-    first = first_per_group(both_ways(strangers, "common_count"), "user_id", "common_count DESC, friend_id", count)
+def _strangers(evidence: DataFrame, friendships: DataFrame, min_common: int) -> DataFrame:
+    candidates = _count_evidence(evidence.where("user_a <> user_b")).where(f"common_count >= {min_common}")
+    return both_ways(candidates.join(friendships.hint("merge"), PAIR, "left_anti"), "common_count")
+
+
+def rank_candidates(strangers: DataFrame, count: int) -> DataFrame:
+    """Each user's first `count` of (user_id, friend_id, common_count), as suggestions."""
+    first = first_per_group(strangers, "user_id", "common_count DESC, friend_id", count)
     return first.selectExpr("user_id", "place AS suggestion_rank", "friend_id AS suggested_id", "common_count")
 
 
+def friend_suggestions(network: Network, count: int = 10, min_common: int = MIN_COMMON) -> DataFrame:
+    """(user_id, suggestion_rank, suggested_id, common_count): the non-friends who share most friends."""
+    evidence = suggestion_evidence(network, count, min_common)
+    return rank_candidates(_strangers(evidence, network.friendships, min_common), count)
+
+
+def _surroundings(network: Network, own: DataFrame, min_common: int) -> DataFrame:
+    """The links from everyone who might be suggested to the owners of the `own` links, to those owners' friends.
+
+    Whoever shares `min_common` friends with a user shares one besides the user's most popular
+    `min_common - 1`. The fans of those are therefore not fetched.
+    """
+    rated = lookup(own, network.counts.toDF("friend_id", "popularity"), ["friend_id"])
+    most_popular = first_per_group(rated, "user_id", "popularity DESC, friend_id", min_common - 1)
+    marked = own.join(most_popular, LINK, "left")
+    friends = materialize(marked.groupBy("friend_id").agg(F.expr("any(place IS NULL) AS walked")))
+    candidates = lookup(network.links, friends.where("walked"), ["friend_id"], "left_semi").select("user_id").distinct()
+    theirs = lookup(network.links, materialize(candidates), ["user_id"], "left_semi")
+    return lookup(theirs, friends, ["friend_id"], "left_semi").select(*LINK)
+
+
+def suggestions_for(network: Network, users: DataFrame, count: int = 10, min_common: int = MIN_COMMON) -> DataFrame:
+    """The rows of `friend_suggestions` for just these user_ids, at a cost that follows from their own circles.
+
+    The network is only scanned. Nothing else of it is shuffled or paired, even if the users are all
+    friends with one hub; of two such hubs, the smaller one's fans are fetched.
+    """
+    seekers = materialize(network.counts.join(users, "user_id", "left_semi"))
+    own = materialize(lookup(network.links, seekers, ["user_id"], "left_semi"))
+    nearby = lookup(_surroundings(network, own, min_common), seekers, ["user_id"], "left")
+    nearby = materialize(nearby.selectExpr(*LINK, "friend_count IS NOT NULL AS seeks"))
+    evidence = _evidence(nearby, network.counts, seekers, count, min_common)
+    strangers = _strangers(evidence, own.selectExpr(*low_high(*LINK)), min_common)
+    return rank_candidates(lookup(strangers, seekers, ["user_id"], "left_semi"), count)
+
+
 def duplicate_accounts(network: Network, profiles: DataFrame, min_common: int = 2) -> DataFrame:
     """(user_a, user_b, dob, common_count) for users with one name, one birth date and shared friends.
 

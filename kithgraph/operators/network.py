@@ -14,6 +14,13 @@ class Network:
     def __init__(self, links: DataFrame):
         self._raw_links = links
 
+    @classmethod
+    def of_tables(cls, friendships: DataFrame, counts: DataFrame) -> "Network":
+        """A network whose `friendships` and `counts` are already stored."""
+        network = cls(both_ways(friendships))
+        network.friendships, network.counts = friendships, counts
+        return network
+
     @cached_property
     def friendships(self) -> DataFrame:
         """(user_a, user_b), each friendship once."""

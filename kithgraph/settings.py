@@ -26,6 +26,12 @@ LIST_PIECE_SIZE = Setting("spark.kithgraph.listPieceSize", 1024)
 # Users with more friends than this count as popular, and pair searches avoid walking their lists.
 POPULAR_FRIEND_COUNT = Setting("spark.kithgraph.popularFriendCount", 32)
 
+# A task compares up to this many users with one block of others.
+TILE_VISITORS = Setting("spark.kithgraph.tileVisitors", 4096)
+
+# Users are matched on their popular friends in blocks of this many.
+SET_BLOCK_SIZE = Setting("spark.kithgraph.setBlockSize", 16_384)
+
 # In a loop over lists larger than this, a step with this few senders reads only their lists.
 LARGE_LISTS_BYTES = Setting("spark.kithgraph.largeListsBytes", 256 << 20)
 FEW_SENDERS = Setting("spark.kithgraph.fewSenders", 500_000)

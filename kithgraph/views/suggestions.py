@@ -1,60 +1,111 @@
-"""Friend suggestions that follow a log of link changes."""
+"""Friend suggestions that follow a log of link changes.
+
+When x and y become or cease to be friends, only x's count with y's friends moves, and y's with x's.
+These pairs are counted again and merged into the stored lists. Whoever was left off a full list ranked
+behind its last entry, so a merged list is right unless its last entry is now worse than that one was.
+Only the users of such lists search again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kithgraph.operators.links import LINK
-from kithgraph.operators.matching import friend_suggestions
+from kithgraph.operators.links import LINK, PAIR, both_ways, distinct_pairs, friend_counts, friendships
+from kithgraph.operators.matching import MIN_COMMON, friend_suggestions, rank_candidates, suggestions_for
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize, measure
-from kithgraph.plans.skew import lookup
+from kithgraph.plans.skew import join_many, lookup, lookup_ends
 from kithgraph.views.links import FollowsLinks
 
 _RANK = ["user_id", "suggestion_rank"]
 _AS_OLD = {"suggested_id": "old_suggested_id", "common_count": "old_count"}
 
 
-def _turned(links: DataFrame) -> DataFrame:
-    return links.select("friend_id", "user_id").toDF(*LINK)
-
-
-def _with_friends(users: DataFrame, network: Network) -> DataFrame:
-    friends = lookup(network.links, users, ["user_id"], "left_semi").select("friend_id")
-    return materialize(users.union(friends).distinct())
+def _recount(pairs: DataFrame, network: Network) -> DataFrame:
+    """(user_id, friend_id, common_count), both ways, for the pairs that make a suggestion. Each walks its shorter list."""
+    friends = materialize(network.friendships.join(pairs, PAIR, "left_semi"))
+    sized = lookup_ends(pairs.join(friends, PAIR, "left_anti"), network.counts)
+    ends = "if(friend_count_a <= friend_count_b, array(user_a, user_b), array(user_b, user_a))"
+    sides = materialize(sized.selectExpr(f"{ends}[0] AS user_id", f"{ends}[1] AS other_id"))
+    walked = join_many(sides, network.links, ["user_id"])
+    probes = materialize(walked.selectExpr("other_id AS user_id", "friend_id", "user_id AS user_b"))
+    common = probes.join(network.links, LINK).groupBy(F.expr("user_id AS user_a"), "user_b").count()
+    return both_ways(common.where(f"count >= {MIN_COMMON}"), "count AS common_count")
 
 
 class Suggestions(FollowsLinks):
     """(user_id, suggestion_rank, suggested_id, common_count), always equal to a fresh `friend_suggestions`.
 
-    `apply` returns the ranks that moved, with their old_suggested_id and old_count. A friendship matters
-    only to its two ends and their friends, so only these users' suggestions are worked out again.
+    `apply` returns the ranks that moved, with their old_suggested_id and old_count. Friendships and their
+    counts are stored too, so that a small batch scans the network but shuffles only its own part of it.
     """
 
+    # A batch that changes more than this share of the friendships is cheaper to follow by a whole search.
+    search_share = 0.02
+    # Pairing many changes of one user with all their friends could take the square, so those friends search instead.
+    few_changes = 8
+
     def __init__(self, spark: SparkSession, path: str, count: int = 10):
-        super().__init__(spark, path, count=count)
+        super().__init__(spark, path, count=count, layout=2)
         self._count = count
 
+    def _network(self) -> Network:
+        return Network.of_tables(self.store.read("friendships"), self.store.read("counts"))
+
     def _start(self, links: DataFrame) -> None:
         self._store_links(links)
-        self.store.create("suggestions", friend_suggestions(Network(self._present_links()), self._count), _RANK)
+        stored = self.store.create("friendships", friendships(self._present_links()), PAIR)
+        self.store.create("counts", friend_counts(both_ways(stored)), ["user_id"])
+        self.store.create("suggestions", friend_suggestions(self._network(), self._count), _RANK)
 
     def _apply(self, changes: DataFrame) -> DataFrame:
-        flips = self._merge(changes).where("present <> was_present").select(*LINK)
-        # A flip makes or breaks a friendship only if the link back exists, or did so before the batch.
-        telling = _turned(self._present_links().union(flips)).join(flips, LINK, "left_semi")
-        ends = telling.selectExpr("explode(array(user_id, friend_id)) AS user_id").distinct()
-        ends, found = measure(ends, size="count(*)")
-        old, new = self._old_and_new_around(ends) if found["size"] else [self.result().limit(0)] * 2
+        moved, network = self._follow(changes), self._network()
+        if not (size := moved.count()):
+            old = new = self.result().limit(0)
+        elif size > self.search_share * self.store.row_bound("friendships"):
+            old, new = self.result(), friend_suggestions(network, self._count)
+        else:
+            old, new = self._old_and_new_around(moved, network)
         compared = old.withColumnsRenamed(_AS_OLD).join(new, _RANK, "full")
         moves = compared.where("NOT (old_suggested_id <=> suggested_id AND old_count <=> common_count)")
         return self.store.upsert("suggestions", moves, deleted="suggested_id IS NULL")
 
-    def _old_and_new_around(self, ends: DataFrame) -> list[DataFrame]:
-        """The suggestions of the ends and their friends, which follow from their own and their friends' lists."""
-        network = Network(self._present_links())
-        affected = _with_friends(ends, network)
-        lists = materialize(lookup(network.links, _with_friends(affected, network), ["user_id"], "left_semi"))
-        nearby = friend_suggestions(Network(lists.union(_turned(lists))), self._count)
-        return [rows.join(affected, "user_id", "left_semi") for rows in (self.result(), nearby)]
+    def _follow(self, changes: DataFrame) -> DataFrame:
+        """Bring the links, friendships and counts up to date, and return the friendships made or broken."""
+        touched = materialize(distinct_pairs(self._merge(changes).where("present <> was_present"), *LINK))
+        now = friendships(self._present_links().join(both_ways(touched), LINK, "left_semi"))
+        before = self.store.read("friendships").join(touched, PAIR, "left_semi")
+        signed = now.selectExpr("*", "1L AS growth").union(before.selectExpr("*", "-1L"))
+        net = signed.groupBy(*PAIR).agg(F.sum("growth").alias("growth")).where("growth <> 0")
+        moved = self.store.upsert("friendships", net, deleted="growth < 0")
+        gains = both_ways(moved, "growth").groupBy("user_id").agg(F.sum("growth").alias("friend_count"))
+        self._add_to("counts", ["user_id"], gains)
+        return moved.select(*PAIR)
+
+    def _shaken(self, moved: DataFrame, network: Network) -> tuple[DataFrame, DataFrame]:
+        """The pairs whose standing may have changed, and the users for whom there are too many such to list."""
+        turns = both_ways(moved)
+        busy = friend_counts(turns).where(f"friend_count > {self.few_changes}").selectExpr("user_id AS friend_id")
+        busy, ever_linked = materialize(busy), network.links.union(turns)
+        quiet = lookup(turns, busy, ["friend_id"], "left_anti").withColumnRenamed("user_id", "other_id")
+        met = lookup(ever_linked, materialize(quiet), ["friend_id"]).select("user_id", "other_id").union(moved)
+        pairs = materialize(distinct_pairs(met, "user_id", "other_id"))
+        return pairs, lookup(ever_linked, busy, ["friend_id"], "left_semi").select("user_id")
+
+    def _old_and_new_around(self, moved: DataFrame, network: Network) -> tuple[DataFrame, DataFrame]:
+        pairs, swamped = self._shaken(moved, network)
+        affected = materialize(both_ways(pairs).select("user_id").union(swamped).distinct())
+        old = materialize(self.result().join(affected, "user_id", "left_semi"))
+        unmoved = old.selectExpr("user_id", "suggested_id AS friend_id", "common_count")
+        contenders = unmoved.join(both_ways(pairs), LINK, "left_anti").union(_recount(pairs, network))
+        merged = materialize(rank_candidates(contenders, self._count))
+
+        was_last, is_last = (rows.where(f"suggestion_rank = {self._count}") for rows in (old, merged))
+        holds = "coalesce(common_count > old_count OR common_count = old_count AND suggested_id <= old_suggested_id, false)"
+        doubtful = was_last.withColumnsRenamed(_AS_OLD).join(is_last, _RANK, "left").where(f"NOT {holds}")
+        seekers, found = measure(doubtful.select("user_id").union(swamped).distinct(), size="count(*)")
+        if found["size"]:
+            merged = merged.join(seekers, "user_id", "left_anti").union(suggestions_for(network, seekers, self._count))
+        return old, merged
 
     def result(self) -> DataFrame:
         return self.store.read("suggestions")

@@ -121,6 +121,32 @@ def betweenness(graph: Graph) -> dict[int, float]:
     }
 
 
+def betweenness_by_source(graph: Graph) -> dict[int, float]:
+    """The same for larger graphs, by adding up every source's dependencies."""
+    place, totals = {user: at for at, user in enumerate(graph)}, np.zeros(len(graph))
+    arcs = np.array([(place[user], place[friend]) for user in graph for friend in graph[user]]).T
+    for source in range(len(graph)):
+        paths, behind = np.zeros(len(graph)), np.zeros(len(graph))
+        paths[source], steps, (tails, heads) = 1, [], arcs
+        while (leaving := (paths[tails] > 0) & (paths[heads] == 0)).any():
+            steps.append((tails[leaving], heads[leaving]))
+            np.add.at(paths, heads[leaving], paths[tails[leaving]])
+            tails, heads = tails[paths[heads] == 0], heads[paths[heads] == 0]
+        for tails, heads in reversed(steps[1:]):
+            np.add.at(behind, tails, paths[tails] / paths[heads] * (1 + behind[heads]))
+        totals += behind / 2
+    return dict(zip(graph, totals))
+
+
+def suggestions(graph: Graph, count: int = 10, min_common: int = 2, users=None) -> list[tuple[int, int, int, int]]:
+    rows = []
+    for user in users or graph:
+        common = Counter(other for friend in graph[user] for other in graph[friend] - graph[user] - {user})
+        best = sorted((-shared, other) for other, shared in common.items() if shared >= min_common)[:count]
+        rows += [(user, rank, other, -lack) for rank, (lack, other) in enumerate(best, 1)]
+    return rows
+
+
 def roc_auc(labels, scores) -> float:
     labels, scores = np.array(labels, bool), np.array(scores, float)
     return (np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2

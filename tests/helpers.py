@@ -17,6 +17,8 @@ CROWDED = {
     settings.HOT_KEY_ROWS.key: 20,
     settings.LIST_PIECE_SIZE.key: 8,
     settings.POPULAR_FRIEND_COUNT.key: 4,
+    settings.TILE_VISITORS.key: 50,
+    settings.SET_BLOCK_SIZE.key: 40,
     settings.LARGE_LISTS_BYTES.key: 0,
     settings.FEW_SENDERS.key: 10,
     "spark.sql.autoBroadcastJoinThreshold": -1,
