@@ -187,6 +187,18 @@ def test_betweenness_is_right_in_scale_and_finds_the_top_brokers(spark, sample_r
     assert len(top & true_top) >= 90
 
 
+def test_betweenness_finds_nine_in_ten_leading_brokers_from_a_small_share_of_the_sources(spark, sample_root):
+    assert brute_force.betweenness_by_source(GRAPH) == pytest.approx(brute_force.betweenness(GRAPH))
+    data_dir = str(sample_root / "sf0.01")
+    exact = brute_force.betweenness_by_source(brute_force.friend_graph(table_rows(data_dir, "friend_links")))
+    found = by_user(network.approx_betweenness(spark, data_dir))
+    for leaders in (50, 100):
+        top, true_top = (set(sorted(values, key=values.get)[-leaders:]) for values in (found, exact))
+        assert len(top & true_top) >= 0.9 * leaders
+    assert 0.01 < np.mean([found[user][1] / found[user][0] for user in top]) < 0.06
+    assert np.mean([abs(found[user][0] / exact[user] - 1) for user in true_top]) < 0.06
+
+
 def test_betweenness_draws_sources_until_it_meets_the_error(spark):
     result = distances.betweenness(Network(frame(spark, "friend_links", LINKS)), error=0, sources_per_round=200)
     assert by_user(result.select("user_id", "betweenness_estimate")) == pytest.approx(brute_force.betweenness(GRAPH))
