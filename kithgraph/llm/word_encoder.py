@@ -1,5 +1,7 @@
 """Running a tokenizer over each distinct word once, where that gives the ids of the whole text."""
 
+import json
+import re
 from functools import cached_property
 from itertools import chain
 
@@ -12,12 +14,40 @@ from kithgraph.llm.batches import as_lists, slices
 from kithgraph.llm.word_memo import WordMemo
 
 _IDS = pa.list_(pa.int32())
-_PROBE = " It's a\tprobe,  of 12 34 unfamiliarities...\r\nThe end.) \n"
 _DIVIDER, _WORDS_PER_LINE = "\x01", 100
 
+# The steps of a tokenizer's definition that are known to treat each word alone, and a stop after it too.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Whitespace"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+]
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+
+
+def goes_by_word(definition: dict) -> bool:
+    """Whether a tokenizer is made only of steps under which a text's ids are those of its words in turn."""
+
+    def steps(name: str, within: str) -> list[dict]:
+        return definition[name].get(within, [definition[name]]) if definition.get(name) else []
+
+    splitter, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+    return (
+        splitter in _WORD_SPLITTERS
+        and later in ([], [_BYTE_SPELLING])
+        and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and not definition["model"].get("dropout")
+        and all(re.fullmatch(r"[<\[][\w|/]+[>\]]", token["content"]) for token in definition.get("added_tokens", []))
+    )
+
 
 class WordEncoder:
-    """Goes word by word if a probe shows that the tokenizer ignores white space, else text by text.
+    """Goes word by word if the tokenizer's definition allows it, else text by text.
 
     It travels as the content of the tokenizer's file, and is built only in the workers that use it.
     """
@@ -37,7 +67,7 @@ class WordEncoder:
 
     @cached_property
     def _goes_by_word(self) -> bool:
-        return self._encode_words(pa.array([_PROBE])).to_pylist() == self._tokenize([_PROBE])
+        return goes_by_word(json.loads(self._definition))
 
     def _tokenize(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -50,6 +50,60 @@ def test_space_and_padding_stay_bounded_and_no_token_is_lost(sizes, open_windows
         assert len(pieces) == sum(-(-size // 20) for size in sizes)
 
 
+def plain_packing(sizes: list[tuple[int, int]], packer: Packer) -> list[list[tuple]]:
+    """The sequences of (doc_id, start, length) for documents of these sizes, by looking at every window each time."""
+
+    def room(window: list[tuple]) -> int:
+        return packer.capacity - sum(length for *_, length in window)
+
+    def tightest(piece: tuple) -> list | None:
+        return min((window for window in windows if room(window) >= piece[2]), key=room, default=None)
+
+    def put(window: list, piece: tuple) -> tuple:
+        doc_id, start, length = piece
+        taken = min(length, room(window))
+        windows.remove(window)
+        windows.append([*window, (doc_id, start, taken)])
+        return doc_id, start + taken, length - taken
+
+    windows, closed = [], []
+    for doc_id, size in sizes:
+        for start in range(0, size, packer.capacity):
+            piece = doc_id, start, min(packer.capacity, size - start)
+            if tightest(piece) is None:
+                if len(windows) == packer.open_windows and piece[2] < packer.capacity:
+                    if room(min(windows, key=room)) > packer.max_padding:
+                        piece = put(min(windows, key=room), piece)
+                    closed.append(min(windows, key=room))
+                    windows.remove(closed[-1])
+                windows.append([])
+            put(tightest(piece), piece)
+            if not room(windows[-1]):
+                closed.append(windows.pop())
+
+    kept = []
+    while len(windows) > 1 and not kept:
+        windows.remove(emptiest := max(reversed(windows), key=room))
+        for piece in sorted(emptiest, key=lambda piece: -piece[2]):
+            while tightest(piece) is None and max(map(room, windows)) > packer.max_padding:
+                piece = put(max(reversed(windows), key=room), piece)
+            if tightest(piece) is None:
+                kept.append(piece)
+            else:
+                put(tightest(piece), piece)
+    return sorted(filter(None, [*closed, *windows, kept]))
+
+
+@pytest.mark.parametrize("packer", [Packer(), Packer(1024, 4, 100)])
+def test_the_placement_equals_a_plain_best_fit(spark, corpus_dir, packer):
+    path = vocabulary_path(queries.PACKING_VOCABULARY)
+    ids, texts, *_ = zip(*table_rows(corpus_dir, "documents"))
+    sizes = [len(found) + 1 for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    sequences = pack_documents(spark.read.parquet(f"{corpus_dir}/documents.parquet").coalesce(1), path, 2, packer)
+    found = sorted([piece[:3] for piece in row.pieces] for row in sequences.collect())
+    assert found == plain_packing(list(zip(ids, sizes)), packer)
+
+
 @pytest.mark.parametrize("name", [queries.PACKING_VOCABULARY, queries.BYTE_VOCABULARY])
 def test_odd_rows_are_packed_with_every_token_once(odd_docs, name):
     tokenizer, expected = Tokenizer.from_file(vocabulary_path(name)), Counter()

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 
 from kithgraph.llm import queries
 from kithgraph.llm.vocabularies import vocabulary_path
-from kithgraph.llm.word_encoder import WordEncoder
+from kithgraph.llm.word_encoder import WordEncoder, goes_by_word
 
 FRAGMENTS = [*"aezJÉß1_.,!' \t\n\x01\x1c\x85\u00a0\u0301\u030c漢🙂", "word", "'s", "'ll", "...", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), min_size=8).map("".join)
@@ -26,3 +27,12 @@ def test_ids_equal_those_of_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("added", [None, "new york", "ork", "u.s"])
+def test_a_token_that_spans_or_hides_in_words_rules_out_going_by_word(added):
+    tokenizer, text = Tokenizer.from_file(vocabulary_path(queries.PACKING_VOCABULARY)), "from new york, u.s."
+    tokenizer.add_tokens([added] if added else [])
+    assert goes_by_word(json.loads(tokenizer.to_str())) == (added is None)
+    found = WordEncoder(tokenizer.to_str().encode()).encode(pa.array([text]))
+    assert found.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
