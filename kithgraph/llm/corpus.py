@@ -21,7 +21,7 @@ class Corpus:
     """A folder of Parquet tables, each named `<name>.parquet`.
 
     They are documents (doc_id, text, lang, source), labels (doc_id, quality, toxic), embeddings
-    (vec_id, embedding) and pages (page_id, url, html).
+    (vec_id, embedding), pages (page_id, url, html) and conversations (conv_id, turn, role, text).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

@@ -212,7 +212,8 @@ class _Grid:
 
     def scan(self, queries: DataFrame, work: Callable, schema: str) -> DataFrame:
         """Let every query meet every code. The entries' vectors are not even read."""
-        codes = self._shelf.entries.selectExpr(*Codes._fields, f"explode(sequence(0, {self._blocks - 1})) AS query_block")
+        every_block = f"explode(sequence(0, {self._blocks - 1})) AS query_block"
+        codes = self._shelf.entries.selectExpr(*Codes._fields, every_block)
         return self._meet(queries, codes, self._shelf.size, self._code_bits, work, schema)
 
     def rerank(self, queries: DataFrame, picks: DataFrame) -> DataFrame:

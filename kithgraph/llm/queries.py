@@ -176,7 +176,8 @@ WITH RECURSIVE sized AS (
            if(source_size = 0, 0, floor(target / source_size))::BIGINT AS epochs,
            sum(size) OVER (PARTITION BY sized.source ORDER BY draw)
                - sum(size) OVER (PARTITION BY sized.source, draw) / 2 AS middle
-    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source, (SELECT max(level) AS level FROM levels)
+    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source,
+         (SELECT max(level) AS level FROM levels)
 ), drawn AS (
     SELECT *, epochs + (middle < target - epochs * source_size)::INT AS copies FROM queued
 )

@@ -48,8 +48,8 @@ def _split_level(points: DataFrame, widths: dict[str, str], shard_bytes: float,
     is_cut = f"least(room, size * copies - room) > {heaviest} / 2"
     lower = f"if({is_cut}, ceil(room / size - 0.5D), if(room > size * copies / 2, copies, 0L)) AS lower"
     halves = "first, lower, shard, span div 2, first + lower, copies - lower, shard + span div 2, span - span div 2"
-    parted = placed.selectExpr("*", room, lower)
-    return parted.selectExpr(*_GROUP, *widths, f"stack(2, {halves}) AS (first, copies, shard, span)").where("copies > 0")
+    parts = f"stack(2, {halves}) AS (first, copies, shard, span)"
+    return placed.selectExpr("*", room, lower).selectExpr(*_GROUP, *widths, parts).where("copies > 0")
 
 
 def _grow_tree(rows: DataFrame, axes: Sequence[str], shards: int, shard_bytes: float, heaviest: int) -> DataFrame:

@@ -129,7 +129,7 @@ class ToxicityModel:
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each cue occurs, in all and in toxic examples, by their shares. A text's repeats of a word count once."""
+    """The shares of all and of the toxic examples that use each cue. A text's repeats of a word count once."""
     for part in in_slices(batches, _COUNTED_BYTES):
         shares, seen = part["share"].to_numpy(), np.empty(0, np.int64)
         for characters in windows(part["text"]):

@@ -51,9 +51,9 @@ def test_odd_rows_and_a_conversation_with_a_third_of_them_equal_a_plain_search(s
 
     grouped = by_conversation(rows + rows[::17])
     assert by_user(repair.report(digests=True)) == {i: plain.repair_report(turns) for i, turns in grouped.items()}
-    assert rows_of(repair.turns().drop("edit", "original_turn")) == {
-        (i, turn, *row): 1 for i, turns in grouped.items() for turn, row in enumerate(plain.repair(plain.in_order(turns))[2])
-    }
+    repaired = {i: plain.repair(plain.in_order(turns))[2] for i, turns in grouped.items()}
+    expected = {(i, turn, *row): 1 for i, turns in repaired.items() for turn, row in enumerate(turns)}
+    assert rows_of(repair.turns().drop("edit", "original_turn")) == expected
 
 
 def test_texts_are_shuffled_once_and_only_to_be_repaired(spark, corpus_dir):

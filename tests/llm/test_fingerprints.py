@@ -94,6 +94,7 @@ def test_a_hot_id_is_dealt_over_the_tasks_and_a_hot_row_travels_once(spark, crow
     rows = [(None, str(n)) for n in range(900)] + [(7, "same")] * 900
     paired = with_successors(documents(spark, rows), lambda docs: docs.withColumn("task", F.spark_partition_id()))
     found = paired.collect()
-    assert Counter(row[:2] for row in found) == Counter((row.next_doc_id, row.next_text) for row in found) == Counter(rows)
+    assert Counter(row[:2] for row in found) == Counter(rows)
+    assert Counter((row.next_doc_id, row.next_text) for row in found) == Counter(rows)
     assert sum(row.text == row.next_text for row in found) == 899
     assert max(Counter(row.task for row in found if row.doc_id is None).values()) < 600

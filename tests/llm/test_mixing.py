@@ -69,7 +69,7 @@ def test_the_mixed_corpus_holds_the_allotted_copies_whatever_the_partitioning(sp
     docs = sourced(spark, ROWS).withColumn("epoch", F.lit("extra"))
     weights = weighted(spark, ("web", 1.0), ("web", 1.0), (None, 9.0), ("odd", 9.0), ("é", float("nan")), ("", -1.0))
     mix = plan_mix(docs, weights, budget=8000, max_epochs=2.5, seed=3)
-    assert {row.source: row.weight for row in mix.sources().where("target > 0").collect()} == {"web": 2, None: 9, "odd": 9}
+    assert by_user(mix.sources().where("target > 0").select("source", "weight")) == {"web": 2, None: 9, "odd": 9}
 
     mixed = mix.documents(docs)
     assert mixed.columns == docs.columns

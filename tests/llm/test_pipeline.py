@@ -58,6 +58,7 @@ def test_held_out_labels_change_no_score(spark, data_dir, tmp_path, query, label
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     corpus.documents().write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (
-        by_user(query(spark, folder).where("doc_id > 5").select("doc_id", "score")) for folder in (data_dir, str(tmp_path))
+        by_user(query(spark, folder).where("doc_id > 5").select("doc_id", "score"))
+        for folder in (data_dir, str(tmp_path))
     )
     assert after == pytest.approx(before)

@@ -107,7 +107,8 @@ def test_farms_of_any_size_are_blocked_unless_trust_outweighs_their_links(spark)
     blocked |= {f"farm{n}.org": anchor("pills.org") + anchor(f"farm{(n + 1) % 50}.org") for n in range(50)}
     allowed = {"victim.org": None, "news.org": anchor("review.org"), "review.org": anchor("pills.org")}
     allowed |= {"portal.org": "".join(map(anchor, ["pills.org", "a.org", "b.org"])), "best-poker.org": None}
-    allowed |= {f"diary{n}.blogs.org": None for n in range(5)} | {"listed.org": None, "school.org": anchor("listed.org")}
+    allowed |= {f"diary{n}.blogs.org": None for n in range(5)}
+    allowed |= {"listed.org": None, "school.org": anchor("listed.org")}
     table = pages(spark, [(f"http://{host}/", html) for host, html in (blocked | allowed).items()] + [(None, None)])
     seeds = [("casino.org", 0, 1), ("pills.org", 0, 1), ("news.org", 1, 0), ("listed.org", 0, 1), ("school.org", 20, 0)]
 
