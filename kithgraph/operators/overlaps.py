@@ -63,7 +63,8 @@ def _meet_block(seekers: pa.Table, block: pa.Table) -> pa.Table:
     ids, depth, items = block["user_id"].to_numpy(), len(block["shared"][0]), pc.list_flatten(block["rest"]).to_numpy()
     order = np.argsort(items, kind="stable")
     distinct, starts = np.unique(items[order], return_index=True)
-    holders = dict(zip(distinct.tolist(), np.split(pc.list_parent_indices(block["rest"]).to_numpy()[order], starts[1:])))
+    owners = pc.list_parent_indices(block["rest"]).to_numpy()[order]
+    holders = dict(zip(distinct.tolist(), np.split(owners, starts[1:])))
 
     @cache
     def search(rest: tuple[int, ...], need: int, bar: int, unmet: int) -> tuple:
@@ -97,7 +98,8 @@ def _subgroups(rows: DataFrame) -> DataFrame:
 def _wanted(members: DataFrame, seekers: DataFrame) -> DataFrame:
     """The members who have enough items for some seeker of their group, with the lowest such `bar`."""
     bars = materialize(seekers.groupBy("shared").agg(F.min("bar").alias("bar")))
-    return lookup(members.select("shared", "user_id", "rest"), bars, ["shared"]).where("size(shared) + size(rest) >= bar")
+    sought = lookup(members.select("shared", "user_id", "rest"), bars, ["shared"])
+    return sought.where("size(shared) + size(rest) >= bar")
 
 
 def _search_groups(seekers: DataFrame, members: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _AS_OLD = {"suggested_id": "old_suggested_id", "common_count": "old_count"}
 
 
 def _recount(pairs: DataFrame, network: Network) -> DataFrame:
-    """(user_id, friend_id, common_count), both ways, for the pairs that make a suggestion. Each walks its shorter list."""
+    """(user_id, friend_id, common_count), both ways, for the pairs that qualify. Each walks its shorter list."""
     friends = materialize(network.friendships.join(pairs, PAIR, "left_semi"))
     sized = lookup_ends(pairs.join(friends, PAIR, "left_anti"), network.counts)
     ends = "if(friend_count_a <= friend_count_b, array(user_a, user_b), array(user_b, user_a))"
@@ -100,8 +100,8 @@ class Suggestions(FollowsLinks):
         merged = materialize(rank_candidates(contenders, self._count))
 
         was_last, is_last = (rows.where(f"suggestion_rank = {self._count}") for rows in (old, merged))
-        holds = "coalesce(common_count > old_count OR common_count = old_count AND suggested_id <= old_suggested_id, false)"
-        doubtful = was_last.withColumnsRenamed(_AS_OLD).join(is_last, _RANK, "left").where(f"NOT {holds}")
+        holds = "(-common_count, suggested_id) <= (-old_count, old_suggested_id) AND suggested_id IS NOT NULL"
+        doubtful = was_last.withColumnsRenamed(_AS_OLD).join(is_last, _RANK, "left").where(f"NOT ({holds})")
         seekers, found = measure(doubtful.select("user_id").union(swamped).distinct(), size="count(*)")
         if found["size"]:
             merged = merged.join(seekers, "user_id", "left_anti").union(suggestions_for(network, seekers, self._count))

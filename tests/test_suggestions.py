@@ -51,9 +51,10 @@ def test_splitting_sweeping_and_retiring_lose_no_best_overlap(spark, monkeypatch
         return table, found
 
     monkeypatch.setattr(overlaps, "measure", noting_moves)
-    tables = frame(spark, "user_id bigint, items array<bigint>", sets.items())
+    table = frame(spark, "user_id bigint, items array<bigint>", sets.items())
+    seekers = frame(spark, "user_id bigint, need bigint", needs.items())
     with session_settings(spark, {settings.SET_BLOCK_SIZE.key: 24, settings.TILE_VISITORS.key: 100}):
-        rows = rows_of(overlaps.best_overlaps(tables, 900, frame(spark, "user_id bigint, need bigint", needs.items()), 2))
+        rows = rows_of(overlaps.best_overlaps(table, 900, seekers, 2))
     assert moves["split"] > 1 and moves["sweep"] > 1
 
     for user, need in needs.items():
@@ -71,7 +72,7 @@ def test_fans_of_varied_hubs_get_exact_suggestions_over_many_blocks(spark):
 
 
 @pytest.mark.parametrize(("hubs", "followed", "block"), [(30, 8, 16_384), (60, 20, 16_384), (30, 8, 1024)])
-def test_twice_the_fans_of_varied_hubs_make_no_table_much_over_twice_as_large(spark, table_sizes, hubs, followed, block):
+def test_twice_the_fans_of_varied_hubs_about_double_the_largest_table(spark, table_sizes, hubs, followed, block):
     largest = []
     for fans in (2000, 4000):
         with session_settings(spark, {settings.SET_BLOCK_SIZE.key: block}):
