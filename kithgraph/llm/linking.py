@@ -89,12 +89,16 @@ def _stray_seats(crowd: DataFrame, complete: bool) -> DataFrame:
 
 
 def link_within_groups(
-    members: DataFrame, items: DataFrame, likeness: Likeness, untangle: Untangle | None = None
+    members: DataFrame,
+    items: DataFrame,
+    likeness: Likeness,
+    untangle: Untangle | None = None,
+    given: DataFrame | None = None,
 ) -> DataFrame:
     """(doc_id, label) for each document that is like another in some group; connected ones share a label.
 
     `members` is a stored (group, doc_id, bytes). `items` has one row per doc_id, of about so many
-    bytes, with the columns that `likeness` needs.
+    bytes, with the columns that `likeness` needs. Pairs of ids in `given` are joined without a test.
     """
     least = BLOCK_BYTES // BLOCK_MEMBERS.get(members.sparkSession)
     members = members.withColumn("bytes", F.greatest("bytes", F.lit(least)))
@@ -104,7 +108,8 @@ def link_within_groups(
     seats = lookup(members, large, ["group"], "left").selectExpr(
         "group", "doc_id", "doc_id AS label", f"if(blocks IS NULL, array(0L), {twice}) AS tiles"
     )
-    labels = _components(_compare(seats, items, likeness))
+    links = _compare(seats, items, likeness)
+    labels = _components(links if given is None else links.union(given))
     if not found["groups"]:
         return labels
 

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm import hyperminhash
-from kithgraph.llm.batches import as_lists, column_function
+from kithgraph.llm.batches import as_lists, column_function, offsets_of
 from kithgraph.llm.frames import add_fields, match_ids, one_row_per_id, whole_text
 from kithgraph.llm.linking import link_within_groups
 from kithgraph.llm.prefix_filter import rare_shingle_groups
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import lookup
+from kithgraph.settings import Setting
+
+# The members of a larger bucket are all suspects. They are then sorted out once, not again in every band.
+CROWDED_BUCKET = Setting("spark.kithgraph.llm.crowdedBucket", 64)
 
 # A pair goes unverified only if its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 5.5
@@ -27,6 +31,12 @@ def _register_matrix(registers: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(registers.to_pylist()), np.uint16).reshape(-1, hyperminhash.BUCKETS)
 
 
+def _shareable(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each non-empty set occur in another, which no overlap of that set can exceed."""
+    _, shingles, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    return np.add.reduceat((holders > 1)[shingles], offsets_of([len(hashes) for hashes in sets])[:-1], dtype=np.int64)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Texts are linked if the Jaccard similarity of their sets of `width`-word shingles reaches `threshold`.
@@ -71,37 +81,41 @@ class Similarity:
         return lambda row, others: self._plausible(registers, sizes, row, others)
 
     def by_full_sets(self, items: pa.Table):
-        """The exact likeness, tried on the pairs that pass the estimate."""
+        """The exact likeness, tried on the pairs that have enough shingles to share and that pass the estimate."""
         sets = [np.frombuffer(data, np.uint64) for data in items["shingles"].to_pylist()]
         registers, sizes = hyperminhash.sketch(sets), np.array([len(hashes) for hashes in sets])
-        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        shareable, (part, whole) = _shareable(sets), Fraction(str(self.threshold)).as_integer_ratio()
 
         def linked(one: np.ndarray, other: np.ndarray) -> bool:
             both = np.sort(np.concatenate([one, other]), kind="stable")
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             return whole * shared >= part * (len(both) - shared)
 
-        return lambda row, others: [
-            other for other in self._plausible(registers, sizes, row, others) if linked(sets[row], sets[other])
-        ]
+        def alike(row: int, others: np.ndarray) -> list[int]:
+            needed = np.floor(self.threshold / (1 + self.threshold) * (sizes[row] + sizes[others]))
+            able = others[np.minimum(shareable[row], shareable[others]) >= needed]
+            likely = self._plausible(registers, sizes, row, able) if len(able) else able
+            return [other for other in likely if linked(sets[row], sets[other])]
 
-
-def _worth_comparing(members: DataFrame) -> DataFrame:
-    """The (group, doc_id) of groups with several members. Of groups with the same members one is enough."""
-    groups = members.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(doc_id)) AS roster"))
-    wanted = materialize(groups.where("size > 1").groupBy("size", "roster").agg(F.min("group").alias("group")))
-    return lookup(members, wanted.select("group"), ["group"], "left_semi")
+        return alike
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """(group, doc_id, bytes) for the band keys that several sets share."""
-    members = _worth_comparing(sets.selectExpr("explode(bands) AS group", "doc_id"))
-    return materialize(members.withColumn("bytes", F.lit(2 * hyperminhash.BUCKETS)))
+def _worth_comparing(members: DataFrame) -> DataFrame:
+    """(group, doc_id, size, first_id) for groups with several members. Of those with the same ones, one is enough."""
+    groups = members.groupBy("group").agg(
+        F.expr("count(*) AS size"), F.expr("min(doc_id) AS first_id"), F.expr("bit_xor(xxhash64(doc_id)) AS roster")
+    )
+    wanted = groups.where("size > 1").groupBy("size", "first_id", "roster").agg(F.min("group").alias("group"))
+    return lookup(members, materialize(wanted.drop("roster")), ["group"])
 
 
-def _suspect_all(tangled: DataFrame) -> DataFrame:
-    """Leave tangled buckets, whole, to the comparison of full sets."""
-    return tangled.select("label", "main").distinct()
+def _suspects(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, label): groups of sets that share band keys, parted wherever the estimates in a small bucket allow."""
+    members = materialize(_worth_comparing(sets.selectExpr("explode(bands) AS group", "doc_id")))
+    crowded = F.col("size") > CROWDED_BUCKET.get(sets.sparkSession)
+    small = members.where(~crowded).select("group", "doc_id", F.lit(2 * hyperminhash.BUCKETS).alias("bytes"))
+    sketches, stars = sets.select("doc_id", "n_shingles", "registers"), members.where(crowded)
+    return link_within_groups(small, sketches, similarity.by_estimate, given=stars.select("first_id", "doc_id"))
 
 
 def _hash_lists(full_sets: pa.Array) -> pa.ListArray:
@@ -114,14 +128,13 @@ def _link_by_rare_shingles(tangled: DataFrame, full_sets: DataFrame, similarity:
     unpack = column_function(tangled.sparkSession, _hash_lists, "array<bigint>", _SLICE_BYTES)
     sets = tangled.select("doc_id", "label").join(full_sets, "doc_id").withColumn("shingles", unpack("shingles"))
     members = _worth_comparing(materialize(rare_shingle_groups(sets, similarity.threshold)))
-    members = materialize(members.join(full_sets.select("doc_id", "bytes"), "doc_id"))
+    members = materialize(members.select("group", "doc_id").join(full_sets.select("doc_id", "bytes"), "doc_id"))
     return link_within_groups(members, full_sets.drop("bytes"), similarity.by_full_sets)
 
 
 def _link_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(doc_id, component_id) for the representatives of those distinct sets that have a link."""
-    sketches = sets.select("doc_id", "n_shingles", "registers")
-    suspects = link_within_groups(_buckets(sets), sketches, similarity.by_estimate, _suspect_all)
+    suspects = _suspects(sets, similarity)
 
     # No link leaves a group of suspects, so only their texts are read again, and once rather than per band.
     shingles = column_function(texts.sparkSession, similarity.full_sets, "binary", _SLICE_BYTES)(whole_text())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import hyperminhash, queries
 from kithgraph.llm.linking import BLOCK_MEMBERS, link_within_groups
-from kithgraph.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from kithgraph.llm.near_duplicates import CROWDED_BUCKET, Similarity, drop_near_duplicates, find_near_duplicates
 from kithgraph.llm.prefix_filter import rare_shingle_groups
 from tests.helpers import by_user, frame, rows_of, session_settings
 from tests.llm.samples import documents, edited, prose
@@ -71,7 +71,7 @@ def test_crowds_chains_and_borderline_pairs_match_brute_force(spark, crowded):
     texts += itertools.accumulate(range(25), lambda text, _: edited(text, 2, draw), initial=prose(3, 150))
     texts += [" ".join(numbers), " ".join(numbers[:19]), " ".join(numbers[4:]), "a b", "A  B", "b a"]
     draw.shuffle(texts)
-    with session_settings(spark, {BLOCK_MEMBERS.key: 16}):
+    with session_settings(spark, {BLOCK_MEMBERS.key: 16, CROWDED_BUCKET.key: 40}):
         found = by_user(find_near_duplicates(documents(spark, list(enumerate(texts))), Similarity(3, 0.85)))
     assert found == brute_force(texts, 3, 85)
 
@@ -100,8 +100,8 @@ def test_a_crowd_of_copies_costs_linear_work_in_bounded_blocks(spark):
     assert (len(labels), len(set(labels.values()))) == (20_000, 1) and comparisons.value <= 2 * 20_000
 
 
-@pytest.mark.parametrize("own_words", [11, 40])
-def test_pages_of_one_template_are_linked_exactly_without_meeting_each_other(spark, own_words):
+@pytest.mark.parametrize("own_words, block", [(11, 4), (40, 4), (11, BLOCK_MEMBERS.default), (25, BLOCK_MEMBERS.default)])
+def test_pages_of_one_template_are_linked_exactly_without_meeting_each_other(spark, own_words, block):
     comparisons = spark.sparkContext.accumulator(0)
 
     class Counting(Similarity):
@@ -111,10 +111,20 @@ def test_pages_of_one_template_are_linked_exactly_without_meeting_each_other(spa
 
     pages = [f"{prose(0, 100)} {prose(i, own_words)}" for i in range(1, 1201)]
     texts = pages + [f"{page} again" for page in pages[:100]]
-    with session_settings(spark, {BLOCK_MEMBERS.key: 4}):
+    with session_settings(spark, {BLOCK_MEMBERS.key: block}):
         found = by_user(find_near_duplicates(documents(spark, list(enumerate(texts))), Counting(3, 0.85)))
     assert {i: group for i, (_, group, _) in found.items()} == {i: i % len(pages) for i in range(len(texts))}
-    assert comparisons.value < 300 * len(texts)
+    assert comparisons.value < 30 * len(texts)
+
+
+def test_a_tile_of_full_sets_rules_out_no_linked_pair():
+    draw = random.Random(8)
+    texts = [edited(prose(i % 3, 60), draw.randrange(4), draw) for i in range(60)] + ["a", "a", "b"]
+    sets, similarity = [shingles(text, 3) for text in texts], Similarity(3, 0.85)
+    alike = similarity.by_full_sets(pa.table({"shingles": similarity.full_sets(pa.array(texts))}))
+    for row, own in enumerate(sets):
+        others = np.delete(np.arange(len(sets)), row)
+        assert alike(row, others) == [at for at in others if 100 * len(own & sets[at]) >= 85 * len(own | sets[at])]
 
 
 def test_rare_shingles_bring_every_linked_pair_together(spark, crowded):
