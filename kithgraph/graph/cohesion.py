@@ -9,6 +9,7 @@ from kithgraph.functions.evaluation import once
 from kithgraph.functions.formats import id_list
 from kithgraph.graph.kernels import upward_cliques
 from kithgraph.graph.messages import Messenger, merging, own
+from kithgraph.graph.twins import Twins
 from kithgraph.operators.links import LINK, low_high
 from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
@@ -90,24 +91,31 @@ def cohesive_friendships(upward: UpwardLists, min_support: int = 3) -> DataFrame
     return _support(loop.rows).selectExpr(*low_high("one", "other"), "support_count")
 
 
-def _sides(network: Network, min_size: int) -> DataFrame:
+def _upward_lists(network: Network, twins: Twins) -> DataFrame:
+    """(user_id, friends, skipped): the more popular friends in order, and those that the user's search leaves out."""
+    ranked = lookup_ends(network.links, twins.users(), ends=LINK)
+    upward = ranked.where("(friend_count_a, user_id) < (friend_count_b, friend_id)").groupBy("user_id")
+    in_order = F.expr("sort_array(collect_list(struct(friend_count_b, friend_id))).friend_id AS friends")
+    skipped = F.expr("collect_list(if(popular_a AND (spare_a OR spare_b), friend_id, null)) AS skipped")
+    return materialize(upward.agg(in_order, skipped))
+
+
+def _sides(lists: DataFrame, min_size: int) -> DataFrame:
     """(low, mid, dense, exceptions): how each more popular friend of a user is linked with the later ones.
 
     A row names whichever are fewer, the later friends that `mid` knows or those it does not, so the
     rows of a club are all but empty. Users who cannot start a large enough clique are left out.
     """
-    ranked = lookup_ends(network.links, network.counts, ends=LINK)
-    upward = ranked.where("(friend_count_a, user_id) < (friend_count_b, friend_id)").groupBy("user_id")
-    in_order = F.expr("sort_array(collect_list(struct(friend_count_b, friend_id))).friend_id AS friends")
     # Lists are far more work than their bytes suggest, so they are spread over all tasks.
-    lists, tasks = materialize(upward.agg(in_order)), SHUFFLE_PARTITIONS.get(ranked.sparkSession)
+    tasks = SHUFFLE_PARTITIONS.get(lists.sparkSession)
     steps = (
-        lists.where(f"size(friends) >= {min_size - 1}")
+        lists.where(f"size(friends) - size(skipped) >= {min_size - 1}")
+        .selectExpr("user_id", "array_except(friends, skipped) AS friends")
         .repartition(tasks, "user_id")
         .selectExpr("user_id AS low", "friends", "posexplode(friends) AS (place, mid)")
         .selectExpr("low", "place", "mid", "slice(friends, place + 2, size(friends)) AS later")
     )
-    met = lookup(steps, lists.toDF("mid", "onward"), ["mid"], "left")
+    met = lookup(steps, lists.selectExpr("user_id AS mid", "friends AS onward"), ["mid"], "left")
     met = met.withColumn("apart", once(F.expr("coalesce(array_except(later, onward), later)")))
     sides = met.withColumn("dense", F.expr("2 * size(apart) < size(later)")).selectExpr(
         *("low", "place", "mid", "dense"),
@@ -124,10 +132,12 @@ def maximal_friend_groups(network: Network, min_size: int = 5) -> DataFrame:
 
     A clique is sought at its least popular member, among that user's more popular friends only, so
     a popular user's list is never searched. If a clique found this way could take in someone less
-    popular, it is found again with that someone in front, and is dropped for it.
+    popular, it is found again with that someone in front, and is dropped for it. Popular users search
+    only `min_size` of each set of twins, which keeps every clique large enough that really is.
     """
-    search = partial(upward_cliques, min_size=min_size - 1)
-    found = materialize(_sides(network, min_size).mapInArrow(search, "low bigint, others array<bigint>"))
-    cliques = found.selectExpr("sort_array(array_append(others, low)) AS members")
-    maximal = cliques.join(found.selectExpr("others AS members").distinct(), "members", "left_anti")
+    twins, search = Twins(network, keep=min_size), partial(upward_cliques, min_size=min_size - 1)
+    sides = _sides(_upward_lists(network, twins), min_size)
+    found = materialize(sides.mapInArrow(search, "low bigint, others array<bigint>"))
+    cliques = twins.unfold(found.selectExpr("low", "array_append(others, low) AS members"))
+    maximal = cliques.join(twins.unfold(found.toDF("low", "members")).distinct(), "members", "left_anti")
     return maximal.select(id_list(F.col("members")), F.expr("bigint(size(members))")).toDF("member_ids", "member_count")
