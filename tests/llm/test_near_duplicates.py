@@ -100,7 +100,9 @@ def test_a_crowd_of_copies_costs_linear_work_in_bounded_blocks(spark):
     assert (len(labels), len(set(labels.values()))) == (20_000, 1) and comparisons.value <= 2 * 20_000
 
 
-@pytest.mark.parametrize("own_words, block", [(11, 4), (40, 4), (11, BLOCK_MEMBERS.default), (25, BLOCK_MEMBERS.default)])
+@pytest.mark.parametrize(
+    "own_words, block", [(11, 4), (40, 4), (11, BLOCK_MEMBERS.default), (25, BLOCK_MEMBERS.default)]
+)
 def test_pages_of_one_template_are_linked_exactly_without_meeting_each_other(spark, own_words, block):
     comparisons = spark.sparkContext.accumulator(0)
 
@@ -131,7 +133,8 @@ def test_rare_shingles_bring_every_linked_pair_together(spark, crowded):
     draw = random.Random(5)
     sets = [set(draw.sample(range(24), draw.randint(14, 22))) for _ in range(40)]
     sets += [set(range(100, 120)), set(range(100, 116)), {200}, {200}, {201}]
-    rows = frame(spark, "doc_id bigint, label bigint, shingles array<bigint>", [(i, i, [*s]) for i, s in enumerate(sets)])
+    listed = [(i, i, [*hashes]) for i, hashes in enumerate(sets)]
+    rows = frame(spark, "doc_id bigint, label bigint, shingles array<bigint>", listed)
     groups = by_user(rare_shingle_groups(rows, 0.8).groupBy("doc_id").agg(F.collect_set("group")))
     for (one, first), (other, second) in itertools.combinations(enumerate(sets), 2):
         if 5 * len(first & second) >= 4 * len(first | second):
