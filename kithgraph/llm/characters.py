@@ -1,6 +1,7 @@
 """Texts as arrays of characters of bounded size, from which the classifiers take their features."""
 
 import codecs
+import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -15,6 +16,8 @@ from kithgraph.llm.batches import SLICE_BYTES, offsets_of
 LOOKAHEAD = 64
 WINDOW_BYTES = SLICE_BYTES
 
+_ASCII_SPACE = re.compile(rb"\s")
+
 
 class Characters:
     """The lower-cased code points of some texts, with a line break before and after each text.
@@ -61,6 +64,19 @@ def pieces_of(data: np.ndarray) -> Iterator[str]:
     return codecs.iterdecode(chunks, "utf-8")
 
 
+def _cut_between_words(data: np.ndarray) -> Iterator[bytes]:
+    first = 0
+    while space := _ASCII_SPACE.search(data.data, first + WINDOW_BYTES):
+        yield data[first : space.end()].tobytes()
+        first = space.end()
+    yield data[first:].tobytes()
+
+
+def words_in(data: np.ndarray) -> Iterator[bytes]:
+    """The words between a text's ASCII white space, of which only a window's worth is held at a time."""
+    return chain.from_iterable(map(bytes.split, _cut_between_words(data)))
+
+
 def is_one_long_text(texts: pa.Array) -> bool:
     return len(texts) == 1 and texts.nbytes > WINDOW_BYTES
 

@@ -5,8 +5,12 @@ square, whose period is that distance. No nearer occurrence exists, so the perio
 The square reaches back as far as the two agree, and every further word that fits extends it to a run.
 """
 
-from collections.abc import Sequence
+import zlib
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +19,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import as_lists, column_function, offsets_of
+from kithgraph.llm.characters import is_one_long_text, utf8_of, words_in
 from kithgraph.llm.frames import add_fields, whole_text
 from kithgraph.llm.suffix_automaton import repeated_suffixes
 
 _RUN_FIELDS = ["start", "length", "period"]
 _RESULT = "runs array<struct<start bigint, length bigint, period bigint>>, collapsed string"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+WORDS_AT_ONCE = 1 << 18
 
 
-def _echoed(words: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
-    """Which words lie in a phrase of `width` words that their text has twice. Hashing can only mark too many."""
-    phrases, hashed = words.astype(np.uint64) | owners.astype(np.uint64) << 32, 1
-    while hashed < width:
-        step = min(hashed, width - hashed)
-        mixed = phrases[:-step] * _MULTIPLIER
-        phrases, hashed = (mixed ^ mixed >> 29) + phrases[step:], hashed + step
-    ordered = np.sort(phrases)
-    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
-    starts = np.flatnonzero(pc.is_in(phrases, twice))
-    open_phrases = np.zeros(len(words) + 1, np.int32)
-    open_phrases[starts] += 1
-    open_phrases[starts + width] -= 1
-    return np.cumsum(open_phrases[:-1], dtype=np.int32) > 0
+def _phrase_hashes(words: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Window by window, its first position and the hash of the `width` words that start at each one."""
+    for first in range(0, len(words) - width + 1, WORDS_AT_ONCE):
+        phrases, hashed = words[first : first + WORDS_AT_ONCE + width - 1].astype(np.uint64), 1
+        while hashed < width:
+            step = min(hashed, width - hashed)
+            mixed = phrases[:-step] * _MULTIPLIER
+            phrases, hashed = (mixed ^ mixed >> 29) + phrases[step:], hashed + step
+        yield first, phrases
+
+
+def _repeated_phrases(words: np.ndarray, width: int) -> np.ndarray:
+    """The hashes that several phrases have, once each and in order."""
+    ordered = np.empty(max(0, len(words) - width + 1), np.uint64)
+    for first, phrases in _phrase_hashes(words, width):
+        ordered[first : first + len(phrases)] = phrases
+    ordered.sort()
+    again = ordered[1:] == ordered[:-1]
+    again[1:] &= ~again[:-1]
+    return ordered[1:][again]
+
+
+def _echoed(words: np.ndarray, width: int) -> np.ndarray:
+    """Which words lie in a phrase of `width` words that occurs twice. Hashing can only mark too many."""
+    twice, echoed = _repeated_phrases(words, width), np.zeros(len(words), bool)
+    for first, phrases in _phrase_hashes(words, width) if len(twice) else ():
+        starts = np.flatnonzero(twice.take(np.searchsorted(twice, phrases), mode="clip") == phrases)
+        open_phrases = np.zeros(len(phrases) + width, np.int32)
+        open_phrases[starts] += 1
+        open_phrases[starts + width] -= 1
+        echoed[first : first + len(phrases) + width - 1] |= np.cumsum(open_phrases[:-1], dtype=np.int32) > 0
+    return echoed
+
+
+def _numbered(words: Iterable[bytes]) -> array:
+    """A number for each word, the same only for equal words."""
+    return array("i", map(defaultdict(count().__next__).__getitem__, words))
+
+
+def _joined(words: Iterator[bytes]) -> bytearray:
+    text = bytearray(next(words, b""))
+    while some := list(islice(words, WORDS_AT_ONCE)):
+        text += b" " + b" ".join(some)
+    return text
+
+
+def _result(found: list[tuple[int, int, int, int]], collapsed: pa.Array) -> pa.StructArray:
+    """One row per text, from the (text's number, start, length, period) of all runs in order."""
+    owners, *fields = np.array(found, np.int64).reshape(-1, 4).T
+    runs = as_lists(np.bincount(owners, minlength=len(collapsed)), pa.StructArray.from_arrays(fields, _RUN_FIELDS))
+    return pa.StructArray.from_arrays([runs, collapsed], ["runs", "collapsed"])
 
 
 @dataclass(frozen=True)
@@ -59,35 +102,50 @@ class Repetition:
                 reach[end + 1 - length, period] = length
         return [(start, length, period) for (start, period), length in sorted(reach.items())]
 
-    def _stretches(self, words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def _stretches(self, words: np.ndarray, text_starts: Sequence[int] = (0,)) -> np.ndarray:
         """Rows (first, end) of the stretches outside which no word can be part of a run.
 
         A run is two overlapping copies of itself less one period, so each of its words lies in a long
         phrase that occurs twice. Ordinary prose has none, and is spared the automaton.
         """
-        echoed = _echoed(words, owners, self.min_length - self.min_length // self.min_repeats)
-        bounds = np.flatnonzero(np.diff(np.where(echoed, owners, -1), prepend=-1, append=-1))
+        echoed = _echoed(words, self.min_length - self.min_length // self.min_repeats)
+        bounds = np.union1d(np.flatnonzero(np.diff(echoed, prepend=False, append=False)), text_starts)
         stretches = np.column_stack([bounds[:-1], bounds[1:]])
         return stretches[echoed[bounds[:-1]] & (np.diff(bounds) >= self.min_length)]
 
-    def examine(self, texts: pa.Array) -> pa.StructArray:
-        """The `runs` and the `collapsed` form of each text."""
+    def _examine_together(self, texts: pa.Array) -> pa.StructArray:
         # A blank text splits into one empty word, which joins into the empty text again.
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
         counts = split.value_lengths().to_numpy()
         words, firsts = pc.dictionary_encode(split.flatten()).indices.to_numpy(), offsets_of(counts)
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int64), counts)
 
         found, kept = [], np.ones(len(words), bool)
-        for first, end in self._stretches(words, owners):
+        for first, end in self._stretches(words | owners << 32, firsts):
             for start, length, period in self.runs(memoryview(words[first:end])):
                 found.append((owners[first], first + start - firsts[owners[first]], length, period))
                 kept[first + start + period : first + start + length] = False
-        run_owners, *fields = np.array(found, np.int64).reshape(-1, 4).T
-        runs = as_lists(np.bincount(run_owners, minlength=len(texts)), pa.StructArray.from_arrays(fields, _RUN_FIELDS))
         survivors = as_lists(np.add.reduceat(kept, firsts[:-1], dtype=np.int32), split.flatten().filter(kept))
-        collapsed = pc.binary_join(survivors, pa.scalar(" ", texts.type))
-        return pa.StructArray.from_arrays([runs, collapsed], ["runs", "collapsed"])
+        return _result(found, pc.binary_join(survivors, pa.scalar(" ", texts.type)))
+
+    def _examine_alone(self, texts: pa.Array) -> pa.StructArray:
+        """Stream a long text thrice: for checksums of its words, for its stretches' exact words, and to collapse it."""
+        data = utf8_of(texts, 0)
+        checksums = np.fromiter(map(zlib.crc32, words_in(data)), np.uint32)
+        stretches, kept = self._stretches(checksums), np.ones(len(checksums), bool)
+        del checksums
+
+        found, words, passed = [], words_in(data), 0
+        for first, end in stretches:
+            for start, length, period in self.runs(_numbered(islice(words, first - passed, end - passed))):
+                found.append((0, first + start, length, period))
+                kept[first + start + period : first + start + length] = False
+            passed = end
+        return _result(found, pa.array([_joined(compress(words_in(data), memoryview(kept)))], texts.type))
+
+    def examine(self, texts: pa.Array) -> pa.StructArray:
+        """The `runs` and the `collapsed` form of each text of a slice."""
+        return self._examine_alone(texts) if is_one_long_text(texts) else self._examine_together(texts)
 
 
 def find_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
@@ -97,7 +155,9 @@ def find_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFra
     stretch whose words recur `period` places on, no sooner, and that no neighbouring word extends.
     Runs may nest and overlap, and go by start, then period. The collapsed text is the words that no
     run repeats, joined by one space. A null or blank text has no runs and collapses to the empty one.
-    Every row stays, repeated or not, no rows give no rows, and nothing is shuffled.
+    Every row stays, repeated or not, no rows give no rows, and nothing is shuffled. Columns of the same
+    names are replaced. A long text is read in windows: beside the result it takes about 14 bytes a word,
+    and an automaton that grows with its longest stretch of repeated phrases.
     """
     return add_fields(docs, column_function(docs.sparkSession, repetition.examine, _RESULT)(whole_text()))
 

@@ -44,7 +44,9 @@ class _ColouredPaths:
         self.colour[node] = self.colour[top]
 
     def insert_above(self, node: int, new: int) -> None:
-        """Put a new state between a state and its suffix link, in that state's segment."""
+        """Put the next new state between a state and its suffix link, in that state's segment."""
+        for cells in (self.left, self.right, self.above, self.colour):
+            cells.append(_NONE)
         self._splay(node)
         self.left[new] = shallower = self.left[node]
         self.left[node] = self.above[shallower] = new
@@ -74,7 +76,7 @@ def repeated_suffixes(words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
     # State i is the first i words, and leads to state i + 1 by the next. Clones are numbered after these.
     lengths, links = array("i", range(size + 1)), array("i", [_NONE]) * (size + 1)
     branches: list[dict[int, int] | None] = [None] * (size + 1)
-    paths = _ColouredPaths(2 * size + 1)
+    paths = _ColouredPaths(size + 1)
     for end, word in enumerate(words):
         state, link = links[end], _ROOT
         while state != _NONE:

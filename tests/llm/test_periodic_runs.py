@@ -1,16 +1,19 @@
 import math
 import random
+import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithgraph.llm import queries
+from kithgraph.llm import characters, periodic_runs, queries
 from kithgraph.llm.periodic_runs import Repetition, collapse_runs, find_runs
 from kithgraph.llm.suffix_automaton import repeated_suffixes
 from tests.helpers import by_user
 from tests.llm import plain
-from tests.llm.samples import ODD_DOCUMENTS, documents, physical_plan, prose
+from tests.llm.samples import ODD_DOCUMENTS, documents, physical_plan, prose, unruly_texts, with_peak_megabytes
 
 
 def fibonacci_word(length: int) -> str:
@@ -70,6 +73,38 @@ def test_a_long_period_at_the_end_of_a_very_long_text_is_found(spark):
     assert (row.runs, row.collapsed) == ([(200_001, 60_003, 20_001)], f"{opening} {loop}")
 
 
+@pytest.mark.parametrize("limits", [(24, 3), (1, 2), (7, 2)])
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()], ids=str)
+def test_a_text_read_in_tiny_windows_has_the_runs_of_trying_every_period(monkeypatch, limits, kind):
+    monkeypatch.setattr(characters, "WINDOW_BYTES", 3)
+    monkeypatch.setattr(periodic_runs, "WORDS_AT_ONCE", 5)
+    draw = random.Random(limits[0])
+    texts = [draw.choice([" ", "\n\t", "\v"]).join(loops_in_loops(draw)) for _ in range(60)]
+    texts += [f" {one} {prose(seed, 30)} {other}\f" for seed, (one, other) in enumerate(zip(texts[:20], texts[20:]))]
+    texts += [" \r\n" * 9, "a\x1cb\x85c\u00a0d " * 30, *(text[:2000] for text in unruly_texts())]
+    for at, text in enumerate(texts):
+        (found,) = Repetition(*limits).examine(pa.array(texts, kind)[at : at + 1]).to_pylist()
+        expected = plain.runs(plain.words_of(text), *limits)
+        assert [tuple(run.values()) for run in found["runs"]] == expected
+        assert found["collapsed"] == plain.collapsed(plain.words_of(text), expected)
+
+
+def test_different_words_with_one_checksum_make_no_run(monkeypatch):
+    monkeypatch.setattr(characters, "WINDOW_BYTES", 3)
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    text = " ".join(["plumless"] * 20 + ["buckeroo"] * 20)
+    assert Repetition().examine(pa.array([text])).to_pylist() == [{"runs": [], "collapsed": text}]
+
+
+def test_a_text_of_fifty_megabytes_is_collapsed_in_under_three_hundred():
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z"), 7 * 7_200_000, np.uint8)
+    letters[6::7] = ord(" ")
+    middle = letters.tobytes().decode()
+    (found,), megabytes = with_peak_megabytes(Repetition().examine, "Oh " * 30 + middle + "la di " * 20)
+    assert [tuple(run.values()) for run in found["runs"].as_py()] == [(0, 30, 1), (7_200_030, 40, 2)]
+    assert megabytes < 300 and zlib.crc32(found["collapsed"].as_buffer()) == zlib.crc32(f"Oh {middle}la di".encode())
+
+
 def test_odd_rows_stay_as_they_are_and_nothing_is_shuffled(spark, odd_docs, no_docs):
     rows = find_runs(odd_docs.withColumnRenamed("label", "runs")).collect()
     assert [(row.doc_id, row.runs, row.collapsed) for row in rows] == [
