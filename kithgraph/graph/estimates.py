@@ -3,17 +3,25 @@
 All choices follow from hashes of ids, so the same input gives the same estimates.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
+from kithgraph.graph.block_arrays import Block, Mail
+from kithgraph.graph.blocks import Blocks, State
 from kithgraph.graph.messages import Messenger, merging, own
+from kithgraph.graph.searches import reach_of_sources
 from kithgraph.operators.links import PAIR, proper_links
 from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
 from kithgraph.plans.scratch import materialize, measure, share
 from kithgraph.plans.skew import lookup, lookup_ends
 
+_ROUGH_REGISTERS = 32
+_FIRST_SOURCES, _SOURCES_AT_ONCE = 256, 512
+
 
 def _size_of(sketch: str) -> str:
     """SQL for a HyperLogLog estimate. The union makes it independent of the order of insertion."""
@@ -98,7 +106,75 @@ def two_hop_reach(network: Network, precision: int = 12) -> DataFrame:
     return _reach(network, 2, precision).toDF("user_id", "friend_count", "reach_estimate")
 
 
+def _rough_reach(blocks: Blocks, network: Network, hops: int) -> DataFrame:
+    """(user_id, reach_1, reach_2, ...) like `_reach`, from sketches so small that each is off by about a fifth."""
+    size = _ROUGH_REGISTERS
+
+    def send(block: Block, state: State) -> Mail:
+        if "ball" not in state:
+            state["ball"] = np.uint8(state.pop("rank") * (state.pop("register") == np.arange(size)[:, None]))
+        return block.send(state["ball"], np.maximum)
+
+    def receive(block: Block, state: State, mail: Mail) -> None:
+        ball = state["ball"] = np.maximum(state["ball"], block.receive(mail, np.maximum))
+        hop = state["hop"] = state.get("hop", 0) + 1
+        if hop > 1:
+            many, empty = 0.7213 / (1 + 1.079 / size) * size**2 / (0.5**ball).sum(axis=0), (ball == 0).sum(axis=0)
+            found = np.where((many < 2.5 * size) & (empty > 0), size * np.log(size / np.maximum(empty, 1)), many)
+            state[f"reach_{hop}"] = np.maximum(state[f"reach_{hop - 1}"], np.rint(found).astype(np.int64) - 1)
+
+    start = network.counts.selectExpr(
+        "user_id",
+        "friend_count AS reach_1",
+        f"pmod(xxhash64(user_id), {size}) AS register",
+        f"1 + int(-log2(1 - {uniform('user_id', '1')})) AS rank",
+    )
+    names = [f"reach_{hop}" for hop in range(1, hops + 1)]
+    return blocks.finish(
+        blocks.run(start, send, receive, hops),
+        lambda block, state: (block.ids, *(state[name] for name in names)),
+        ", ".join(f"{name} bigint" for name in ("user_id", *names)),
+    )
+
+
+def _corrected_totals(blocks: Blocks, rough: DataFrame, error: float) -> np.ndarray:
+    """The sum of all users' reach at each distance, with at most this relative standard error.
+
+    A user is drawn with a chance that follows their share of the rough sums, so a small circle that holds
+    many of the pairs cannot be missed. The chances rise until the error is met; at 1 the sums are exact.
+    """
+    names = rough.columns[1:]
+    sums = np.array(rough.selectExpr(*(f"sum(double({name}))" for name in names)).first())
+    share = f"({' + '.join(f'{name} / {total}D' for name, total in zip(names, sums))}) / {len(names)}"
+    exact, wanted = {}, _FIRST_SOURCES
+    while True:
+        chanced = rough.selectExpr("*", f"least(1D, {wanted} * {share}) AS chance")
+        drawn = sorted(chanced.where(f"{uniform('user_id', '2')} < chance").collect())
+        new = [row.user_id for row in drawn if row.user_id not in exact]
+        for some in (new[first : first + _SOURCES_AT_ONCE] for first in range(0, len(new), _SOURCES_AT_ONCE)):
+            slots = rough.sparkSession.createDataFrame(pa.table({"user_id": some, "slot": range(len(some))}))
+            users = rough.join(F.broadcast(slots), "user_id", "left")
+            exact.update(zip(some, reach_of_sources(blocks, users, len(some), len(names))))
+        chances = np.array([[row.chance] for row in drawn])
+        true, guessed = [exact[row.user_id] for row in drawn] / chances, [row[1:-1] for row in drawn] / chances
+        ratios = true.sum(axis=0) / guessed.sum(axis=0)
+        variances = ((1 - chances) * (true - ratios * guessed) ** 2).sum(axis=0)
+        if (np.sqrt(variances) <= error * true.sum(axis=0)).all():
+            return ratios * sums
+        wanted *= 2
+
+
 def distance_profile(network: Network, hops: int = 6, precision: int = 11) -> DataFrame:
-    """(hops, pair_estimate): the number of pairs of users within each distance."""
-    columns = ", ".join(f"{hop}L, coalesce(sum(reach_{hop}) div 2, 0)" for hop in range(1, hops + 1))
-    return _reach(network, hops, precision).selectExpr(f"stack({hops}, {columns}) AS (hops, pair_estimate)")
+    """(hops, pair_estimate): the number of pairs of users within each distance, exact for one hop.
+
+    The standard error is at most that of sketches with 2^precision registers. Sending those along every
+    friendship would take kilobytes per link and hop. Instead every user's reach is sketched roughly, and
+    exact searches from drawn users measure by how much the sketches are off (a ratio estimator).
+    """
+    pairs = np.zeros(hops)
+    with Blocks.of(network) as blocks:
+        if blocks.users:
+            pairs = _corrected_totals(blocks, _rough_reach(blocks, network, hops), 1.04 / 2 ** (precision / 2)) / 2
+    rising = np.maximum.accumulate(np.rint(pairs))
+    columns = ", ".join(f"{hop}L, {int(count)}L" for hop, count in enumerate(rising, 1))
+    return network.counts.sparkSession.range(1).selectExpr(f"stack({hops}, {columns}) AS (hops, pair_estimate)")
