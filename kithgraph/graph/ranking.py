@@ -1,17 +1,26 @@
 """Scores that flow along links: influence and trust."""
 
 import math
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.messages import Messenger, Receive, merging, own
+from kithgraph.graph.block_arrays import Block, Mail
+from kithgraph.graph.blocks import Blocks, State
+from kithgraph.graph.messages import Messenger, merging, own
 from kithgraph.operators.network import Network
 from kithgraph.plans.loops import STEPS_PER_SAVE
 from kithgraph.plans.scratch import measure
 
 DAMPING = 0.85
 
+# A user whose score lacks less than this share of what is allowed sends nothing.
+_AT_REST = 1 / 64
+# A change is sent with so many significant bits, and what a score lacks is kept to a multiple of the grain.
+_SENT_BITS, _GRAIN = 8, 2.0**-40
+
 
 def influence_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:
     """(user_id, score): PageRank over stored clean links, each score within the relative tolerance.
@@ -20,39 +29,58 @@ def influence_rank(links: DataFrame, damping: float = DAMPING, tolerance: float
     left out and the scores are normalized at the end. Steps overshoot by the factor that is best
     when links are returned, which halves their number. Should the links be too one-sided for that
     to pay, plain steps take over, and these always converge.
+
+    Only changes of scores travel, cut to a few bits. What is cut off stays `owed` and moves later, so
+    nothing is lost, and the late steps that only a few slow circles need send next to nothing.
     """
     ends = links.selectExpr("stack(2, user_id, 1, friend_id, 0) AS (user_id, listed)")
-    users, found = measure(ends.groupBy("user_id").agg(F.sum("listed").alias("friend_count")), size="count(*)")
-    messenger = Messenger(links, users)
+    counts = F.expr("sum(listed) AS friend_count"), F.expr("sum(1 - listed) AS lister_count")
+    users, found = measure(ends.groupBy("user_id").agg(*counts), size="count(*)")
     # A score's error is at most the largest relative correction times the mean length of the paths
     # that its mass came by. That length is below this bound, and normalizing can double the error.
     longest_mean_path = (2 + math.log(found["size"] + 1)) / (1 - damping)
     close_enough = tolerance / (2 * longest_mean_path)
 
-    def step(overshoot: float) -> Receive:
-        inflow = f"{1 - damping}D + {damping}D * sum(if(own, 0, score / friend_count)) AS target"
-        update = [
-            "friend_count",
-            f"{overshoot}D * target + {1 - overshoot}D * earlier AS score",
-            "score AS earlier",
-            "target",
-        ]
-        return merging([own("friend_count"), own("score"), own("earlier"), inflow], update)
+    def send(block: Block, state: State, overshoot: float) -> Mail:
+        if "share" in state:
+            moving = abs(state["owed"]) > _AT_REST * close_enough * np.maximum(state["score"], 1 - damping)
+            wanted = moving * (overshoot * state["owed"] / state["parts"] + (overshoot - 1) * state["share"])
+        else:
+            wanted = 1 / state["parts"]
+        digits, exponents = np.frexp(wanted)
+        share = np.ldexp(np.rint(digits * 2**_SENT_BITS), exponents - _SENT_BITS)
+        share = state["share"] = np.where(share == 0, 0.0, share)
+        state["score"] += share * state["parts"]
+        state["owed"] -= share * state["parts"]
+        return block.send(share)
+
+    def receive(block: Block, state: State, mail: Mail) -> None:
+        owed = state["owed"] = np.rint((state["owed"] + damping * block.receive(mail)) / _GRAIN) * _GRAIN
+        target = state["score"] + owed
+        state["correction"] = (abs(owed) / np.maximum(target, 1 - damping)).max()
+        state.update(gap=abs(owed).sum(), total=target.sum())
 
-    loop = messenger.loop(users.selectExpr("*", "1D AS score", "1D AS earlier"))
-    overshoot, gap = 2 / (1 + math.sqrt(1 - damping**2)), math.inf
-    while True:
-        reached = loop.advance(
-            messenger.chain(loop.rows, [step(overshoot)] * STEPS_PER_SAVE),
-            correction=f"coalesce(max(abs(target - earlier) / greatest(target, {1 - damping}D)), 0)",
-            gap="sum(abs(target - earlier))",
-            total="coalesce(sum(target), 1)",
+    start = users.selectExpr("user_id", "greatest(friend_count, 1) AS parts", "0D AS score", f"{1 - damping}D AS owed")
+    with Blocks(links, users, "greatest(friend_count, lister_count)") as blocks:
+        loop, overshoot, gap = blocks.loop(start), 2 / (1 + math.sqrt(1 - damping**2)), math.inf
+        while True:
+            reached = loop.advance(
+                blocks.chain(loop.rows, partial(send, overshoot=overshoot), receive, STEPS_PER_SAVE),
+                correction="coalesce(max(figures.correction), 0)",
+                gap="coalesce(sum(figures.gap), 0)",
+                total="coalesce(sum(figures.total), 1)",
+            )
+            if reached["correction"] <= close_enough:
+                break
+            if reached["gap"] > gap * damping**STEPS_PER_SAVE:
+                overshoot = 1.0
+            gap = reached["gap"]
+        total = reached["total"]
+        return blocks.finish(
+            loop,
+            lambda block, state: (block.ids, (state["score"] + state["owed"]) / total),
+            "user_id bigint, score double",
         )
-        if reached["correction"] <= close_enough:
-            return loop.rows.select("user_id", (F.col("target") / reached["total"]).alias("score"))
-        if reached["gap"] > gap * damping**STEPS_PER_SAVE:
-            overshoot = 1.0
-        gap = reached["gap"]
 
 
 def trust_rank(network: Network, verdicts: DataFrame, steps: int = 20, damping: float = DAMPING) -> DataFrame:

@@ -78,3 +78,7 @@ def test_the_distance_profile_counts_a_small_circle_that_holds_many_of_the_pairs
     links = returned([*((0, fan) for fan in range(1, 150)), *((user, user + 1) for user in range(1000, 41000, 2))])
     found = by_user(estimates.distance_profile(Network(frame(spark, "friend_links", links)), hops=2))
     assert found == {1: 20_149, 2: pytest.approx(20_000 + 150 * 149 / 2, rel=0.05)}
+
+
+def test_influence_sends_only_short_changes(network, bytes_per_link):
+    assert bytes_per_link(lambda: ranking.influence_rank(network.links)) < 300
