@@ -1,59 +1,66 @@
 """The dense parts of the network: cores, the backbone of well-supported friendships, and cliques."""
 
+import sys
 from functools import partial
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.evaluation import once
 from kithgraph.functions.formats import id_list
+from kithgraph.graph.block_arrays import Block, Mail, from_gaps, to_gaps, totals
+from kithgraph.graph.blocks import Blocks, State
 from kithgraph.graph.kernels import upward_cliques
-from kithgraph.graph.messages import Messenger, merging, own
 from kithgraph.graph.twins import Twins
 from kithgraph.operators.links import LINK, low_high
 from kithgraph.operators.network import Network
 from kithgraph.operators.triangles import UpwardLists
-from kithgraph.plans.loops import STEPS_PER_SAVE
 from kithgraph.plans.scratch import LoopState, materialize, share
 from kithgraph.plans.skew import lookup, lookup_ends
 from kithgraph.settings import SHUFFLE_PARTITIONS
 
-_SIDES = (("low", "mid"), ("low", "high"), ("mid", "high"))
+# Tasks receive this module's functions whole, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SIDES = (("low", "mid"), ("low", "high"), ("mid", "high"))
 
-def _lower_levels(delivered: DataFrame) -> DataFrame:
-    """Each user's new `level`: the largest k for which k of their friends stand at k or more.
 
-    `slack` is the number of friends that the user had to spare at the level `before`.
-    """
-    tallies = delivered.groupBy("user_id", "level").agg(
-        F.expr("count_if(NOT own) AS friends"), F.expr("max(own) AS own")
-    )
-    at_least = "sum(friends) OVER (PARTITION BY user_id ORDER BY level DESC ROWS UNBOUNDED PRECEDING) AS at_least"
-    return (
-        tallies.selectExpr("*", at_least)
-        .groupBy("user_id")
-        .agg(
-            F.expr("max(least(level, at_least)) AS level"),
-            F.expr("max(if(own, level, null)) AS before"),
-            F.expr("max(if(own, at_least - level, null)) AS slack"),
-        )
-    )
+def _send_falls(block: Block, state: State) -> Mail:
+    """Users who have moved add themselves to their friends' tallies at the new level, and leave the old one."""
+    level = state["level"]
+    if (fall := state.pop("fall", None)) is None:
+        return block.send_tagged(np.arange(block.size), level, np.ones_like(level))
+    fallen = np.flatnonzero(fall)
+    levels = np.c_[level[fallen], level[fallen] + fall[fallen]].ravel()
+    return block.send_tagged(fallen.repeat(2), levels, np.tile([1, -1], len(fallen)))
 
 
-def _follow_falls(messenger: Messenger, levels: DataFrame) -> DataFrame:
-    """Let users who leave a level take with them all those whom that leaves without slack.
+def _lower_levels(block: Block, state: State, mail: Mail) -> None:
+    """Each user's new `level`: the largest k for which k of their friends stand at k or more.
 
-    Such chains of falls are long and thin. Here only the falling users send anything.
+    Friends are tallied by how far they stand below the user; all who stand higher count as level with them.
     """
-    step = merging(
-        [own("level"), own("slack"), "count_if(NOT own) AS lost"],
-        ["level", "slack - lost AS slack", "slack >= 0 AND slack < lost AS falling"],
-        key=["user_id", "before"],
-    )
-    start = levels.selectExpr("*", "slack < 0 AS falling")
-    fallen = messenger.flood(start, lambda delivered: step(delivered).where("level IS NOT NULL"), "falling")
-    return fallen.selectExpr("user_id", "least(level, before - int(slack < 0)) AS level")
+    before = state["level"]
+    places, levels, friends = block.receive_tagged(mail)
+    tallies = places, np.maximum(before[places] - levels, 0), friends
+    if "friends" in state:
+        tallies = map(np.append, (*from_gaps(state["sizes"], state["gaps"]), state["friends"]), tallies)
+    places, below, friends = totals(*tallies)
+    places, below, friends = (values[friends > 0] for values in (places, below, friends))
+    sizes, so_far = np.bincount(places), np.cumsum(friends)
+    at_least = so_far - (so_far - friends)[np.cumsum(sizes) - sizes][places]
+    level = np.zeros_like(before)
+    np.maximum.at(level, places, np.minimum(before[places] - below, at_least))
+    fall = before - level
+    places, below, friends = totals(places, np.maximum(below - fall[places], 0), friends)
+    state["sizes"], state["gaps"] = to_gaps(places, below)
+    state.update(level=level, fall=fall, friends=friends, active=np.count_nonzero(fall))
+
+
+def _friends_tallied(state: State) -> np.ndarray:
+    return np.add.reduceat(state["friends"], np.cumsum(state["sizes"]) - state["sizes"])
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -62,12 +69,14 @@ def core_numbers(network: Network) -> DataFrame:
     Every user starts from their number of friends, and lowers it to the largest k for which k of
     their friends still stand at k or more, until nobody moves (Montresor et al., "Distributed
     k-Core Decomposition", 2013). Friends are tallied by level, so no list is gathered in one place.
+    The tallies are kept, so after the first step only users who fall send anything.
     """
-    messenger = Messenger.of(network)
-    levels = messenger.run(network.counts.toDF("user_id", "level"), [_lower_levels] * STEPS_PER_SAVE)
-    while not levels.where("slack < 0").isEmpty():
-        levels = messenger.run(_follow_falls(messenger, levels), [_lower_levels] * 2)
-    return network.counts.join(levels.selectExpr("user_id", "level AS core_number"), "user_id")
+    with Blocks.of(network) as blocks:
+        return blocks.finish(
+            blocks.settle(network.counts.toDF("user_id", "level"), _send_falls, _lower_levels),
+            lambda block, state: (block.ids, _friends_tallied(state), state["level"]),
+            "user_id bigint, friend_count bigint, core_number bigint",
+        )
 
 
 def _support(triangles: DataFrame) -> DataFrame:

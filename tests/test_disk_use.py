@@ -82,3 +82,7 @@ def test_the_distance_profile_counts_a_small_circle_that_holds_many_of_the_pairs
 
 def test_influence_sends_only_short_changes(network, bytes_per_link):
     assert bytes_per_link(lambda: ranking.influence_rank(network.links)) < 300
+
+
+def test_core_numbers_send_only_the_falls(network, bytes_per_link):
+    assert bytes_per_link(lambda: cohesion.core_numbers(network)) < 80
