@@ -86,3 +86,8 @@ def test_influence_sends_only_short_changes(network, bytes_per_link):
 
 def test_core_numbers_send_only_the_falls(network, bytes_per_link):
     assert bytes_per_link(lambda: cohesion.core_numbers(network)) < 80
+
+
+def test_trust_travels_without_ids(network, bytes_per_link):
+    verdicts = network.counts.selectExpr("user_id", "user_id % 50 > 0 AS is_fake")
+    assert bytes_per_link(lambda: ranking.trust_rank(network, verdicts)) < 160
