@@ -80,6 +80,24 @@ def test_the_distance_profile_counts_a_small_circle_that_holds_many_of_the_pairs
     assert found == {1: 20_149, 2: pytest.approx(20_000 + 150 * 149 / 2, rel=0.05)}
 
 
+def test_a_seeker_of_partners_travels_once_to_many_cells_and_waves_lose_nobody(spark, bytes_per_link):
+    points = np.random.default_rng(0).normal(size=(1000, 32))
+    points = np.float32(points / np.linalg.norm(points, axis=1, keepdims=True))
+    users = spark.createDataFrame(list(enumerate(points.tolist())), "user_id bigint, embedding array<float>")
+    barred, vectors_of, found = frame(spark, "user_a bigint, user_b bigint", []), partners.vectors_of, []
+
+    def score(some, others):
+        return vectors_of(some["embedding"]) @ vectors_of(others["embedding"]).T
+
+    def search():
+        found.append(partners.best_partners(users, barred, score, count=1, recall=1, cell_users=10).links)
+        return found[0]
+
+    with session_settings(spark, {"spark.kithgraph.waveVisitors": 2000}):
+        assert bytes_per_link(search) < 280
+    assert rows_of(found[0]).keys() == set(enumerate((points @ points.T - 2 * np.eye(1000)).argmax(axis=1)))
+
+
 def test_influence_sends_only_short_changes(network, bytes_per_link):
     assert bytes_per_link(lambda: ranking.influence_rank(network.links)) < 300
 
