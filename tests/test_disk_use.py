@@ -98,6 +98,10 @@ def test_a_seeker_of_partners_travels_once_to_many_cells_and_waves_lose_nobody(s
     assert rows_of(found[0]).keys() == set(enumerate((points @ points.T - 2 * np.eye(1000)).argmax(axis=1)))
 
 
+def test_betweenness_shuffles_no_row_per_link_and_source(network, bytes_per_link):
+    assert bytes_per_link(lambda: distances.betweenness(network, error=1)) < 1000
+
+
 def test_influence_sends_only_short_changes(network, bytes_per_link):
     assert bytes_per_link(lambda: ranking.influence_rank(network.links)) < 300
 
