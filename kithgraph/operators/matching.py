@@ -20,7 +20,7 @@ from kithgraph.operators.overlaps import best_overlaps
 from kithgraph.operators.profiles import parse_birth_dates
 from kithgraph.plans.ordered import first_per_group, numbered
 from kithgraph.plans.scratch import materialize, measure, share
-from kithgraph.plans.skew import join_in_tiles, lookup, lookup_ends
+from kithgraph.plans.skew import POPULAR_USERS_BYTES, join_in_tiles, lookup, lookup_ends
 from kithgraph.settings import POPULAR_FRIEND_COUNT
 
 # It takes this many common friends to be suggested.
@@ -68,8 +68,8 @@ def _all_anchors(links: DataFrame, counts: DataFrame) -> DataFrame:
     No such list is longer than sqrt(2m) in a network of m friendships.
     """
     popular = share(counts.where(f"friend_count > {POPULAR_FRIEND_COUNT.get(counts.sparkSession)}"))
-    to_popular = lookup(links, popular.toDF("friend_id", "popularity"), ["friend_id"])
-    upward = lookup(to_popular, popular, ["user_id"], "left", keys_like=links)
+    to_popular = lookup(links, popular.toDF("friend_id", "popularity"), ["friend_id"], allowance=POPULAR_USERS_BYTES)
+    upward = lookup(to_popular, popular, ["user_id"], "left", keys_like=links, allowance=POPULAR_USERS_BYTES)
     in_order = F.expr("sort_array(collect_list(struct(popularity, friend_id))).friend_id AS anchors")
     return upward.where("popularity > coalesce(friend_count, 0)").groupBy("user_id").agg(in_order)
 

@@ -12,10 +12,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, allowance: int = 0) -> bool:
+    """Whether the rows are within the session's broadcast threshold or the `allowance`, if it broadcasts at all."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(rows) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= max(limit, allowance)
 
 
 def is_light(rows: DataFrame) -> bool:

@@ -23,6 +23,9 @@ MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Lanes are hashed to tasks and some collide, so they are made this much smaller than a task's due.
 _LANE_FINENESS = 4
+# A table of popular users is broadcast up to this size on disk, as it is far smaller than
+# the links that would otherwise be shuffled to meet it.
+POPULAR_USERS_BYTES = 4 << 20
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
@@ -83,9 +86,9 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence(0, {self.lane_count(rows, on)} - 1)) AS {lane}")
 
 
-def must_shuffle(rows: DataFrame, table: DataFrame) -> bool:
+def must_shuffle(rows: DataFrame, table: DataFrame, allowance: int = 0) -> bool:
     """Whether joining the rows with the table moves them across the cluster in earnest."""
-    return not (is_light(rows) or fits_broadcast(table))
+    return not (is_light(rows) or fits_broadcast(table, allowance))
 
 
 def lookup(
@@ -94,12 +97,16 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    allowance: int = 0,
 ) -> DataFrame:
     """Join distinct `rows`, any number per key, with a `table` that has few rows per key.
 
     `how` is inner, left, left_semi or left_anti. Hot keys are looked for in the rows themselves,
-    unless `keys_like` names stored rows whose keys are at least as frequent.
+    unless `keys_like` names stored rows whose keys are at least as frequent. A table within
+    the `allowance`, in bytes, is broadcast even if it is above the session's threshold.
     """
+    if allowance and fits_broadcast(table, allowance):
+        return rows.join(F.broadcast(table), list(on), how)
     hot = HotKeys()
     if must_shuffle(rows, table):
         if keys_like is None:
@@ -112,16 +119,20 @@ def lookup(
 
 
 def lookup_ends(
-    rows: DataFrame, users: DataFrame, how: str = "inner", ends: Sequence[str] = ("user_a", "user_b")
+    rows: DataFrame,
+    users: DataFrame,
+    how: str = "inner",
+    ends: Sequence[str] = ("user_a", "user_b"),
+    allowance: int = 0,
 ) -> DataFrame:
     """Attach the columns of a table keyed by user_id to both ends of each row, as `_a` and `_b`."""
     values = [column for column in users.columns if column != "user_id"]
-    if must_shuffle(rows, users):
+    if must_shuffle(rows, users, allowance):
         rows = for_sampling(rows)
     joined = rows
     for end, suffix in zip(ends, "ab"):
         side = users.selectExpr(f"user_id AS {end}", *(f"{c} AS {c}_{suffix}" for c in values))
-        joined = lookup(joined, side, [end], how, keys_like=rows)
+        joined = lookup(joined, side, [end], how, keys_like=rows, allowance=allowance)
     return joined
 
 

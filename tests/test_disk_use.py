@@ -113,3 +113,8 @@ def test_core_numbers_send_only_the_falls(network, bytes_per_link):
 def test_trust_travels_without_ids(network, bytes_per_link):
     verdicts = network.counts.selectExpr("user_id", "user_id % 50 > 0 AS is_fake")
     assert bytes_per_link(lambda: ranking.trust_rank(network, verdicts)) < 160
+
+
+def test_anchors_are_found_without_shuffling_all_links(spark, network, bytes_per_link):
+    with session_settings(spark, _MANY_POPULAR):
+        assert bytes_per_link(lambda: matching._all_anchors(network.links, network.counts)) < 10
