@@ -1,10 +1,12 @@
 """Communities: groups with far more friendships inside than chance would give."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.graph.block_arrays import Block, Mail, run_starts, totals
+from kithgraph.graph.blocks import Blocks, State
 from kithgraph.graph.components import friend_components, name_groups
-from kithgraph.graph.messages import Messenger
 from kithgraph.operators.links import PAIR, both_ways, low_high
 from kithgraph.operators.network import Network
 from kithgraph.plans.ordered import preceding
@@ -12,13 +14,20 @@ from kithgraph.plans.scratch import materialize, measure, share
 from kithgraph.plans.skew import lookup, lookup_ends
 
 
-def _vote(delivered: DataFrame) -> DataFrame:
-    votes = delivered.groupBy("user_id", "label").count()
-    return votes.groupBy("user_id").agg(F.expr("max(struct(count, label)).label AS label"))
-
-
 def _spread_labels(network: Network, steps: int) -> DataFrame:
-    return Messenger.of(network).run(network.counts.selectExpr("user_id", "user_id AS label"), [_vote] * steps)
+    def send(block: Block, state: State) -> Mail:
+        return block.send_tagged(np.arange(block.size), state["label"], np.ones(block.size, np.int64))
+
+    def vote(block: Block, state: State, mail: Mail) -> None:
+        own = np.arange(block.size), state["label"], np.ones(block.size, np.int64)
+        places, labels, votes = totals(*map(np.append, own, block.receive_tagged(mail)))
+        starts = run_starts(places)
+        leading = votes == np.maximum.reduceat(votes, starts)[places]
+        state["label"] = np.maximum.reduceat(np.where(leading, labels, labels.min()), starts)
+
+    with Blocks.of(network) as blocks:
+        loop = blocks.run(network.counts.selectExpr("user_id", "bigint(user_id) AS label"), send, vote, steps)
+        return blocks.finish(loop, lambda block, state: (block.ids, state["label"]), "user_id bigint, label bigint")
 
 
 def label_communities(network: Network, steps: int = 10) -> DataFrame:

@@ -118,3 +118,7 @@ def test_trust_travels_without_ids(network, bytes_per_link):
 def test_anchors_are_found_without_shuffling_all_links(spark, network, bytes_per_link):
     with session_settings(spark, _MANY_POPULAR):
         assert bytes_per_link(lambda: matching._all_anchors(network.links, network.counts)) < 10
+
+
+def test_the_first_division_for_modularity_takes_no_shuffle_of_votes(network, bytes_per_link):
+    assert bytes_per_link(lambda: communities.modularity_communities(network, tolerance=1)) < 170
