@@ -16,6 +16,8 @@ from kithgraph.graph.blocks import Blocks, Send, State
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _START = ["user_id", "coalesce(slot, -1) AS slot"]
+# Arrivals are kept as small counts by hop, which take less room than their sums, for up to this many hops.
+_HOPS_KEPT = 32
 
 
 def _sending(words: int) -> Send:
@@ -49,3 +51,24 @@ def reach_of_sources(blocks: Blocks, users: DataFrame, sources: int, hops: int)
     cells = blocks.finish(loop, lambda _, state: (np.arange(hops * sources), state["met"]), "cell bigint, met bigint")
     met = [total for _, total in sorted(cells.groupBy("cell").sum("met").collect())]
     return np.reshape(met, (hops, sources)).cumsum(axis=0).T
+
+
+def distances_to_sources(blocks: Blocks, users: DataFrame, words: int) -> DataFrame:
+    """Per user, over the sources two or more hops away: their number, and the sums of 1/d and 1/d^2."""
+
+    def sums(state: State) -> np.ndarray:
+        hops = state["hops"] - np.arange(len(state["arrivals"]), dtype=float)
+        return state.get("sums", 0) + ((hops > 1) / hops ** np.c_[:3]) @ state["arrivals"]
+
+    def receive(block: Block, state: State, mail: Mail) -> None:
+        arrivals = np.bitwise_count(_arrive(block, state, mail)).sum(axis=0, dtype=np.uint32)
+        state["arrivals"] = np.array([arrivals, *state.get("arrivals", [])])
+        if len(state["arrivals"]) == _HOPS_KEPT:
+            state.update(sums=sums(state), arrivals=state["arrivals"][:0])
+
+    def columns(block: Block, state: State) -> tuple[np.ndarray, ...]:
+        met, nearness, squares = sums(state)
+        return block.ids, met.astype(np.int64), nearness, squares
+
+    loop = blocks.settle(users.selectExpr(*_START), _sending(words), receive)
+    return blocks.finish(loop, columns, "user_id bigint, met bigint, nearness double, squares double")

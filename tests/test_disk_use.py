@@ -122,3 +122,7 @@ def test_anchors_are_found_without_shuffling_all_links(spark, network, bytes_per
 
 def test_the_first_division_for_modularity_takes_no_shuffle_of_votes(network, bytes_per_link):
     assert bytes_per_link(lambda: communities.modularity_communities(network, tolerance=1)) < 170
+
+
+def test_closeness_searches_send_only_their_bits(network, bytes_per_link):
+    assert bytes_per_link(lambda: distances.harmonic_closeness(network)) < 190
