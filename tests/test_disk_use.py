@@ -126,3 +126,7 @@ def test_the_first_division_for_modularity_takes_no_shuffle_of_votes(network, by
 
 def test_closeness_searches_send_only_their_bits(network, bytes_per_link):
     assert bytes_per_link(lambda: distances.harmonic_closeness(network)) < 190
+
+
+def test_labels_are_counted_where_they_arrive(network, bytes_per_link):
+    assert bytes_per_link(lambda: communities.label_communities(network)) < 140
