@@ -130,3 +130,9 @@ def test_closeness_searches_send_only_their_bits(network, bytes_per_link):
 
 def test_labels_are_counted_where_they_arrive(network, bytes_per_link):
     assert bytes_per_link(lambda: communities.label_communities(network)) < 140
+
+
+def test_links_are_ranked_by_popularity_without_shuffling_them(spark, network, bytes_per_link):
+    links = materialize(network.links)
+    with session_settings(spark, _MANY_POPULAR):
+        assert bytes_per_link(lambda: mutual.mutual_counts(mutual.mutual_rows(links))) < 65
