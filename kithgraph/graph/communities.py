@@ -13,10 +13,16 @@ from kithgraph.plans.ordered import preceding
 from kithgraph.plans.scratch import materialize, measure, share
 from kithgraph.plans.skew import lookup, lookup_ends
 
+# In these first steps so many labels change that it does not pay to keep the votes.
+_RESTLESS_STEPS = 3
+
 
 def _spread_labels(network: Network, steps: int) -> DataFrame:
+    """(user_id, label). After the first steps the votes stay where they are counted, and only changed ones travel."""
+
     def send(block: Block, state: State) -> Mail:
-        return block.send_tagged(np.arange(block.size), state["label"], np.ones(block.size, np.int64))
+        votes = np.arange(block.size), state["label"], np.ones(block.size, np.int64)
+        return block.send_tagged(*votes, changed=state.get("changed"))
 
     def vote(block: Block, state: State, mail: Mail) -> None:
         own = np.arange(block.size), state["label"], np.ones(block.size, np.int64)
@@ -25,9 +31,25 @@ def _spread_labels(network: Network, steps: int) -> DataFrame:
         leading = votes == np.maximum.reduceat(votes, starts)[places]
         state["label"] = np.maximum.reduceat(np.where(leading, labels, labels.min()), starts)
 
+    def send_changes(block: Block, state: State) -> Mail:
+        return send(block, state) if "changed" in state else []
+
+    def vote_again(block: Block, state: State, mail: Mail) -> None:
+        before = state["label"]
+        vote(block, state, block.amended(mail))
+        state["changed"] = state.get("changed", False) | (state["label"] != before)
+
+    def columns(block: Block, state: State) -> tuple[np.ndarray, np.ndarray]:
+        return block.ids, state["label"]
+
+    start, first_steps = network.counts.selectExpr("user_id", "bigint(user_id) AS label"), min(steps, _RESTLESS_STEPS)
     with Blocks.of(network) as blocks:
-        loop = blocks.run(network.counts.selectExpr("user_id", "bigint(user_id) AS label"), send, vote, steps)
-        return blocks.finish(loop, lambda block, state: (block.ids, state["label"]), "user_id bigint, label bigint")
+        early = blocks.run(start, send, vote, first_steps)
+        with blocks.with_standing_mail(early.rows, send) as informed:
+            late = informed.run(early.rows, send_changes, vote_again, steps - first_steps)
+            labels = blocks.finish(late, columns, "user_id bigint, label bigint")
+        early.discard()
+        return labels
 
 
 def label_communities(network: Network, steps: int = 10) -> DataFrame:

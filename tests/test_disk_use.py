@@ -2,12 +2,14 @@
 
 import json
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from kithgraph import settings
 from kithgraph.graph import cohesion, communities, distances, estimates, ranking
+from kithgraph.graph.blocks import Blocks
 from kithgraph.learning import embeddings, partners
 from kithgraph.operators import matching, mutual
 from kithgraph.operators.network import Network
@@ -132,6 +134,21 @@ def test_labels_are_counted_where_they_arrive(network, bytes_per_link):
     assert bytes_per_link(lambda: communities.label_communities(network)) < 140
 
 
+def test_settled_labels_are_not_sent_again(spark, bytes_per_link):
+    """Clubs of eight, with as many links as the tree, agree on their labels in the first step."""
+    ids = random.Random(0).sample(range(2**62), 268 * 8)
+    clubs = [ids[first : first + 8] for first in range(0, len(ids), 8)]
+    links = returned(pair for club in clubs for pair in combinations(club, 2))
+    made = Network(frame(spark, "friend_links", links))
+    settled = Network.of_tables(made.friendships, made.counts)
+    with session_settings(spark, {settings.BLOCK_LINKS.key: len(links) // 8}):
+        assert bytes_per_link(lambda: communities.label_communities(settled, steps=19)) < 120
+
+
+def test_the_ends_of_links_reach_their_blocks_packed(network, bytes_per_link):
+    assert bytes_per_link(lambda: Blocks.of(network)._layout) < 20
+
+
 def test_links_are_ranked_by_popularity_without_shuffling_them(spark, network, bytes_per_link):
     links = materialize(network.links)
     with session_settings(spark, _MANY_POPULAR):
